@@ -1,0 +1,55 @@
+"""Exact gradient descent for the point classifier. A step is one SQL aggregation over all points."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from clickmill.models.tensors import Tensors, cast, flatten, shapes_of, unflatten
+
+
+def _mean_gradient(points: DataFrame, tensors: Tensors) -> np.ndarray | None:
+    """The gradient of the mean Huber loss, in the order of ``flatten``; none without points."""
+    kernel, out = tensors["hidden_kernel"], tensors["out_kernel"]
+    axes, units = (range(size) for size in kernel.shape)
+
+    def affine(name: str, weights: np.ndarray, bias: float) -> str:
+        return " + ".join([*(f"{name}{i} * {weight}D" for i, weight in enumerate(weights)), f"{bias}D"])
+
+    hidden = [f"greatest({affine('x', kernel[:, j], tensors['hidden_bias'][j])}, 0D) AS h{j}" for j in units]
+    d_hidden = [f"if(h{j} > 0, d_logit, 0D)" for j in units]
+    terms = {
+        "bias": ["d_logit"],
+        "hidden_bias": d_hidden,
+        "hidden_kernel": [f"x{i} * {d_hidden[j]}" for i in axes for j in units],
+        "out_kernel": [f"d_logit * h{j}" for j in units],
+    }
+    means = (
+        points.selectExpr("*", *hidden)
+        .selectExpr("*", f"1 / (1 + exp(-({affine('h', out, tensors['bias'][0])}))) AS p")
+        .selectExpr("*", "(p - label) * p * (1 - p) AS d_logit")
+        .selectExpr(f"array({', '.join(f'avg({term})' for name in sorted(terms) for term in terms[name])})")
+        .collect()[0][0]
+    )
+    if means[0] is None:
+        return None
+    gradient = np.array(means)
+    parts = unflatten(gradient, shapes_of(tensors))
+    parts["hidden_bias"] *= out
+    parts["hidden_kernel"] *= out
+    return gradient
+
+
+def descend(points: DataFrame, tensors: Tensors, steps: int, lr: float) -> Tensors:
+    """Take full-batch steps in double precision on a table of ``label`` and the coordinates ``x0``, ``x1``, ..."""
+    shapes, weights = shapes_of(tensors), flatten(cast(tensors, np.float64))
+    cached = points.persist()
+    try:
+        for _ in range(steps):
+            gradient = _mean_gradient(cached, unflatten(weights, shapes))
+            if gradient is None:
+                break
+            weights -= lr * gradient
+    finally:
+        cached.unpersist()
+    return unflatten(weights, shapes)
