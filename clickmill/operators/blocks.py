@@ -42,11 +42,11 @@ def apply_to_blocks(
     Blocks numbered from 0 to below ``n_blocks`` get a task each; otherwise Spark spreads them by hash.
     """
     ship_package(samples.sparkSession)
-    rows = needed.select("block", "token").join(weights, "token")
+    rows = needed.select(F.col("block").alias("for_block"), "token").join(weights, "token")
     if n_blocks:
-        samples, rows = (side.repartitionById(n_blocks, "block") for side in (samples, rows))
+        samples, rows = samples.repartitionById(n_blocks, "block"), rows.repartitionById(n_blocks, "for_block")
 
     def apply(block: pa.Table, own_rows: pa.Table) -> pa.Table:
-        return function(block.drop_columns("block"), WeightRows.from_arrow(own_rows.drop_columns("block"), dtype))
+        return function(block.drop_columns("block"), WeightRows.from_arrow(own_rows.drop_columns("for_block"), dtype))
 
-    return samples.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(apply, schema)
+    return samples.groupBy("block").cogroup(rows.groupBy("for_block")).applyInArrow(apply, schema)

@@ -24,7 +24,7 @@ def table_to_tfrecord(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the logged predictions as records and read them back by their column types."""
     table, folder = read_table(spark, data_dir, "eval_predictions"), scratch_path(spark, "predictions")
     conversions.table_to_tfrecord(table, f"{folder}/records", f"{folder}/quarantine")
-    types = tfrecord.type_names(table.schema)
+    types = tfrecord.type_names(table.schema) | {"score": "float64"}
     return tfrecord.read_tfrecords(spark, f"{folder}/records", types, require_scalars=False).select(*types)
 
 
@@ -52,8 +52,8 @@ def select_features(spark: SparkSession, data_dir: str, with_label: bool = True)
     """The model's features of every exported record, followed by the label unless that is to be left out."""
     spec = read_spec(spark, data_dir).in_model
     records = tfrecord.read_examples(record_files(spark, data_dir, "file_path", "split"), spec.record_types)
-    packed = pack_singles(records, spec)
-    return packed.select(*other_columns(packed, "label"), *(["label"] if with_label else []))
+    label = ["label"] if with_label else []
+    return pack_singles(records, spec).select("file_path", "record_no", "split", "singles", *spec.multis.names, *label)
 
 
 def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:

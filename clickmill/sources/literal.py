@@ -15,7 +15,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
 
     The rows go through Arrow, so that Spark knows the table's size and needs no Python task to read it.
     """
-    declared = to_arrow_schema(StructType.fromDDL(schema)) if isinstance(schema, str) else None
-    names = schema if declared is None else declared.names
-    records = [dict(zip(names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema=declared))
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else None
+    records = [dict(zip(declared.names if declared else schema, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, declared and to_arrow_schema(declared)), declared)
