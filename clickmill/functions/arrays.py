@@ -22,9 +22,9 @@ def padded_sql(values: str, length: str | int) -> str:
     return f"concat({values}, array_repeat(0L, {length} - size({values})))"
 
 
-def scaled(values: Column, times: float = 1.0, over: float = 1.0) -> Column:
-    """Every element multiplied by ``times`` and divided by ``over``, as a 32-bit float."""
-    return F.transform(values, lambda value: (value.cast("double") * times / over).cast("float"))
+def scaled(values: Column, times: float = 1.0, over: float = 1.0, to: str = "float") -> Column:
+    """Every element multiplied by ``times`` and divided by ``over``, as the type ``to``."""
+    return F.transform(values, lambda value: (value.cast("double") * times / over).cast(to))
 
 
 def argmax(values: Column) -> Column:

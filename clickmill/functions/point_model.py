@@ -17,7 +17,8 @@ def probability_sql(tensors: Tensors, point: str) -> str:
     The weights are one literal with a row per hidden unit, so the expression does not grow with the layer.
     """
     units = np.column_stack([tensors["out_kernel"], tensors["hidden_bias"], tensors["hidden_kernel"].T])
-    products = " + ".join(f"double({point}[{axis}]) * unit[{axis + 2}]" for axis in range(len(tensors["hidden_kernel"])))
+    axes = range(len(tensors["hidden_kernel"]))
+    products = " + ".join(f"double({point}[{axis}]) * unit[{axis + 2}]" for axis in axes)
     return (
         f"aggregate(from_json('{json.dumps(units.tolist())}', 'array<array<double>>'), "
         f"double('{tensors['bias'].item()}'), "

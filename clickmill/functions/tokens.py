@@ -6,9 +6,7 @@ digit, which is the label, and all its white-space-separated tokens are integers
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,14 +17,10 @@ from clickmill.functions.text import WHITE_SPACE, is_blank, strip
 _HEAD = r"\A[^|]*[0-9]\s*+\|"
 # Digits and white space in any order, and signs only between white space and a digit. Listing the
 # characters one by one lets the matcher use a lookup table; nothing here backtracks or recurses.
-_TOKENS = rf"(?:[0123456789{WHITE_SPACE}]++|(?<=[\s|])[+-](?=[0-9]))*+(?:\||\z)"
+_TOKENS = rf"\s*+((?:[0123456789{WHITE_SPACE}]++|(?<=[\s|])[+-](?=[0-9]))*+)(?:\||\z)"
 _BAD_TOKEN = r"(?<!\S)(?![+-]?[0-9]++(?!\S))\S++"
 
 
-def _token_field(line: Column) -> Column:
-    return F.split_part(line, F.lit("|"), F.lit(2))
-
-
 def is_sample(line: Column) -> Column:
     return line.isNotNull() & line.rlike(_HEAD + _TOKENS)
 
@@ -43,7 +37,7 @@ def fault_of(line: Column) -> Column:
 
 
 def first_bad_token(line: Column) -> Column:
-    return F.regexp_substr(_token_field(line), F.lit(_BAD_TOKEN))
+    return F.regexp_substr(F.split_part(line, F.lit("|"), F.lit(2)), F.lit(_BAD_TOKEN))
 
 
 def label_of(sample: Column) -> Column:
@@ -51,16 +45,17 @@ def label_of(sample: Column) -> Column:
     return F.right(strip(F.substring_index(sample, "|", 1)), F.lit(1)).try_cast("bigint")
 
 
-def token_text(sample: Column) -> Column:
-    return F.trim(_token_field(sample))
+def token_texts(line: Column) -> Column:
+    """An array with the text of a sample's tokens; an empty one for a malformed line. One match does both jobs."""
+    return F.regexp_extract_all(line, F.lit(_HEAD + _TOKENS), 1)
 
 
-def split_tokens(text: Column) -> Column:
-    """The integers of a sample's ``token_text``, with null for those beyond 64 bits."""
+def split_tokens(text: str) -> Column:
+    """The integers in the column ``text``, with null for those beyond 64 bits."""
     # Nearly all lines use single spaces, and splitting on those needs no regular expression.
-    irregular = reduce(operator.or_, (text.contains(gap) for gap in ["  ", *WHITE_SPACE[1:]]), text == "")
-    pieces = F.when(irregular, F.regexp_extract_all(text, F.lit(r"\S+"), 0)).otherwise(F.split(text, " "))
-    return pieces.try_cast("array<bigint>")
+    gaps = " OR ".join(f"contains({text}, '{gap}')" for gap in ["  ", *WHITE_SPACE[1:]])
+    pieces = rf"if({text} = '' OR {gaps}, regexp_extract_all({text}, r'\S+', 0), split(rtrim({text}), ' '))"
+    return F.expr(f"try_cast({pieces} AS array<bigint>)")
 
 
 def slot_of(token: Column) -> Column:

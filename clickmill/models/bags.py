@@ -15,6 +15,10 @@ from clickmill.features import VALUE_BITS, VALUE_MASK, FeatureSpec
 NO_ROW = -1
 
 
+def cell_matrix(table: pa.Table | pa.RecordBatch, dtype: type) -> np.ndarray:
+    return np.stack([column.to_numpy() for column in table.columns], axis=1, dtype=dtype)
+
+
 @dataclass
 class WeightRows:
     """The part of an embedding table that one task needs.
@@ -26,11 +30,14 @@ class WeightRows:
     tokens: np.ndarray
     cells: np.ndarray
 
+    @classmethod
+    def of(cls, tokens: np.ndarray, cells: np.ndarray) -> WeightRows:
+        return cls(tokens, np.pad(cells, ((0, 1), (0, 0))))
+
     @classmethod
     def from_arrow(cls, table: pa.Table, dtype: type) -> WeightRows:
         """Take a table of ``token`` and one column per cell."""
-        cells = np.column_stack([column.to_numpy() for column in table.drop_columns("token").columns])
-        return cls(table["token"].to_numpy(), np.pad(cells.astype(dtype), ((0, 1), (0, 0))))
+        return cls.of(table["token"].to_numpy(), cell_matrix(table.drop_columns("token"), dtype))
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -82,7 +89,8 @@ class Bags:
         sample = sample[is_element]
         bag = sample * n_multis + field[is_element] - n_singles
         share = (1 / np.bincount(bag)[bag]).astype(weights.cells.dtype)
-        return cls(single_rows, n_multis, np.searchsorted(sample, np.arange(len(samples) + 1)), bag, rows[is_element], share)
+        first_element = np.searchsorted(sample, np.arange(len(samples) + 1))
+        return cls(single_rows, n_multis, first_element, bag, rows[is_element], share)
 
     def __len__(self) -> int:
         return len(self.single_rows)
@@ -91,8 +99,8 @@ class Bags:
         start, stop, _ = samples.indices(len(self))
         bounds = self.first_element[start : stop + 1]
         own = slice(bounds[0], bounds[-1])
-        bag = self.bag[own] - start * self.n_multis
-        return Bags(self.single_rows[samples], self.n_multis, bounds - bounds[0], bag, self.element_rows[own], self.share[own])
+        elements = self.bag[own] - start * self.n_multis, self.element_rows[own], self.share[own]
+        return Bags(self.single_rows[samples], self.n_multis, bounds - bounds[0], *elements)
 
     def pool(self, cells: np.ndarray) -> np.ndarray:
         """An array of sample x feature x cell: a single feature's own row, and the mean of a list's rows."""

@@ -15,11 +15,13 @@ from typing import NamedTuple
 import numpy as np
 
 from clickmill.models.bags import Bags
-from clickmill.models.tensors import Tensors, flatten, glorot, relu, sigmoid, slices, softmax
+from clickmill.models.tensors import Tensors, flatten, glorot, relu, shapes_of, sigmoid, slices, unflatten
 
 Backward = Callable[[np.ndarray, Tensors], np.ndarray]
 
 _ATTENTION_PARTS = ("query", "key", "value", "residual")
+# Up to this size, scores can be exponentiated in single precision as they are.
+_SAFE_EXPONENT = 30
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,11 @@ class ClickNetwork:
     def with_tensors(self, tensors: Tensors) -> ClickNetwork:
         return replace(self, tensors=tensors)
 
-    def passes(self, n_samples: int) -> list[slice]:
+    def with_vector(self, cells: np.ndarray) -> ClickNetwork:
+        """The network whose tensors are views of one flat vector."""
+        return self.with_tensors(unflatten(cells, shapes_of(self.tensors)))
+
+    def _passes(self, n_samples: int) -> list[slice]:
         """Cut a batch into parts whose intermediate arrays stay in the processor's cache."""
         return slices(n_samples, min(_ROWS_PER_PASS[term] for term in TERMS[self.name]))
 
@@ -102,10 +108,15 @@ class ClickNetwork:
 
         return values | {"logit": self.tensors["bias"] + sum(values.values())}, backward
 
+    def terms(self, bags: Bags, cells: np.ndarray) -> Tensors:
+        """The values of ``forward`` for any number of samples."""
+        parts = [self.forward(bags[part].pool(cells))[0] for part in self._passes(len(bags))]
+        return {term: np.concatenate([part[term] for part in parts]) for term in parts[0]}
+
     def gradients(self, bags: Bags, cells: np.ndarray, labels: np.ndarray) -> Gradients:
         pooled = bags.pool(cells)
         probabilities, d_pooled, dense = np.empty(len(bags), cells.dtype), np.empty_like(pooled), None
-        for part in self.passes(len(bags)):
+        for part in self._passes(len(bags)):
             values, backward = self.forward(pooled[part])
             probabilities[part] = sigmoid(values["logit"])
             own, d_pooled[part] = backward((probabilities[part] - labels[part].astype(cells.dtype)) / len(bags))
@@ -177,6 +188,30 @@ def _cin(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray, Backwa
     return summed @ tensors["cin_out"], backward
 
 
+def _attend(query: np.ndarray, key: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """Softmax attention, and a function from its gradient to those of the three inputs.
+
+    The feature x feature weights are by far the largest array. A column of ones beside the values
+    lets the matrix products form the softmax's sums too, so that array is never normalised itself.
+    """
+    weights = query @ np.ascontiguousarray(key.mT)
+    if max(weights.max(), -weights.min()) > _SAFE_EXPONENT:
+        weights -= weights.max(axis=-1, keepdims=True)
+    np.exp(weights, out=weights)
+    extended = np.concatenate([value, np.ones_like(value[..., :1])], axis=-1)
+    sums = weights @ extended
+    means = sums[..., :-1] / sums[..., -1:]
+
+    def backward(d_means: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        d_divisor = -np.einsum("...d,...d->...", d_means, means)[..., None]
+        d_sums = np.concatenate([d_means, d_divisor], axis=-1) / sums[..., -1:]
+        d_scores = d_sums @ np.ascontiguousarray(extended.mT)
+        d_scores *= weights
+        return d_scores @ key, d_scores.mT @ query, (weights.mT @ d_sums)[..., :-1]
+
+    return means, backward
+
+
 def _attention(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray, Backward]:
     """Layers of unscaled multi-head self-attention over the features, each with a residual path."""
     tensors, steps = network.tensors, []
@@ -190,23 +225,18 @@ def _attention(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray,
 
     signal = vectors.reshape(n_samples * n_features, -1)
     for k in network.layers("att{}_query"):
-        query, key, value = (by_head(signal @ tensors[f"att{k}_{part}"]) for part in _ATTENTION_PARTS[:3])
-        shares = softmax(query @ key.mT)
-        output = relu(side_by_side(shares @ value) + signal @ tensors[f"att{k}_residual"])
-        steps.append((k, signal, query, key, value, shares, output))
-        signal = output
+        *attended, residual = (signal @ tensors[f"att{k}_{part}"] for part in _ATTENTION_PARTS)
+        heads, heads_backward = _attend(*map(by_head, attended))
+        layer_input, signal = signal, relu(side_by_side(heads) + residual)
+        steps.append((k, layer_input, heads_backward, signal))
     joined = signal.reshape(n_samples, -1)
 
-    def backward(d_term: np.ndarray, gradients: Tensors) -> np.ndarray:
-        gradients["att_out"] = d_term @ joined
-        d_signal = (d_term[:, None] * tensors["att_out"]).reshape(signal.shape)
-        for k, layer_input, query, key, value, shares, output in reversed(steps):
+    def backward(d_value: np.ndarray, gradients: Tensors) -> np.ndarray:
+        gradients["att_out"] = d_value @ joined
+        d_signal = (d_value[:, None] * tensors["att_out"]).reshape(signal.shape)
+        for k, layer_input, heads_backward, output in reversed(steps):
             d_output = d_signal * (output > 0)
-            d_heads = by_head(d_output)
-            d_scores = d_heads @ value.mT
-            d_scores -= np.einsum("nhij,nhij->nhi", d_scores, shares)[..., None]
-            d_scores *= shares
-            d_parts = [*map(side_by_side, (d_scores @ key, d_scores.mT @ query, shares.mT @ d_heads)), d_output]
+            d_parts = [*map(side_by_side, heads_backward(by_head(d_output))), d_output]
             gradients |= {f"att{k}_{part}": layer_input.T @ d for part, d in zip(_ATTENTION_PARTS, d_parts)}
             d_signal = sum(d @ tensors[f"att{k}_{part}"].T for part, d in zip(_ATTENTION_PARTS, d_parts))
         return d_signal.reshape(vectors.shape)
@@ -217,4 +247,4 @@ def _attention(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray,
 TERMS = {"fm": ("pair",), "deepfm": ("pair", "deep"), "xdeepfm": ("cin", "deep"), "autoint": ("attention", "deep")}
 
 _TERM_FUNCTIONS = {"pair": _pair, "deep": _deep, "cin": _cin, "attention": _attention}
-_ROWS_PER_PASS = {"pair": 1024, "deep": 1024, "cin": 64, "attention": 16}
+_ROWS_PER_PASS = {"pair": 1024, "deep": 1024, "cin": 160, "attention": 24}

@@ -11,6 +11,7 @@ from clickmill.features import TRAIN, FeatureSpec
 from clickmill.functions.arrays import padded_sql
 from clickmill.operators.parsing import other_columns
 from clickmill.operators.ranking import with_position
+from clickmill.runtime import cached
 
 FILE = ("split", "source_file")
 FILE_BATCH = (*FILE, "batch_no")
@@ -25,7 +26,8 @@ def with_batches(rows: DataFrame, by: Sequence[str], order: Sequence[str], size:
     """Cut each group into batches: add ``position``, ``batch_no`` and ``batch_size``. The short last batch is kept."""
     batch_no = _div(F.col("position"), size)
     batch_size = F.least(F.lit(size), F.col("group_size") - batch_no * size).cast("int")
-    numbered = with_position(rows, by, order)
+    with cached(rows):
+        numbered = with_position(rows, by, order)
     return numbered.withColumns({"batch_no": batch_no, "batch_size": batch_size}).drop("group_size")
 
 

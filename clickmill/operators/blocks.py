@@ -22,9 +22,10 @@ from clickmill.runtime import ship_package
 
 
 def tokens_needed(samples: DataFrame, spec: FeatureSpec, *block: str) -> DataFrame:
-    """The distinct ``token`` values of each block, and those that stand for a missing single feature."""
+    """The distinct ``token`` values of each block, or of all samples, and those of a missing single feature."""
     given = explode_tokens(samples.select(*block, "tokens")).where(T.slot_in(spec.slots)).select(*block, "token")
-    missing = samples.select(*block).distinct().withColumn("token", F.explode(longs(spec.singles.missing_tokens)))
+    blocks = samples.select(*block).distinct() if block else samples.sparkSession.range(1, numPartitions=1).select()
+    missing = blocks.withColumn("token", F.explode(longs(spec.singles.missing_tokens)))
     return given.where(T.value_of(F.col("token")) != 0).distinct().unionByName(missing)
 
 

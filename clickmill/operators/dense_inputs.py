@@ -23,11 +23,10 @@ def is_usable_point() -> Column:
     return F.coalesce(well_formed & ((F.col("label") == 0) | (F.col("label") == 1)), F.lit(False))
 
 
-def usable_points(points: DataFrame) -> DataFrame:
+def usable_points(points: DataFrame, coordinate_type: str = "float") -> DataFrame:
     """The points with two finite coordinates and label 0 or 1, doubled."""
-    return points.where(is_usable_point()).withColumns(
-        {"features": scaled(F.col("features"), times=POINT_SCALE), "label": F.col("label").try_cast("int")}
-    )
+    doubled = scaled(F.col("features"), times=POINT_SCALE, to=coordinate_type)
+    return points.where(is_usable_point()).withColumns({"features": doubled, "label": F.col("label").try_cast("int")})
 
 
 def is_usable_image() -> Column:

@@ -10,9 +10,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.features import VALUE_MASK, FeatureSpec
+from clickmill.features import FeatureSpec
 from clickmill.functions import tokens as T
-from clickmill.functions.arrays import longs, longs_sql
+from clickmill.functions.arrays import longs
 from clickmill.operators.lookup import lookup
 from clickmill.operators.parsing import (
     explode_features,
@@ -50,10 +50,16 @@ def encode(samples: DataFrame, vocabulary: DataFrame, spec: FeatureSpec, strict:
     wanted = T.slot_in(spec.slots)
     # A sample's first row stays in any case, so that a sample without a wanted token is not lost.
     values = explode_tokens(samples).where(wanted | (F.coalesce("token_no", F.lit(0)) == 0))
-    cell = F.struct("token_no", F.coalesce("id", T.missing_token(F.col("slot"))).alias("id"))
-    in_line_order = F.sort_array(F.collect_list(F.when(wanted, cell)))["id"]
-    found = lookup(values, entries, ["token"])
-    return found.groupBy(*other_columns(samples, "tokens")).agg(in_line_order.alias("tokens"))
+    cells = {"_token_nos": F.col("token_no"), "_ids": F.coalesce("id", T.missing_token(F.col("slot")))}
+    carried = other_columns(samples, "tokens")
+    gathered = (
+        lookup(values, entries, ["token"])
+        .groupBy(*carried)
+        .agg(*(F.collect_list(F.when(wanted, cell)).alias(name) for name, cell in cells.items()))
+    )
+    # Two lists of numbers are much cheaper to gather than one of pairs, and often arrive in order.
+    in_order = "if(sort_array(_token_nos) = _token_nos, _ids, sort_array(arrays_zip(_token_nos, _ids))._ids)"
+    return gathered.select(*carried, F.expr(in_order).alias("tokens"))
 
 
 def decode(records: DataFrame, vocabulary: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -63,24 +69,10 @@ def decode(records: DataFrame, vocabulary: DataFrame, spec: FeatureSpec) -> Data
     return decoded.select(*ids.columns, "raw_value")
 
 
-def narrow_ids(records: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Replace the id columns of a wide table by ``tokens``, without the zeros.
-
-    Negative and oversized ids all become one reserved id, which no vocabulary or weight table can hold.
-    """
-    token = f"missing + if(id BETWEEN 0 AND {VALUE_MASK}, id, {VALUE_MASK})"
-    per_feature = f"(ids, missing) -> transform(array_remove(ids, 0L), id -> {token})"
-    tokens = F.expr(f"flatten(zip_with({feature_lists_sql(spec)}, {longs_sql(spec.missing_tokens)}, {per_feature}))")
-    return records.select(*other_columns(records, *spec.names), tokens.alias("tokens"))
-
-
 def has_id_out_of_range(spec: FeatureSpec, max_ids: Column) -> Column:
-    """Whether a wide row holds an id below 0 or above its feature's element of ``max_ids``."""
-
-    def outside(ids: Column, max_id: Column) -> Column:
-        return (F.array_min(ids) < 0) | (F.array_max(ids) > max_id)
-
-    return F.coalesce(F.array_max(F.zip_with(F.expr(feature_lists_sql(spec)), max_ids, outside)), F.lit(False))
+    """Whether a record's ``tokens`` hold an id below 0 or above its feature's element of ``max_ids``."""
+    fields = longs(spec.field_of_slot)
+    return F.exists("tokens", lambda token: T.value_of(token) > max_ids[fields[T.slot_of(token)]])
 
 
 def assemble(encoded: DataFrame, spec: FeatureSpec, max_ids: dict[str, int]) -> DataFrame:

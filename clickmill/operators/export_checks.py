@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.features import SPLITS, TRAIN, FeatureSpec
-from clickmill.operators.encoding import has_id_out_of_range
 from clickmill.operators.lookup import lookup
+from clickmill.operators.parsing import feature_lists_sql
 from clickmill.runtime import spread
 from clickmill.scratch import materialize
 from clickmill.sources import tfrecord
 from clickmill.sources.manifest import manifest_files, parse_manifests
 
 
+def _is_outside(ids: Column, max_id: Column) -> Column:
+    return (F.array_min(ids) < 0) | (F.array_max(ids) > max_id)
+
+
 def check_exports(files: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per ``export_id`` and split: do the records match the row count and the largest ids that the manifest declares?
 
@@ -26,10 +30,12 @@ def check_exports(files: DataFrame, spec: FeatureSpec) -> DataFrame:
     manifests = parse_manifests(manifest_files(files)).where("is_readable")
     declared = materialize(manifests.select("export_id", "train_rows", "valid_rows", declared_ids.alias("max_ids")))
 
-    records = tfrecord.read_examples(spread(tfrecord.record_files(files).select("export_id", "split", "content")), spec.record_types)
+    contents = spread(tfrecord.record_files(files).select("export_id", "split", "content"))
+    records = tfrecord.read_examples(contents, spec.record_types)
+    is_out = F.array_max(F.zip_with(F.expr(feature_lists_sql(spec)), "max_ids", _is_outside))
     counts = (
         lookup(records, declared.select("export_id", "max_ids"), ["export_id"], row_weight=len(spec))
-        .select("export_id", "split", has_id_out_of_range(spec, F.col("max_ids")).alias("is_out"))
+        .select("export_id", "split", is_out.alias("is_out"))
         .groupBy("export_id", "split")
         .agg(F.count("*").alias("n_records"), F.count_if("is_out").alias("n_out_of_range"))
     )

@@ -20,7 +20,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_weight: i
 
     The table is counted and broadcast if it is within the session's limit. Otherwise only the
     entries of the most frequent keys are broadcast: their rows, usually most of all, stay where
-    they are, and the long tail is shuffled without any key that could overload a task.
+    they are, and the long tail is shuffled without any key that could overload a task. That
+    takes three looks at ``rows``, so they are computed once and written.
 
     ``row_weight`` says how many ordinary rows one row of a wide table counts for.
     """
@@ -29,6 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_weight: i
     if table.count() <= limit:
         return rows.join(F.broadcast(table), keys, "left")
 
+    rows = materialize(rows)
     frequencies = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count()
     hot_keys = materialize(frequencies.orderBy(F.desc("count")).limit(min(limit, _MAX_HOT_KEYS)).drop("count"))
     hot_entries = table.join(F.broadcast(hot_keys), keys, "left_semi")

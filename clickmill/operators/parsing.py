@@ -28,14 +28,12 @@ def other_columns(rows: DataFrame, *used: str) -> list[str]:
 
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Replace ``line`` by ``label`` and ``tokens``. Malformed lines are skipped, or fail the job if ``strict``."""
-    line = F.col("line")
-    keep = T.is_sample(line)
+    line, carried = F.col("line"), other_columns(lines, "line")
     if strict:
         problem = F.format_string("malformed log line (%s): %s", T.fault_of(line), line)
-        keep = F.when(keep, True).otherwise(F.raise_error(problem))
-    carried = other_columns(lines, "line")
-    fields = lines.where(keep).select(*carried, T.label_of(line).alias("label"), T.token_text(line).alias("_text"))
-    return fields.select(*carried, "label", T.split_tokens(F.col("_text")).alias("tokens"))
+        lines = lines.where(F.when(T.is_sample(line), True).otherwise(F.raise_error(problem)))
+    matched = lines.withColumn("_text", F.explode(T.token_texts(line)))
+    return matched.select(*carried, T.label_of(line).alias("label"), T.split_tokens("_text").alias("tokens"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -50,15 +48,16 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def sort_lines(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """``parse_lines`` and ``malformed_lines`` from one written pass, for jobs that need both or read them often."""
-    line, is_sample = F.col("line"), F.col("_is_sample")
-    carried = other_columns(lines, "line")
-    fields = lines.withColumn("_is_sample", T.is_sample(line)).select(
-        *carried,
-        F.when(~is_sample, line).alias("line"),
-        F.when(is_sample, T.label_of(line)).alias("label"),
-        F.when(is_sample, T.token_text(line)).alias("_text"),
+    line, carried = F.col("line"), other_columns(lines, "line")
+    is_sample = F.col("_text").isNotNull()
+    parsed = scratch.materialize(
+        lines.withColumn("_text", F.explode_outer(T.token_texts(line))).select(
+            *carried,
+            F.when(~is_sample, line).alias("line"),
+            F.when(is_sample, T.label_of(line)).alias("label"),
+            T.split_tokens("_text").alias("tokens"),
+        )
     )
-    parsed = scratch.materialize(fields.withColumn("tokens", T.split_tokens(F.col("_text"))).drop("_text"))
     samples, others = parsed.where("label IS NOT NULL"), parsed.where("label IS NULL")
     return samples.drop("line"), malformed_lines(others.select(*carried, "line"))
 
@@ -81,19 +80,25 @@ def with_raw_values(rows: DataFrame) -> DataFrame:
     return rows.withColumns(named).drop("token")
 
 
-def feature_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """One row (``slot``, ``token``) per value other than 0 that a feature of a sample really takes.
+def mark_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """One row (``slot``, ``token``) per token; ``is_taken`` if it is a value other than 0 that a feature really takes.
 
-    A single feature takes only the last value of its slot, so the earlier ones are left out.
+    A single feature takes only the last value of its slot. A sample without tokens keeps one row.
     """
     if len(spec.singles):
         backwards = samples.withColumn("tokens", F.reverse("tokens"))
         values = explode_tokens(backwards.withColumn("_slots", F.transform("tokens", T.slot_of)))
-        is_last = F.array_position("_slots", F.col("slot")) == F.col("token_no") + 1
-        taken = T.slot_in(spec.multis.slots) | (T.slot_in(spec.singles.slots) & is_last)
+        # With a plain "=", Spark would infer a not-null filter and tokenise every line once more for it.
+        is_last = F.expr("array_position(_slots, slot) <=> token_no + 1")
+        counts = T.slot_in(spec.multis.slots) | (T.slot_in(spec.singles.slots) & is_last)
     else:
-        values, taken = explode_tokens(samples), T.slot_in(spec.slots)
-    return values.where(taken & (T.value_of(F.col("token")) != 0)).drop("_slots", "token_no")
+        values, counts = explode_tokens(samples), T.slot_in(spec.slots)
+    return values.withColumn("is_taken", counts & (T.value_of(F.col("token")) != 0)).drop("_slots", "token_no")
+
+
+def feature_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The taken values of ``mark_values``."""
+    return mark_values(samples, spec).where("is_taken").drop("is_taken")
 
 
 def _widen(samples: DataFrame, spec: FeatureSpec, value_type: str, least_length: Callable[[Feature], int]) -> DataFrame:
@@ -106,7 +111,7 @@ def _widen(samples: DataFrame, spec: FeatureSpec, value_type: str, least_length:
     carried = [f"`{name}`" for name in other_columns(samples, "tokens")]
     field_of_token = f"coalesce(get({longs_sql(spec.field_of_slot)}, int(shiftright(token, {VALUE_BITS}))), -1)"
     keys = f"transform(tokens, (token, i) -> shiftleft({field_of_token}, {_POSITION_BITS}) + i + 1)"
-    markers = longs_sql(field << _POSITION_BITS for field in range(len(spec) + 1))
+    markers = f"sequence(0L, {len(spec) << _POSITION_BITS}L, {1 << _POSITION_BITS}L)"
     indexed = samples.selectExpr(
         *carried, "concat(array(0L), tokens) AS _tokens", f"sort_array(concat({keys}, {markers})) AS _keys"
     ).selectExpr("*", f"array_remove(transform(_keys, (k, i) -> if(k & {_POSITION_MASK} = 0, i, -1)), -1) AS _marks")
@@ -119,7 +124,8 @@ def _widen(samples: DataFrame, spec: FeatureSpec, value_type: str, least_length:
             return value(f"_keys[_marks[{field + 1}] - 1]")
         length = f"(_marks[{field + 1}] - _marks[{field}] - 1)"
         given = f"transform(slice(_keys, _marks[{field}] + 2, {length}), k -> {value('k')})"
-        return f"concat({given}, array_repeat({value_type}(0), {least_length(feature)} - {length}))"
+        zeros = f"array_repeat({value_type}(0), {least_length(feature)} - {{}})"
+        return f"if({length} = 0, {zeros.format(0)}, concat({given}, {zeros.format(length)}))"
 
     return indexed.selectExpr(*carried, *(f"{column(field, f)} AS {f.name}" for field, f in enumerate(spec)))
 

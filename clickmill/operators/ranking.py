@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from clickmill.scratch import Scratch
 
 
-def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], scratch: Scratch | None = None) -> DataFrame:
+def with_position(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], scratch: Scratch | None = None
+) -> DataFrame:
     """Add each row's 0-based ``position`` in its group, and the ``group_size``.
 
     A window over ``by`` would sort a whole group in one task. Here the rows are range-partitioned,
     so a large group spans many slices. Each slice numbers its own rows, and a running total over
     the slices' counts (one row per slice and group) moves those numbers to their place. The slices
     are written first, because their bounds come from a sample and must be the same for both uses.
+    That sample reads ``rows`` once more, so cache them if they are costly.
     """
     keys = [*by, *order]
     sliced = (scratch or Scratch(rows.sparkSession, "slices")).materialize(

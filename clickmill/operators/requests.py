@@ -20,7 +20,8 @@ def validate_requests(requests: DataFrame, width: int = POINT_WIDTH) -> DataFram
     request, points = F.col("_request"), F.col("instances")
     has_instances, has_inputs = json.is_present(request["instances"]), json.is_present(request["inputs"])
     signature = request["signature_name"]
-    well_shaped = (F.size(points) > 0) & F.forall(points, lambda point: (F.size(point) == width) & F.forall(point, is_finite))
+    all_points = F.forall(points, lambda point: (F.size(point) == width) & F.forall(point, is_finite))
+    well_shaped = (F.size(points) > 0) & all_points
     reason = (
         F.when(request.isNull(), "not_object")
         .when(json.is_present(signature) & ~json.as_string(signature).eqNullSafe(SIGNATURE), "bad_signature")

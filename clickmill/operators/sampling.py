@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickmill.features import TRAIN, VALID
 from clickmill.operators.ranking import with_position
+from clickmill.runtime import cached
 
 # The search for a hold-out's last row narrows by this many bits a pass, until few enough rows are left to sort.
 _BITS_PER_PASS = 12
@@ -29,9 +30,10 @@ def draw(seed: int, *keys: str | Column) -> Column:
 
 def shuffle_epochs(rows: DataFrame, key: str, epochs: int, seed: int = 42) -> DataFrame:
     """One row per input row and ``epoch``, with its ``position`` in that epoch's order of the whole table."""
-    drawn = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    drawn = drawn.withColumn("_draw", draw(seed, "epoch", key))
-    return with_position(drawn, ["epoch"], ["_draw", key]).drop("_draw", "group_size")
+    with cached(rows):
+        drawn = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+        drawn = drawn.withColumn("_draw", draw(seed, "epoch", key))
+        return with_position(drawn, ["epoch"], ["_draw", key]).drop("_draw", "group_size")
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from clickmill.models.click import ClickNetwork
 from clickmill.models.tensors import cast, sigmoid
 from clickmill.operators.blocks import apply_to_blocks, tokens_needed
 from clickmill.operators.embeddings import EMBEDDING_SIZE, keyed_by_id, keyed_by_value
-from clickmill.runtime import broadcast_rows, map_batches
+from clickmill.runtime import collect_if_small, map_batches
 from clickmill.scratch import Scratch
 
 # A block is 2**16 neighbouring samples of one input partition.
@@ -32,34 +32,26 @@ class Scorer:
     """
 
     def __init__(
-        self,
-        network: ClickNetwork,
-        weights: DataFrame,
-        spec: FeatureSpec,
-        unknown_is_missing: bool = False,
-        dtype: type = np.float64,
-        n_weights: int | None = None,
+        self, network: ClickNetwork, weights: DataFrame, spec: FeatureSpec, unknown_is_missing: bool = False
     ) -> None:
-        spark = weights.sparkSession
-        self._weights, self._spec, self._unknown_is_missing, self._dtype = weights, spec, unknown_is_missing, dtype
-        self._network = spark.sparkContext.broadcast(network.with_tensors(cast(network.tensors, dtype)))
-        self._all_rows = None
-        if (weights.count() if n_weights is None else n_weights) <= broadcast_rows(spark):
-            self._all_rows = spark.sparkContext.broadcast(WeightRows.from_arrow(weights.toArrow(), dtype))
+        context, small = weights.sparkSession.sparkContext, collect_if_small(weights)
+        self._weights, self._spec, self._unknown_is_missing = weights, spec, unknown_is_missing
+        self._network = context.broadcast(network.with_tensors(cast(network.tensors, np.float64)))
+        self._all_rows = None if small is None else context.broadcast(WeightRows.from_arrow(small, np.float64))
 
     def score(self, samples: DataFrame, terms: Sequence[str] = (), scratch: Scratch | None = None) -> DataFrame:
         """Replace ``tokens`` by the ``probability`` of a click, after a column ``NAME_term`` for each of ``terms``."""
-        network, all_rows, spec, unknown_is_missing = self._network, self._all_rows, self._spec, self._unknown_is_missing
-        outputs = {term: f"{term}_term" for term in terms} | {"logit": "probability"}
-        schema = StructType([*samples.drop("tokens").schema, *(StructField(n, DoubleType()) for n in outputs.values())])
+        # Tasks get these alone: the scorer itself holds a DataFrame and cannot be sent.
+        network, all_rows = self._network, self._all_rows
+        spec, unknown_is_missing = self._spec, self._unknown_is_missing
+        added = [*(f"{term}_term" for term in terms), "probability"]
+        schema = StructType([*samples.drop("tokens").schema, *(StructField(name, DoubleType()) for name in added)])
 
         def score_block(block: pa.Table | pa.RecordBatch, rows: WeightRows) -> pa.Table | pa.RecordBatch:
-            bags = Bags.of(block["tokens"], spec, rows, unknown_is_missing)
-            passes = [network.value.forward(bags[part].pool(rows.cells))[0] for part in network.value.passes(len(bags))]
+            values = network.value.terms(Bags.of(block["tokens"], spec, rows, unknown_is_missing), rows.cells)
             scored = block.drop_columns("tokens")
-            for term, name in outputs.items():
-                values = np.concatenate([result[term] for result in passes], dtype=np.float64)
-                scored = scored.append_column(name, pa.array(sigmoid(values) if term == "logit" else values))
+            for name, column in zip(added, [*(values[term] for term in terms), sigmoid(values["logit"])]):
+                scored = scored.append_column(name, pa.array(column))
             return scored
 
         def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,16 +59,10 @@ class Scorer:
 
         if all_rows is not None:
             return map_batches(samples, score_batches, schema)
-        scratch = scratch or Scratch(samples.sparkSession, "blocks")
-        blocks = scratch.materialize(samples.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
+        numbered = samples.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))
+        blocks = (scratch or Scratch(samples.sparkSession, "blocks")).materialize(numbered)
         needed = tokens_needed(blocks, spec, "block")
-        return apply_to_blocks(blocks, needed, self._weights, score_block, schema, self._dtype)
-
-    def release(self) -> None:
-        """Free the broadcast copies, once no table of scores will be read again."""
-        for shared in (self._network, self._all_rows):
-            if shared is not None:
-                shared.destroy()
+        return apply_to_blocks(blocks, needed, self._weights, score_block, schema, np.float64)
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from clickmill.features import FeatureSpec
 from clickmill.functions import tokens as T
 from clickmill.functions.arrays import longs
 from clickmill.operators.lookup import lookup
-from clickmill.operators.parsing import feature_values, with_raw_values
+from clickmill.operators.parsing import feature_values, mark_values, with_raw_values
 from clickmill.operators.ranking import with_position
 from clickmill.scratch import Scratch
 
@@ -26,6 +26,12 @@ def distinct_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
     return with_raw_values(feature_values(samples.select("tokens"), spec).select("token").distinct())
 
 
+def value_counts(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """``distinct_values`` with how often each occurs, repeats within a list included."""
+    counts = feature_values(samples.select("tokens"), spec).groupBy("token").agg(F.count("*").alias("n_occurrences"))
+    return with_raw_values(counts).select("feature", "raw_value", "n_occurrences")
+
+
 def _per_feature(numbers: dict[str, int]) -> Column:
     """The number that belongs to the column ``feature``, or 0."""
     names = F.split(F.lit(" ".join(numbers)), " ")
@@ -57,6 +63,13 @@ def largest_ids(table: DataFrame, spec: FeatureSpec, column: str = "value_id") -
     return {name: max(found.get(name, 0), 0) for name in spec.names}
 
 
+def sizes(vocabulary: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Each configured feature's ``n_entries`` and ``max_id``; zeros if it has none."""
+    found = vocabulary.groupBy("feature").agg(F.count("*").alias("n_entries"), F.max("value_id").alias("max_id"))
+    features = spec.to_table(vocabulary.sparkSession).select("feature", "kind")
+    return features.join(found, "feature", "left").fillna(0)
+
+
 def new_entries(samples: DataFrame, vocabulary: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The entries that add the samples' unknown values to a vocabulary without changing any of its ids."""
     unknown = distinct_values(samples, spec).join(vocabulary, ["feature", "raw_value"], "left_anti")
@@ -76,26 +89,28 @@ def with_tokens(vocabulary: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def coverage(samples: DataFrame, vocabulary: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per ``split`` and feature: how many values the vocabulary lacks, and how many samples hold one."""
-    values = feature_values(samples.select("line_id", "split", "tokens"), spec)
+    values = mark_values(samples.select("line_id", "split", "tokens"), spec)
     found = lookup(values, with_tokens(vocabulary, spec).select("token", "value_id"), ["token"])
-    # Known values collapse to one row per feature before the shuffle and before the distinct counts.
-    if_unseen = [F.when(F.col("value_id").isNull(), F.col(name)).alias(name) for name in ("token", "line_id")]
-    occurrences = found.groupBy("split", "slot", *if_unseen).count()
+    # All but the unseen values collapse to one row per slot before the shuffle and the distinct counts.
+    is_unseen = F.col("is_taken") & F.col("value_id").isNull()
+    if_unseen = [F.when(is_unseen, F.col(name)).alias(name) for name in ("token", "line_id")]
+    occurrences = found.groupBy("split", "slot", *if_unseen).agg(F.count_if("is_taken").alias("n"))
     counts = occurrences.groupBy("split", "slot").agg(
-        F.sum("count").alias("n_values"),
-        F.sum(F.when(F.col("token").isNotNull(), F.col("count"))).alias("n_unseen"),
+        F.sum("n").alias("n_values"),
+        F.sum(F.when(F.col("token").isNotNull(), F.col("n"))).alias("n_unseen"),
         F.count_distinct("token").alias("n_unseen_distinct"),
         F.count_distinct("line_id").alias("n_samples_hit"),
     )
-    cells = samples.select("split").distinct().select("split", F.explode(longs(spec.slots)).alias("slot"))
-    totals = [F.coalesce(name, F.lit(0)).alias(name) for name in counts.columns[2:]]
-    feature = T.feature_of_slot(F.col("slot")).alias("feature")
-    return cells.join(counts, ["split", "slot"], "left").select("split", feature, *totals)
+    names = counts.columns[2:]
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct(*names))))
+    cells = counts.groupBy("split").agg(by_slot.alias("by_slot")).withColumn("slot", F.explode(longs(spec.slots)))
+    totals = [F.expr(f"coalesce(try_element_at(by_slot, int(slot)).{name}, 0) AS {name}") for name in names]
+    return cells.select("split", T.feature_of_slot(F.col("slot")).alias("feature"), *totals)
 
 
 def estimate_sizes(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Estimate each feature's number of values (``n_values``). Only fixed-size sketches are shuffled."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("token", _SKETCH_BITS))
-    sizes = feature_values(samples.select("tokens"), spec).groupBy("slot").agg(estimate.alias("n_values"))
-    features = spec.to_table(samples.sparkSession).join(sizes, "slot", "left")
+    estimates = feature_values(samples.select("tokens"), spec).groupBy("slot").agg(estimate.alias("n_values"))
+    features = spec.to_table(samples.sparkSession).join(estimates, "slot", "left")
     return features.select("feature", "kind", F.coalesce("n_values", F.lit(0)).alias("n_values"))

@@ -54,7 +54,7 @@ def table_to_tfrecord(
 ) -> None:
     """Write a flat table, or a ``literal_table``, as records. Rows with a null inside a list go to the quarantine.
 
-    Fails without writing anything if a column's type cannot be stored, or if the target exists and is not to be replaced.
+    Nothing is written if a column's type cannot be stored, or if the target exists and is not to be replaced.
     """
     storable = tfrecord.is_storable(table)
     tfrecord.write_tfrecords(table.where(storable), target, shards, mode="overwrite" if replace else "error")
@@ -62,7 +62,12 @@ def table_to_tfrecord(
 
 
 def copy_csv(
-    spark: SparkSession, source: str, target: str, n_columns: int, n_files: int = 4, store: ObjectStore | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    n_columns: int | None = None,
+    n_files: int = 4,
+    store: ObjectStore | None = None,
 ) -> None:
     """Copy headerless CSV, spread over ``n_files``. Fails and changes nothing if the target exists."""
     write_csv(read_csv(spark, source, n_columns, store), target, n_files, store)
@@ -97,7 +102,8 @@ def write_worker_shards(samples: DataFrame, target: str, workers: int, batch_siz
     with Scratch(spark, "samples") as scratch:
         parsed = scratch.materialize(samples)
         batched = with_file_batches(parsed.select(*FILE, "line_id"), batch_size)
-        places = batched.join(deal_batches(batched, workers), list(FILE_BATCH)).select("line_id", "batch_index", "worker")
-        placed = parsed.join(places, "line_id")
-        placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split", "worker").parquet(target)
+        places = batched.join(deal_batches(batched, workers), list(FILE_BATCH))
+        placed = parsed.join(places.select("line_id", "batch_index", "worker"), "line_id")
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("split", "worker").parquet(target)
     return spark.read.schema(placed.schema).parquet(target)

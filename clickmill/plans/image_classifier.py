@@ -18,11 +18,11 @@ from clickmill.models import images as network
 from clickmill.models.tensors import Tensors, cast, slices
 from clickmill.operators.dense_inputs import IMAGE_SIDE, N_CLASSES, is_usable_image, scale_images
 from clickmill.operators.metrics import multiclass_metrics
-from clickmill.plans.serving import replace_table
 from clickmill.runtime import concurrently, map_batches
 from clickmill.sources.literal import literal_table
-from clickmill.sources.model_store import ModelStore, SavedModel, tensors_from_arrow, tensors_to_arrow
+from clickmill.sources.model_store import ModelStore, SavedModel, read_tensors, write_tensors
 from clickmill.sources.run_log import RunLog
+from clickmill.sources.tables import replace_table
 from clickmill.sources.versions import VersionedFolder
 from clickmill.training.dense import Batching, Learner, feature_matrix, run_epoch
 from clickmill.training.waves import Layout, Waves
@@ -54,8 +54,9 @@ def classify(inputs: DataFrame, tensors: Tensors) -> DataFrame:
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             images = feature_matrix(batch).astype(np.float64)
-            parts = [network.class_probabilities(tensors, images[part]) for part in slices(len(images), _IMAGES_PER_PASS)]
-            yield batch.drop_columns("features").append_column("class_probs", pa.array(list(np.concatenate(parts))))
+            parts = slices(len(images), _IMAGES_PER_PASS)
+            class_probs = np.concatenate([network.class_probabilities(tensors, images[part]) for part in parts])
+            yield batch.drop_columns("features").append_column("class_probs", pa.array(list(class_probs)))
 
     schema = StructType([*inputs.drop("features").schema, *StructType.fromDDL("class_probs array<double>")])
     return map_batches(inputs, predict, schema).withColumn("predicted", argmax(F.col("class_probs")))
@@ -79,7 +80,7 @@ def _resume(checkpoints: VersionedFolder, seed: int) -> tuple[Learner, int]:
     learner, last_epoch = Learner.start(network.gradients, tensors, "Adam", stepped_rate(0)), checkpoints.newest()
     if last_epoch is None:
         return learner, 0
-    saved = tensors_from_arrow(checkpoints.storage.read_parquet(f"{checkpoints.path(last_epoch)}/learner.parquet"))
+    saved = read_tensors(checkpoints.storage, checkpoints.path(last_epoch))
     return learner.from_vector(saved["learner"]), last_epoch + 1
 
 
@@ -100,20 +101,20 @@ def train(
     """
     spark = images.sparkSession
     inputs = model_inputs(images.where(F.col("split") == TRAIN))
+    unusable = images.where(~is_usable_image())
     n_images, n_unusable = concurrently(
-        spark, inputs.count, lambda: replace_table(images.where(~is_usable_image()), f"{model_folder}/unusable_images").count()
+        spark, inputs.count, lambda: replace_table(unusable, f"{model_folder}/unusable_images").count()
     )
     checkpoints = VersionedFolder(spark, checkpoint_folder)
     settings = {"epochs": epochs, "seed": seed, "n_images": n_images, "n_unusable": n_unusable, **asdict(_BATCHING)}
     log, attempt = RunLog(spark, f"{checkpoint_folder}/log", settings), _next_attempt(checkpoints)
     learner, first_epoch = _resume(checkpoints, seed)
 
-    layout = Layout.plan(spark, n_images, _BLOCK_ROWS)
-    with Waves(layout.deal(inputs, ["image_id"], seed).drop("image_id", "split"), layout) as waves:
+    with Waves(inputs, ["image_id"], ["label", "features"], Layout.plan(spark, n_images, _BLOCK_ROWS)) as waves:
         for epoch in range(first_epoch, epochs):
             (learner,) = run_epoch(waves, [replace(learner, lr=rate_of_epoch(epoch))], _BATCHING, epoch)
             with checkpoints.writing(epoch) as path:
-                checkpoints.storage.write_parquet(f"{path}/learner.parquet", tensors_to_arrow({"learner": learner.as_vector()}))
+                write_tensors(checkpoints.storage, path, {"learner": learner.as_vector()})
                 log.record(epoch, {"attempt": attempt, "lr": learner.lr} | _measure(waves.rows, learner.tensors))
                 if on_epoch:
                     on_epoch(epoch)

@@ -15,21 +15,21 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.point_model import probability
 from clickmill.models import points as network
-from clickmill.models.tensors import Tensors
-from clickmill.operators.dense_inputs import POINT_SCALE, POINT_WIDTH, is_usable_point, usable_points
+from clickmill.models.tensors import Tensors, cast
+from clickmill.operators.dense_inputs import POINT_WIDTH, is_usable_point, usable_points
 from clickmill.operators.history import EarlyStopping
 from clickmill.operators.sampling import hold_out
-from clickmill.plans.serving import POINT_MODEL, evaluate_point_models, replace_table
+from clickmill.plans.serving import POINT_MODEL, evaluate_point_models
 from clickmill.runtime import concurrently
 from clickmill.sources.literal import literal_table
 from clickmill.sources.model_store import ModelStore, SavedModel
 from clickmill.sources.run_log import RunLog
-from clickmill.training.dense import Batching, Learner, run_epoch
-from clickmill.training.point_descent import descend
+from clickmill.sources.tables import replace_table
+from clickmill.training.dense import Batching, Learner, descend, run_epoch
 from clickmill.training.waves import Layout, Waves
 
 _BATCHING = Batching(batch_size=256, least_steps=66, may_shrink=True)
-_BLOCK_ROWS = 1 << 20
+_BLOCK_ROWS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,10 @@ class Trial:
     lr: float = 1e-3
     hidden_units: int = 3
 
+    def start(self, centre: np.ndarray, seed: int) -> Learner:
+        tensors = network.new_tensors(centre, self.hidden_units, seed)
+        return Learner.start(network.gradients, tensors, self.optimizer, self.lr)
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -60,7 +64,7 @@ class Study:
         self.store = ModelStore(self.spark, model_folder)
         self.data, self.n_unusable = concurrently(
             self.spark,
-            partial(hold_out, usable_points(points), "point_id", valid_share, seed),
+            partial(hold_out, usable_points(points, "double"), "point_id", valid_share, seed),
             lambda: replace_table(points.where(~is_usable_point()), f"{model_folder}/unusable_points").count(),
         )
 
@@ -74,13 +78,10 @@ class Study:
         counts = {"n_train": self.data.n_train, "n_valid": self.data.n_valid, "n_unusable": self.n_unusable}
         logs = [RunLog.start(self.spark, self.folder, POINT_MODEL, asdict(trial) | counts) for trial in trials]
         layout = Layout.plan(self.spark, self.data.n_train, _BLOCK_ROWS)
-        with Waves(layout.deal(self.data.train, ["point_id"], self.seed).drop("point_id", "split"), layout) as waves:
+        with Waves(self.data.train, ["point_id"], ["label", "features"], layout) as waves:
             medians = waves.rows.select(*(F.percentile_approx(F.col("features")[i], 0.5) for i in range(POINT_WIDTH)))
-            centre = np.nan_to_num(np.array(medians.first(), float), posinf=0, neginf=0).round(1)
-            learners = [
-                Learner.start(network.gradients, network.new_tensors(centre, t.hidden_units, self.seed), t.optimizer, t.lr)
-                for t in trials
-            ]
+            centre = np.nan_to_num(np.array(medians.first(), float)).round(1)
+            learners = [trial.start(centre, self.seed) for trial in trials]
             for epoch in range(epochs):
                 learners = run_epoch(waves, learners, _BATCHING, epoch)
                 outcomes = self.validate([learner.tensors for learner in learners])
@@ -106,13 +107,14 @@ def grid(optimizers: Sequence[str], rates: Sequence[float], hidden_units: Sequen
 
 
 def sweep(points: DataFrame, model_folder: str, trials: Sequence[Trial], epochs: int = 5) -> DataFrame:
-    """Fit all trials on one split, write and return the table of their results, and save the model with the best AUC."""
+    """Fit all trials on one split, write and return the table of their results, and save the best by AUC."""
     study = Study(points, model_folder)
     *_, outcomes = study.run(trials, epochs)
     best = max(outcomes, key=lambda outcome: outcome.rank)
     study.keep(best.tensors)
+    counts = study.data.n_train, study.data.n_valid
     rows = [
-        (number, *astuple(trial), study.data.n_train, study.data.n_valid, outcome.val_auc, outcome.val_loss, outcome is best)
+        (number, *astuple(trial), *counts, outcome.val_auc, outcome.val_loss, outcome is best)
         for number, (trial, outcome) in enumerate(zip(trials, outcomes))
     ]
     schema = (
@@ -123,7 +125,11 @@ def sweep(points: DataFrame, model_folder: str, trials: Sequence[Trial], epochs:
 
 
 def train_until_no_gain(
-    points: DataFrame, model_folder: str, trial: Trial = Trial(), rule: EarlyStopping = EarlyStopping(), max_epochs: int = 50
+    points: DataFrame,
+    model_folder: str,
+    trial: Trial = Trial(),
+    rule: EarlyStopping = EarlyStopping(),
+    max_epochs: int = 50,
 ) -> DataFrame:
     """Fit until the validation AUC stops improving, and save the weights of the last epoch that improved it.
 
@@ -139,13 +145,20 @@ def train_until_no_gain(
             if epoch - best == rule.patience:
                 break
     (kept,) = study.validate([study.keep(history[best].tensors)])
-    rows = [(epoch, study.data.n_valid, outcome.val_auc, epoch == best, kept.val_auc) for epoch, outcome in enumerate(history)]
-    return literal_table(study.spark, rows, "epoch int, n_valid bigint, val_auc double, is_best boolean, kept_auc double")
+    rows = [
+        (epoch, study.data.n_valid, outcome.val_auc, epoch == best, kept.val_auc)
+        for epoch, outcome in enumerate(history)
+    ]
+    schema = "epoch int, n_valid bigint, val_auc double, is_best boolean, kept_auc double"
+    return literal_table(study.spark, rows, schema)
 
 
-def continue_training(points: DataFrame, store: ModelStore, version: int, steps: int = 50, lr: float = 0.01) -> SavedModel:
+def continue_training(
+    points: DataFrame, store: ModelStore, version: int, steps: int = 50, lr: float = 0.01
+) -> SavedModel:
     """Continue a saved version by full-batch gradient descent on all usable points, and save the next version."""
-    doubled = [(F.col("features")[axis].cast("double") * POINT_SCALE).alias(f"x{axis}") for axis in range(POINT_WIDTH)]
-    inputs = points.where(is_usable_point()).select("label", *doubled)
-    tensors = descend(inputs, store.load(POINT_MODEL, version).tensors, steps, lr)
+    inputs, start = usable_points(points, "double"), cast(store.load(POINT_MODEL, version).tensors, np.float64)
+    layout = Layout.plan(store.spark, inputs.count(), _BLOCK_ROWS, workers=2).as_one_wave()
+    with Waves(inputs, ["point_id"], ["label", "features"], layout) as (all_points,):
+        tensors = descend(all_points, network.gradients, start, steps, lr)
     return store.save_and_reload(SavedModel(POINT_MODEL, tensors, settings={"continues": version}))

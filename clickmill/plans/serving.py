@@ -11,39 +11,28 @@ from pyspark.sql import functions as F
 from clickmill.functions.numeric import huber
 from clickmill.functions.point_model import probability_sql
 from clickmill.models.tensors import Tensors
-from clickmill.operators.encoding import narrow_ids
 from clickmill.operators.metrics import binary_metrics
 from clickmill.operators.parsing import parse_lines
 from clickmill.operators.requests import answer
 from clickmill.operators.scoring import ClickModel
-from clickmill.runtime import concurrently
+from clickmill.runtime import cached, concurrently
 from clickmill.scratch import Scratch
 from clickmill.sources import tfrecord
 from clickmill.sources.model_store import ModelStore
+from clickmill.sources.tables import replace_table
 
 POINT_MODEL = "points"
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return the written copy."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def score_logs(lines: DataFrame, model: ClickModel, target: str) -> DataFrame:
     """Write each sample's ``label`` and click ``probability`` to a table, replacing earlier scores."""
     with Scratch(lines.sparkSession, "scoring") as scratch:
         return replace_table(model.value_scorer().score(parse_lines(lines), scratch=scratch), target)
 
 
-def read_model_inputs(files: DataFrame, model: ClickModel) -> DataFrame:
-    """The ``label`` and ``tokens`` of the records that fit the columns which the model reads."""
-    return narrow_ids(tfrecord.read_examples(files, model.spec.record_types), model.spec)
-
-
 def evaluate_on_records(files: DataFrame, model: ClickModel, by: Sequence[str], target: str) -> DataFrame:
     """Write ``n_records``, ``log_loss`` and ``auc`` over the records with label 0 or 1 of each group of files."""
-    records = read_model_inputs(files, model).select(*by, "label", "tokens").where("label IN (0, 1)")
+    records = tfrecord.read_samples(files, model.spec).select(*by, "label", "tokens").where("label IN (0, 1)")
     with Scratch(files.sparkSession, "evaluation") as scratch:
         scores = model.id_scorer().score(records, scratch=scratch).withColumnRenamed("probability", "score")
         outcome = binary_metrics(scores, by).selectExpr(*by, "n_rows AS n_records", "loss AS log_loss", "auc")
@@ -53,7 +42,8 @@ def evaluate_on_records(files: DataFrame, model: ClickModel, by: Sequence[str],
 def evaluate_point_models(points: DataFrame, models: Mapping[int, Tensors]) -> DataFrame:
     """``n_rows``, Huber ``loss`` and ``auc`` of each numbered ``model``, all in one pass over the usable points."""
     scores = ", ".join(f"{number}, {probability_sql(tensors, 'features')}" for number, tensors in models.items())
-    return binary_metrics(points.selectExpr("label", f"stack({len(models)}, {scores}) AS (model, score)"), ["model"], huber)
+    predictions = points.selectExpr("label", f"stack({len(models)}, {scores}) AS (model, score)")
+    return binary_metrics(predictions, ["model"], huber)
 
 
 def answer_requests(requests: DataFrame, model_folder: str, responses: str, quarantine: str) -> DataFrame:
@@ -63,15 +53,13 @@ def answer_requests(requests: DataFrame, model_folder: str, responses: str, quar
     """
     spark = requests.sparkSession
     model = ModelStore(spark, model_folder).load(POINT_MODEL)
-    answers = answer(requests, model.tensors).persist()
-    accepted = answers.where("reason IS NULL").select("request_id", F.lit(model.version).alias("model_version"), "predictions")
-    refused = answers.where("reason IS NOT NULL").drop("predictions")
-    try:
+    with cached(answer(requests, model.tensors)) as answers:
+        version = F.lit(model.version).alias("model_version")
+        accepted = answers.where("reason IS NULL").select("request_id", version, "predictions")
+        refused = answers.where("reason IS NOT NULL").drop("predictions")
         concurrently(
             spark,
             partial(accepted.write.mode("overwrite").json, responses),
             partial(refused.write.mode("overwrite").parquet, quarantine),
         )
-    finally:
-        answers.unpersist()
     return spark.read.schema(accepted.schema).json(responses)

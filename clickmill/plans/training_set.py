@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickmill.features import SPLITS, TRAIN, VALID, FeatureSpec
 from clickmill.operators.encoding import encode
-from clickmill.operators.parsing import sort_lines, widen_ids
+from clickmill.operators.parsing import sort_lines
 from clickmill.operators.vocabulary import build_vocabulary, largest_ids
 from clickmill.runtime import concurrently
 from clickmill.scratch import Scratch
@@ -134,19 +134,19 @@ def build_training_set(
         )
         on_progress("built the vocabularies")
 
-        def write_shards() -> None:
-            for (split, folder), shards in zip(output.shard_folders.items(), (train_shards, valid_shards)):
-                own = samples.where(F.col("split") == split).select("line_id", "label", "tokens")
-                encoded = encode(own, vocabulary, spec)
-                records = widen_ids(encoded if logs.numbered else encoded.drop("line_id"), spec)
-                tfrecord.write_tfrecords(records, folder, shards, mode="overwrite")
-                on_progress(f"wrote the {split} shards")
+        def write_shards(split: str, shards: int) -> None:
+            on_progress(f"writing the {split} shards")
+            own = samples.where(F.col("split") == split).select("line_id", "label", "tokens")
+            encoded = encode(own, vocabulary, spec)
+            records = encoded if logs.numbered else encoded.drop("line_id")
+            tfrecord.write_samples(records, spec, output.shard_folders[split], shards, mode="overwrite")
 
         max_ids, *_ = concurrently(
             spark,
             partial(largest_ids, vocabulary, spec),
             partial(save_vocabulary, vocabulary, spec, output.vocabulary),
-            write_shards,
+            partial(write_shards, TRAIN, train_shards),
+            partial(write_shards, VALID, valid_shards),
         )
     manifest.write_manifest(spark, output.manifest, spec, max_ids, dict(split_rows))
     on_progress("wrote the manifest")

@@ -32,7 +32,8 @@ def scale_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable points, doubled, with 33% of them held out."""
-    return sampling.hold_out(dense_inputs.usable_points(read_table(spark, data_dir, "labelled_points")), "point_id").rows
+    points = dense_inputs.usable_points(read_table(spark, data_dir, "labelled_points"))
+    return sampling.hold_out(points, "point_id").rows
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def batch_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch and worker of every train image, when six workers take 64 images each per step."""
-    images = read_table(spark, data_dir, "digit_images").where((F.col("split") == TRAIN) & dense_inputs.is_usable_image())
+    train = read_table(spark, data_dir, "digit_images").where(F.col("split") == TRAIN)
+    images = train.where(dense_inputs.is_usable_image())
     batched = batching.with_global_batches(images.select("split", "image_id"), ["image_id"], per_worker=64, workers=6)
     return batched.select("image_id", "position", "batch_no", "worker", "batch_size")
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators import log_reports, parsing
 from clickmill.operators.ranking import first_rows
-from clickmill.plans.serving import replace_table
 from clickmill.queries.inputs import sample_lines, samples
 from clickmill.scratch import scratch_path
-from clickmill.sources.tables import read_spec, read_table
+from clickmill.sources.tables import read_spec, read_table, replace_table
 
 # The small feature group: 14 single and 11 multi features.
 SMALL_GROUP = """

@@ -12,12 +12,11 @@ from clickmill.operators.export_checks import check_exports
 from clickmill.operators.parsing import other_columns, pack_singles
 from clickmill.operators.vocabulary import largest_ids
 from clickmill.plans import conversions
-from clickmill.plans.serving import replace_table
 from clickmill.plans.training_set import TrainingSet
 from clickmill.queries.inputs import record_files
 from clickmill.scratch import scratch_path
 from clickmill.sources import manifest, tfrecord
-from clickmill.sources.tables import read_spec, read_table
+from clickmill.sources.tables import read_spec, read_table, replace_table
 
 
 def table_to_tfrecord(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +55,21 @@ def select_features(spark: SparkSession, data_dir: str, with_label: bool = True)
     return pack_singles(records, spec).select("file_path", "record_no", "split", "singles", *spec.multis.names, *label)
 
 
+def rejected_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``integer,text`` lines that cannot become records, with the reason for each."""
+    pairs = conversions.parse_pairs(read_table(spark, data_dir, "text_lines").where(F.col("folder") == "pairs"))
+    return pairs.where("reason IS NOT NULL").select("line_id", "source_file", "reason")
+
+
+def _manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifest.parse_manifests(manifest.manifest_files(read_table(spark, data_dir, "export_files")))
+
+
+def rejected_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports' manifests that no trainer could read."""
+    return _manifests(spark, data_dir).where("NOT is_readable").select("file_path", "export_id")
+
+
 def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export's records match its manifest."""
     return check_exports(read_table(spark, data_dir, "export_files"), read_spec(spark, data_dir))
@@ -71,8 +85,7 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def size_embedding_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the embedding tables as the manifests size them, filled with the saved weights."""
     spec = read_spec(spark, data_dir).in_model
-    manifests = manifest.parse_manifests(manifest.manifest_files(read_table(spark, data_dir, "export_files")))
-    max_ids = largest_ids(manifest.manifest_entries(manifests), spec, "max_id")
+    max_ids = largest_ids(manifest.manifest_entries(_manifests(spark, data_dir)), spec, "max_id")
     saved = read_table(spark, data_dir, "embedding_weights").where(F.col("value_id").between(0, max(max_ids.values())))
     tables, token = full_tables(keyed_by_id(saved, spec), spec, max_ids), F.col("token")
     feature, value_id = T.feature_of_slot(T.slot_of(token)).alias("feature"), T.value_of(token).alias("value_id")

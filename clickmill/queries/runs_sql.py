@@ -29,7 +29,8 @@ FROM tested GROUP BY run_id, threshold_no"""
 LOG_LOSS = f"SELECT run_id, count(*) AS n_rows, avg({CROSS_ENTROPY}) AS log_loss FROM {BINARY_ROWS} GROUP BY run_id"
 
 HUBER_LOSS = """
-SELECT run_id, count(*) AS n_rows, count(*) FILTER (e > 1) AS n_linear, avg(if(e <= 1, e * e / 2, e - 0.5)) AS huber_loss
+SELECT run_id, count(*) AS n_rows, count(*) FILTER (e > 1) AS n_linear,
+       avg(if(e <= 1, e * e / 2, e - 0.5)) AS huber_loss
 FROM (SELECT run_id, abs(score::DOUBLE - label) AS e FROM eval_predictions) WHERE isfinite(e) GROUP BY run_id"""
 
 MULTICLASS_METRICS = """
@@ -73,7 +74,8 @@ WITH {LATEST_ENTRIES},
 entries AS (
     SELECT *, if(json_valid(settings), settings, 'null') AS doc FROM latest
     WHERE metric = 'val_auc' AND study_id IS NOT NULL AND NOT isnan(metric_value))
-SELECT study_id, count(DISTINCT run_id) OVER (PARTITION BY study_id) AS n_trials, run_id, epoch, metric_value AS val_auc,
+SELECT study_id, count(DISTINCT run_id) OVER (PARTITION BY study_id) AS n_trials,
+       run_id, epoch, metric_value AS val_auc,
        if(json_type(doc, 'lr') IN ('UBIGINT', 'BIGINT', 'DOUBLE'), try_cast(doc ->> 'lr' AS DOUBLE), NULL) AS lr,
        if(json_type(doc, 'optimizer') = 'VARCHAR', doc ->> 'optimizer', NULL) AS optimizer
 FROM entries QUALIFY row_number() OVER (PARTITION BY study_id ORDER BY metric_value DESC, run_id, epoch) = 1"""

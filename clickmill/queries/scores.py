@@ -24,7 +24,8 @@ from clickmill.sources.tables import read_spec, read_table
 def _lookup_inputs(spark: SparkSession, data_dir: str) -> tuple:
     spec = read_spec(spark, data_dir).in_model
     weights = embeddings.keyed_by_id(read_table(spark, data_dir, "embedding_weights"), spec)
-    return samples(spark, data_dir, "line_id").drop("label"), read_table(spark, data_dir, "stored_vocabulary"), weights, spec
+    vocabulary = read_table(spark, data_dir, "stored_vocabulary")
+    return samples(spark, data_dir, "line_id").drop("label"), vocabulary, weights, spec
 
 
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +69,13 @@ def evaluate_point_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss and AUC of every version of the point model on all usable points."""
     models = point_models(spark, data_dir)
     sizes = [(version, len(tensors["hidden_bias"])) for version, tensors in models.items()]
-    figures = serving.evaluate_point_models(usable_points(read_table(spark, data_dir, "labelled_points")), models)
+    points = usable_points(read_table(spark, data_dir, "labelled_points"), "double")
+    figures = serving.evaluate_point_models(points, models)
     return (
         literal_table(spark, sizes, "model int, hidden_units int")
         .join(figures, "model", "left")
-        .selectExpr("model AS model_version", "hidden_units", "coalesce(n_rows, 0) AS n_points", "loss AS huber_loss", "auc")
+        .fillna(0, "n_rows")
+        .selectExpr("model AS model_version", "hidden_units", "n_rows AS n_points", "loss AS huber_loss", "auc")
     )
 
 
@@ -81,7 +84,8 @@ def _tensor_summary(spark: SparkSession, model: SavedModel) -> DataFrame:
         (name, cells.size, float(cells.min()), float(cells.max()), np.square(cells, dtype=np.float64).sum())
         for name, cells in model.tensors.items()
     ]
-    summary = literal_table(spark, rows, "tensor_name string, n_cells bigint, min_cell double, max_cell double, square_sum double")
+    schema = "tensor_name string, n_cells bigint, min_cell double, max_cell double, square_sum double"
+    summary = literal_table(spark, rows, schema)
     if "embeddings" in model.tables:
         summary = summary.unionByName(embeddings.weight_summary(model.tables["embeddings"]))
     name, version = F.lit(model.name).alias("model_name"), F.lit(model.version).alias("model_version")

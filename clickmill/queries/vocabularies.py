@@ -20,6 +20,11 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_vocabulary")
 
 
+def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a feature takes in the logs, and how often."""
+    return vocabulary.value_counts(samples(spark, data_dir), read_spec(spark, data_dir))
+
+
 def vocab_single(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of the logs' single features."""
     return vocabulary.build_vocabulary(samples(spark, data_dir), read_spec(spark, data_dir).singles)
@@ -30,6 +35,11 @@ def vocab_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.build_vocabulary(samples(spark, data_dir), read_spec(spark, data_dir).multis)
 
 
+def vocab_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of entries and the largest id of each feature in the stored vocabulary."""
+    return vocabulary.sizes(_stored(spark, data_dir), read_spec(spark, data_dir))
+
+
 def vocab_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the stored vocabulary as two JSON stores and load both."""
     folder = scratch_path(spark, "vocabulary")

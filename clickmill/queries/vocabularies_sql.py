@@ -3,10 +3,17 @@
 from clickmill.features import STANDARD_SPEC
 from clickmill.queries.inputs_sql import CELLS, LIST_COLUMNS, encoded, single_columns
 
+VALUE_COUNTS = f"""
+WITH {CELLS} SELECT feature, raw_value, count(*) AS n_occurrences FROM cells WHERE raw_value <> '0' GROUP BY ALL"""
+
 SINGLE_VOCABULARY = f"WITH {CELLS} SELECT feature, raw_value, value_id FROM vocabulary WHERE kind = 'single'"
 
 MULTI_VOCABULARY = f"WITH {CELLS} SELECT feature, raw_value, value_id FROM vocabulary WHERE kind = 'multi'"
 
+STORED_SIZES = """
+SELECT feature, kind, count(value_id) AS n_entries, coalesce(max(value_id), 0) AS max_id
+FROM feature_slots LEFT JOIN stored_vocabulary USING (feature) GROUP BY ALL"""
+
 STORED_BY_KIND = "SELECT feature, raw_value, value_id, kind FROM stored_vocabulary JOIN feature_slots USING (feature)"
 
 COVERAGE = f"""

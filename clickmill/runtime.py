@@ -6,6 +6,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from io import BytesIO
@@ -27,6 +28,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile longer methods, and code generated for 83 columns can exceed that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Noting the Python call site of every expression takes longer than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _shipping = threading.Lock()
@@ -50,6 +53,13 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def collect_if_small(table: DataFrame) -> pa.Table | None:
+    """The whole table if it is within the broadcast limit, and otherwise nothing."""
+    limit = broadcast_rows(table.sparkSession)
+    rows = table.limit(limit + 1).toArrow()
+    return rows if len(rows) <= limit else None
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a part of a scan that has too few splits. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -58,6 +68,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table for the length of a ``with`` block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, wait for all of them and return their results."""
     with ThreadPoolExecutor() as pool:

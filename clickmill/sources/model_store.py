@@ -17,24 +17,34 @@ from clickmill.models.click import ClickNetwork
 from clickmill.models.tensors import Tensors
 from clickmill.operators.scoring import ClickModel
 from clickmill.runtime import concurrently
+from clickmill.sources.storage import Storage
 from clickmill.sources.versions import VersionedFolder
 
 
-def tensors_to_arrow(tensors: Tensors) -> pa.Table:
-    shapes = pa.array([cells.shape for cells in tensors.values()], pa.list_(pa.int32()))
-    return pa.table({"tensor_name": list(tensors), "shape": shapes, "cells": [cells.ravel() for cells in tensors.values()]})
-
-
-def tensors_from_arrow(table: pa.Table) -> Tensors:
+def _tensors_of(table: pa.Table) -> Tensors:
     rows = zip(table["tensor_name"].to_pylist(), table["shape"].to_pylist(), table["cells"])
     return {name: np.array(cells.values).reshape(shape) for name, shape, cells in rows}
 
 
+def write_tensors(storage: Storage, folder: str, tensors: Tensors) -> None:
+    """Write one Parquet row per tensor, with its shape and its cells in their own precision."""
+    columns = {
+        "tensor_name": list(tensors),
+        "shape": pa.array([cells.shape for cells in tensors.values()], pa.list_(pa.int32())),
+        "cells": [cells.ravel() for cells in tensors.values()],
+    }
+    storage.write_parquet(f"{folder}/tensors.parquet", pa.table(columns))
+
+
+def read_tensors(storage: Storage, folder: str) -> Tensors:
+    return _tensors_of(storage.read_parquet(f"{folder}/tensors.parquet"))
+
+
 def tensors_by_version(dense_weights: DataFrame, name: str) -> dict[int, Tensors]:
     """The versions of one model in a table with one row per model, version and tensor."""
     rows = dense_weights.where(F.col("model_name") == name).toArrow()
     versions = rows["model_version"].to_numpy()
-    return {int(version): tensors_from_arrow(rows.filter(versions == version)) for version in np.unique(versions)}
+    return {int(version): _tensors_of(rows.filter(versions == version)) for version in np.unique(versions)}
 
 
 @dataclass(frozen=True)
@@ -90,7 +100,7 @@ class ModelStore:
         with folder.writing(version) as path:
             writers = {f"{path}/{name}": table.write.mode("overwrite") for name, table in model.tables.items()}
             concurrently(self.spark, *(partial(writer.parquet, target) for target, writer in writers.items()))
-            folder.storage.write_parquet(f"{path}/tensors.parquet", tensors_to_arrow(model.tensors))
+            write_tensors(folder.storage, path, model.tensors)
             folder.storage.write_text(f"{path}/model.json", json.dumps({"settings": model.settings, "tables": schemas}))
         return version
 
@@ -106,8 +116,7 @@ class ModelStore:
             table: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{table}")
             for table, schema in description["tables"].items()
         }
-        tensors = tensors_from_arrow(folder.storage.read_parquet(f"{path}/tensors.parquet"))
-        return SavedModel(name, tensors, version, description["settings"], tables)
+        return SavedModel(name, read_tensors(folder.storage, path), version, description["settings"], tables)
 
     def save_and_reload(self, model: SavedModel) -> SavedModel:
         """Save a model and return the saved copy, so that what is measured next is what will be served."""

@@ -26,7 +26,8 @@ def read_logs(spark: SparkSession, folders: Mapping[str, str], numbered: bool =
     line_id, line = F.monotonically_increasing_id(), F.col("line")
     if numbered:
         line_id, line = F.substring_index(line, "\t", 1).cast("bigint"), F.substr(line, F.instr(line, "\t") + 1)
-    return reduce(DataFrame.unionByName, splits).select(line_id.alias("line_id"), "split", "source_file", line.alias("line"))
+    lines = reduce(DataFrame.unionByName, splits)
+    return lines.select(line_id.alias("line_id"), "split", "source_file", line.alias("line"))
 
 
 def _store_options(store: ObjectStore | None) -> dict[str, str]:
@@ -34,10 +35,15 @@ def _store_options(store: ObjectStore | None) -> dict[str, str]:
     return store.hadoop_options() | {"fs.s3a.impl.disable.cache": "true"} if store else {}
 
 
-def read_csv(spark: SparkSession, path: str, n_columns: int, store: ObjectStore | None = None) -> DataFrame:
-    """Read headerless CSV as the text columns ``_c0``, ``_c1``, ... Missing and empty fields are null."""
-    schema = ", ".join(f"_c{position} string" for position in range(n_columns))
-    return spark.read.schema(schema).options(mode="PERMISSIVE", **_store_options(store)).csv(path)
+def read_csv(
+    spark: SparkSession, path: str, n_columns: int | None = None, store: ObjectStore | None = None
+) -> DataFrame:
+    """Read headerless CSV as the text columns ``_c0``, ``_c1``, ... Missing and empty fields are null.
+
+    Without ``n_columns`` the first line decides how many columns there are.
+    """
+    schema = n_columns and ", ".join(f"_c{position} string" for position in range(n_columns))
+    return spark.read.options(mode="PERMISSIVE", **_store_options(store)).csv(path, schema)
 
 
 def write_csv(table: DataFrame, path: str, n_files: int, store: ObjectStore | None = None) -> None:

@@ -11,6 +11,7 @@ from clickmill.sources.tfrecord.reader import (
     unfit_records,
     watch_files,
 )
+from clickmill.sources.tfrecord.samples import read_samples, write_samples
 from clickmill.sources.tfrecord.types import type_names
 from clickmill.sources.tfrecord.writer import is_storable, write_payloads, write_tfrecords
 
@@ -21,11 +22,13 @@ __all__ = [
     "list_files",
     "read_examples",
     "read_payloads",
+    "read_samples",
     "read_tfrecords",
     "record_files",
     "type_names",
     "unfit_records",
     "watch_files",
     "write_payloads",
+    "write_samples",
     "write_tfrecords",
 ]

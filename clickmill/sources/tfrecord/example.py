@@ -7,12 +7,12 @@ By field number, an example is ``{1: features}``, the features are ``{1: entry .
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql.pandas.types import to_arrow_type
 
 from clickmill.sources.tfrecord import wire
 from clickmill.sources.tfrecord.types import BYTES_LIST, FLOAT_LIST, INT64_LIST, ColumnType
@@ -21,8 +21,8 @@ _REASONS = (None, "not_example", "wrong_type", "missing", "too_many", "overflow"
 _FIT, _NOT_EXAMPLE, _WRONG_TYPE, _MISSING, _TOO_MANY, _OVERFLOW = range(len(_REASONS))
 
 
-def _encode_lists(name: str, column: pa.Array, column_type: ColumnType) -> pa.Array:
-    """Each cell as a list message; null for a null cell."""
+def _encode_values(name: str, column: pa.Array, column_type: ColumnType) -> pa.Array:
+    """The bytes of each cell's values; null for a null cell."""
     if column_type.is_list:
         values, sizes = column.flatten(), pc.list_value_length(column).fill_null(0).to_numpy()
     else:
@@ -30,65 +30,69 @@ def _encode_lists(name: str, column: pa.Array, column_type: ColumnType) -> pa.Ar
     if values.null_count:
         raise ValueError(f"a list in column {name!r} holds a null, which a record cannot store")
 
-    bounds = wire.offsets_of(sizes)
     if column_type.stored_as == BYTES_LIST:
         data, offsets = wire.from_binary(wire.delimited(1, values.cast(pa.large_binary())))
-        lists = wire.to_binary(data, offsets[bounds])
     elif column_type.stored_as == FLOAT_LIST:
-        lists = wire.delimited(1, wire.to_binary(values.cast(pa.float32(), safe=False).to_numpy(), 4 * bounds))
+        data, offsets = values.cast(pa.float32(), safe=False).to_numpy(), 4 * np.arange(len(values) + 1)
     else:
         data, offsets = wire.from_binary(wire.varints(values.to_numpy()))
-        lists = wire.delimited(1, wire.to_binary(data, offsets[bounds]))
-    return pc.if_else(column.is_valid(), lists, None) if column.null_count else lists
+    cells = wire.to_binary(data, offsets[wire.offsets_of(sizes)])
+    return pc.if_else(column.is_valid(), cells, None) if column.null_count else cells
+
+
+def _entry_start(name: bytes, kind: int, n_value_bytes: int) -> bytes:
+    """All of an entry that precedes its values, built from the inside out. Numbers are packed into one field."""
+    start = b"" if kind == BYTES_LIST else wire.field_start(1, n_value_bytes)
+    for number, before in ((kind, b""), (2, wire.field_start(1, len(name)) + name), (1, b"")):
+        start = before + wire.field_start(number, len(start) + n_value_bytes) + start
+    return start
 
 
 def encode_examples(batch: pa.RecordBatch, types: Mapping[str, ColumnType]) -> pa.Array:
     """One payload per row, with the features in name order. A null cell is left out of its record."""
-    entries = []
+    parts = []
     for name, column_type in sorted(types.items()):
-        key = wire.delimited(1, pa.array([name.encode()], pa.large_binary()))[0].as_py()
-        feature = wire.delimited(column_type.stored_as, _encode_lists(name, batch[name], column_type))
-        entries.append(wire.delimited(1, wire.delimited(2, feature, before=key)))
-    return wire.delimited(1, wire.concatenated(*entries, nulls="replace"))
-
-
-class _Entries:
-    """The entries of many payloads, followed by one without a value that stands for an absent feature."""
-
-    def __init__(self, payloads: pa.Array) -> None:
-        self._data, offsets = wire.from_binary(payloads)
-        self.malformed = np.zeros(len(payloads), bool)
-        records = np.arange(len(payloads))
-        features = self._children(wire.Fields(records, records, offsets[:-1], offsets[1:]), records)
-        entries = self._children(features.where(features.tag == wire.tag(1)), records)
-        entries = entries.where(entries.tag == wire.tag(1))
-
-        self._record = entries.parent
-        self._absent = len(self._record)
-        parts = self._children(entries._replace(parent=np.arange(self._absent)), self._record)
-        self._names = parts.where(parts.tag == wire.tag(1))
-        lists = self._children(parts.where(parts.tag == wire.tag(2)), self._record)
-        lists = self._of_last_kind(lists.where((lists.tag & 7 == wire.DELIMITED) & (lists.tag <= wire.tag(INT64_LIST))))
+        values = _encode_values(name, batch[name], column_type)
+        parts += [wire.starts_for(values, partial(_entry_start, name.encode(), column_type.stored_as)), values]
+    return wire.delimited(1, wire.concatenated(*parts))
+
+
+class _Messages:
+    """A column of messages whose nested fields are read level by level, noting which are ``malformed``."""
+
+    def __init__(self, messages: pa.Array) -> None:
+        self.data, offsets = wire.from_binary(messages)
+        self.malformed = np.zeros(len(messages), bool)
+        numbers = np.arange(len(messages))
+        self.fields = self.inside(wire.Fields(numbers, numbers, offsets[:-1], offsets[1:]))
+
+    def inside(self, outer: wire.Fields) -> wire.Fields:
+        """The fields within ``outer``, each with the number of its top-level message as its parent."""
+        fields, malformed = wire.split_messages(self.data, outer.start, outer.end)
+        self.malformed[outer.parent[malformed]] = True
+        return fields._replace(parent=outer.parent[fields.parent])
+
 
-        self.kind = np.zeros(self._absent + 1, np.int64)
+class _Entries(_Messages):
+    """The ``kind`` of each entry, and for each kind the entries' values as ``lists``."""
+
+    def __init__(self, entries: pa.Array) -> None:
+        super().__init__(entries)
+        lists = self.inside(self.fields.numbered(2))
+        lists = self._of_last_kind(lists.where((lists.tag & 7 == wire.DELIMITED) & (lists.tag <= wire.tag(INT64_LIST))))
+        self.kind = np.zeros(len(entries), np.int64)
         self.kind[lists.parent] = lists.tag >> 3
-        values = self._children(lists, self._record)
+        values = self.inside(lists)
         self.lists = {
             BYTES_LIST: self._bytes_lists(self._values(values, BYTES_LIST, wire.DELIMITED)),
             FLOAT_LIST: self._float_lists(self._values(values, FLOAT_LIST, wire.FIXED32)),
             INT64_LIST: self._int64_lists(self._values(values, INT64_LIST, wire.VARINT)),
         }
 
-    def _children(self, messages: wire.Fields, record_of: np.ndarray) -> wire.Fields:
-        """The fields inside ``messages``, each under its message's own parent."""
-        fields, malformed = wire.split_messages(self._data, messages.start, messages.end)
-        self.malformed[record_of[messages.parent[malformed]]] = True
-        return fields._replace(parent=messages.parent[fields.parent])
-
     def _of_last_kind(self, lists: wire.Fields) -> wire.Fields:
         """A list continues an earlier one of its kind and replaces those of another kind."""
         changes = np.flatnonzero((lists.parent[1:] == lists.parent[:-1]) & (lists.tag[1:] != lists.tag[:-1])) + 1
-        first_kept = np.zeros(self._absent, np.int64)
+        first_kept = np.zeros(len(self.malformed), np.int64)
         first_kept[lists.parent[changes]] = changes
         return lists.where(np.arange(len(lists.parent)) >= first_kept[lists.parent])
 
@@ -98,39 +102,54 @@ class _Entries:
         return fields.where(is_value & (self.kind[fields.parent] == kind))
 
     def _well_formed(self, fields: wire.Fields, good: np.ndarray) -> wire.Fields:
-        self.malformed[self._record[fields.parent[~good]]] = True
+        self.malformed[fields.parent[~good]] = True
         return fields.where(good)
 
     def _per_entry(self, fields: wire.Fields, offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
         """Group values by entry, given where each field's values begin."""
-        first_fields = wire.offsets_of(np.bincount(fields.parent, minlength=self._absent + 1))
+        first_fields = wire.offsets_of(np.bincount(fields.parent, minlength=len(self.kind)))
         return pa.ListArray.from_arrays(offsets[first_fields].astype(np.int32), values)
 
     def _bytes_lists(self, fields: wire.Fields) -> pa.Array:
-        return self._per_entry(fields, np.arange(len(fields.parent) + 1), fields.bodies(self._data))
+        return self._per_entry(fields, np.arange(len(fields.parent) + 1), fields.bodies(self.data))
 
     def _float_lists(self, fields: wire.Fields) -> pa.Array:
         fields = self._well_formed(fields, (fields.end - fields.start) % 4 == 0)
-        data, offsets = wire.from_binary(fields.bodies(self._data))
+        data, offsets = wire.from_binary(fields.bodies(self.data))
         return self._per_entry(fields, offsets // 4, data[: offsets[-1]].view("<f4"))
 
     def _int64_lists(self, fields: wire.Fields) -> pa.Array:
-        fields = self._well_formed(fields, self._data[fields.end - 1] <= 0x7F)
-        data, offsets = wire.from_binary(fields.bodies(self._data))
+        fields = self._well_formed(fields, self.data[fields.end - 1] <= 0x7F)
+        data, offsets = wire.from_binary(fields.bodies(self.data))
         is_last_byte = data[: offsets[-1]] <= 0x7F
         starts = np.append(0, np.flatnonzero(is_last_byte) + 1)[:-1]
         numbers, ends = wire.read_varints(data, starts)
         too_long = np.searchsorted(offsets, starts[ends > len(data)], side="right") - 1
-        self.malformed[self._record[fields.parent[too_long]]] = True
+        self.malformed[fields.parent[too_long]] = True
         return self._per_entry(fields, wire.offsets_of(is_last_byte)[offsets], numbers)
 
-    def locate(self, names: list[str]) -> np.ndarray:
-        """For each name and record, the last entry of that name."""
-        wanted = pa.array([name.encode() for name in names], pa.large_binary())
-        column = pc.index_in(self._names.bodies(self._data), wanted).fill_null(len(names)).to_numpy()
-        entries = np.full((len(names) + 1, len(self.malformed)), self._absent)
-        entries[column, self._record[self._names.parent]] = self._names.parent
-        return entries[:-1]
+    def positions_in(self, names: list[str]) -> np.ndarray:
+        """Where each entry's name stands among ``names``, or -1."""
+        keys, wanted = self.fields.numbered(1), pa.array([name.encode() for name in names], pa.large_binary())
+        positions = np.full(len(self.kind), -1)
+        positions[keys.parent] = pc.index_in(keys.bodies(self.data), wanted).fill_null(-1)
+        return positions
+
+    def read_as(self, column_type: ColumnType, required: bool) -> tuple[pa.Array, np.ndarray]:
+        """Each entry as a cell of the type, and what is wrong with it as such."""
+        lists = self.lists[column_type.stored_as]
+        offsets, values = lists.offsets.to_numpy(), lists.values.cast(column_type.arrow_element, safe=False)
+        sizes, faults = np.diff(offsets), np.full(len(lists), _FIT)
+        if values.type == pa.int32():
+            faults[np.arange(len(lists)).repeat(sizes)[values.to_numpy() != lists.values.to_numpy()]] = _OVERFLOW
+        if column_type.is_list:
+            cells = pa.ListArray.from_arrays(offsets, values)
+        else:
+            cells = values.take(pa.array(offsets[:-1], mask=sizes != 1))
+            faults[sizes > 1] = _TOO_MANY
+            faults[required & (sizes == 0)] = _MISSING
+        faults[(self.kind != 0) & (self.kind != column_type.stored_as)] = _WRONG_TYPE
+        return cells, faults
 
 
 class Decoded(NamedTuple):
@@ -141,37 +160,28 @@ class Decoded(NamedTuple):
     column_name: pa.Array
 
 
-def _faults(lists: pa.Array, kinds: np.ndarray, column_type: ColumnType, required: bool) -> np.ndarray:
-    faults = np.full(len(lists), _FIT)
-    if to_arrow_type(column_type.element) == pa.int32():
-        numbers = lists.flatten().to_numpy()
-        faults[pc.list_parent_indices(lists).to_numpy()[numbers != numbers.astype(np.int32)]] = _OVERFLOW
-    if not column_type.is_list:
-        sizes = np.diff(lists.offsets.to_numpy())
-        faults[sizes > 1] = _TOO_MANY
-        faults[required & (sizes == 0)] = _MISSING
-    faults[(kinds != 0) & (kinds != column_type.stored_as)] = _WRONG_TYPE
-    return faults
-
-
-def _typed(lists: pa.Array, column_type: ColumnType) -> pa.Array:
-    values = lists.values.cast(to_arrow_type(column_type.element), safe=False)
-    offsets = lists.offsets.to_numpy()
-    if column_type.is_list:
-        return pa.ListArray.from_arrays(offsets, values)
-    return values.take(pa.array(offsets[:-1], mask=np.diff(offsets) != 1))
-
-
 def decode_examples(payloads: pa.Array, types: Mapping[str, ColumnType], require_scalars: bool = True) -> Decoded:
-    """Read the declared columns of each payload. A missing list is empty and a missing scalar is null."""
-    entries = _Entries(payloads)
-    reasons = np.where(entries.malformed, _NOT_EXAMPLE, _FIT)
-    culprits = np.full(len(payloads), len(types))
+    """Read the declared columns of each payload. A missing list is empty and a missing scalar is null.
+
+    Most entries recur from record to record, so only the distinct ones are parsed. An empty entry
+    behind those stands in for absent features.
+    """
+    examples = _Messages(payloads)
+    found = examples.inside(examples.fields.numbered(1)).numbered(1)
+    distinct = found.bodies(examples.data).dictionary_encode()
+    entries = _Entries(pa.concat_arrays([distinct.dictionary, pa.array([b""], pa.large_binary())]))
+    entry_nos = distinct.indices.to_numpy()
+    examples.malformed[found.parent[entries.malformed[entry_nos]]] = True
+
+    # One row per declared column and a last one for all others. Of two entries with one name, the later stays.
+    entry_of_cell = np.full((len(types) + 1, len(payloads)), len(distinct.dictionary))
+    entry_of_cell[entries.positions_in(list(types))[entry_nos], found.parent] = entry_nos
+    typed = {column_type: entries.read_as(column_type, require_scalars) for column_type in set(types.values())}
+
+    reasons, culprits = np.where(examples.malformed, _NOT_EXAMPLE, _FIT), np.full(len(payloads), len(types))
     columns = {}
-    for position, ((name, column_type), found) in enumerate(zip(types.items(), entries.locate(list(types)))):
-        lists = entries.lists[column_type.stored_as].take(found)
-        columns[name] = _typed(lists, column_type)
-        faults = _faults(lists, entries.kind[found], column_type, require_scalars)
+    for position, (name, column_type) in enumerate(types.items()):
+        cells, faults = (values.take(entry_of_cell[position]) for values in typed[column_type])
         is_first = (reasons == _FIT) & (faults != _FIT)
-        reasons[is_first], culprits[is_first] = faults[is_first], position
+        columns[name], reasons[is_first], culprits[is_first] = cells, faults[is_first], position
     return Decoded(columns, pa.array(_REASONS).take(reasons), pa.array([*types, None], pa.string()).take(culprits))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import BinaryIO
@@ -18,7 +19,8 @@ _HEADER_BYTES = _LENGTH_BYTES + _CHECKSUM_BYTES
 _OVERHEAD_BYTES = _HEADER_BYTES + _CHECKSUM_BYTES
 
 # A task verifies and decodes about this much at a time, however large a file is.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
+_SEARCH_BYTES = 1 << 12
 
 
 @lru_cache(maxsize=1 << 16)
@@ -35,23 +37,46 @@ def frames(payloads: Sequence[bytes]) -> bytes:
     )
 
 
+def find_header(file: BinaryIO, start: int, stop: int) -> int | None:
+    """The first position from ``start`` and below ``stop`` where eight bytes are followed by their checksum."""
+    for window_start in range(start, stop, _SEARCH_BYTES):
+        file.seek(window_start)
+        window = file.read(min(_SEARCH_BYTES, stop - window_start) + _HEADER_BYTES - 1)
+        headers = [window[at : at + _HEADER_BYTES] for at in range(len(window) - _HEADER_BYTES + 1)]
+        claimed = np.frombuffer(b"".join(header[_LENGTH_BYTES:] for header in headers), "<u4")
+        matches = np.flatnonzero(masked_crc32c([header[:_LENGTH_BYTES] for header in headers]) == claimed)
+        if matches.size:
+            return window_start + int(matches[0])
+    return None
+
+
 class FrameScan:
     """Iterates over blocks of a file's verified payloads, up to its first damaged frame.
 
+    It reads the frames that begin from ``start``, which ``n_frames`` precede, to below ``stop``.
     Afterwards ``status`` is ``ok``, ``empty``, ``truncated``, ``bad_length_crc`` or ``bad_payload_crc``.
     """
 
-    def __init__(self, file: BinaryIO, file_bytes: int) -> None:
+    def __init__(
+        self, file: BinaryIO, file_bytes: int, start: int = 0, stop: int | None = None, n_frames: int = 0
+    ) -> None:
+        file.seek(start)
         self._file = file
+        self._stop = file_bytes if stop is None else min(stop, file_bytes)
         self.file_bytes = file_bytes
-        self.n_frames = 0
-        self.good_bytes = 0
+        self.n_frames = n_frames
+        self.good_bytes = start
         self.status: str | None = None if file_bytes else "empty"
 
     @property
     def is_damaged(self) -> bool:
         return self.status not in ("ok", "empty")
 
+    def finish(self) -> FrameScan:
+        """Verify the remaining frames without keeping their payloads."""
+        deque(self, maxlen=0)
+        return self
+
     def __iter__(self) -> Iterator[list[bytes]]:
         while self.status is None:
             payloads, checksums = [], []
@@ -68,7 +93,7 @@ class FrameScan:
         """Append the next frames' parts, and return the file's status if it ends or breaks among them."""
         position = self.good_bytes
         while position < self.good_bytes + BLOCK_BYTES:
-            if position == self.file_bytes:
+            if position >= self._stop:
                 return "ok"
             if position + _HEADER_BYTES > self.file_bytes:
                 return "truncated"

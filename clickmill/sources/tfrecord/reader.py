@@ -1,14 +1,16 @@
 """Reading record files in parallel.
 
 The operators take a table with one row per file. If it has a ``content`` column, that holds the
-bytes; otherwise tasks stream each ``file_path`` from storage. All other columns are passed on to
-the file's records. A file is read up to its first frame that is cut off or fails a checksum.
+bytes. Otherwise tasks stream each ``file_path`` from storage, and share a file whose ``length`` is
+large. All other columns are passed on to the file's records. A file is read up to its first frame
+that is cut off or fails a checksum.
 """
 
 from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,14 @@ from clickmill.runtime import map_batches
 from clickmill.sources.storage import Storage
 from clickmill.sources.tfrecord.example import decode_examples
 from clickmill.sources.tfrecord.framing import BLOCK_BYTES, SUFFIX, FrameScan
+from clickmill.sources.tfrecord.splitting import split_large_files
 from clickmill.sources.tfrecord.types import declared_types
 
 ON_FAULT = ("skip", "fail", "keep")
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_OPTIONS = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
+_ABOUT_BYTES = ("content", "length", "piece")
 _FRAME_COLUMNS = "record_no bigint, payload binary, reason string"
 _VERDICT_COLUMNS = f"{_FRAME_COLUMNS}, column_name string"
 
@@ -36,16 +40,16 @@ class RecordError(ValueError):
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``file_path`` of each non-empty record file among, or anywhere below, what ``pattern`` matches."""
+    """The ``file_path`` and ``length`` of each non-empty record file among or below what ``pattern`` matches."""
     listing = spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(pattern)
-    return listing.select(F.col("path").alias("file_path"))
+    return listing.select(F.col("path").alias("file_path"), "length")
 
 
 def watch_files(spark: SparkSession, pattern: str, files_per_portion: int = 1024) -> DataFrame:
     """``list_files`` as a stream that gives each new file once."""
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     listing = reader.options(maxFilesPerTrigger=files_per_portion, **_LISTING_OPTIONS).load(pattern)
-    return listing.select(F.col("path").alias("file_path"))
+    return listing.select(F.col("path").alias("file_path"), "length")
 
 
 def record_files(files: DataFrame) -> DataFrame:
@@ -54,12 +58,12 @@ def record_files(files: DataFrame) -> DataFrame:
 
 
 def _schema(files: DataFrame, added: str, more: Iterable[StructField] = ()) -> StructType:
-    carried = [field for field in files.schema if field.name != "content"]
+    carried = [field for field in files.schema if field.name not in _ABOUT_BYTES]
     return StructType([*carried, *StructType.fromDDL(added), *more])
 
 
 def _carried(files: pa.RecordBatch) -> pa.RecordBatch:
-    return files.select([name for name in files.schema.names if name != "content"])
+    return files.select([name for name in files.schema.names if name not in _ABOUT_BYTES])
 
 
 def _with_columns(batch: pa.RecordBatch, columns: Mapping[str, pa.Array]) -> pa.RecordBatch:
@@ -71,9 +75,10 @@ def _scans(files: pa.RecordBatch, storage: Storage) -> Iterator[FrameScan]:
         opened = (pa.BufferReader(content.as_buffer()) for content in files["content"])
     else:
         opened = map(storage.open, files["file_path"].to_pylist())
-    for file in opened:
-        with io.BufferedReader(file, BLOCK_BYTES) as buffered:
-            yield FrameScan(buffered, file.size())
+    pieces = files["piece"].to_pylist() if "piece" in files.schema.names else repeat(None)
+    for file, piece in zip(opened, pieces):
+        with io.BufferedReader(file, min(BLOCK_BYTES, file.size() + 1)) as buffered:
+            yield FrameScan(buffered, file.size(), **(piece or {}))
 
 
 def _frame_batches(files: pa.RecordBatch, storage: Storage) -> Iterator[pa.RecordBatch]:
@@ -102,14 +107,16 @@ def _frame_batches(files: pa.RecordBatch, storage: Storage) -> Iterator[pa.Recor
         yield as_batch()
 
 
-def _map_frames(files: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType) -> DataFrame:
+def map_frames(files: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType) -> DataFrame:
+    """Apply ``convert`` to batches of the rows of ``read_payloads``, in the tasks that read them."""
     storage = Storage.of(files.sparkSession)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(convert, _frame_batches(batch, storage))
 
-    return map_batches(files, read, schema)
+    can_split = "length" in files.columns and "content" not in files.columns and not files.isStreaming
+    return map_batches(split_large_files(files) if can_split else files, read, schema)
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -117,14 +124,9 @@ def check_files(files: DataFrame) -> DataFrame:
     storage = Storage.of(files.sparkSession)
     added = {"status": "string", "n_frames": "bigint", "good_bytes": "bigint", "file_bytes": "bigint"}
 
-    def finished(scan: FrameScan) -> FrameScan:
-        for _ in scan:
-            pass
-        return scan
-
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scans = [finished(scan) for scan in _scans(batch, storage)]
+            scans = [scan.finish() for scan in _scans(batch, storage)]
             report = {name: pa.array([getattr(scan, name) for scan in scans]) for name in added}
             yield _with_columns(_carried(batch), report)
 
@@ -133,18 +135,13 @@ def check_files(files: DataFrame) -> DataFrame:
 
 def read_payloads(files: DataFrame) -> DataFrame:
     """One row per frame: ``record_no`` and ``payload``. A damaged frame has a ``reason`` instead of a payload."""
-    return _map_frames(files, lambda frames: frames, _schema(files, _FRAME_COLUMNS))
-
+    return map_frames(files, lambda frames: frames, _schema(files, _FRAME_COLUMNS))
 
-def read_examples(
-    files: DataFrame, types: Mapping[str, str], on_fault: str = "skip", require_scalars: bool = True
-) -> DataFrame:
-    """One row per record: its ``record_no`` in the file and the columns that ``types`` declares.
 
-    Records that do not fit the types, and damaged frames, are left out (``skip``), fail the job
-    (``fail``) or stay (``keep``), marked by ``reason`` and ``column_name`` and with their ``payload``.
-    Without ``require_scalars``, a missing scalar is no fault and reads as null.
-    """
+def example_decoder(
+    files: DataFrame, types: Mapping[str, str], on_fault: str, require_scalars: bool = True
+) -> tuple[Callable[[pa.RecordBatch], pa.RecordBatch], StructType]:
+    """The function that turns frames into the rows of ``read_examples``, and the schema of those."""
     if on_fault not in ON_FAULT:
         raise ValueError(f"on_fault must be one of {ON_FAULT}, not {on_fault!r}")
     column_types = declared_types(types)
@@ -169,7 +166,19 @@ def read_examples(
     schema = _schema(files, _VERDICT_COLUMNS if on_fault == "keep" else "record_no bigint", fields)
     if len(set(schema.names)) != len(schema):
         raise ValueError(f"a declared column has the name of a column that describes the record: {schema.names}")
-    return _map_frames(files, convert, schema)
+    return convert, schema
+
+
+def read_examples(
+    files: DataFrame, types: Mapping[str, str], on_fault: str = "skip", require_scalars: bool = True
+) -> DataFrame:
+    """One row per record: its ``record_no`` in the file and the columns that ``types`` declares.
+
+    Records that do not fit the types, and damaged frames, are left out (``skip``), fail the job
+    (``fail``) or stay (``keep``), marked by ``reason`` and ``column_name`` and with their ``payload``.
+    Without ``require_scalars``, a missing scalar is no fault and reads as null.
+    """
+    return map_frames(files, *example_decoder(files, types, on_fault, require_scalars))
 
 
 def unfit_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -181,7 +190,7 @@ def unfit_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
         verdicts = _with_columns(frames, {"reason": decoded.reason, "column_name": decoded.column_name})
         return verdicts.filter(pc.and_(frames["reason"].is_null(), decoded.reason.is_valid()))
 
-    return _map_frames(files, convert, _schema(files, _VERDICT_COLUMNS))
+    return map_frames(files, convert, _schema(files, _VERDICT_COLUMNS))
 
 
 def read_tfrecords(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, IntegerType, LongType, StringType, StructType
 
 # A feature holds one of three kinds of list, under these field numbers.
@@ -19,6 +21,10 @@ class ColumnType:
     element: DataType
     is_list: bool = False
 
+    @property
+    def arrow_element(self) -> pa.DataType:
+        return to_arrow_type(self.element)
+
     @property
     def spark_type(self) -> DataType:
         return ArrayType(self.element) if self.is_list else self.element

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -50,15 +52,29 @@ def varints(numbers: np.ndarray) -> pa.Array:
     return to_binary(data, offsets)
 
 
-def concatenated(*parts: pa.Array | bytes, nulls: str = "emit_null") -> pa.Array:
-    columns = [pa.scalar(part, pa.large_binary()) if isinstance(part, bytes) else part for part in (*parts, b"")]
-    return pc.binary_join_element_wise(*columns, null_handling=nulls)
+def field_start(number: int, length: int) -> bytes:
+    """What precedes the ``length`` bytes of a length-delimited field."""
+    start = bytearray([tag(number)])
+    while length > 0x7F:
+        start.append(length & 0x7F | 0x80)
+        length >>= 7
+    return bytes(start + bytes([length]))
 
 
-def delimited(number: int, bodies: pa.Array, before: bytes = b"") -> pa.Array:
-    """Each body as the length-delimited field ``number``; null stays null."""
-    lengths = pc.binary_length(bodies).fill_null(0).to_numpy()
-    return concatenated(before + bytes([tag(number)]), varints(lengths), bodies)
+def starts_for(bodies: pa.Array, start_of_length: Callable[[int], bytes]) -> pa.Array:
+    """The bytes to put before each body; null for a null one. Bodies have few distinct lengths."""
+    lengths = pc.binary_length(bodies).dictionary_encode()
+    return pa.array(map(start_of_length, lengths.dictionary.to_pylist()), pa.large_binary()).take(lengths.indices)
+
+
+def concatenated(*parts: pa.Array) -> pa.Array:
+    """Each row's parts joined, without the null ones."""
+    return pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()), null_handling="replace")
+
+
+def delimited(number: int, bodies: pa.Array) -> pa.Array:
+    """Each body as the length-delimited field ``number``."""
+    return concatenated(starts_for(bodies, partial(field_start, number)), bodies)
 
 
 def read_varints(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +104,9 @@ class Fields(NamedTuple):
     def where(self, keep: np.ndarray) -> Fields:
         return self if keep.all() else Fields(*(column[keep] for column in self))
 
+    def numbered(self, number: int) -> Fields:
+        return self.where(self.tag == tag(number))
+
     def bodies(self, data: np.ndarray) -> pa.Array:
         bounds = np.append(np.column_stack([self.start, self.end]), len(data))
         return to_binary(data, bounds).take(np.arange(0, len(bounds) - 1, 2))

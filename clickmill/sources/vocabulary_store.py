@@ -28,4 +28,5 @@ def save_vocabulary(vocabulary: DataFrame, spec: FeatureSpec, folder: str) -> No
 def load_vocabulary(spark: SparkSession, folder: str, kinds: Sequence[str] = KINDS) -> DataFrame:
     """The entries of one or both stores, with the ``kind`` of each. A damaged line fails the read."""
     reader = spark.read.schema(SCHEMA).option("mode", "FAILFAST")
-    return reduce(DataFrame.unionByName, (reader.json(f"{folder}/{kind}").withColumn("kind", F.lit(kind)) for kind in kinds))
+    stores = (reader.json(f"{folder}/{kind}").withColumn("kind", F.lit(kind)) for kind in kinds)
+    return reduce(DataFrame.unionByName, stores)

@@ -12,12 +12,13 @@ from clickmill.features import SPLITS, FeatureSpec
 from clickmill.functions.times import hour_start
 from clickmill.operators.encoding import encode
 from clickmill.operators.log_reports import click_rate
-from clickmill.operators.parsing import feature_values, parse_lines, sort_lines, widen_ids, with_raw_values
+from clickmill.operators.parsing import feature_values, parse_lines, sort_lines, with_raw_values
 from clickmill.operators.vocabulary import largest_ids, number_values
 from clickmill.plans.training_set import TrainingSet
 from clickmill.runtime import concurrently, spread
 from clickmill.scratch import Scratch
 from clickmill.sources import tfrecord
+from clickmill.sources.tables import replace_table
 from clickmill.sources.versions import VersionedTable
 from clickmill.streaming.job import StreamingJob
 
@@ -29,7 +30,9 @@ class LogEncoder(StreamingJob):
     For that, ``shards`` must stay the same across a restart.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, vocabulary: DataFrame, spec: FeatureSpec, shards: int = 4) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, vocabulary: DataFrame, spec: FeatureSpec, shards: int = 4
+    ) -> None:
         super().__init__(spark, folder)
         self.output = TrainingSet.under(folder)
         self._vocabulary, self._spec, self._shards = vocabulary, spec, shards
@@ -43,11 +46,10 @@ class LogEncoder(StreamingJob):
 
             def write_split(split: str) -> None:
                 own = samples.where(F.col("split") == split).select("line_id", "label", "tokens")
-                records = widen_ids(encode(own, self._vocabulary, self._spec), self._spec)
-                folder = self.output.shard_folders[split]
-                tfrecord.write_tfrecords(records, folder, self._shards, mode="append", name=f"batch-{batch_no:08d}")
+                encoded, folder = encode(own, self._vocabulary, self._spec), self.output.shard_folders[split]
+                tfrecord.write_samples(encoded, self._spec, folder, self._shards, "append", f"batch-{batch_no:08d}")
 
-            quarantine = partial(malformed.write.mode("overwrite").parquet, f"{self.output.quarantine}/batch={batch_no}")
+            quarantine = partial(replace_table, malformed, f"{self.output.quarantine}/batch={batch_no}")
             concurrently(self.spark, quarantine, *(partial(write_split, split) for split in SPLITS))
 
     def read(self) -> DataFrame:
@@ -76,8 +78,9 @@ class VocabularyGrower(StreamingJob):
         values = feature_values(parse_lines(spread(lines.select("logged_at", "line"))), self._spec)
         seen = with_raw_values(values.groupBy("token").agg(F.min("logged_at").alias("first_logged_at")))
         saved = self.read().withColumnRenamed("first_logged_at", "saved_at")
+        unknown = seen.join(self._base, list(self._ENTRY), "left_anti")
         with Scratch(self.spark, "portion") as scratch:
-            found = scratch.materialize(seen.join(self._base, list(self._ENTRY), "left_anti").join(saved, list(self._ENTRY), "left"))
+            found = scratch.materialize(unknown.join(saved, list(self._ENTRY), "left"))
             earlier = found.where("value_id IS NOT NULL AND NOT least(first_logged_at, saved_at) <=> saved_at")
             unnumbered = found.where("value_id IS NULL").drop("value_id")
             new = number_values(unnumbered, largest_ids(self.vocabulary(), self._spec), scratch)
@@ -98,7 +101,10 @@ class HourlyClickRate(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "split string, hour_start timestamp_ntz, n_lines bigint, n_samples bigint, n_clicks bigint, click_rate double"
+        schema = (
+            "split string, hour_start timestamp_ntz, "
+            "n_lines bigint, n_samples bigint, n_clicks bigint, click_rate double"
+        )
         self._table = VersionedTable(spark, f"{folder}/counts", schema)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:

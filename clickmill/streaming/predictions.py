@@ -10,7 +10,6 @@ from clickmill.models.tensors import Tensors
 from clickmill.operators.metrics import binary_predictions, bucket_counts, metrics_of_buckets
 from clickmill.operators.requests import answer
 from clickmill.operators.scoring import ClickModel
-from clickmill.plans.serving import read_model_inputs
 from clickmill.runtime import spread
 from clickmill.scratch import Scratch
 from clickmill.sources import tfrecord
@@ -27,7 +26,8 @@ class RecordScorer(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._table = VersionedTable(spark, f"{folder}/scores", "file_path string, record_no bigint, probability double")
+        schema = "file_path string, record_no bigint, probability double"
+        self._table = VersionedTable(spark, f"{folder}/scores", schema)
 
     def start(self, files: DataFrame, model: ClickModel, every: str | None = None) -> StreamingQuery:
         scorer = model.id_scorer()
@@ -35,7 +35,7 @@ class RecordScorer(StreamingJob):
         def append(portion: DataFrame, batch_no: int) -> None:
             if not self._table.has(batch_no):
                 with Scratch(self.spark, "portion") as scratch:
-                    records = read_model_inputs(spread(portion), model).select("file_path", "record_no", "tokens")
+                    records = tfrecord.read_samples(spread(portion), model.spec)
                     self._table.commit(scorer.score(records, scratch=scratch), batch_no)
 
         return self._start(tfrecord.record_files(files).writeStream.foreachBatch(append), every)
@@ -66,13 +66,15 @@ class ValidationMetrics(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._table = VersionedTable(spark, f"{folder}/metrics", "run_id bigint, n_rows bigint, log_loss double, auc double")
+        schema = "run_id bigint, n_rows bigint, log_loss double, auc double"
+        self._table = VersionedTable(spark, f"{folder}/metrics", schema)
 
     def start(self, predictions: DataFrame, every: str | None = None) -> StreamingQuery:
         def finish(buckets: DataFrame) -> DataFrame:
             return metrics_of_buckets(buckets, ["run_id"]).withColumnRenamed("loss", "log_loss")
 
-        return self._start_snapshots(bucket_counts(binary_predictions(predictions), ["run_id"]), self._table, every, finish)
+        running = bucket_counts(binary_predictions(predictions), ["run_id"])
+        return self._start_snapshots(running, self._table, every, finish)
 
     def read(self) -> DataFrame:
         return self._table.read_newest()

@@ -1,39 +1,37 @@
 """Continuing a click model by synchronous full-batch Adam steps, in double precision.
 
-Every step uses the exact gradient over all train samples, so the result does not depend on how they
-are divided. Tasks compute their blocks' gradients. The table's rows, with their moving averages, are
-updated by a join; the few dense tensors by the application. Both are checkpointed after each step.
+Every step uses the exact gradient over all train samples, so the result does not depend on how
+they are divided. Weights and moving averages are checkpointed after each step.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.features import SPLITS, TRAIN, FeatureSpec
+from clickmill.features import SPLITS, FeatureSpec
 from clickmill.models.bags import Bags, WeightRows
 from clickmill.models.click import ClickNetwork
-from clickmill.models.optimizers import ADAM_EPSILON, BETA_1, BETA_2, adam, adam_rate, new_state
-from clickmill.models.tensors import flatten, shapes_of, sigmoid, unflatten
-from clickmill.operators.blocks import apply_to_blocks, tokens_needed
+from clickmill.models.optimizers import adam, new_state
+from clickmill.models.tensors import flatten
 from clickmill.operators.embeddings import cell_names, unkeyed
-from clickmill.operators.metrics import log_loss
 from clickmill.operators.scoring import ClickModel
-from clickmill.runtime import concurrently
-from clickmill.scratch import Scratch
-from clickmill.sources.model_store import tensors_from_arrow, tensors_to_arrow
+from clickmill.sources.model_store import read_tensors, write_tensors
 from clickmill.sources.run_log import RunLog
 from clickmill.sources.versions import VersionedFolder
-from clickmill.training.click import changes_column, changes_schema
-from clickmill.training.waves import REPORT_SCHEMA, Layout, Waves, average, report
+from clickmill.training import quality
+from clickmill.training.click import measure_block
+from clickmill.training.totals import Totals
+from clickmill.training.waves import Layout, Wave, Waves
+from clickmill.training.weight_tables import WeightTable
 
-_BLOCK_ROWS = 1 << 14
+_BLOCK_ROWS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -43,102 +41,79 @@ class DescentSettings:
     l2: float = 1e-5
 
 
-def _block_report(network: ClickNetwork, spec: FeatureSpec, descend: bool, block: pa.Table, rows: WeightRows) -> pa.Table:
-    """The scores of a block's samples and, if a step follows, the mean gradient of its train samples."""
-    is_fitted = pc.and_(pc.equal(block["split"], TRAIN), descend)
-    fitted, others = block.filter(is_fitted), block.filter(pc.invert(is_fitted))
-    bags = Bags.of(others["tokens"], spec, rows)
-    scores = [sigmoid(network.forward(bags[part].pool(rows.cells))[0]["logit"]) for part in network.passes(len(bags))]
-    dense, changes = np.zeros_like(flatten(network.tensors)), changes_column(rows.tokens[:0], rows.cells[:0])
-    if len(fitted):
-        gradients = network.gradients(Bags.of(fitted["tokens"], spec, rows), rows.cells, fitted["label"].to_numpy())
-        dense, changes = gradients.dense, changes_column(rows.tokens[gradients.rows], gradients.cells)
-        scores.append(gradients.probabilities)
-    scored = pa.concat_tables([others, fitted]).select(["split", "label"]).append_column("score", [np.concatenate(scores)])
-    predictions = pa.ListArray.from_arrays([0, len(scored)], scored.to_struct_array().combine_chunks())
-    return pa.table(report(len(fitted), dense) | {"changes": changes, "predictions": predictions})
+def _block_gradient(network: ClickNetwork, spec: FeatureSpec, block: pa.Table, rows: WeightRows) -> Totals:
+    n_rows, labels = len(block), block["label"].to_numpy()
+    gradients = network.gradients(Bags.of(block["tokens"], spec, rows), rows.cells, labels)
+    changes = np.zeros_like(rows.cells[:-1])
+    changes[gradients.rows] = n_rows * gradients.cells
+    sums = {"n_rows": n_rows, "dense": n_rows * gradients.dense, "changes": changes}
+    return sums | quality.tally(labels, gradients.probabilities)
 
 
-def _adam_on_table(table: DataFrame, gradients: DataFrame, cells: list[str], settings: DescentSettings, step: int) -> DataFrame:
+def _step_rows(settings: DescentSettings, step: int, rows: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     """Every row moves in every step, used or not, because the penalty has a gradient too."""
-    totals = [f"coalesce(g_{name}, 0) + {2 * settings.l2}D * {name} AS g_{name}" for name in cells]
-    means = [f"{BETA_1}D * m_{name} + {1 - BETA_1}D * g_{name} AS m_{name}" for name in cells]
-    squares = [f"{BETA_2}D * v_{name} + {1 - BETA_2}D * g_{name} * g_{name} AS v_{name}" for name in cells]
-    rate = adam_rate(settings.lr, step)
-    moved = [f"{name} - {rate}D * m_{name} / (sqrt(v_{name}) + {ADAM_EPSILON}D) AS {name}" for name in cells]
-    return (
-        table.join(gradients, "token", "left")
-        .selectExpr(*table.columns, *totals)
-        .selectExpr("token", *cells, *means, *squares)
-        .selectExpr("token", *moved, *table.columns[1 + len(cells) :])
-    )
+    state = np.stack(np.split(rows, 3, axis=1))
+    adam(state, gradient + 2 * settings.l2 * state[0], settings.lr, step)
+    return np.hstack(state)
 
 
 class _Checkpoints(VersionedFolder):
-    """Version ``t`` holds the weights and the optimizer's state after step ``t``."""
+    """Version ``t`` holds the dense and the keyed weights after step ``t``, each with Adam's moving averages."""
 
-    def save(self, step: int, dense: np.ndarray, table: DataFrame) -> None:
+    def __init__(self, model: ClickModel, root: str) -> None:
+        super().__init__(model.embeddings.sparkSession, root)
+        cells = cell_names(model.embedding_size)
+        moments = (f"0D AS {moment}_{name}" for moment in ("mean", "square") for name in cells)
+        dense = new_state(flatten(model.network.tensors).astype(np.float64))
+        self._start = dense, model.weights.selectExpr("*", *moments)
+
+    def save(self, step: int, dense: np.ndarray, rows: DataFrame) -> None:
         with self.writing(step) as path:
-            table.write.mode("overwrite").parquet(f"{path}/table")
-            self.storage.write_parquet(f"{path}/dense.parquet", tensors_to_arrow({"state": dense}))
+            rows.write.mode("overwrite").parquet(f"{path}/rows")
+            write_tensors(self.storage, path, {"state": dense})
 
-    def load(self, step: int, like: DataFrame) -> tuple[np.ndarray, DataFrame]:
-        dense = tensors_from_arrow(self.storage.read_parquet(f"{self.path(step)}/dense.parquet"))["state"]
-        return dense, self.spark.read.schema(like.schema).parquet(f"{self.path(step)}/table")
+    def load(self, step: int) -> tuple[np.ndarray, DataFrame]:
+        dense, rows = self._start
+        if step == 0:
+            return dense.copy(), rows
+        dense = read_tensors(self.storage, self.path(step))["state"]
+        return dense, self.spark.read.schema(rows.schema).parquet(f"{self.path(step)}/rows")
 
 
 def descend(
-    model: ClickModel,
-    encoded: DataFrame,
-    settings: DescentSettings,
-    checkpoint_folder: str,
-    log: RunLog,
-    workers: int | None = None,
+    model: ClickModel, encoded: DataFrame, settings: DescentSettings, checkpoint_folder: str, log: RunLog
 ) -> ClickModel:
     """Take the steps that the checkpoint folder does not hold yet, and return the model after the last one.
 
     ``encoded`` has ``line_id``, ``split``, ``label`` and ``tokens``. Ids without a row stay zeros.
     The log gets each split's loss and the penalty at the start (entry 0) and after every step.
     """
-    spark, cells, shapes = encoded.sparkSession, cell_names(model.embedding_size), shapes_of(model.network.tensors)
-    checkpoints = _Checkpoints(spark, checkpoint_folder)
-    dense = new_state(flatten(model.network.tensors).astype(np.float64))
-    table = model.weights.selectExpr("*", *(f"0D AS {moment}_{name}" for moment in "mv" for name in cells))
+    checkpoints, counts = _Checkpoints(model, checkpoint_folder), dict(encoded.groupBy("split").count().collect())
     done = min(checkpoints.newest() or 0, settings.steps)
-    layout = Layout.plan(spark, encoded.count(), _BLOCK_ROWS, workers).as_one_wave()
-    dealt = layout.deal(encoded, ["line_id"], seed=0).select("wave", "block", "split", "label", "tokens")
-    schema = f"{REPORT_SCHEMA}, {changes_schema(cells)}, predictions array<struct<split string, label bigint, score double>>"
+    dense, rows = checkpoints.load(done)
+    with ExitStack() as resources:
+
+        def lay_out(split: str) -> Wave:
+            layout = Layout.plan(encoded.sparkSession, counts.get(split, 0), _BLOCK_ROWS).as_one_wave()
+            own = encoded.where(F.col("split") == split)
+            (wave,) = resources.enter_context(Waves(own, ["line_id"], ["label", "tokens"], layout))
+            return wave
 
-    with Waves(dealt, layout) as waves, Scratch(spark, "needed") as scratch:
-        (samples,) = waves
-        needed = scratch.materialize(tokens_needed(samples, model.spec, "block"))
+        train, valid = map(lay_out, SPLITS)
+        table = resources.enter_context(closing(WeightTable.open(rows, model.spec, model.embedding_size, np.float64)))
         for step in range(done, settings.steps + 1):
-            if step > 0:
-                dense, table = checkpoints.load(step, like=table)
-            network, weights = model.network.with_tensors(unflatten(dense[0], shapes)), table.select("token", *cells)
-            work = partial(_block_report, network, model.spec, step < settings.steps)
-            reports = apply_to_blocks(samples, needed, weights, work, schema, np.float64, layout.workers).persist()
-            try:
-                n_train, gradient = average(reports, layout.workers, np.float64)
-                actions = [partial(_log_step, log, step, reports, weights, settings.l2)]
-                if step < settings.steps:
-                    moved = dense.copy()
-                    adam(moved, np.zeros_like(moved[0]) if gradient is None else gradient, settings.lr, step + 1)
-                    new_table = _adam_on_table(table, _row_gradients(reports, cells, n_train), cells, settings, step + 1)
-                    actions.append(partial(checkpoints.save, step + 1, moved, new_table))
-                concurrently(spark, *actions)
-            finally:
-                reports.unpersist()
+            network, penalty = model.network.with_vector(dense[0].copy()), settings.l2 * table.square_sum()
+            measure = partial(measure_block, network, model.spec)
+            valid_loss = quality.mean_loss(table.run(valid, measure))
+            if step == settings.steps:
+                sums = table.run(train, measure)
+            else:
+                rule = partial(_step_rows, settings, step + 1)
+                sums = table.run(train, partial(_block_gradient, network, model.spec), rule)
+            log.record(step, {"train_loss": quality.mean_loss(sums), "valid_loss": valid_loss, "penalty": penalty})
+            if step < settings.steps:
+                adam(dense, sums.get("dense", 0.0) / sums.get("n_rows", 1), settings.lr, step + 1)
+                checkpoints.save(step + 1, dense, table.to_frame())
+
+    weights = checkpoints.load(settings.steps)[1].select("token", *cell_names(model.embedding_size))
     return replace(model, network=network, embeddings=unkeyed(weights, "double"))
-
-
-def _row_gradients(reports: DataFrame, cells: list[str], n_train: int) -> DataFrame:
-    totals = (F.expr(f"sum({name} * n_rows) / {max(n_train, 1)} AS g_{name}") for name in cells)
-    return reports.select("n_rows", F.inline("changes")).groupBy("token").agg(*totals)
-
-
-def _log_step(log: RunLog, step: int, reports: DataFrame, weights: DataFrame, l2: float) -> None:
-    losses = dict(log_loss(reports.select(F.inline("predictions")), ["split"]).select("split", "log_loss").collect())
-    squares = " + ".join(f"{name} * {name}" for name in weights.columns[1:])
-    penalty = l2 * weights.selectExpr(f"coalesce(sum({squares}), 0D)").first()[0]
-    log.record(step, {f"{split}_loss": losses.get(split) for split in SPLITS} | {"penalty": penalty})

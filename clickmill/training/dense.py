@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from clickmill.models.optimizers import OPTIMIZERS, new_state
 from clickmill.models.tensors import Shapes, Tensors, flatten, shapes_of, unflatten
-from clickmill.runtime import map_batches
-from clickmill.training.waves import REPORT_SCHEMA, Waves, average, epoch_order, report
+from clickmill.training.totals import Totals
+from clickmill.training.waves import Wave, Waves, epoch_order
 
 GradientFunction = Callable[[Tensors, np.ndarray, np.ndarray], Tensors]
 
 
 @dataclass(frozen=True)
 class Batching:
-    """A worker takes at least ``least_steps`` steps on its block: with smaller batches, or by going through it again."""
+    """A worker takes at least ``least_steps`` steps on its block: with smaller batches, or by cycling through it."""
 
     batch_size: int
     least_steps: int
@@ -66,7 +66,8 @@ class Learner:
         fitted = replace(self, state=self.state.copy(), steps=self.steps + len(batches))
         tensors, update = fitted.tensors, OPTIMIZERS[self.optimizer]
         for step, batch in enumerate(batches, self.steps + 1):
-            update(fitted.state, flatten(self.gradients(tensors, features[batch], labels[batch])) / len(batch), self.lr, step)
+            gradient = flatten(self.gradients(tensors, features[batch], labels[batch])) / len(batch)
+            update(fitted.state, gradient, self.lr, step)
         return fitted
 
 
@@ -74,22 +75,29 @@ def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1)
 
 
-def _run_wave(wave: DataFrame, workers: int, learners: Sequence[Learner], batching: Batching, epoch: int) -> Sequence[Learner]:
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            block = pa.Table.from_batches(batches)
-            data = feature_matrix(block), block["label"].to_numpy(), batching.batches(epoch_order(block, epoch))
-            yield pa.record_batch(report(len(block), np.concatenate([each.fit(*data).as_vector() for each in learners])))
-
-    n_rows, mean = average(map_batches(wave, work, REPORT_SCHEMA), workers, np.float64)
-    if not n_rows:
-        return learners
-    vectors = np.split(mean, np.cumsum([learner.state.size + 1 for learner in learners])[:-1])
-    return [learner.from_vector(vector) for learner, vector in zip(learners, vectors)]
+def _fit_block(learners: Sequence[Learner], batching: Batching, epoch: int, block: pa.Table) -> Totals:
+    data = feature_matrix(block), block["label"].to_numpy(), batching.batches(epoch_order(block, epoch))
+    vectors = np.concatenate([learner.fit(*data).as_vector() for learner in learners])
+    return {"n_rows": len(block), "vectors": len(block) * vectors}
 
 
 def run_epoch(waves: Waves, learners: Sequence[Learner], batching: Batching, epoch: int) -> Sequence[Learner]:
     """Take all learners through every row. They share the pass, so a grid of trials reads the data once."""
+    bounds = np.cumsum([len(learner.as_vector()) for learner in learners])[:-1]
     for wave in waves:
-        learners = _run_wave(wave, waves.layout.workers, learners, batching, epoch)
+        if sums := wave.add_up(partial(_fit_block, learners, batching, epoch)):
+            means = np.split(sums["vectors"] / sums["n_rows"], bounds)
+            learners = [learner.from_vector(mean) for learner, mean in zip(learners, means)]
     return learners
+
+
+def _block_gradient(gradients: GradientFunction, tensors: Tensors, block: pa.Table) -> Totals:
+    return {"n_rows": len(block)} | gradients(tensors, feature_matrix(block), block["label"].to_numpy())
+
+
+def descend(all_rows: Wave, gradients: GradientFunction, tensors: Tensors, steps: int, lr: float) -> Tensors:
+    """Take full-batch steps of gradient descent. The result does not depend on how the rows are divided."""
+    for _ in range(steps):
+        if sums := all_rows.add_up(partial(_block_gradient, gradients, tensors)):
+            tensors = {name: cells - lr * sums[name] / sums["n_rows"] for name, cells in tensors.items()}
+    return tensors

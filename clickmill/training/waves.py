@@ -1,4 +1,4 @@
-"""How training rows are divided among workers, and how the workers' results are averaged.
+"""How training rows are divided among workers.
 
 Rows are dealt at random into *blocks* of bounded size. A *wave* gives each worker one block: it
 takes its mini-batch steps on that block, and the workers' weights are averaged when the wave ends.
@@ -9,23 +9,20 @@ once per step, and no task's memory grows with the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.sampling import draw
 from clickmill.runtime import map_batches
 from clickmill.scratch import Scratch
+from clickmill.training import totals
+from clickmill.training.totals import Totals
 
-# What a worker reports: how many rows it had, and a vector that is to be averaged with that weight.
-REPORT_SCHEMA = "n_rows bigint, vector binary"
-
-# No task, and not the application either, receives many more vectors than this.
-_FAN_IN = 16
 _LEAST_BLOCK_ROWS = 512
 
 
@@ -42,74 +39,69 @@ class Layout:
         return cls(workers, max(1, math.ceil(n_rows / (workers * block_rows))))
 
     def as_one_wave(self) -> Layout:
+        """The same blocks for a pass in which no weights change."""
         return Layout(self.workers * self.waves)
 
-    def deal(self, rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-        """Add each row's ``draw``, ``wave`` and ``block``, which depend only on its keys and the seed."""
-        slot = F.pmod("draw", F.lit(self.workers * self.waves))
-        places = {"wave": (slot / self.workers).cast("int"), "block": (slot % self.workers).cast("int")}
-        return rows.withColumn("draw", draw(seed, F.lit("deal"), *keys)).withColumns(places)
-
 
 class Waves:
-    """Dealt rows that are read again in every epoch, each block as one partition.
+    """Dealt rows that are read again in every epoch. Use it in a ``with`` block.
 
-    A single wave is cached, and recomputed if an executor is lost. Several are written to the
-    shared folder, partitioned so that a wave reads only its own files.
+    A row's ``draw``, ``wave`` and ``block`` depend only on its ``keys``. A single wave is cached,
+    and recomputed if an executor is lost. Several are written to the shared folder, partitioned
+    so that each reads only its own files.
     """
 
-    def __init__(self, dealt: DataFrame, layout: Layout) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str | Column], columns: Sequence[str], layout: Layout) -> None:
         self.layout = layout
-        self._scratch = Scratch(dealt.sparkSession, "waves")
+        self.scratch = Scratch(rows.sparkSession, "waves")
+        place = f"pmod(draw, {layout.workers * layout.waves})"
+        dealt = rows.select(*columns, draw(0, F.lit("deal"), *keys).alias("draw")).selectExpr(
+            "*", f"int({place} % {layout.workers}) AS block", f"int({place} div {layout.workers}) AS wave"
+        )
         if layout.waves == 1:
             self.rows = dealt.repartitionById(layout.workers, "block").persist()
         else:
-            self.rows = self._scratch.materialize(dealt.repartition("wave", "block"), "wave")
+            self.rows = self.scratch.materialize(dealt.repartition("wave", "block"), "wave")
 
-    def __iter__(self) -> Iterator[DataFrame]:
-        if self.layout.waves == 1:
-            yield self.rows.drop("wave")
-            return
-        for wave in range(self.layout.waves):
-            yield self.rows.where(F.col("wave") == wave).drop("wave").repartitionById(self.layout.workers, "block")
+    def __iter__(self) -> Iterator[Wave]:
+        return (Wave(self, number) for number in range(self.layout.waves))
 
     def __enter__(self) -> Waves:
         return self
 
     def __exit__(self, *_: object) -> None:
         self.rows.unpersist()
-        self._scratch.delete()
+        self.scratch.delete()
 
 
-def epoch_order(block: pa.Table, epoch: int) -> np.ndarray:
-    """A new order of a block's rows for each epoch, whatever order they arrived in."""
-    draws = block["draw"].to_numpy()
-    random = np.random.default_rng([epoch, int(draws.min()) % 2**64])
-    return random.permutation(np.argsort(draws, kind="stable"))
-
+@dataclass(frozen=True)
+class Wave:
+    source: Waves
+    number: int
 
-def report(n_rows: int, vector: np.ndarray) -> dict[str, pa.Array]:
-    return {"n_rows": pa.array([n_rows]), "vector": pa.array([vector.tobytes()])}
+    @property
+    def workers(self) -> int:
+        return self.source.layout.workers
 
+    @property
+    def rows(self) -> DataFrame:
+        """The wave's rows, with each block in a partition of its own."""
+        if self.source.layout.waves == 1:
+            return self.source.rows
+        return self.source.rows.where(F.col("wave") == self.number).repartitionById(self.workers, "block")
 
-def _mean(batches: Iterable[pa.RecordBatch], dtype: type) -> tuple[int, np.ndarray | None]:
-    n_rows, total = 0, 0
-    for batch in batches:
-        for weight, vector in zip(batch["n_rows"].to_pylist(), batch["vector"]):
-            n_rows, total = n_rows + weight, total + weight * np.frombuffer(vector.as_buffer(), dtype)
-    return n_rows, total / n_rows if n_rows else None
+    def add_up(self, work: Callable[[pa.Table], Totals]) -> Totals:
+        """Call ``work`` on every block that has rows, and add up what it returns."""
 
+        def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                yield pa.record_batch({"totals": totals.as_cell(work(pa.Table.from_batches(batches)))})
 
-def average(reports: DataFrame, n_reports: int, dtype: type) -> tuple[int, np.ndarray | None]:
-    """The number of rows behind the reports and their weighted mean vector, added up in a tree of tasks."""
+        return totals.add_up(map_batches(self.rows, report, totals.SCHEMA), self.workers)
 
-    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_rows, vector = _mean(batches, dtype)
-        if n_rows:
-            yield pa.record_batch(report(n_rows, vector))
 
-    reports = reports.select("n_rows", "vector")
-    while n_reports > _FAN_IN:
-        n_reports = math.ceil(n_reports / _FAN_IN)
-        reports = map_batches(reports.repartition(n_reports), combine, REPORT_SCHEMA)
-    return _mean(reports.toArrow().to_batches(), dtype)
+def epoch_order(block: pa.Table, epoch: int) -> np.ndarray:
+    """A new order of a block's rows for each epoch, whatever order they arrived in."""
+    draws = block["draw"].to_numpy()
+    random = np.random.default_rng([epoch, int(draws.min()) % 2**64])
+    return random.permutation(np.argsort(draws, kind="stable"))

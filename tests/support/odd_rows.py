@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -41,7 +42,8 @@ SAMPLE_LINES = [
 
 REQUEST_BODIES = [
     None, "", "null", "7", '"{}"', "[]", "{}", '{"inputs": [[1, 2]]} x', '{"inputs": [[1, 2]]}, {}',
-    '{"inputs": [[1, 2]]}]', '{"inputs": [[1, 2]]}{"inputs": [[1, 2]]}', "{'inputs': [[1, 2]]}", '{"inputs": [[01, 2]]}',
+    '{"inputs": [[1, 2]]}]', '{"inputs": [[1, 2]]}{"inputs": [[1, 2]]}', "{'inputs': [[1, 2]]}",
+    '{"inputs": [[01, 2]]}',
     '{"signature_name": 5, "inputs": [[1, 2]]}', '{"signature_name": ["serving_default"]}',
     '{"signature_name": null, "instances": null, "inputs": [[-0.0, 2E0]]}', '{"instances": null}',
     '{"signature_name": "serving\\u005fdefault", "inputs": [[1e-320, 123456789012345678901234567890]]}',
@@ -55,17 +57,19 @@ PAIR_LINES = [
     None, "", " 1 , a ", "1", "1,2,3", "x,2", ",", "+007,007", "-0,", f"{2**63},a", f"{-(2**63)},a", "1.0,a",
     "\t5\x0b,\f\xa0é ", '5,"a"', "\ufeff1,a", "٣,a",
 ]
-TRIPLE_LINES = [None, "", " \t", ",,", "#a,b,c", 'a,"b,c","d \\"e\\""', '"",NULL, x ', "a", " ,", "a,b,c,d,e", "é,007,🔷"]
+TRIPLE_LINES = [
+    None, "", " \t", ",,", "#a,b,c", 'a,"b,c","d \\"e\\""', '"",NULL, x ', "a", " ,", "a,b,c,d,e", "é,007,🔷",
+]
 
 
 def _logs() -> list[dict]:
     texts = [*MALFORMED_LINES, *SAMPLE_LINES, *SAMPLE_LINES]
     rows = [(("train", "valid")[no % 2], "odd", None if no % 3 else NIGHT, text) for no, text in enumerate(texts)]
     rows.append(("valid", "without-samples", NIGHT, "junk"))
-    return [
-        {"line_id": FIRST_ID + no, "split": split, "source_file": f"{split}/{name}.log", "logged_at": time, "line": text}
-        for no, (split, name, time, text) in enumerate(rows)
-    ]
+    return _numbered(
+        "line_id",
+        ({"split": s, "source_file": f"{s}/{name}.log", "logged_at": at, "line": text} for s, name, at, text in rows),
+    )
 
 
 def _exports() -> list[dict]:
@@ -101,8 +105,10 @@ def _exports() -> list[dict]:
         for split in ("train", "valid")
         for no, content in enumerate(contents)
     ]
-    files += [(f"odd-{no}/config.json", FIRST_ID + no, None, text.encode("latin-1")) for no, text in enumerate(manifests)]
-    files += [("odd/old-config.json", FIRST_ID, None, b"[{}, {}, {}, 0, 0]"), ("odd/x.tfrecords.tmp", FIRST_ID, "train", good)]
+    for no, text in enumerate(manifests):
+        files.append((f"odd-{no}/config.json", FIRST_ID + no, None, text.encode("latin-1")))
+    files.append(("odd/old-config.json", FIRST_ID, None, b"[{}, {}, {}, 0, 0]"))
+    files.append(("odd/x.tfrecords.tmp", FIRST_ID, "train", good))
     return [dict(zip(("file_path", "export_id", "split", "content"), file)) | {"written_at": NIGHT} for file in files]
 
 
@@ -127,16 +133,20 @@ def _history() -> list[dict]:
 
 def _predictions() -> list[dict]:
     scores = [None, math.nan, math.inf, -0.0, 0.0, 1.0, 1e-30, 0.5, 0.5, -0.1, 2.5]
-    lists = [[], [0.1] * 10, [0.0] * 9 + [1.0], [0.1] * 9 + [None], [0.1] * 9 + [math.nan], [0.1] * 11, [-0.1] + [0.1] * 9]
+    lists = [[], [0.0] * 9 + [1.0], [0.1] * 11, *([0.1] * 9 + [last] for last in (0.1, None, math.nan, -0.1))]
     rows = [(0, label, score, None) for label in (None, -1, 0, 1, 2) for score in scores]
-    rows += [(1, 1, 0.3, None), (2, None, None, None), *((3, label, None, probs) for label in (0, 9, 10) for probs in lists)]
-    return [
-        {"prediction_id": FIRST_ID + no, "run_id": FIRST_ID + run, "shard": no % 3, "label": label, "score": score, "class_probs": probs}
-        for no, (run, label, score, probs) in enumerate(rows)
-    ]
+    rows += [(1, 1, 0.3, None), (2, None, None, None)]
+    rows += [(3, label, None, probs) for label in (0, 9, 10) for probs in lists]
+    return _numbered(
+        "prediction_id",
+        (
+            {"run_id": FIRST_ID + run, "shard": no % 3, "label": label, "score": score, "class_probs": probs}
+            for no, (run, label, score, probs) in enumerate(rows)
+        ),
+    )
 
 
-def _numbered(key: str, rows: list[dict]) -> list[dict]:
+def _numbered(key: str, rows: Iterable[dict]) -> list[dict]:
     return [{key: FIRST_ID + no} | row for no, row in enumerate(rows)]
 
 
@@ -155,11 +165,11 @@ def odd_rows() -> dict[str, list[dict]]:
         ],
         "embedding_weights": [{"feature": "f91", "value_id": 2**40, "weight": 0.5, "vec": [0.25, -0.25, 0.0, 0.125]}],
         "labelled_points": _numbered(
-            "point_id", [{"features": point, "label": label} for point in points for label in (1.0, 0.5, math.nan, None)]
+            "point_id", [{"features": p, "label": label} for p in points for label in (1.0, 0.5, math.nan, None)]
         ),
         "digit_images": _numbered("image_id", [{"split": "train", "pixels": p, "label": label} for p, label in images]),
         "predict_requests": requests + requests,
-        "text_lines": _numbered("line_id", [{"folder": f, "source_file": f"{f}/odd", "line": text} for f, text in texts]),
+        "text_lines": _numbered("line_id", [{"folder": f, "source_file": "odd", "line": text} for f, text in texts]),
         "run_history": _history(),
         "eval_predictions": _predictions(),
     }

@@ -13,8 +13,11 @@ from tests.support.compare import run_sql, table_rows
 
 @cache
 def saved_tensors(data_dir: str, name: str, version: int = 1) -> dict[str, np.ndarray]:
-    rows = (row for row in table_rows(data_dir, "dense_weights") if row["model_name"] == name)
-    return {row["tensor_name"]: np.reshape(row["cells"], row["shape"]) for row in rows if row["model_version"] == version}
+    return {
+        row["tensor_name"]: np.reshape(row["cells"], row["shape"])
+        for row in table_rows(data_dir, "dense_weights")
+        if (row["model_name"], row["model_version"]) == (name, version)
+    }
 
 
 @cache
@@ -65,7 +68,8 @@ def _interactions(tensors: dict, vectors: np.ndarray) -> float:
 
 def _attention(tensors: dict, vectors: np.ndarray) -> float:
     for k in (1, 2, 3):
-        query, key, value, rest = (vectors @ tensors[f"att{k}_{part}"] for part in ("query", "key", "value", "residual"))
+        query, key, value = (vectors @ tensors[f"att{k}_{part}"] for part in ("query", "key", "value"))
+        rest = vectors @ tensors[f"att{k}_residual"]
         heads = []
         for head in (slice(0, 8), slice(8, 16)):
             weights = np.exp(query[:, head] @ key[:, head].T)
@@ -97,14 +101,14 @@ def log_loss(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(-np.log(np.where(np.array(labels) == 1, clipped, 1 - clipped)).mean())
 
 
-def _deepfm_gradients(tensors: dict, inputs: np.ndarray, d_logit_of) -> tuple[np.ndarray, dict, np.ndarray]:
+def _deepfm_gradients(tensors: dict, inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> tuple:
     vectors = inputs[:, :, 1:]
     hidden = [vectors.reshape(len(inputs), -1)]
     for k in (1, 2, 3):
         hidden.append(np.maximum(hidden[-1] @ tensors[f"dnn{k}_kernel"] + tensors[f"dnn{k}_bias"], 0))
     pairs = np.array([_pairs(tensors, sample) for sample in vectors])
     scores = 1 / (1 + np.exp(-(tensors["bias"] + inputs[:, :, 0].sum(axis=1) + pairs + hidden[3] @ tensors["dnn_out"])))
-    d_logit = d_logit_of(scores)
+    d_logit = (scores - labels) * shares
     gradients = {"bias": d_logit.sum(), "dnn_out": hidden[3].T @ d_logit}
     d_hidden = np.outer(d_logit, tensors["dnn_out"])
     for k in (3, 2, 1):
@@ -125,7 +129,7 @@ def continued_deepfm(data_dir: str, steps: int = 5) -> list[tuple]:
     mean, square, log = defaultdict(float), defaultdict(float), []
     for step in range(1, steps + 2):
         inputs = np.array([pooled(ids, weights) for ids in samples.values()])
-        scores, gradients, d_inputs = _deepfm_gradients(weights, inputs, lambda p: (p - labels) * is_train / is_train.sum())
+        scores, gradients, d_inputs = _deepfm_gradients(weights, inputs, labels, is_train / is_train.sum())
         losses = [log_loss(labels[split], scores[split]) if split.any() else None for split in (is_train, ~is_train)]
         log.append((step - 1, *losses, float(1e-5 * sum(weights[key] @ weights[key] for key in row_keys))))
         gradients |= {key: 2e-5 * weights[key] for key in row_keys}

@@ -32,7 +32,8 @@ def test_the_point_classifier_learns_only_from_the_train_split(spark, larger_tab
     held_out = [row.point_id for row in split.where("split = 'valid'").collect()]
     flipped = F.when(F.col("point_id").isin(held_out), 1 - F.col("label")).otherwise(F.col("label"))
     points = read_table(spark, larger_tables, "labelled_points").withColumn("label", flipped).repartition(3)
-    assert_rows(point_classifier.train(points, str(tmp_path), fits.POINT_TRIAL).drop("label"), as_tuples(scored.drop("label")))
+    again = point_classifier.train(points, str(tmp_path), fits.POINT_TRIAL)
+    assert_rows(again.drop("label"), as_tuples(scored.drop("label")))
     (run,) = (tmp_path / "logs" / "points_res").iterdir()
     assert json.loads((run / "settings.json").read_text())["n_unusable"] == points.count() - split.count()
     assert spark.read.json(f"{run}/epochs").where("val_auc < 0.05").count() == 5
@@ -40,7 +41,8 @@ def test_the_point_classifier_learns_only_from_the_train_split(spark, larger_tab
 
 def test_the_sweep_keeps_every_trial_and_marks_the_first_best(spark, larger_tables):
     trials = sorted(fits.param_sweep(spark, larger_tables).collect())
-    assert [trial[1:4] for trial in trials] == [(o, lr, n) for o in ("Adam", "SGD") for lr in (0.001, 0.01) for n in (3, 8)]
+    grid = [(optimizer, lr, n) for optimizer in ("Adam", "SGD") for lr in (0.001, 0.01) for n in (3, 8)]
+    assert [trial[1:4] for trial in trials] == grid
     best = max(trials, key=lambda trial: trial.val_auc)
     assert [trial for trial in trials if trial.is_best] == [best] and best.val_auc > 0.98
     assert all(0 <= trial.val_loss <= 0.5 for trial in trials)
@@ -59,7 +61,8 @@ def test_gradient_descent_matches_one_on_a_single_machine(spark, tables):
     inputs, labels = np.array([point.features for point in points]), np.array([point.label for point in points])
     end = start = plain.saved_tensors(tables, "points")
     for _ in range(50):
-        end = {name: end[name] - 0.01 * g / len(points) for name, g in point_network.gradients(end, inputs, labels).items()}
+        sums = point_network.gradients(end, inputs, labels)
+        end = {name: cells - 0.01 * sums[name] / len(points) for name, cells in end.items()}
     expected = [(name, no, *cells) for name in start for no, cells in enumerate(zip(start[name].flat, end[name].flat))]
     assert_rows(fits.continue_point_model(spark, tables), expected)
 
@@ -74,7 +77,8 @@ def test_the_image_classifier_knows_unseen_images(spark, larger_tables):
 def test_a_resumed_image_fit_ends_like_an_unbroken_one(spark, tables, tmp_path):
     def fit(name, **options):
         images = read_table(spark, tables, "digit_images")
-        return image_classifier.train(images, f"{tmp_path}/{name}/checkpoints", f"{tmp_path}/{name}", epochs=4, **options)
+        folder = f"{tmp_path}/{name}"
+        return image_classifier.train(images, f"{folder}/checkpoints", folder, epochs=4, **options)
 
     def stop(epoch):
         if epoch == 2:

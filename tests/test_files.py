@@ -7,13 +7,14 @@ from datetime import date
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
 from clickmill.plans import conversions
 from clickmill.sources import tfrecord
 from clickmill.sources.literal import literal_table
 from clickmill.sources.storage import ObjectStore, Storage
 from clickmill.sources.text import read_csv
-from clickmill.sources.tfrecord import writer
+from clickmill.sources.tfrecord import splitting, writer
 from tests.support import plain_records as plain
 from tests.support.compare import assert_rows
 
@@ -91,12 +92,40 @@ def test_a_task_that_dies_while_writing_leaves_no_extra_records(spark, tmp_path,
 
 def test_reshard_evens_files_out_and_reports_the_damaged(spark, tmp_path):
     contents = {"a": plain.frame(b"x") * 97, "b": plain.frame(b"y") * 3 + b"cut"}
-    files = literal_table(spark, [(name, "train", content) for name, content in contents.items()], ["file_path", "split", "content"])
+    rows = [(name, "train", content) for name, content in contents.items()]
+    files = literal_table(spark, rows, ["file_path", "split", "content"])
     for shards in (7, 4):
         conversions.reshard(files, str(tmp_path), shards)
     assert all(abs(n - 25) <= 2 for n in frames_per_file(tmp_path / "train"))
     assert (sum(frames_per_file(tmp_path / "train")), frames_per_file(tmp_path / "valid")) == (100, [0] * 4)
-    assert_rows(spark.read.parquet(f"{tmp_path}/damaged").select("file_path", "record_no", "reason"), [("b", 3, "truncated")])
+    damaged = spark.read.parquet(f"{tmp_path}/damaged")
+    assert_rows(damaged.select("file_path", "record_no", "reason"), [("b", 3, "truncated")])
+
+
+def test_a_large_file_is_shared_by_tasks_and_read_as_one_task_would(spark, tmp_path):
+    whole = b"".join(plain.frame(bytes(size % 70)) for size in range(100))
+    contents = {
+        "small": plain.frame(b"x"),
+        "whole": whole,
+        "aligned": plain.frame(bytes(84)) * 20,
+        "long-frame": whole + plain.frame(bytes(3000)) + whole,
+        "frames-in-a-payload": whole + plain.frame(whole) + whole,
+        "cut": whole[:-1],
+        **{f"flipped-{at}": whole[:at] + b"\xff" + whole[at + 1 :] for at in (0, 499, 500, 501, 1503, 2222)},
+    }
+    expected = []
+    for name, content in contents.items():
+        (tmp_path / f"{name}.tfrecords").write_bytes(content)
+        payloads, status = plain.read_frames(content)
+        frames = [(payload, None) for payload in payloads] + [(None, status)] * (status != "ok")
+        expected += [(f"file:{tmp_path}/{name}.tfrecords", no, *frame) for no, frame in enumerate(frames)]
+
+    spark.conf.set(splitting.PIECE_BYTES_SETTING, "500")
+    found = tfrecord.read_payloads(tfrecord.list_files(spark, str(tmp_path)))
+    spark.conf.unset(splitting.PIECE_BYTES_SETTING)
+    assert_rows(found, expected)
+    tasks = found.withColumn("task", F.spark_partition_id()).where(F.col("file_path").endswith("/whole.tfrecords"))
+    assert tasks.select("task").distinct().count() > 5
 
 
 def test_a_strict_read_fails_on_a_damaged_file(spark, tmp_path):

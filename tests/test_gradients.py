@@ -28,7 +28,8 @@ def test_click_models(name):
     network = architecture.new_network(len(spec), seed=0)
     known = np.array([token(slot, value) for slot in spec.slots for value in range(4)])
     rows = WeightRows(known, np.vstack([random.normal(size=(len(known), 4)), np.zeros(4)]))
-    samples = [[token(int(random.choice(spec.slots)), int(random.integers(5))) for _ in range(n % 9)] for n in range(150)]
+    usable = [token(slot, value) for slot in spec.slots for value in range(5)]
+    samples = [random.choice(usable, size=n % 9) for n in range(400)]
     bags, labels = Bags.of(pa.array(samples), spec, rows), random.integers(2, size=len(samples))
     network = network.with_tensors({key: cells + 0.05 for key, cells in network.tensors.items()})
 
@@ -44,7 +45,8 @@ def test_click_models(name):
 
 def test_point_classifier():
     random = np.random.default_rng(0)
-    inputs, labels, start = 3 * random.normal(size=(30, 2)), random.integers(2, size=30), points.new_tensors(np.ones(2), 3, 0)
+    inputs, labels = 3 * random.normal(size=(30, 2)), random.integers(2, size=30)
+    start = points.new_tensors(np.ones(2), hidden_units=3, seed=0)
 
     def loss(tensors):
         hidden = np.maximum(inputs @ tensors["hidden_kernel"] + tensors["hidden_bias"], 0)

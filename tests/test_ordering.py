@@ -19,22 +19,26 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 def test_positions_have_no_gaps_and_a_large_group_is_shared_by_tasks(spark):
-    rows = spark.range(3000).selectExpr("CASE WHEN id % 10 < 8 THEN 'large' WHEN id % 10 = 8 THEN 'small' END AS g", "string(id) AS v")
+    skewed = "CASE WHEN id % 10 < 8 THEN 'large' WHEN id % 10 = 8 THEN 'small' END AS g"
+    rows = spark.range(3000).selectExpr(skewed, "string(id) AS v")
     groups = defaultdict(list)
     for group, value in rows.collect():
         groups[group].append(value)
     numbered = with_position(rows, ["g"], ["v"])
-    assert_rows(numbered, [(g, v, no, len(values)) for g, values in groups.items() for no, v in enumerate(sorted(values))])
+    expected = [(g, v, no, len(values)) for g, values in groups.items() for no, v in enumerate(sorted(values))]
+    assert_rows(numbered, expected)
     assert numbered.where("g = 'large'").select(F.spark_partition_id()).distinct().count() > 1
 
 
 @pytest.mark.usefixtures("low_broadcast_limit")
 def test_a_lookup_does_not_send_a_hot_key_to_one_task(spark):
-    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN -1 WHEN 2 THEN id END AS k")
-    found = lookup(rows, spark.range(0, 20_000, 2).selectExpr("id AS k", "-id AS v"), ["k"])
-    assert_rows(found.select("id", "v"), [(n, -2 if n % 4 == 0 else -n if n % 4 == 2 and n < 20_000 else None) for n in range(30_000)])
-    per_task = found.select(F.spark_partition_id().alias("task"), "v").groupBy("task").agg(F.count("*").alias("n"), F.max("v"))
-    assert max(row.n for row in per_task.collect()) < 4000
+    skewed = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN -1 WHEN 2 THEN id END AS k"
+    rows = spark.range(30_000, numPartitions=8).selectExpr("id", skewed)
+    table = spark.range(0, 20_000, 2).selectExpr("id AS k", "-id AS v")
+    found, values = lookup(rows, table, ["k"]), dict(table.collect())
+    assert_rows(found.select("id", "v"), [(row.id, values.get(row.k)) for row in rows.collect()])
+    per_task = Counter(row.task for row in found.withColumn("task", F.spark_partition_id()).collect())
+    assert max(per_task.values()) < 4000
 
 
 @pytest.mark.parametrize("steps", [None, 11])
@@ -57,7 +61,8 @@ def test_epochs_cycle_through_each_workers_batches(spark, steps):
 
 
 def test_a_long_list_widens_only_its_own_batch_and_feature(spark):
-    wide = literal_table(spark, [(0, [1, 2, 3], [4]), (0, [5], []), (1, [6], [7])], "batch int, f1 array<bigint>, f2 array<bigint>")
+    rows = [(0, [1, 2, 3], [4]), (0, [5], []), (1, [6], [7])]
+    wide = literal_table(spark, rows, "batch int, f1 array<bigint>, f2 array<bigint>")
     padded = batching.pad_to_batch(wide, FeatureSpec.of(multi={1: 2, 2: 1}), ["batch"])
     assert_rows(padded, [(0, [1, 2, 3], [4]), (0, [5, 0, 0], [0]), (1, [6, 0], [7])])
 
@@ -66,7 +71,9 @@ def valid_ids(rows, **options) -> set[int]:
     return {row.id for row in sampling.hold_out(rows, "id", **options).valid.collect()}
 
 
-@pytest.mark.parametrize(("n", "share", "n_valid"), [(0, 0.33, 0), (1, 0.33, 1), (100, 0.07, 7), (50, 0, 0), (50, 1, 50)])
+@pytest.mark.parametrize(
+    ("n", "share", "n_valid"), [(0, 0.33, 0), (1, 0.33, 1), (100, 0.07, 7), (50, 0, 0), (50, 1, 50)]
+)
 def test_a_hold_out_has_the_exact_size(spark, n, share, n_valid):
     assert len(valid_ids(spark.range(n), share=share)) == n_valid
 
@@ -83,7 +90,8 @@ def test_points_are_checked_doubled_and_split(spark, tables):
     usable = [
         (point["point_id"], [2 * x for x in point["features"]], int(point["label"]))
         for point in table_rows(tables, "labelled_points")
-        if point["label"] in (0, 1) and [x is not None and math.isfinite(x) for x in point["features"] or []] == [True, True]
+        if point["label"] in (0, 1)
+        and [x is not None and math.isfinite(x) for x in point["features"] or []] == [True, True]
     ]
     split = datasets.train_valid_split(spark, tables)
     assert_rows(split.drop("split"), usable)
@@ -91,8 +99,9 @@ def test_points_are_checked_doubled_and_split(spark, tables):
 
 
 def test_each_epoch_is_a_new_order_of_all_train_samples(spark, larger_tables):
-    (n,) = (row["n_samples"] for row in run_sql(larger_tables, logs_sql.SPLIT_COUNTS).to_pylist() if row["split"] == "train")
-    positions = datasets.shuffle_rows(spark, larger_tables).toArrow().sort_by([("epoch", "ascending"), ("line_id", "ascending")])
+    counts = run_sql(larger_tables, logs_sql.SPLIT_COUNTS).to_pylist()
+    (n,) = (row["n_samples"] for row in counts if row["split"] == "train")
+    positions = datasets.shuffle_rows(spark, larger_tables).orderBy("epoch", "line_id").toArrow()
     orders = positions["position"].to_numpy().reshape(5, n)
     assert (np.sort(orders) == np.arange(n)).all()
     assert np.abs(np.corrcoef([np.arange(n), *orders]) - np.eye(6)).max() < 4 / math.sqrt(n)

@@ -32,6 +32,8 @@ CASES = [
     (logs.preview_samples, logs_sql.FIRST_SAMPLES),
     (logs.list_length_report, logs_sql.LIST_LENGTH_REPORT),
     (logs.list_length_percentiles, logs_sql.LIST_LENGTH_PERCENTILES),
+    (vocabularies.distinct_values, vocabularies_sql.VALUE_COUNTS),
+    (vocabularies.vocab_sizes, vocabularies_sql.STORED_SIZES),
     (vocabularies.vocab_single, vocabularies_sql.SINGLE_VOCABULARY),
     (vocabularies.vocab_multi, vocabularies_sql.MULTI_VOCABULARY),
     (vocabularies.vocab_store, vocabularies_sql.STORED_BY_KIND),
@@ -42,6 +44,7 @@ CASES = [
     (vocabularies.encode_multi, vocabularies_sql.ENCODED_LISTS),
     (vocabularies.assemble_features, vocabularies_sql.SPARSE_VECTORS),
     (records.table_to_tfrecord, records_sql.STORABLE_PREDICTIONS),
+    (records.rejected_pairs, records_sql.REJECTED_PAIRS),
     (datasets.scale_images, datasets_sql.SCALED_IMAGES),
     (datasets.batch_per_file, datasets_sql.FILE_BATCHES),
     (datasets.global_batches, datasets_sql.GLOBAL_BATCHES),

@@ -33,7 +33,8 @@ def test_checksum_of_the_standard_check_text():
 
 
 def test_known_bytes_of_one_record():
-    payloads = encode_examples(pa.record_batch({"c2": ["2"], "c1": [1]}), declared_types({"c2": "string", "c1": "int64"}))
+    types = declared_types({"c2": "string", "c1": "int64"})
+    payloads = encode_examples(pa.record_batch({"c2": ["2"], "c1": [1]}), types)
     assert framing.frames(payloads.to_pylist()).hex() == (
         "1c00000000000000c8c1951d0a1a0a0b0a02633112051a030a01010a0b0a02633212050a030a0132c521498b"
     )
@@ -64,17 +65,19 @@ def test_a_file_of_many_blocks(monkeypatch):
 @given(st.lists(st.tuples(st.none() | integers, st.none() | floats, st.none() | texts), min_size=1, max_size=5))
 def test_lists_are_written_as_a_plain_reader_reads_them(rows):
     schema = pa.schema({"a": pa.list_(pa.int64()), "b": pa.list_(pa.float32()), "é": pa.list_(pa.string())})
-    payloads = encode_examples(pa.RecordBatch.from_pylist([dict(zip(LIST_TYPES, row)) for row in rows], schema), LIST_TYPES)
+    payloads = encode_examples(pa.record_batch(list(zip(*rows)), schema=schema), LIST_TYPES)
     for payload, (a, b, c) in zip(payloads.to_pylist(), rows):
-        stored = {"a": (plain.INTEGERS, a), "b": (plain.FLOATS, b), "é": (plain.BYTES, c and [text.encode() for text in c])}
-        assert plain.parse_example(payload) == {name.encode(): found for name, found in stored.items() if found[1] is not None}
-    columns = decode_examples(payloads, LIST_TYPES).columns
-    assert list(zip(*(column.to_pylist() for column in columns.values()))) == [tuple(c or [] for c in row) for row in rows]
+        encoded = c and [text.encode() for text in c]
+        stored = {b"a": (plain.INTEGERS, a), b"b": (plain.FLOATS, b), "é".encode(): (plain.BYTES, encoded)}
+        assert plain.parse_example(payload) == {name: found for name, found in stored.items() if found[1] is not None}
+    columns = [column.to_pylist() for column in decode_examples(payloads, LIST_TYPES).columns.values()]
+    assert list(zip(*columns)) == [tuple(cell or [] for cell in row) for row in rows]
 
 
 @st.composite
 def damaged_examples(draw) -> bytes:
-    features = draw(st.dictionaries(st.sampled_from("abz"), integers | floats | st.lists(st.binary(max_size=5), max_size=2)))
+    values = integers | floats | st.lists(st.binary(max_size=5), max_size=2)
+    features = draw(st.dictionaries(st.sampled_from("abz"), values))
     payload = bytearray(plain.example(features, packed=draw(st.booleans())) * draw(st.integers(1, 2)))
     for _ in range(draw(st.integers(0, 2))):
         payload[draw(st.integers(0, len(payload) - 1))] = draw(st.sampled_from(b"\x00\x01\x08\x0a\x0d\x12\x1a\x80\xff"))
@@ -128,7 +131,8 @@ def test_the_protobuf_library_reads_what_is_written():
         message_type { name: "Floats" field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_FLOAT } }
         message_type { name: "Longs" field { name: "value" number: 1 label: LABEL_REPEATED type: TYPE_INT64 } }
     """
-    message = message_factory.GetMessages([text_format.Parse(definition, descriptor_pb2.FileDescriptorProto())])["Example"]
+    file = text_format.Parse(definition, descriptor_pb2.FileDescriptorProto())
+    message = message_factory.GetMessages([file])["Example"]
     row = {"a": [[-1, 2**40, *range(200)]], "b": [[0.5, -2.0]], "é": [["", "ü"]]}
     payload = encode_examples(pa.record_batch(row), LIST_TYPES)[0].as_py()
     parsed = message.FromString(payload)

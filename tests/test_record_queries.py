@@ -12,10 +12,10 @@ from tests.support.compare import assert_rows, table_rows
 
 
 def test_file_check(spark, tables):
-    expected = [
-        (f["file_path"], f["export_id"], f["status"], len(f["payloads"]), sum(len(p) + 16 for p in f["payloads"]), len(f["content"]))
-        for f in plain.scanned_files(tables)
-    ]
+    expected = []
+    for file in plain.scanned_files(tables):
+        sizes = sum(len(payload) + 16 for payload in file["payloads"]), len(file["content"])
+        expected.append((file["file_path"], file["export_id"], file["status"], len(file["payloads"]), *sizes))
     assert len({row[2] for row in expected}) == 5
     assert_rows(records.tfrecord_file_check(spark, tables), expected)
 
@@ -42,18 +42,29 @@ def test_select_features_ignores_faults_in_other_features(spark, tables):
     assert "label" not in records.select_features(spark, tables, with_label=False).columns
 
 
+def test_rejected_manifests(spark, tables):
+    files = (file for file in table_rows(tables, "export_files") if file["file_path"].endswith("/config.json"))
+    readable = plain.readable_manifests(tables)
+    expected = [(file["file_path"], file["export_id"]) for file in files if file["export_id"] not in readable]
+    assert_rows(records.rejected_manifests(spark, tables), expected)
+
+
 def _checked_exports(tables: str) -> list[tuple]:
     manifests, rows = plain.readable_manifests(tables), []
     for export_id in {file["export_id"] for file in table_rows(tables, "export_files")}:
         for position, split in enumerate(SPLITS):
-            own = [r for r in plain.fit_records(tables, STANDARD_SPEC) if (r["export_id"], r["split"]) == (export_id, split)]
+            own = [
+                plain.id_lists(record, STANDARD_SPEC)
+                for record in plain.fit_records(tables, STANDARD_SPEC)
+                if (record["export_id"], record["split"]) == (export_id, split)
+            ]
             if export_id not in manifests:
                 rows.append((export_id, split, len(own), None, None, "no_manifest"))
                 continue
             largest, declared = manifests[export_id][0] | manifests[export_id][1], manifests[export_id][3 + position]
             n_out = sum(
-                any(not 0 <= i <= largest.get(name, 0) for name, ids in plain.id_lists(r, STANDARD_SPEC).items() for i in ids)
-                for r in own
+                any(not 0 <= value_id <= largest.get(name, 0) for name, ids in lists.items() for value_id in ids)
+                for lists in own
             )
             status = "count_differs" if len(own) != declared else "id_out_of_range" if n_out else "ok"
             rows.append((export_id, split, len(own), declared, n_out, status))

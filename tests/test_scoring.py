@@ -46,7 +46,8 @@ def test_weight_quantiles_are_close_in_rank(spark, larger_tables):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_exact_auc_of_a_run_that_spans_many_slices(spark):
-    rows = spark.range(2000).selectExpr("int(id < 100) AS run", "int(id % 3 = 0) AS label", "hash(id) % 300 + 90 * label AS score")
+    columns = "int(id < 100) AS run", "int(id % 3 = 0) AS label", "hash(id) % 300 + 90 * label AS score"
+    rows = spark.range(2000).selectExpr(*columns)
     runs = [np.array([row[1:] for row in rows.collect() if row.run == run]).T for run in (0, 1)]
     assert_rows(metrics.exact_auc(rows, ["run"]).select("run", "auc"), enumerate(plain.auc(*run) for run in runs))
 
@@ -60,7 +61,8 @@ def test_the_run_table_keeps_the_newest_entries_in_any_order_of_loads(spark, tab
     entries, table = read_table(spark, tables, "run_history"), RunTable(spark, str(tmp_path))
     for load in ("entry_id % 2 = 1", "entry_id % 2 = 0", "entry_id % 2 = 1"):
         table.merge(entries.where(load))
-    assert_rows(table.read_newest().drop("run_name"), as_tuples(run_sql(tables, f"WITH {runs_sql.LATEST_ENTRIES} FROM latest")))
+    newest = run_sql(tables, f"WITH {runs_sql.LATEST_ENTRIES} SELECT * FROM latest")
+    assert_rows(table.read_newest().drop("run_name"), as_tuples(newest))
 
 
 def test_the_newest_complete_model_version_is_loaded_bit_for_bit(spark, tmp_path):
@@ -70,8 +72,9 @@ def test_the_newest_complete_model_version_is_loaded_bit_for_bit(spark, tmp_path
         store.save(SavedModel("m", {"kernel": kernel}, version))
     with pytest.raises(FileExistsError):
         store.save(SavedModel("m", {"kernel": kernels[10]}, 2))
+    failing = spark.range(1).selectExpr("int(raise_error('stopped')) AS n")
     with pytest.raises(Exception, match="stopped"):
-        store.save(SavedModel("m", {"kernel": kernels[2]}, tables={"t": spark.range(1).selectExpr("int(raise_error('stopped')) AS n")}))
+        store.save(SavedModel("m", {"kernel": kernels[2]}, tables={"embeddings": failing}))
 
     assert (tmp_path / "m" / "11").exists() and store.load("m").version == 10
     for version, kernel in kernels.items():

@@ -60,7 +60,8 @@ def assert_grown_vocabulary(grown, tables):
 
 
 def test_vocabulary_grower_never_changes_an_id(spark, tables, tmp_path, run_in_two_portions):
-    job, early = VocabularyGrower(spark, f"{tmp_path}/job", read_table(spark, tables, "stored_vocabulary"), STANDARD_SPEC), set()
+    job = VocabularyGrower(spark, f"{tmp_path}/job", read_table(spark, tables, "stored_vocabulary"), STANDARD_SPEC)
+    early = set()
     grown = run_in_two_portions(job, "sample_logs", between=lambda: early.update(as_tuples(job.vocabulary())))
     assert_grown_vocabulary(grown, tables)
     assert early < set(as_tuples(job.vocabulary()))
@@ -88,10 +89,11 @@ def test_validation_metrics(spark, tables, tmp_path, run_in_two_portions):
 
 def expected_scores(tables) -> list[tuple]:
     spec = STANDARD_SPEC.in_model
-    return [
-        (record["file_path"], record["record_no"], plain_models.probability(tables, "deepfm", plain_records.id_lists(record, spec)))
-        for record in plain_records.fit_records(tables, spec)
-    ]
+    scores = []
+    for record in plain_records.fit_records(tables, spec):
+        probability = plain_models.probability(tables, "deepfm", plain_records.id_lists(record, spec))
+        scores.append((record["file_path"], record["record_no"], probability))
+    return scores
 
 
 def test_record_scores_query(spark, tables):
@@ -99,7 +101,8 @@ def test_record_scores_query(spark, tables):
 
 
 def test_each_file_in_a_watched_folder_is_scored_once(spark, tables, tmp_path):
-    job, model, inbox = RecordScorer(spark, f"{tmp_path}/job"), inputs.click_model(spark, tables, "deepfm"), tmp_path / "inbox"
+    job, inbox = RecordScorer(spark, f"{tmp_path}/job"), tmp_path / "inbox"
+    model = inputs.click_model(spark, tables, "deepfm")
     files, paths = table_rows(tables, "export_files"), {}
     inbox.mkdir()
     for portion in (0, 1):

@@ -55,11 +55,12 @@ def test_a_rerun_after_a_stop_ends_with_one_complete_set(spark, tmp_path, logs):
     (tmp_path / "out" / "notes.txt").write_text("not the job's")
 
     def stop(progress: str) -> None:
-        if "train shards" in progress:
+        if "valid shards" in progress:
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
         build_training_set(spark, logs, output, SPEC, train_shards=4, valid_shards=4, on_progress=stop)
+    assert (len(os.listdir(output.train)), len(os.listdir(output.valid))) == (4, 5)
     assert not output.is_complete(spark)
     assert manifest.load_manifests(spark, output.metadata, f"{tmp_path}/report").isEmpty()
     assert spark.read.parquet(f"{tmp_path}/report").count() == 1
@@ -69,7 +70,8 @@ def test_a_rerun_after_a_stop_ends_with_one_complete_set(spark, tmp_path, logs):
     assert sorted(os.listdir(output.train)) == ["part-00000.tfrecords", "part-00001.tfrecords"]
     assert os.listdir(output.valid) == ["part-00000.tfrecords"]
     assert_rows(output.records(spark, SPEC.record_types), RECORDS)
-    assert json.loads((tmp_path / "out" / "config.json").read_text()) == [{"f1": 3, "f14": 0}, {"f51": 3}, {"f51": 3}, 4, 1]
+    written = json.loads((tmp_path / "out" / "config.json").read_text())
+    assert written == [{"f1": 3, "f14": 0}, {"f51": 3}, {"f51": 3}, 4, 1]
     assert_rows(vocabulary_store.load_vocabulary(spark, output.vocabulary, ["single"]).drop("kind"), SINGLE_ENTRIES)
     assert_rows(vocabulary_store.load_vocabulary(spark, output.vocabulary, ["multi"]).drop("kind"), MULTI_ENTRIES)
     quarantined = spark.read.parquet(output.quarantine).select("split", "line", "reason", "bad_token")
@@ -98,8 +100,9 @@ def test_the_job_refuses_to_write_over_its_input(spark, tmp_path, logs):
 
 def test_a_failed_vocabulary_write_is_an_error(spark, tmp_path):
     (tmp_path / "file").write_text("")
+    vocabulary = literal_table(spark, SINGLE_ENTRIES, vocabulary_store.SCHEMA)
     with pytest.raises(Py4JJavaError):
-        vocabulary_store.save_vocabulary(literal_table(spark, SINGLE_ENTRIES, vocabulary_store.SCHEMA), SPEC, f"{tmp_path}/file")
+        vocabulary_store.save_vocabulary(vocabulary, SPEC, f"{tmp_path}/file")
 
 
 def test_strict_parsing_fails_on_a_malformed_line(spark):
@@ -140,7 +143,9 @@ def test_size_estimates_are_close(spark, larger_tables):
     assert estimates == pytest.approx(exact, rel=0.03)
 
 
-@pytest.mark.parametrize("features", [[(512, "single")], [(1, "list")], [(1, "multi", 0)], [(1, "single"), (1, "multi")]])
+@pytest.mark.parametrize(
+    "features", [[(512, "single")], [(1, "list")], [(1, "multi", 0)], [(1, "single"), (1, "multi")]]
+)
 def test_a_bad_configuration_is_refused(features):
     with pytest.raises(ValueError):
         FeatureSpec(Feature(*feature) for feature in features)
