@@ -17,6 +17,16 @@ def longs(values: Iterable[int]) -> Column:
     return F.expr(longs_sql(values))
 
 
+def compiled_array_sql(elements: Iterable[str]) -> str:
+    """SQL text of an array whose dozens of elements each take a loop to compute.
+
+    Whole-stage code generation would put them all into one method, too long for the JVM to compile
+    and so a hundred times slower. It leaves out a projection that holds a lambda, even an idle one,
+    and that projection is then generated as many small methods.
+    """
+    return f"concat(array({', '.join(elements)}), filter(array(), nothing -> true))"
+
+
 def padded_sql(values: str, length: str | int) -> str:
     """SQL text of the list ``values`` with zeros added up to ``length``. A longer list is not cut."""
     return f"concat({values}, array_repeat(0L, {length} - size({values})))"

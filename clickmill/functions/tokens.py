@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from clickmill.features import VALUE_BITS, VALUE_MASK
 from clickmill.functions.text import WHITE_SPACE, is_blank, strip
 
-_HEAD = r"\A[^|]*[0-9]\s*+\|"
-# Digits and white space in any order, and signs only between white space and a digit. Listing the
-# characters one by one lets the matcher use a lookup table; nothing here backtracks or recurses.
-_TOKENS = rf"\s*+((?:[0123456789{WHITE_SPACE}]++|(?<=[\s|])[+-](?=[0-9]))*+)(?:\||\z)"
+# The token field holds digits and white space in any order, and signs only between white space and a digit.
+# Nearly always it holds just digits and spaces; any other field is captured together with its pipe, as a mark.
+# Listing characters one by one lets the matcher use a lookup table, and no loop here backtracks or recurses.
+_HEAD = r"\A[^|]*[0-9]\s*+(?=\|)"
+_PLAIN_FIELD = r"(?<=\|)[0123456789 ]*+"
+_ANY_FIELD = rf"\|(?:[0123456789{WHITE_SPACE}]++|(?<=[\s|])[+-](?=[0-9]))*+"
+_SAMPLE = rf"{_HEAD}\|?({_PLAIN_FIELD}|{_ANY_FIELD})(?:\||\z)"
 _BAD_TOKEN = r"(?<!\S)(?![+-]?[0-9]++(?!\S))\S++"
 
 
 def is_sample(line: Column) -> Column:
-    return line.isNotNull() & line.rlike(_HEAD + _TOKENS)
+    return line.isNotNull() & line.rlike(_SAMPLE)
 
 
 def fault_of(line: Column) -> Column:
@@ -47,14 +50,13 @@ def label_of(sample: Column) -> Column:
 
 def token_texts(line: Column) -> Column:
     """An array with the text of a sample's tokens; an empty one for a malformed line. One match does both jobs."""
-    return F.regexp_extract_all(line, F.lit(_HEAD + _TOKENS), 1)
+    return F.regexp_extract_all(line, F.lit(_SAMPLE), 1)
 
 
 def split_tokens(text: str) -> Column:
-    """The integers in the column ``text``, with null for those beyond 64 bits."""
-    # Nearly all lines use single spaces, and splitting on those needs no regular expression.
-    gaps = " OR ".join(f"contains({text}, '{gap}')" for gap in ["  ", *WHITE_SPACE[1:]])
-    pieces = rf"if({text} = '' OR {gaps}, regexp_extract_all({text}, r'\S+', 0), split(rtrim({text}), ' '))"
+    """The integers in a column of ``token_texts``, with null for those beyond 64 bits."""
+    plain = f"array_remove(split({text}, ' '), '')"
+    pieces = f"if(startswith({text}, '|'), regexp_extract_all({text}, '[0-9+-]+', 0), {plain})"
     return F.expr(f"try_cast({pieces} AS array<bigint>)")
 
 

@@ -81,32 +81,31 @@ def assemble(encoded: DataFrame, spec: FeatureSpec, max_ids: dict[str, int]) ->
     Each feature owns ``max_id + 1`` positions. A single feature puts 1 at its id. A list puts each
     id's share of its elements other than 0.
     """
-    *offsets, n_positions = accumulate((max_ids[name] + 1 for name in spec.names), initial=0)
-    carried = other_columns(encoded, "tokens")
-    n_singles = len(spec.singles)
+    *starts, n_positions = accumulate((max_ids[name] + 1 for name in spec.names), initial=0)
+    start_of, carried = dict(zip(spec.names, starts)), other_columns(encoded, "tokens")
+    singles = F.expr(f"array({', '.join(f'{name} + {start_of[name]}' for name in spec.singles.names)})")
 
-    def without_padding(ids: Column, field: Column) -> Column:
-        return F.when(field < n_singles, ids).otherwise(F.sort_array(F.array_remove(ids, 0)))
+    def placed(ids: Column, start: Column) -> Column:
+        return F.when(F.array_max(ids) > 0, F.sort_array(F.transform(F.array_remove(ids, 0), lambda i: start + i)))
 
-    def indices(ids: Column, offset: Column) -> Column:
-        return F.transform(F.array_distinct(ids), lambda value: value + offset)
-
-    def run_ends(ids: Column) -> Column:
-        ends = F.transform(ids, lambda value, i: F.when(value.eqNullSafe(F.get(ids, i + 1)), 0).otherwise(i + 1))
+    def run_ends(places: Column) -> Column:
+        ends = F.transform(places, lambda place, i: F.when(place.eqNullSafe(F.get(places, i + 1)), 0).otherwise(i + 1))
         return F.array_remove(ends, 0)
 
     def shares(ends: Column) -> Column:
         length = F.element_at(ends, -1)
         return F.transform(ends, lambda end, i: (end - F.coalesce(F.get(ends, i - 1), F.lit(0))) / length)
 
-    lists = F.transform(F.expr(feature_lists_sql(spec)), without_padding)
+    list_ids = F.expr(feature_lists_sql(spec.multis)).cast("array<array<bigint>>")
+    lists = F.zip_with(list_ids, longs(start_of[name] for name in spec.multis.names), placed)
+    ones = F.array_repeat(F.lit(1.0), len(spec.singles))
     return (
         widen_ids(encoded, spec, pad=False)
-        .select(*carried, lists.alias("_ids"))
+        .select(*carried, singles.alias("_singles"), F.array_compact(lists).alias("_lists"))
         .select(
             *carried,
             F.lit(n_positions).cast("bigint").alias("n_positions"),
-            F.flatten(F.zip_with("_ids", longs(offsets), indices)).alias("indices"),
-            F.flatten(F.transform(F.transform("_ids", run_ends), shares)).alias("amounts"),
+            F.concat("_singles", F.array_distinct(F.flatten("_lists"))).alias("indices"),
+            F.concat(ones, F.flatten(F.transform(F.transform("_lists", run_ends), shares))).alias("amounts"),
         )
     )

@@ -34,7 +34,7 @@ def check_exports(files: DataFrame, spec: FeatureSpec) -> DataFrame:
     records = tfrecord.read_examples(contents, spec.record_types)
     is_out = F.array_max(F.zip_with(F.expr(feature_lists_sql(spec)), "max_ids", _is_outside))
     counts = (
-        lookup(records, declared.select("export_id", "max_ids"), ["export_id"], row_weight=len(spec))
+        lookup(records, declared.select("export_id", "max_ids"), ["export_id"], width=1 + len(spec))
         .select("export_id", "split", is_out.alias("is_out"))
         .groupBy("export_id", "split")
         .agg(F.count("*").alias("n_records"), F.count_if("is_out").alias("n_out_of_range"))

@@ -15,7 +15,7 @@ _SAMPLED_SHARE = 0.01
 _MAX_HOT_KEYS = 100_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], width: int | None = None) -> DataFrame:
     """Add to ``rows`` the columns of ``table``, which has at most one row per key; null where it has none.
 
     The table is counted and broadcast if it is within the session's limit. Otherwise only the
@@ -23,10 +23,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_weight: i
     they are, and the long tail is shuffled without any key that could overload a task. That
     takes three looks at ``rows``, so they are computed once and written.
 
-    ``row_weight`` says how many ordinary rows one row of a wide table counts for.
+    ``width`` is the table's number of cells per row, if it holds arrays.
     """
     keys = list(keys)
-    limit = max(1, broadcast_rows(rows.sparkSession) // row_weight)
+    limit = broadcast_rows(table, width)
     if table.count() <= limit:
         return rows.join(F.broadcast(table), keys, "left")
 

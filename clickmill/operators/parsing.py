@@ -11,15 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.features import SINGLE, VALUE_BITS, VALUE_MASK, Feature, FeatureSpec
+from clickmill.features import SINGLE, VALUE_MASK, Feature, FeatureSpec
 from clickmill.functions import tokens as T
-from clickmill.functions.arrays import longs_sql
+from clickmill.functions.arrays import compiled_array_sql
 from clickmill.scratch import Scratch
 
-# A sort key holds a feature's position above these bits and a token's position in them.
-_POSITION_BITS = 32
-_POSITION_MASK = (1 << _POSITION_BITS) - 1
-
 
 def other_columns(rows: DataFrame, *used: str) -> list[str]:
     """The columns that an operator passes through."""
@@ -102,32 +98,42 @@ def feature_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def _widen(samples: DataFrame, spec: FeatureSpec, value_type: str, least_length: Callable[[Feature], int]) -> DataFrame:
-    """Pivot ``tokens`` inside each row, without a shuffle and without one search per feature.
+    """Pivot ``tokens`` inside each row, without a shuffle.
 
-    The tokens' positions are sorted by feature together with one marker per feature and a closing
-    one. The positions between two neighbouring markers are then one feature's tokens in line order.
-    A marker's own position points to a 0, which is what an absent single feature gets.
+    Spark interprets lambdas but compiles ``array_position`` and ``slice``. So those do the work per
+    feature, and a lambda is needed only for the rare list whose tokens do not stand together.
     """
     carried = [f"`{name}`" for name in other_columns(samples, "tokens")]
-    field_of_token = f"coalesce(get({longs_sql(spec.field_of_slot)}, int(shiftright(token, {VALUE_BITS}))), -1)"
-    keys = f"transform(tokens, (token, i) -> shiftleft({field_of_token}, {_POSITION_BITS}) + i + 1)"
-    markers = f"sequence(0L, {len(spec) << _POSITION_BITS}L, {1 << _POSITION_BITS}L)"
-    indexed = samples.selectExpr(
-        *carried, "concat(array(0L), tokens) AS _tokens", f"sort_array(concat({keys}, {markers})) AS _keys"
-    ).selectExpr("*", f"array_remove(transform(_keys, (k, i) -> if(k & {_POSITION_MASK} = 0, i, -1)), -1) AS _marks")
-
-    def value(key: str) -> str:
-        return f"{value_type}(_tokens[{key} & {_POSITION_MASK}] & {VALUE_MASK})"
-
-    def column(field: int, feature: Feature) -> str:
-        if feature.kind == SINGLE:
-            return value(f"_keys[_marks[{field + 1}] - 1]")
-        length = f"(_marks[{field + 1}] - _marks[{field}] - 1)"
-        given = f"transform(slice(_keys, _marks[{field}] + 2, {length}), k -> {value('k')})"
-        zeros = f"array_repeat({value_type}(0), {least_length(feature)} - {{}})"
-        return f"if({length} = 0, {zeros.format(0)}, concat({given}, {zeros.format(length)}))"
-
-    return indexed.selectExpr(*carried, *(f"{column(field, f)} AS {f.name}" for field, f in enumerate(spec)))
+    zero = f"{value_type}(0)"
+
+    def last_position(slot: int) -> str:
+        return f"size(_slots) - int(array_position(_backwards, {slot}))"
+
+    def count(slot: int) -> str:
+        return f"if(array_contains(_slots, {slot}), size(_slots) - size(array_remove(_slots, {slot})), 0)"
+
+    def list_column(field: int, feature: Feature) -> str:
+        start, length = f"int(array_position(_slots, {feature.slot}))", f"_lengths[{field}]"
+        together = f"{last_position(feature.slot)} + 2 - {start} = {length}"
+        scattered = f"filter(_values, (value, i) -> _slots[i] = {feature.slot})"
+        given = f"if({together}, slice(_values, {start}, {length}), {scattered})"
+        if least_length(feature) > 1:
+            given = f"concat({given}, array_repeat({zero}, {least_length(feature)} - {length}))"
+        return f"if({length} = 0, array_repeat({zero}, {least_length(feature)}), {given}) AS {feature.name}"
+
+    singles = (f"coalesce(get(_values, _lasts[{field}]), {zero}) AS {f.name}" for field, f in enumerate(spec.singles))
+    lists = (list_column(field, feature) for field, feature in enumerate(spec.multis))
+    return (
+        samples.withColumn("_slots", F.transform("tokens", T.slot_of))
+        .withColumn("_backwards", F.reverse("_slots"))
+        .selectExpr(
+            "*",
+            f"transform(tokens, token -> {value_type}(token & {VALUE_MASK})) AS _values",
+            f"{compiled_array_sql(map(last_position, spec.singles.slots))} AS _lasts",
+            f"{compiled_array_sql(map(count, spec.multis.slots))} AS _lengths",
+        )
+        .selectExpr(*carried, *singles, *lists)
+    )
 
 
 def widen_raw(samples: DataFrame, spec: FeatureSpec) -> DataFrame:

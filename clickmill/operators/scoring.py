@@ -17,8 +17,8 @@ from clickmill.models.click import ClickNetwork
 from clickmill.models.tensors import cast, sigmoid
 from clickmill.operators.blocks import apply_to_blocks, tokens_needed
 from clickmill.operators.embeddings import EMBEDDING_SIZE, keyed_by_id, keyed_by_value
-from clickmill.runtime import collect_if_small, map_batches
-from clickmill.scratch import Scratch
+from clickmill.runtime import broadcast_rows, collect_if_small, map_batches
+from clickmill.scratch import Scratch, materialize
 
 # A block is 2**16 neighbouring samples of one input partition.
 _BLOCK_BITS = 16
@@ -92,4 +92,6 @@ class ClickModel:
         if self.vocabulary is None:
             raise ValueError(f"model {self.network.name!r} has no vocabulary and can score only encoded samples")
         weights = keyed_by_value(self.weights, self.vocabulary, self.spec).drop("value_id")
+        if self.vocabulary.count() > broadcast_rows(weights):
+            weights = materialize(weights)
         return Scorer(self.network, weights, self.spec, unknown_is_missing=True)

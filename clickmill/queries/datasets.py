@@ -13,7 +13,6 @@ from clickmill.operators.encoding import encode
 from clickmill.operators.parsing import widen_ids
 from clickmill.plans.conversions import write_worker_shards
 from clickmill.queries.inputs import sample_lines, samples
-from clickmill.runtime import spread
 from clickmill.scratch import scratch_path
 from clickmill.sources.tables import read_spec, read_table
 
@@ -27,7 +26,7 @@ def _file_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image with pixels between 0 and 1."""
-    return dense_inputs.scale_images(spread(read_table(spark, data_dir, "digit_images").drop("split")))
+    return dense_inputs.scale_images(read_table(spark, data_dir, "digit_images").drop("split"))
 
 
 def train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 from clickmill.scratch import Scratch
 from clickmill.sources.storage import ObjectStore, Storage
 
-BROADCAST_ROWS_SETTING = "spark.clickmill.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_CELLS_SETTING = "spark.clickmill.broadcastCells"
+DEFAULT_BROADCAST_CELLS = 6_000_000
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -48,14 +48,15 @@ def build_session(
     return SparkSession.builder.appName("clickmill").config(map=options | dict(settings or {})).getOrCreate()
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    """The most vocabulary or weight rows that may be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+def broadcast_rows(table: DataFrame, width: int | None = None) -> int:
+    """The most rows of a table that may go to every executor. ``width`` is its cells per row, if it holds arrays."""
+    cells = int(table.sparkSession.conf.get(BROADCAST_CELLS_SETTING, str(DEFAULT_BROADCAST_CELLS)))
+    return max(1, cells // (width or len(table.columns)))
 
 
 def collect_if_small(table: DataFrame) -> pa.Table | None:
     """The whole table if it is within the broadcast limit, and otherwise nothing."""
-    limit = broadcast_rows(table.sparkSession)
+    limit = broadcast_rows(table)
     rows = table.limit(limit + 1).toArrow()
     return rows if len(rows) <= limit else None
 

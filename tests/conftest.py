@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from clickmill.runtime import BROADCAST_ROWS_SETTING, build_session
+from clickmill.runtime import BROADCAST_CELLS_SETTING, build_session
 from tests.support.odd_rows import write_with_odd_rows
 
 
@@ -47,7 +47,7 @@ def larger_tables(data_root, tmp_path_factory) -> str:
 @pytest.fixture
 def low_broadcast_limit(spark):
     """Makes every vocabulary and weight table count as too large to broadcast."""
-    settings = {BROADCAST_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {BROADCAST_CELLS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

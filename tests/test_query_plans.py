@@ -26,7 +26,7 @@ from tests.support.compare import plan_of
 )
 def test_lines_are_tokenised_once_and_in_the_jvm(spark, tables, query):
     plan = plan_of(query(spark, tables))
-    assert plan.count("split(rtrim(") == 1
+    assert plan.count("array_remove(split(") == 1
     assert not any(step in plan for step in ("Python", "InArrow", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
