@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickmill.features import SINGLE, VALUE_MASK, Feature, FeatureSpec
 from clickmill.functions import tokens as T
 from clickmill.functions.arrays import compiled_array_sql
-from clickmill.scratch import Scratch
+from clickmill.scratch import materialize
 
 
 def other_columns(rows: DataFrame, *used: str) -> list[str]:
@@ -42,11 +42,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sort_lines(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``parse_lines`` and ``malformed_lines`` from one written pass, for jobs that need both or read them often."""
     line, carried = F.col("line"), other_columns(lines, "line")
     is_sample = F.col("_text").isNotNull()
-    parsed = scratch.materialize(
+    parsed = materialize(
         lines.withColumn("_text", F.explode_outer(T.token_texts(line))).select(
             *carried,
             F.when(~is_sample, line).alias("line"),

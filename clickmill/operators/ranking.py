@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.scratch import Scratch
+from clickmill.scratch import materialize
 
 
-def with_position(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], scratch: Scratch | None = None
-) -> DataFrame:
+def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's 0-based ``position`` in its group, and the ``group_size``.
 
     A window over ``by`` would sort a whole group in one task. Here the rows are range-partitioned,
@@ -22,7 +20,7 @@ def with_position(
     That sample reads ``rows`` once more, so cache them if they are costly.
     """
     keys = [*by, *order]
-    sliced = (scratch or Scratch(rows.sparkSession, "slices")).materialize(
+    sliced = materialize(
         rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})

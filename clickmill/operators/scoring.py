@@ -18,7 +18,7 @@ from clickmill.models.tensors import cast, sigmoid
 from clickmill.operators.blocks import apply_to_blocks, tokens_needed
 from clickmill.operators.embeddings import EMBEDDING_SIZE, keyed_by_id, keyed_by_value
 from clickmill.runtime import broadcast_rows, collect_if_small, map_batches
-from clickmill.scratch import Scratch, materialize
+from clickmill.scratch import materialize
 
 # A block is 2**16 neighbouring samples of one input partition.
 _BLOCK_BITS = 16
@@ -39,7 +39,7 @@ class Scorer:
         self._network = context.broadcast(network.with_tensors(cast(network.tensors, np.float64)))
         self._all_rows = None if small is None else context.broadcast(WeightRows.from_arrow(small, np.float64))
 
-    def score(self, samples: DataFrame, terms: Sequence[str] = (), scratch: Scratch | None = None) -> DataFrame:
+    def score(self, samples: DataFrame, terms: Sequence[str] = ()) -> DataFrame:
         """Replace ``tokens`` by the ``probability`` of a click, after a column ``NAME_term`` for each of ``terms``."""
         # Tasks get these alone: the scorer itself holds a DataFrame and cannot be sent.
         network, all_rows = self._network, self._all_rows
@@ -59,8 +59,7 @@ class Scorer:
 
         if all_rows is not None:
             return map_batches(samples, score_batches, schema)
-        numbered = samples.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))
-        blocks = (scratch or Scratch(samples.sparkSession, "blocks")).materialize(numbered)
+        blocks = materialize(samples.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
         needed = tokens_needed(blocks, spec, "block")
         return apply_to_blocks(blocks, needed, self._weights, score_block, schema, np.float64)
 

@@ -15,7 +15,6 @@ from clickmill.functions.arrays import longs
 from clickmill.operators.lookup import lookup
 from clickmill.operators.parsing import feature_values, mark_values, with_raw_values
 from clickmill.operators.ranking import with_position
-from clickmill.scratch import Scratch
 
 # Sketches of 2**14 registers have a standard error below 1%.
 _SKETCH_BITS = 14
@@ -38,11 +37,10 @@ def _per_feature(numbers: dict[str, int]) -> Column:
     return longs([0, *numbers.values()])[F.array_position(names, F.col("feature"))]
 
 
-def number_values(values: DataFrame, after: dict[str, int], scratch: Scratch | None = None) -> DataFrame:
+def number_values(values: DataFrame, after: dict[str, int]) -> DataFrame:
     """Add a ``value_id`` to distinct values: in text order, from 1 above the feature's id in ``after``."""
     value_id = F.col("position") + 1 + _per_feature(after)
-    numbered = with_position(values, ["feature"], ["raw_value"], scratch)
-    return numbered.select(*values.columns, value_id.alias("value_id"))
+    return with_position(values, ["feature"], ["raw_value"]).select(*values.columns, value_id.alias("value_id"))
 
 
 def build_vocabulary(samples: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -12,7 +12,7 @@ from clickmill.functions.text import is_blank, strip, to_integer
 from clickmill.operators.batching import FILE, FILE_BATCH, deal_batches, with_file_batches
 from clickmill.plans.training_set import SHARDS, MalformedLineError
 from clickmill.runtime import concurrently
-from clickmill.scratch import Scratch
+from clickmill.scratch import materialize, scratch_scope
 from clickmill.sources import tfrecord
 from clickmill.sources.storage import ObjectStore
 from clickmill.sources.text import read_csv, read_lines, write_csv
@@ -80,8 +80,8 @@ def reshard(files: DataFrame, target: str, shards: int = SHARDS) -> None:
     The table ``target/damaged`` says which files broke, at which frame and why.
     """
     spark = files.sparkSession
-    with Scratch(spark, "reshard") as scratch:
-        frames = scratch.materialize(tfrecord.read_payloads(files), "split")
+    with scratch_scope(spark, "reshard"):
+        frames = materialize(tfrecord.read_payloads(files), "split")
         damaged = frames.where("reason IS NOT NULL").drop("payload")
 
         def write_split(split: str) -> None:
@@ -99,8 +99,8 @@ def write_worker_shards(samples: DataFrame, target: str, workers: int, batch_siz
     sorted to number the batches; their tokens move once, in the join at the end.
     """
     spark = samples.sparkSession
-    with Scratch(spark, "samples") as scratch:
-        parsed = scratch.materialize(samples)
+    with scratch_scope(spark, "samples"):
+        parsed = materialize(samples)
         batched = with_file_batches(parsed.select(*FILE, "line_id"), batch_size)
         places = batched.join(deal_batches(batched, workers), list(FILE_BATCH))
         placed = parsed.join(places.select("line_id", "batch_index", "worker"), "line_id")

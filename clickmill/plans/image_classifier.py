@@ -122,4 +122,4 @@ def train(
     store, origin = ModelStore(spark, model_folder), {"checkpoint": checkpoints.path(checkpoints.newest())}
     if not store.versions(IMAGE_MODEL) or store.load(IMAGE_MODEL).settings != origin:
         store.save(SavedModel(IMAGE_MODEL, learner.tensors, settings=origin))
-    return literal_table(spark, [tuple(entry.values()) for entry in log.entries()], _LOG_SCHEMA)
+    return literal_table(spark, log.entries(), _LOG_SCHEMA)

@@ -158,6 +158,7 @@ def continue_training(
 ) -> SavedModel:
     """Continue a saved version by full-batch gradient descent on all usable points, and save the next version."""
     inputs, start = usable_points(points, "double"), cast(store.load(POINT_MODEL, version).tensors, np.float64)
+    # A step is so little work per point that few, full blocks are faster than one for every core.
     layout = Layout.plan(store.spark, inputs.count(), _BLOCK_ROWS, workers=2).as_one_wave()
     with Waves(inputs, ["point_id"], ["label", "features"], layout) as (all_points,):
         tensors = descend(all_points, network.gradients, start, steps, lr)

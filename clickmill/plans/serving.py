@@ -15,8 +15,8 @@ from clickmill.operators.metrics import binary_metrics
 from clickmill.operators.parsing import parse_lines
 from clickmill.operators.requests import answer
 from clickmill.operators.scoring import ClickModel
-from clickmill.runtime import cached, concurrently
-from clickmill.scratch import Scratch
+from clickmill.runtime import concurrently
+from clickmill.scratch import materialize, scratch_scope
 from clickmill.sources import tfrecord
 from clickmill.sources.model_store import ModelStore
 from clickmill.sources.tables import replace_table
@@ -26,15 +26,15 @@ POINT_MODEL = "points"
 
 def score_logs(lines: DataFrame, model: ClickModel, target: str) -> DataFrame:
     """Write each sample's ``label`` and click ``probability`` to a table, replacing earlier scores."""
-    with Scratch(lines.sparkSession, "scoring") as scratch:
-        return replace_table(model.value_scorer().score(parse_lines(lines), scratch=scratch), target)
+    with scratch_scope(lines.sparkSession, "scoring"):
+        return replace_table(model.value_scorer().score(parse_lines(lines)), target)
 
 
 def evaluate_on_records(files: DataFrame, model: ClickModel, by: Sequence[str], target: str) -> DataFrame:
     """Write ``n_records``, ``log_loss`` and ``auc`` over the records with label 0 or 1 of each group of files."""
     records = tfrecord.read_samples(files, model.spec).select(*by, "label", "tokens").where("label IN (0, 1)")
-    with Scratch(files.sparkSession, "evaluation") as scratch:
-        scores = model.id_scorer().score(records, scratch=scratch).withColumnRenamed("probability", "score")
+    with scratch_scope(files.sparkSession, "evaluation"):
+        scores = model.id_scorer().score(records).withColumnRenamed("probability", "score")
         outcome = binary_metrics(scores, by).selectExpr(*by, "n_rows AS n_records", "loss AS log_loss", "auc")
         return replace_table(outcome, target)
 
@@ -53,7 +53,8 @@ def answer_requests(requests: DataFrame, model_folder: str, responses: str, quar
     """
     spark = requests.sparkSession
     model = ModelStore(spark, model_folder).load(POINT_MODEL)
-    with cached(answer(requests, model.tensors)) as answers:
+    with scratch_scope(spark, "answers"):
+        answers = materialize(answer(requests, model.tensors))
         version = F.lit(model.version).alias("model_version")
         accepted = answers.where("reason IS NULL").select("request_id", version, "predictions")
         refused = answers.where("reason IS NOT NULL").drop("predictions")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, astuple, dataclass
 from functools import partial
 from itertools import permutations, product
 
@@ -16,7 +17,7 @@ from clickmill.operators.encoding import encode
 from clickmill.operators.parsing import sort_lines
 from clickmill.operators.vocabulary import build_vocabulary, largest_ids
 from clickmill.runtime import concurrently
-from clickmill.scratch import Scratch
+from clickmill.scratch import materialize, scratch_scope
 from clickmill.sources import manifest, tfrecord
 from clickmill.sources.storage import Storage
 from clickmill.sources.text import read_logs
@@ -71,11 +72,21 @@ class TrainingSet:
     def quarantine(self) -> str:
         return f"{self.metadata}/quarantine"
 
+    @property
+    def origin(self) -> str:
+        return f"{self.metadata}/origin.json"
+
     def is_complete(self, spark: SparkSession) -> bool:
         """Whether the last run of the job came to its end."""
         storage = Storage.of(spark)
         return storage.exists(self.manifest) and storage.read_text(self.manifest) != _UNFINISHED
 
+    def is_made_from(self, spark: SparkSession, logs: RawLogs, spec: FeatureSpec) -> bool:
+        """Whether the set is complete and was made with this spec from the files that the log folders hold now."""
+        storage = Storage.of(spark)
+        is_described = self.is_complete(spark) and storage.exists(self.origin)
+        return is_described and storage.read_text(self.origin) == _describe_origin(spark, logs, spec)
+
     def files(self, spark: SparkSession) -> DataFrame:
         return list_split_files(spark, self.train, self.valid)
 
@@ -84,6 +95,13 @@ class TrainingSet:
         return tfrecord.read_examples(self.files(spark), types, on_fault="fail").drop("file_path", "record_no")
 
 
+def _describe_origin(spark: SparkSession, logs: RawLogs, spec: FeatureSpec) -> str:
+    """The job's arguments and a digest of the log files' names, sizes and times, as JSON."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([logs.train, logs.valid])
+    (digest,) = listing.selectExpr("string(sum(cast(xxhash64(path, length, modificationTime) AS decimal(20))))").first()
+    return json.dumps({"logs": asdict(logs), "files": digest, "features": [astuple(feature) for feature in spec]})
+
+
 def list_split_files(spark: SparkSession, train: str, valid: str) -> DataFrame:
     """The ``file_path`` and ``split`` of the record files that two patterns match."""
     train_files, valid_files = (
@@ -120,15 +138,17 @@ def build_training_set(
     """
     storage = Storage.of(spark)
     _require_separate(storage, logs, output)
-    with Scratch(spark, "training-set") as scratch:
+    with scratch_scope(spark, "training-set"):
         lines = read_logs(spark, {TRAIN: logs.train, VALID: logs.valid}, logs.numbered)
-        samples, malformed = sort_lines(lines, scratch)
+        origin, (samples, malformed) = concurrently(
+            spark, partial(_describe_origin, spark, logs, spec), partial(sort_lines, lines)
+        )
         if strict and (first := malformed.first()):
             raise MalformedLineError(f"{first.reason} in {first.source_file}: {first.line!r}")
         storage.write_text(output.manifest, _UNFINISHED)
         vocabulary, split_rows, _ = concurrently(
             spark,
-            lambda: scratch.materialize(build_vocabulary(samples, spec)),
+            lambda: materialize(build_vocabulary(samples, spec)),
             samples.groupBy("split").count().collect,
             partial(malformed.write.mode("overwrite").parquet, output.quarantine),
         )
@@ -148,5 +168,6 @@ def build_training_set(
             partial(write_shards, TRAIN, train_shards),
             partial(write_shards, VALID, valid_shards),
         )
+    storage.write_text(output.origin, origin)
     manifest.write_manifest(spark, output.manifest, spec, max_ids, dict(split_rows))
     on_progress("wrote the manifest")

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
 from io import BytesIO
@@ -72,16 +73,18 @@ def spread(scan: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a table for the length of a ``with`` block. What a lost executor held is computed again."""
+    was_cached = rows.is_cached
     try:
-        yield rows.persist()
+        yield rows if was_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, wait for all of them and return their results."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

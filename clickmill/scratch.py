@@ -8,6 +8,9 @@ from __future__ import annotations
 import atexit
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,7 @@ from clickmill.sources.storage import PrivateFolder, Storage
 
 _lock = threading.Lock()
 _process_folders: dict[str, PrivateFolder] = {}
+_scope: ContextVar[Scratch | None] = ContextVar("scratch_scope", default=None)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -39,7 +43,7 @@ def _process_folder(spark: SparkSession, storage: Storage) -> str:
 
 
 class Scratch(PrivateFolder):
-    """A new folder for intermediate tables. It lasts until ``delete``, the end of a ``with`` block or exit."""
+    """A new folder for intermediate tables. It lasts until ``delete`` or the end of the process."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         storage = Storage.of(spark)
@@ -51,18 +55,24 @@ class Scratch(PrivateFolder):
         rows.write.partitionBy(*partition_by).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self.delete()
-
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path whose contents last until the process ends."""
     return Scratch(spark, purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a result that the caller may read at any later time."""
-    return Scratch(rows.sparkSession, "rows").materialize(rows)
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Remove at the end of a ``with`` block whatever is materialized inside it, also by the operators it calls."""
+    scratch = Scratch(spark, purpose)
+    outer = _scope.set(scratch)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        scratch.delete()
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once. The copy lasts until the innermost ``scratch_scope``, or else the process, ends."""
+    return (_scope.get() or Scratch(rows.sparkSession, "rows")).materialize(rows, *partition_by)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Sequence[str]) -> DataFrame:
-    """Make a table of a few rows. ``schema`` is DDL text, or column names whose types are inferred.
+def literal_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str | Sequence[str]) -> DataFrame:
+    """Make a table of a few tuples or dicts. ``schema`` is DDL text, or column names whose types are inferred.
 
     The rows go through Arrow, so that Spark knows the table's size and needs no Python task to read it.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else None
-    records = [dict(zip(declared.names if declared else schema, row, strict=True)) for row in rows]
+    names = declared.names if declared else schema
+    cells = ([row[name] for name in names] if isinstance(row, Mapping) else row for row in rows)
+    records = [dict(zip(names, row, strict=True)) for row in cells]
     return spark.createDataFrame(pa.Table.from_pylist(records, declared and to_arrow_schema(declared)), declared)

@@ -16,7 +16,7 @@ from clickmill.operators.parsing import feature_values, parse_lines, sort_lines,
 from clickmill.operators.vocabulary import largest_ids, number_values
 from clickmill.plans.training_set import TrainingSet
 from clickmill.runtime import concurrently, spread
-from clickmill.scratch import Scratch
+from clickmill.scratch import materialize, scratch_scope
 from clickmill.sources import tfrecord
 from clickmill.sources.tables import replace_table
 from clickmill.sources.versions import VersionedTable
@@ -41,8 +41,8 @@ class LogEncoder(StreamingJob):
         return self._start(lines.writeStream.foreachBatch(self.append), every)
 
     def append(self, lines: DataFrame, batch_no: int) -> None:
-        with Scratch(self.spark, "portion") as scratch:
-            samples, malformed = sort_lines(spread(lines), scratch)
+        with scratch_scope(self.spark, "portion"):
+            samples, malformed = sort_lines(spread(lines))
 
             def write_split(split: str) -> None:
                 own = samples.where(F.col("split") == split).select("line_id", "label", "tokens")
@@ -79,11 +79,11 @@ class VocabularyGrower(StreamingJob):
         seen = with_raw_values(values.groupBy("token").agg(F.min("logged_at").alias("first_logged_at")))
         saved = self.read().withColumnRenamed("first_logged_at", "saved_at")
         unknown = seen.join(self._base, list(self._ENTRY), "left_anti")
-        with Scratch(self.spark, "portion") as scratch:
-            found = scratch.materialize(unknown.join(saved, list(self._ENTRY), "left"))
+        with scratch_scope(self.spark, "portion"):
+            found = materialize(unknown.join(saved, list(self._ENTRY), "left"))
             earlier = found.where("value_id IS NOT NULL AND NOT least(first_logged_at, saved_at) <=> saved_at")
             unnumbered = found.where("value_id IS NULL").drop("value_id")
-            new = number_values(unnumbered, largest_ids(self.vocabulary(), self._spec), scratch)
+            new = number_values(unnumbered, largest_ids(self.vocabulary(), self._spec))
             self._additions.commit(new.unionByName(earlier))
 
     def read(self) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +14,8 @@ from clickmill.models.tensors import Tensors
 from clickmill.operators.metrics import binary_predictions, bucket_counts, metrics_of_buckets
 from clickmill.operators.requests import answer
 from clickmill.operators.scoring import ClickModel
-from clickmill.runtime import spread
-from clickmill.scratch import Scratch
+from clickmill.runtime import map_batches, spread
+from clickmill.scratch import scratch_scope
 from clickmill.sources import tfrecord
 from clickmill.sources.versions import VersionedTable
 from clickmill.streaming.job import StreamingJob
@@ -34,9 +38,9 @@ class RecordScorer(StreamingJob):
 
         def append(portion: DataFrame, batch_no: int) -> None:
             if not self._table.has(batch_no):
-                with Scratch(self.spark, "portion") as scratch:
+                with scratch_scope(self.spark, "portion"):
                     records = tfrecord.read_samples(spread(portion), model.spec)
-                    self._table.commit(scorer.score(records, scratch=scratch), batch_no)
+                    self._table.commit(scorer.score(records), batch_no)
 
         return self._start(tfrecord.record_files(files).writeStream.foreachBatch(append), every)
 
@@ -44,6 +48,12 @@ class RecordScorer(StreamingJob):
         return self._table.read_all()
 
 
+def _without_nearby_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream drops repeats only after its shuffle, which would send a flood of retries to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+
 class RequestAnswerer(StreamingJob):
     """Writes exactly one response per ``request_id``: its predictions, or why it was refused.
 
@@ -54,7 +64,8 @@ class RequestAnswerer(StreamingJob):
 
     def start(self, requests: DataFrame, tensors: Tensors, every: str | None = None) -> StreamingQuery:
         status = F.coalesce("reason", F.lit("ok")).alias("status")
-        responses = answer(requests, tensors).select("request_id", "received_at", status, "predictions")
+        thinned = map_batches(requests, _without_nearby_repeats, requests.schema)
+        responses = answer(thinned, tensors).select("request_id", "received_at", status, "predictions")
         return self._start(responses.writeStream.format("parquet").option("path", f"{self.folder}/responses"), every)
 
     def read(self) -> DataFrame:
