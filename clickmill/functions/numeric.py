@@ -16,10 +16,6 @@ def is_finite(value: Column) -> Column:
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))
 
 
-def sigmoid(logit: Column) -> Column:
-    return 1 / (1 + F.exp(-logit))
-
-
 def clipped(probability: Column) -> Column:
     return F.least(F.greatest(probability.cast("double"), F.lit(EPSILON)), F.lit(1 - EPSILON))
 

@@ -154,7 +154,7 @@ def _deep(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray, Backw
 def _cin(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray, Backward]:
     """The compressed interaction network. Half of a layer's maps go on to the next and half are output.
 
-    Every (sample, dimension) is a row. Contracting the kernel with the features first turns a layer
+    Every (sample, dimension) is a row. Applying the kernel to the features first turns a layer
     into one large matrix product and spares the outer product of its two inputs.
     """
     tensors, layers = network.tensors, network.layers("cin{}_kernel")

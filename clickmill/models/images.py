@@ -8,13 +8,14 @@ from functools import cache
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from clickmill.models.tensors import Tensors, glorot, relu, softmax
+from clickmill.models.tensors import Tensors, glorot, relu, slices, softmax
 
 _WINDOW = 6
 _STRIDE = 2
 _POOL = 3
 _FILTERS = 16
 _HIDDEN_UNITS = 64
+_IMAGES_PER_PASS = 64
 
 
 @cache
@@ -53,7 +54,7 @@ class _Pass:
 
 
 def class_probabilities(tensors: Tensors, images: np.ndarray) -> np.ndarray:
-    return _Pass(tensors, images).class_probs
+    return np.concatenate([_Pass(tensors, images[part]).class_probs for part in slices(len(images), _IMAGES_PER_PASS)])
 
 
 def gradients(tensors: Tensors, images: np.ndarray, labels: np.ndarray) -> Tensors:

@@ -19,10 +19,23 @@ def new_tensors(centre: np.ndarray, hidden_units: int, seed: int) -> Tensors:
     }
 
 
-def gradients(tensors: Tensors, points: np.ndarray, labels: np.ndarray) -> Tensors:
-    """The gradient of the summed loss. A probability is within 1 of its label, where Huber loss is quadratic."""
+def _forward(tensors: Tensors, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden = relu(points @ tensors["hidden_kernel"] + tensors["hidden_bias"])
-    probability = sigmoid(hidden @ tensors["out_kernel"] + tensors["bias"])
+    return hidden, sigmoid(hidden @ tensors["out_kernel"] + tensors["bias"])
+
+
+def probabilities(tensors: Tensors, points: np.ndarray) -> np.ndarray:
+    return _forward(tensors, points)[1]
+
+
+def huber_loss(labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """A probability is within 1 of its label, where the loss is quadratic."""
+    return (scores - labels) ** 2 / 2
+
+
+def gradients(tensors: Tensors, points: np.ndarray, labels: np.ndarray) -> Tensors:
+    """The gradient of the summed loss."""
+    hidden, probability = _forward(tensors, points)
     d_logit = (probability - labels) * probability * (1 - probability)
     d_hidden = d_logit[:, None] * tensors["out_kernel"] * (hidden > 0)
     return {

@@ -14,7 +14,7 @@ from clickmill.plans.training_set import SHARDS, MalformedLineError
 from clickmill.runtime import concurrently
 from clickmill.scratch import materialize, scratch_scope
 from clickmill.sources import tfrecord
-from clickmill.sources.storage import ObjectStore
+from clickmill.sources.storage import ObjectStore, Storage
 from clickmill.sources.text import read_csv, read_lines, write_csv
 
 
@@ -38,6 +38,7 @@ def text_to_tfrecord(
 
     Other lines go to the quarantine table; if ``strict``, they fail the job before it changes anything.
     """
+    Storage.of(spark).require_separate([target, quarantine], kept=[source])
     pairs = parse_pairs(read_lines(spark, source))
     good, bad = pairs.where("reason IS NULL").select("c1", "c2"), pairs.where("reason IS NOT NULL").drop("c1", "c2")
     if strict and (first := bad.first()):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,10 @@ from pyspark.sql.types import StructType
 
 from clickmill.features import TRAIN
 from clickmill.functions.arrays import argmax
+from clickmill.functions.numeric import EPSILON
 from clickmill.models import images as network
-from clickmill.models.tensors import Tensors, cast, slices
+from clickmill.models.tensors import Tensors, cast
 from clickmill.operators.dense_inputs import IMAGE_SIDE, N_CLASSES, is_usable_image, scale_images
-from clickmill.operators.metrics import multiclass_metrics
 from clickmill.runtime import concurrently, map_batches
 from clickmill.sources.literal import literal_table
 from clickmill.sources.model_store import ModelStore, SavedModel, read_tensors, write_tensors
@@ -25,13 +26,13 @@ from clickmill.sources.run_log import RunLog
 from clickmill.sources.tables import replace_table
 from clickmill.sources.versions import VersionedFolder
 from clickmill.training.dense import Batching, Learner, feature_matrix, run_epoch
+from clickmill.training.totals import Totals, merge
 from clickmill.training.waves import Layout, Waves
 
 IMAGE_MODEL = "digits"
 
 _BATCHING = Batching(batch_size=64, least_steps=70, may_shrink=False)
 _BLOCK_ROWS = 1 << 15
-_IMAGES_PER_PASS = 64
 _LOG_SCHEMA = "epoch int, attempt int, lr double, n_images bigint, loss double, accuracy double"
 
 # The learning rate from each of these epochs on.
@@ -53,18 +54,27 @@ def classify(inputs: DataFrame, tensors: Tensors) -> DataFrame:
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            images = feature_matrix(batch).astype(np.float64)
-            parts = slices(len(images), _IMAGES_PER_PASS)
-            class_probs = np.concatenate([network.class_probabilities(tensors, images[part]) for part in parts])
+            class_probs = network.class_probabilities(tensors, feature_matrix(batch).astype(np.float64))
             yield batch.drop_columns("features").append_column("class_probs", pa.array(list(class_probs)))
 
     schema = StructType([*inputs.drop("features").schema, *StructType.fromDDL("class_probs array<double>")])
     return map_batches(inputs, predict, schema).withColumn("predicted", argmax(F.col("class_probs")))
 
 
-def _measure(inputs: DataFrame, tensors: Tensors) -> dict[str, float | None]:
-    figures = multiclass_metrics(classify(inputs.select("label", "features"), tensors), [], N_CLASSES).first()
-    return {"n_images": figures.n_rows, "loss": figures.log_loss, "accuracy": figures.accuracy}
+def _tally_block(tensors: Tensors, block: pa.Table) -> Totals:
+    labels, class_probs = block["label"].to_numpy(), network.class_probabilities(tensors, feature_matrix(block))
+    of_label = class_probs[np.arange(len(block)), labels].astype(np.float64)
+    return {
+        "n_images": len(block),
+        "loss": -np.log(of_label.clip(EPSILON, 1 - EPSILON)).sum(),
+        "accuracy": (class_probs.argmax(axis=1) == labels).sum(),
+    }
+
+
+def _measure(waves: Waves, tensors: Tensors) -> dict[str, float | None]:
+    sums = merge(wave.add_up(partial(_tally_block, tensors)) for wave in waves)
+    means = {name: sums[name] / sums["n_images"] if sums else None for name in ("loss", "accuracy")}
+    return {"n_images": sums.get("n_images", 0)} | means
 
 
 def _next_attempt(checkpoints: VersionedFolder) -> int:
@@ -115,7 +125,7 @@ def train(
             (learner,) = run_epoch(waves, [replace(learner, lr=rate_of_epoch(epoch))], _BATCHING, epoch)
             with checkpoints.writing(epoch) as path:
                 write_tensors(checkpoints.storage, path, {"learner": learner.as_vector()})
-                log.record(epoch, {"attempt": attempt, "lr": learner.lr} | _measure(waves.rows, learner.tensors))
+                log.record(epoch, {"attempt": attempt, "lr": learner.lr} | _measure(waves, learner.tensors))
                 if on_epoch:
                     on_epoch(epoch)
 

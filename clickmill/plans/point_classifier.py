@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import ExitStack
 from dataclasses import asdict, astuple, dataclass
 from functools import partial
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickmill.functions.point_model import probability
 from clickmill.models import points as network
@@ -19,13 +19,15 @@ from clickmill.models.tensors import Tensors, cast
 from clickmill.operators.dense_inputs import POINT_WIDTH, is_usable_point, usable_points
 from clickmill.operators.history import EarlyStopping
 from clickmill.operators.sampling import hold_out
-from clickmill.plans.serving import POINT_MODEL, evaluate_point_models
+from clickmill.plans.serving import POINT_MODEL
 from clickmill.runtime import concurrently
 from clickmill.sources.literal import literal_table
 from clickmill.sources.model_store import ModelStore, SavedModel
 from clickmill.sources.run_log import RunLog
 from clickmill.sources.tables import replace_table
-from clickmill.training.dense import Batching, Learner, descend, run_epoch
+from clickmill.training import quality
+from clickmill.training.dense import Batching, Learner, descend, feature_matrix, run_epoch
+from clickmill.training.totals import Totals
 from clickmill.training.waves import Layout, Waves
 
 _BATCHING = Batching(batch_size=256, least_steps=66, may_shrink=True)
@@ -56,48 +58,73 @@ class Outcome:
         return -math.inf if self.val_auc is None else self.val_auc
 
 
+def _block_median(block: pa.Table) -> Totals:
+    return {"median": np.median(feature_matrix(block), axis=0), "n_blocks": 1}
+
+
+def _tally_block(models: Sequence[Tensors], block: pa.Table) -> Totals:
+    """The tallies of all models, stacked."""
+    inputs, labels = feature_matrix(block), block["label"].to_numpy()
+    tallies = [quality.tally(labels, network.probabilities(tensors, inputs), network.huber_loss) for tensors in models]
+    return {name: np.stack([tally[name] for tally in tallies]) for name in tallies[0]}
+
+
 class Study:
-    """Labelled points, split once for any number of trials. Unusable points are set aside in the model folder."""
+    """Labelled points, split once for any number of trials. Use it in a ``with`` block.
+
+    Unusable points are set aside in the model folder.
+    """
 
     def __init__(self, points: DataFrame, model_folder: str, valid_share: float = 0.33, seed: int = 42) -> None:
         self.spark, self.folder, self.seed = points.sparkSession, model_folder, seed
-        self.store = ModelStore(self.spark, model_folder)
         self.data, self.n_unusable = concurrently(
             self.spark,
             partial(hold_out, usable_points(points, "double"), "point_id", valid_share, seed),
             lambda: replace_table(points.where(~is_usable_point()), f"{model_folder}/unusable_points").count(),
         )
+        self._resources = ExitStack()
+        self._train = self._lay_out(self.data.train, Layout.plan(self.spark, self.data.n_train, _BLOCK_ROWS))
+        valid_layout = Layout.plan(self.spark, self.data.n_valid, _BLOCK_ROWS).as_one_wave()
+        (self._valid,) = self._lay_out(self.data.valid, valid_layout)
+
+    def _lay_out(self, points: DataFrame, layout: Layout) -> Waves:
+        return self._resources.enter_context(Waves(points, ["point_id"], ["label", "features"], layout))
+
+    def __enter__(self) -> Study:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._resources.close()
 
     def validate(self, models: Sequence[Tensors]) -> list[Outcome]:
-        figures = evaluate_point_models(self.data.valid, dict(enumerate(models))).collect()
-        found = {row.model: (row.loss, row.auc) for row in figures}
-        return [Outcome(tensors, *found.get(number, (None, None))) for number, tensors in enumerate(models)]
+        stacked = self._valid.add_up(partial(_tally_block, models))
+        tallies = ({name: values[number] for name, values in stacked.items()} for number in range(len(models)))
+        return [Outcome(tensors, quality.mean_loss(own), quality.auc(own)) for tensors, own in zip(models, tallies)]
 
     def run(self, trials: Sequence[Trial], epochs: int) -> Iterator[list[Outcome]]:
         """Fit the trials side by side, and give and log their outcomes after each epoch."""
         counts = {"n_train": self.data.n_train, "n_valid": self.data.n_valid, "n_unusable": self.n_unusable}
         logs = [RunLog.start(self.spark, self.folder, POINT_MODEL, asdict(trial) | counts) for trial in trials]
-        layout = Layout.plan(self.spark, self.data.n_train, _BLOCK_ROWS)
-        with Waves(self.data.train, ["point_id"], ["label", "features"], layout) as waves:
-            medians = waves.rows.select(*(F.percentile_approx(F.col("features")[i], 0.5) for i in range(POINT_WIDTH)))
-            centre = np.nan_to_num(np.array(medians.first(), float)).round(1)
-            learners = [trial.start(centre, self.seed) for trial in trials]
-            for epoch in range(epochs):
-                learners = run_epoch(waves, learners, _BATCHING, epoch)
-                outcomes = self.validate([learner.tensors for learner in learners])
-                for log, outcome in zip(logs, outcomes):
-                    log.record(epoch, {"val_loss": outcome.val_loss, "val_auc": outcome.val_auc})
-                yield outcomes
+        first_wave, *_ = self._train
+        medians = first_wave.add_up(_block_median)
+        centre = medians["median"] / medians["n_blocks"] if medians else np.zeros(POINT_WIDTH)
+        learners = [trial.start(centre, self.seed) for trial in trials]
+        for epoch in range(epochs):
+            learners = run_epoch(self._train, learners, _BATCHING, epoch)
+            outcomes = self.validate([learner.tensors for learner in learners])
+            for log, outcome in zip(logs, outcomes):
+                log.record(epoch, {"val_loss": outcome.val_loss, "val_auc": outcome.val_auc})
+            yield outcomes
 
     def keep(self, tensors: Tensors) -> Tensors:
         """Save the weights as the model's next version and return the saved copy."""
-        return self.store.save_and_reload(SavedModel(POINT_MODEL, tensors)).tensors
+        return ModelStore(self.spark, self.folder).save_and_reload(SavedModel(POINT_MODEL, tensors)).tensors
 
 
 def train(points: DataFrame, model_folder: str, trial: Trial = Trial(), epochs: int = 5) -> DataFrame:
     """Run one trial and save its model. Returns every usable point's ``split`` and ``probability`` of label 1."""
-    study = Study(points, model_folder)
-    *_, (outcome,) = study.run([trial], epochs)
+    with Study(points, model_folder) as study:
+        *_, (outcome,) = study.run([trial], epochs)
     scores = probability(study.keep(outcome.tensors))
     return study.data.rows.select("point_id", "label", "split", scores.alias("probability"))
 
@@ -108,8 +135,8 @@ def grid(optimizers: Sequence[str], rates: Sequence[float], hidden_units: Sequen
 
 def sweep(points: DataFrame, model_folder: str, trials: Sequence[Trial], epochs: int = 5) -> DataFrame:
     """Fit all trials on one split, write and return the table of their results, and save the best by AUC."""
-    study = Study(points, model_folder)
-    *_, outcomes = study.run(trials, epochs)
+    with Study(points, model_folder) as study:
+        *_, outcomes = study.run(trials, epochs)
     best = max(outcomes, key=lambda outcome: outcome.rank)
     study.keep(best.tensors)
     counts = study.data.n_train, study.data.n_valid
@@ -135,16 +162,15 @@ def train_until_no_gain(
 
     Returns one row per epoch that was run. ``kept_auc`` is measured anew with the saved model.
     """
-    study = Study(points, model_folder)
     history, best = [], 0
-    with closing(study.run([trial], max_epochs)) as epochs:
-        for epoch, (outcome,) in enumerate(epochs):
+    with Study(points, model_folder) as study:
+        for epoch, (outcome,) in enumerate(study.run([trial], max_epochs)):
             history.append(outcome)
             if rule.improves(outcome.rank, history[best].rank):
                 best = epoch
             if epoch - best == rule.patience:
                 break
-    (kept,) = study.validate([study.keep(history[best].tensors)])
+        (kept,) = study.validate([study.keep(history[best].tensors)])
     rows = [
         (epoch, study.data.n_valid, outcome.val_auc, epoch == best, kept.val_auc)
         for epoch, outcome in enumerate(history)

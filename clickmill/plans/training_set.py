@@ -7,21 +7,23 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass
 from functools import partial
-from itertools import permutations, product
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.features import SPLITS, TRAIN, VALID, FeatureSpec
+from clickmill.functions.tokens import value_of
 from clickmill.operators.encoding import encode
-from clickmill.operators.parsing import sort_lines
+from clickmill.operators.parsing import explode_tokens, sort_lines
 from clickmill.operators.vocabulary import build_vocabulary, largest_ids
 from clickmill.runtime import concurrently
 from clickmill.scratch import materialize, scratch_scope
 from clickmill.sources import manifest, tfrecord
+from clickmill.sources.literal import literal_table
 from clickmill.sources.storage import Storage
 from clickmill.sources.text import read_logs
-from clickmill.sources.vocabulary_store import save_vocabulary
+from clickmill.sources.vocabulary_store import load_vocabulary, save_vocabulary
 
 SHARDS = 20
 
@@ -111,14 +113,6 @@ def list_split_files(spark: SparkSession, train: str, valid: str) -> DataFrame:
     return train_files.unionByName(valid_files)
 
 
-def _require_separate(storage: Storage, logs: RawLogs, output: TrainingSet) -> None:
-    """Replacing one part of the output must not take the input, or another part, with it."""
-    replaced = [output.train, output.valid, output.vocabulary, output.quarantine]
-    for folder, other in [*permutations(replaced, 2), *product(replaced, [logs.train, logs.valid, output.manifest])]:
-        if storage.contains(folder, other):
-            raise ValueError(f"the job replaces {folder}, so that must not hold {other}")
-
-
 def build_training_set(
     spark: SparkSession,
     logs: RawLogs,
@@ -137,7 +131,8 @@ def build_training_set(
     The records of numbered logs keep their ``line_id``.
     """
     storage = Storage.of(spark)
-    _require_separate(storage, logs, output)
+    replaced = [output.train, output.valid, output.vocabulary, output.quarantine]
+    storage.require_separate(replaced, kept=[logs.train, logs.valid, output.manifest])
     with scratch_scope(spark, "training-set"):
         lines = read_logs(spark, {TRAIN: logs.train, VALID: logs.valid}, logs.numbered)
         origin, (samples, malformed) = concurrently(
@@ -171,3 +166,40 @@ def build_training_set(
     storage.write_text(output.origin, origin)
     manifest.write_manifest(spark, output.manifest, spec, max_ids, dict(split_rows))
     on_progress("wrote the manifest")
+
+
+def audit(spark: SparkSession, data: TrainingSet, spec: FeatureSpec) -> DataFrame:
+    """Per split and feature, what the shards, the manifest and the vocabularies each hold.
+
+    In a consistent set ``n_records`` equals ``manifest_rows``, ``vocabulary_rows`` is one more than
+    ``manifest_max_id`` and there are no ``stray_files``. ``id_sum`` serves to compare two sets.
+    """
+    storage = Storage.of(spark)
+    strays = {
+        split: sum(not name.endswith(tfrecord.SUFFIX) for name in storage.names(folder))
+        for split, folder in data.shard_folders.items()
+    }
+    cells = [(split, feature.name, feature.slot, strays[split]) for split, feature in product(SPLITS, spec)]
+    found = (
+        explode_tokens(tfrecord.read_samples(data.files(spark), spec, on_fault="fail"))
+        .groupBy("split", "slot")
+        .agg(F.expr("count_if(coalesce(token_no, 0) = 0) AS n_begun"), F.sum(value_of(F.col("token"))).alias("id_sum"))
+        .groupBy("split")
+        .agg(F.sum("n_begun").alias("n_records"), F.expr("map_from_entries(collect_list((slot, id_sum))) AS id_sums"))
+    )
+    return (
+        literal_table(spark, cells, "split string, feature string, slot int, stray_files bigint")
+        .join(found, "split", "left")
+        .join(manifest.manifest_entries(manifest.read_manifests(spark, data.manifest)), "feature", "left")
+        .join(load_vocabulary(spark, data.vocabulary).groupBy("feature").count(), "feature", "left")
+        .selectExpr(
+            "split",
+            "feature",
+            "coalesce(n_records, 0) AS n_records",
+            "coalesce(try_element_at(id_sums, slot), 0) AS id_sum",
+            f"if(split = '{TRAIN}', train_rows, valid_rows) AS manifest_rows",
+            "max_id AS manifest_max_id",
+            "coalesce(count, 0) AS vocabulary_rows",
+            "stray_files",
+        )
+    )

@@ -9,8 +9,10 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import permutations, product
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -29,11 +31,13 @@ class ObjectStore:
     access_key: str | None = field(default=None, repr=False)
     secret_key: str | None = field(default=None, repr=False)
     path_style: bool = True
+    region: str | None = None
 
     def hadoop_options(self) -> dict[str, str]:
         """The settings as options of a Spark reader or writer."""
         options = {
             "fs.s3a.endpoint": self.endpoint,
+            "fs.s3a.endpoint.region": self.region,
             "fs.s3a.access.key": self.access_key,
             "fs.s3a.secret.key": self.secret_key,
             "fs.s3a.path.style.access": str(self.path_style).lower(),
@@ -45,6 +49,7 @@ class ObjectStore:
 def _s3_file_system(store: ObjectStore) -> pafs.FileSystem:
     return pafs.S3FileSystem(
         endpoint_override=store.endpoint,
+        region=store.region,
         access_key=store.access_key,
         secret_key=store.secret_key,
         force_virtual_addressing=not store.path_style,
@@ -66,6 +71,7 @@ class Storage:
             access_key=hadoop.get("fs.s3a.access.key"),
             secret_key=hadoop.get("fs.s3a.secret.key"),
             path_style=hadoop.getBoolean("fs.s3a.path.style.access", False),
+            region=hadoop.get("fs.s3a.endpoint.region"),
         )
         return cls(hadoop.get("fs.defaultFS"), store)
 
@@ -93,6 +99,12 @@ class Storage:
         *inner_system, inner = self.locate(uri)
         return outer_system == inner_system and posixpath.commonpath([outer, inner]) == outer
 
+    def require_separate(self, replaced: Sequence[str], kept: Sequence[str]) -> None:
+        """Refuse paths where replacing one output would take an input, or another output, with it."""
+        for folder, other in [*permutations(replaced, 2), *product(replaced, kept)]:
+            if self.contains(folder, other):
+                raise ValueError(f"the job replaces {folder}, so that must not hold {other}")
+
     def exists(self, uri: str) -> bool:
         file_system, path = self.resolve(uri)
         return file_system.get_file_info(path).type != pafs.FileType.NotFound

@@ -27,13 +27,18 @@ SCHEMAS = {
 }
 
 
+def stream_options(files_per_portion: int) -> dict[str, str]:
+    """Options of a file stream. By default Spark would skip a file that arrives with a time over a week old."""
+    return {"maxFilesPerTrigger": str(files_per_portion), "maxFileAge": "36500d"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_portion: int = 1024) -> DataFrame:
     """Read a table's files as they arrive, at most ``files_per_portion`` in a micro-batch."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_portion)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**stream_options(files_per_portion))
     # A stream takes a folder or a pattern; the braces make it a pattern, so the table may also be one file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

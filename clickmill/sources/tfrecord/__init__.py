@@ -1,5 +1,6 @@
 """TFRecord files of ``Example`` messages, read and written by Spark tasks without a connector JAR."""
 
+from clickmill.sources.tfrecord.framing import SUFFIX
 from clickmill.sources.tfrecord.reader import (
     RecordError,
     check_files,
@@ -16,6 +17,7 @@ from clickmill.sources.tfrecord.types import type_names
 from clickmill.sources.tfrecord.writer import is_storable, write_payloads, write_tfrecords
 
 __all__ = [
+    "SUFFIX",
     "RecordError",
     "check_files",
     "is_storable",

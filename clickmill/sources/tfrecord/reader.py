@@ -21,6 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from clickmill.runtime import map_batches
 from clickmill.sources.storage import Storage
+from clickmill.sources.tables import stream_options
 from clickmill.sources.tfrecord.example import decode_examples
 from clickmill.sources.tfrecord.framing import BLOCK_BYTES, SUFFIX, FrameScan
 from clickmill.sources.tfrecord.splitting import split_large_files
@@ -48,7 +49,7 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
 def watch_files(spark: SparkSession, pattern: str, files_per_portion: int = 1024) -> DataFrame:
     """``list_files`` as a stream that gives each new file once."""
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    listing = reader.options(maxFilesPerTrigger=files_per_portion, **_LISTING_OPTIONS).load(pattern)
+    listing = reader.options(**stream_options(files_per_portion), **_LISTING_OPTIONS).load(pattern)
     return listing.select(F.col("path").alias("file_path"), "length")
 
 

@@ -22,20 +22,22 @@ from clickmill.sources.tables import replace_table
 from clickmill.sources.versions import VersionedTable
 from clickmill.streaming.job import StreamingJob
 
+_RECORDS_PER_SHARD = 100_000
+
 
 class LogEncoder(StreamingJob):
     """Encodes lines with a fixed vocabulary and appends them to record shards; malformed ones go to a quarantine.
 
-    A micro-batch's files are named after its number, so one that is run again replaces its own files.
-    For that, ``shards`` must stay the same across a restart.
+    A micro-batch's files are named after its number, and their count follows from its size. So one
+    that is run again, with the same ``least_shards``, replaces exactly its own files.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, vocabulary: DataFrame, spec: FeatureSpec, shards: int = 4
+        self, spark: SparkSession, folder: str, vocabulary: DataFrame, spec: FeatureSpec, least_shards: int = 4
     ) -> None:
         super().__init__(spark, folder)
         self.output = TrainingSet.under(folder)
-        self._vocabulary, self._spec, self._shards = vocabulary, spec, shards
+        self._vocabulary, self._spec, self._least_shards = vocabulary, spec, least_shards
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         return self._start(lines.writeStream.foreachBatch(self.append), every)
@@ -47,7 +49,8 @@ class LogEncoder(StreamingJob):
             def write_split(split: str) -> None:
                 own = samples.where(F.col("split") == split).select("line_id", "label", "tokens")
                 encoded, folder = encode(own, self._vocabulary, self._spec), self.output.shard_folders[split]
-                tfrecord.write_samples(encoded, self._spec, folder, self._shards, "append", f"batch-{batch_no:08d}")
+                shards = max(self._least_shards, own.count() // _RECORDS_PER_SHARD)
+                tfrecord.write_samples(encoded, self._spec, folder, shards, "append", f"batch-{batch_no:08d}")
 
             quarantine = partial(replace_table, malformed, f"{self.output.quarantine}/batch={batch_no}")
             concurrently(self.spark, quarantine, *(partial(write_split, split) for split in SPLITS))

@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
     }
     # A task may fail once, as it may on a cluster.
-    session = build_session("local[*,2]", settings=settings)
+    session = build_session("local[8,2]", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

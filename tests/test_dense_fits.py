@@ -37,6 +37,9 @@ def test_the_point_classifier_learns_only_from_the_train_split(spark, larger_tab
     (run,) = (tmp_path / "logs" / "points_res").iterdir()
     assert json.loads((run / "settings.json").read_text())["n_unusable"] == points.count() - split.count()
     assert spark.read.json(f"{run}/epochs").where("val_auc < 0.05").count() == 5
+    labels, scores = np.array(as_tuples(again.where("split = 'valid'").select("label", "probability"))).T
+    last = spark.read.json(f"{run}/epochs").where("epoch = 4").select("val_loss", "val_auc")
+    assert_rows(last, [(np.mean((scores - labels) ** 2 / 2), plain.thresholded_auc(labels, scores))])
 
 
 def test_the_sweep_keeps_every_trial_and_marks_the_first_best(spark, larger_tables):

@@ -159,14 +159,17 @@ def test_csv_copy(spark, tmp_path):
 
 
 def test_object_store_settings_reach_hadoop_and_stay_out_of_logs():
-    store = ObjectStore("http://store.invalid:9000", "made-up-id", "made-up-secret")
+    store = ObjectStore("http://store.invalid:9000", "made-up-id", "made-up-secret", region="nowhere-1")
     assert store.hadoop_options() == {
         "fs.s3a.endpoint": "http://store.invalid:9000",
+        "fs.s3a.endpoint.region": "nowhere-1",
         "fs.s3a.access.key": "made-up-id",
         "fs.s3a.secret.key": "made-up-secret",
         "fs.s3a.path.style.access": "true",
     }
     assert "made-up" not in repr(Storage(store=store))
+    file_system, path = Storage(store=store).resolve("s3a://bucket/a b")
+    assert (file_system.type_name, file_system.region, path) == ("s3", "nowhere-1", "bucket/a b")
 
 
 def test_paths_are_read_as_spark_reads_them():

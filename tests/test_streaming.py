@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever portions their input comes in and however they are restarted."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -46,7 +47,8 @@ def run_in_two_portions(spark, tables, tmp_path):
 
 
 def test_log_encoder(spark, tables, tmp_path, run_in_two_portions):
-    job = LogEncoder(spark, f"{tmp_path}/job", read_table(spark, tables, "stored_vocabulary"), STANDARD_SPEC, shards=2)
+    vocabulary = read_table(spark, tables, "stored_vocabulary")
+    job = LogEncoder(spark, f"{tmp_path}/job", vocabulary, STANDARD_SPEC, least_shards=2)
     records, expected = run_in_two_portions(job, "sample_logs"), run_sql(tables, streams_sql.ENCODED_SAMPLES)
     assert_rows(pack_singles(records, STANDARD_SPEC).select(expected.column_names), as_tuples(expected))
     quarantined = spark.read.parquet(job.output.quarantine).drop("logged_at", "line", "batch")
@@ -100,7 +102,7 @@ def test_record_scores_query(spark, tables):
     assert_rows(streams.stream_score_records(spark, tables), expected_scores(tables))
 
 
-def test_each_file_in_a_watched_folder_is_scored_once(spark, tables, tmp_path):
+def test_each_file_in_a_watched_folder_is_scored_once_however_old(spark, tables, tmp_path):
     job, inbox = RecordScorer(spark, f"{tmp_path}/job"), tmp_path / "inbox"
     model = inputs.click_model(spark, tables, "deepfm")
     files, paths = table_rows(tables, "export_files"), {}
@@ -109,6 +111,8 @@ def test_each_file_in_a_watched_folder_is_scored_once(spark, tables, tmp_path):
         for no, file in list(enumerate(files))[portion::2]:
             paths[file["file_path"]] = inbox / f"{no}{Path(file['file_path']).suffix}"
             paths[file["file_path"]].write_bytes(file["content"])
+            if portion == 1:
+                os.utime(paths[file["file_path"]], (1, 1))
         job.start(tfrecord.watch_files(spark, str(inbox)), model).awaitTermination()
         if portion == 0:
             forget_first_commit(job)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,7 +12,7 @@ from clickmill.features import Feature, FeatureSpec
 from clickmill.operators import parsing
 from clickmill.operators.encoding import UnknownValueError, encode
 from clickmill.plans.merges import VocabularyTable
-from clickmill.plans.training_set import MalformedLineError, RawLogs, TrainingSet, build_training_set
+from clickmill.plans.training_set import MalformedLineError, RawLogs, TrainingSet, audit, build_training_set
 from clickmill.queries import vocabularies, vocabularies_sql
 from clickmill.sources import manifest, vocabulary_store
 from clickmill.sources.literal import literal_table
@@ -80,12 +81,29 @@ def test_a_rerun_after_a_stop_ends_with_one_complete_set(spark, tmp_path, logs):
 
 
 @pytest.mark.usefixtures("low_broadcast_limit", "many_partitions")
-def test_the_records_are_the_same_beyond_the_broadcast_limit(spark, tmp_path, logs):
-    output = TrainingSet.under(f"{tmp_path}/out")
+def test_beyond_the_broadcast_limit_the_records_are_the_same_and_no_table_is_left(spark, tmp_path, logs):
+    output, intermediates = TrainingSet.under(f"{tmp_path}/out"), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(intermediates.rglob("*.parquet"))
     build_training_set(spark, logs, output, SPEC, train_shards=2, valid_shards=2)
+    assert set(intermediates.rglob("*.parquet")) == before
     assert_rows(output.records(spark, SPEC.record_types), RECORDS)
 
 
+def test_the_audit_sums_up_a_set_and_finds_stray_files(spark, tmp_path, logs):
+    output = TrainingSet.under(f"{tmp_path}/out")
+    build_training_set(spark, logs, output, SPEC, train_shards=2, valid_shards=2)
+    (tmp_path / "out" / "valid" / "_SUCCESS").touch()
+    expected = [
+        ("train", "f1", 4, 4, 4, 3, 4, 0),
+        ("train", "f14", 4, 0, 4, 0, 1, 0),
+        ("train", "f51", 4, 10, 4, 3, 4, 0),
+        ("valid", "f1", 1, 2, 1, 3, 4, 1),
+        ("valid", "f14", 1, 0, 1, 0, 1, 1),
+        ("valid", "f51", 1, 9, 1, 3, 4, 1),
+    ]
+    assert_rows(audit(spark, output, SPEC), expected)
+
+
 def test_a_strict_job_fails_before_it_writes(spark, tmp_path, logs):
     with pytest.raises(MalformedLineError, match="abc"):
         build_training_set(spark, logs, TrainingSet.under(f"{tmp_path}/out"), SPEC, strict=True)
