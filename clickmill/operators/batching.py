@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.features import TRAIN, FeatureSpec
 from clickmill.functions.arrays import padded_sql
-from clickmill.operators.parsing import other_columns
+from clickmill.operators.columns import other_columns_sql
 from clickmill.operators.ranking import with_position
 from clickmill.runtime import cached
 
@@ -56,7 +56,7 @@ def pad_to_batch(wide: DataFrame, spec: FeatureSpec, batch: Sequence[str]) -> Da
     in_batch = Window.partitionBy(*batch)
     longest = [F.expr(f"max(size({name}))").over(in_batch).alias(f"_{name}") for name in lists.names]
     padded = [f"{padded_sql(f.name, f'greatest(_{f.name}, {f.maxlen})')} AS {f.name}" for f in lists]
-    carried = [f"`{name}`" for name in other_columns(wide, *lists.names)]
+    carried = other_columns_sql(wide, *lists.names)
     return wide.select("*", *longest).selectExpr(*carried, *padded)
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from clickmill.features import FeatureSpec
 from clickmill.functions import tokens as T
 from clickmill.functions.arrays import longs
+from clickmill.operators.columns import other_columns
 from clickmill.operators.lookup import lookup
-from clickmill.operators.parsing import explode_tokens, other_columns
+from clickmill.operators.parsing import explode_tokens
 from clickmill.operators.vocabulary import configured, with_tokens
 from clickmill.sources.literal import literal_table
 

@@ -13,17 +13,11 @@ from pyspark.sql import functions as F
 from clickmill.features import FeatureSpec
 from clickmill.functions import tokens as T
 from clickmill.functions.arrays import longs
+from clickmill.operators.columns import other_columns
 from clickmill.operators.lookup import lookup
-from clickmill.operators.parsing import (
-    explode_features,
-    explode_tokens,
-    feature_lists_sql,
-    feature_values,
-    other_columns,
-    widen_ids,
-    with_raw_values,
-)
+from clickmill.operators.parsing import explode_tokens, feature_values, with_raw_values
 from clickmill.operators.vocabulary import with_tokens
+from clickmill.operators.wide import explode_features, feature_lists_sql, widen_ids
 
 
 class UnknownValueError(ValueError):

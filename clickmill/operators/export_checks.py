@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.features import SPLITS, TRAIN, FeatureSpec
 from clickmill.operators.lookup import lookup
-from clickmill.operators.parsing import feature_lists_sql
+from clickmill.operators.wide import feature_lists_sql
 from clickmill.runtime import spread
 from clickmill.scratch import materialize
 from clickmill.sources import tfrecord

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from clickmill.functions import json
 from clickmill.functions.times import compact_time
+from clickmill.operators.columns import other_columns
 from clickmill.operators.lookup import lookup
-from clickmill.operators.parsing import other_columns
 from clickmill.scratch import materialize
 
 ENTRY_KEY = ("run_id", "epoch", "metric")

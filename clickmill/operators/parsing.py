@@ -1,27 +1,20 @@
 """From log lines to samples.
 
 A sample is a row with a ``label`` and one array of packed ``tokens``. That compact form is what
-gets shuffled, stored and encoded; it is widened to one column per feature where that is asked for.
+gets shuffled, stored and encoded; ``operators.wide`` gives one column per feature.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.features import SINGLE, VALUE_MASK, Feature, FeatureSpec
+from clickmill.features import FeatureSpec
 from clickmill.functions import tokens as T
-from clickmill.functions.arrays import compiled_array_sql
+from clickmill.operators.columns import other_columns
 from clickmill.scratch import materialize
 
 
-def other_columns(rows: DataFrame, *used: str) -> list[str]:
-    """The columns that an operator passes through."""
-    return [name for name in rows.columns if name not in used]
-
-
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Replace ``line`` by ``label`` and ``tokens``. Malformed lines are skipped, or fail the job if ``strict``."""
     line, carried = F.col("line"), other_columns(lines, "line")
@@ -42,7 +35,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def separate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``parse_lines`` and ``malformed_lines`` from one written pass, for jobs that need both or read them often."""
     line, carried = F.col("line"), other_columns(lines, "line")
     is_sample = F.col("_text").isNotNull()
@@ -95,79 +88,3 @@ def mark_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
 def feature_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The taken values of ``mark_values``."""
     return mark_values(samples, spec).where("is_taken").drop("is_taken")
-
-
-def _widen(samples: DataFrame, spec: FeatureSpec, value_type: str, least_length: Callable[[Feature], int]) -> DataFrame:
-    """Pivot ``tokens`` inside each row, without a shuffle.
-
-    Spark interprets lambdas but compiles ``array_position`` and ``slice``. So those do the work per
-    feature, and a lambda is needed only for the rare list whose tokens do not stand together.
-    """
-    carried = [f"`{name}`" for name in other_columns(samples, "tokens")]
-    zero = f"{value_type}(0)"
-
-    def last_position(slot: int) -> str:
-        return f"size(_slots) - int(array_position(_backwards, {slot}))"
-
-    def count(slot: int) -> str:
-        return f"if(array_contains(_slots, {slot}), size(_slots) - size(array_remove(_slots, {slot})), 0)"
-
-    def list_column(field: int, feature: Feature) -> str:
-        start, length = f"int(array_position(_slots, {feature.slot}))", f"_lengths[{field}]"
-        together = f"{last_position(feature.slot)} + 2 - {start} = {length}"
-        scattered = f"filter(_values, (value, i) -> _slots[i] = {feature.slot})"
-        given = f"if({together}, slice(_values, {start}, {length}), {scattered})"
-        if least_length(feature) > 1:
-            given = f"concat({given}, array_repeat({zero}, {least_length(feature)} - {length}))"
-        return f"if({length} = 0, array_repeat({zero}, {least_length(feature)}), {given}) AS {feature.name}"
-
-    singles = (f"coalesce(get(_values, _lasts[{field}]), {zero}) AS {f.name}" for field, f in enumerate(spec.singles))
-    lists = (list_column(field, feature) for field, feature in enumerate(spec.multis))
-    return (
-        samples.withColumn("_slots", F.transform("tokens", T.slot_of))
-        .withColumn("_backwards", F.reverse("_slots"))
-        .selectExpr(
-            "*",
-            f"transform(tokens, token -> {value_type}(token & {VALUE_MASK})) AS _values",
-            f"{compiled_array_sql(map(last_position, spec.singles.slots))} AS _lasts",
-            f"{compiled_array_sql(map(count, spec.multis.slots))} AS _lengths",
-        )
-        .selectExpr(*carried, *singles, *lists)
-    )
-
-
-def widen_raw(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Replace ``tokens`` by one column of decimal text per feature; an absent one is ``'0'`` or ``['0']``."""
-    return _widen(samples, spec, "string", lambda feature: 1)
-
-
-def widen_ids(encoded: DataFrame, spec: FeatureSpec, pad: bool = True) -> DataFrame:
-    """Replace encoded ``tokens`` by one column of ids per feature. Lists are padded to ``maxlen``, never cut."""
-    return _widen(encoded, spec, "bigint", lambda feature: feature.maxlen if pad else 0)
-
-
-def pack_singles(wide: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Gather the single features of a wide table into one array ``singles``, followed by the lists."""
-    carried = [f"`{name}`" for name in other_columns(wide, *spec.names)]
-    return wide.selectExpr(*carried, f"array({', '.join(spec.singles.names)}) AS singles", *spec.multis.names)
-
-
-def select_with_sql(samples: DataFrame, query: str) -> DataFrame:
-    """Run SQL text in which ``{samples}`` stands for the table. No view is left in the session."""
-    escaped = query.replace("{", "{{").replace("}", "}}").replace("{{samples}}", "{samples}")
-    return samples.sparkSession.sql(escaped, samples=samples)
-
-
-def feature_lists_sql(spec: FeatureSpec) -> str:
-    """SQL text of a wide row's values as one list per feature."""
-    lists = (f"array({feature.name})" if feature.kind == SINGLE else feature.name for feature in spec)
-    return f"array({', '.join(lists)})"
-
-
-def explode_features(wide: DataFrame, spec: FeatureSpec, value_name: str) -> DataFrame:
-    """One row (``feature``, ``position``, value) per single value and list element of a wide table."""
-    carried = other_columns(wide, *spec.names)
-    names = ", ".join(f"'{name}'" for name in spec.names)
-    named = F.expr(f"zip_with(array({names}), {feature_lists_sql(spec)}, (a, b) -> struct(a AS feature, b AS items))")
-    per_feature = wide.select(*carried, named.alias("_named")).select(*carried, F.inline_outer("_named"))
-    return per_feature.select(*carried, "feature", F.posexplode("items").alias("position", value_name))

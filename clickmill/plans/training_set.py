@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickmill.features import SPLITS, TRAIN, VALID, FeatureSpec
 from clickmill.functions.tokens import value_of
 from clickmill.operators.encoding import encode
-from clickmill.operators.parsing import explode_tokens, sort_lines
+from clickmill.operators.parsing import explode_tokens, separate_lines
 from clickmill.operators.vocabulary import build_vocabulary, largest_ids
 from clickmill.runtime import concurrently
 from clickmill.scratch import materialize, scratch_scope
@@ -136,7 +136,7 @@ def build_training_set(
     with scratch_scope(spark, "training-set"):
         lines = read_logs(spark, {TRAIN: logs.train, VALID: logs.valid}, logs.numbered)
         origin, (samples, malformed) = concurrently(
-            spark, partial(_describe_origin, spark, logs, spec), partial(sort_lines, lines)
+            spark, partial(_describe_origin, spark, logs, spec), partial(separate_lines, lines)
         )
         if strict and (first := malformed.first()):
             raise MalformedLineError(f"{first.reason} in {first.source_file}: {first.line!r}")

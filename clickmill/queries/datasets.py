@@ -10,7 +10,7 @@ from clickmill.functions.tokens import label_of
 from clickmill.operators import batching, dense_inputs, sampling
 from clickmill.operators.batching import FILE, FILE_BATCH
 from clickmill.operators.encoding import encode
-from clickmill.operators.parsing import widen_ids
+from clickmill.operators.wide import widen_ids
 from clickmill.plans.conversions import write_worker_shards
 from clickmill.queries.inputs import sample_lines, samples
 from clickmill.scratch import scratch_path

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators import log_reports, parsing
 from clickmill.operators.ranking import first_rows
+from clickmill.operators.wide import explode_features, pack_singles, select_with_sql, widen_raw
 from clickmill.queries.inputs import sample_lines, samples
 from clickmill.scratch import scratch_path
 from clickmill.sources.tables import read_spec, read_table, replace_table
@@ -22,7 +23,7 @@ SMALL_GROUP = """
 def parse_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's label and raw feature values."""
     spec = read_spec(spark, data_dir)
-    return parsing.pack_singles(parsing.widen_raw(samples(spark, data_dir, "line_id", "split"), spec), spec)
+    return pack_singles(widen_raw(samples(spark, data_dir, "line_id", "split"), spec), spec)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +45,14 @@ def filter_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every multi feature."""
     lists = read_spec(spark, data_dir).multis
-    wide = parsing.widen_raw(samples(spark, data_dir, "line_id").drop("label"), lists)
-    return parsing.explode_features(wide, lists, "raw_value")
+    wide = widen_raw(samples(spark, data_dir, "line_id").drop("label"), lists)
+    return explode_features(wide, lists, "raw_value")
 
 
 def sql_project(spark: SparkSession, data_dir: str, query: str = SMALL_GROUP) -> DataFrame:
     """A selection from the parsed samples, given as SQL text. Features that it does not use are not computed."""
-    wide = parsing.widen_raw(samples(spark, data_dir, "line_id", "split"), read_spec(spark, data_dir))
-    return parsing.select_with_sql(wide, query)
+    wide = widen_raw(samples(spark, data_dir, "line_id", "split"), read_spec(spark, data_dir))
+    return select_with_sql(wide, query)
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def preview_samples(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
     """The first samples. Only these are tokenised."""
     spec = read_spec(spark, data_dir)
     first = first_rows(sample_lines(spark, data_dir).select("line_id", "split", "line"), "line_id", n)
-    return parsing.pack_singles(parsing.widen_raw(parsing.parse_lines(first), spec), spec)
+    return pack_singles(widen_raw(parsing.parse_lines(first), spec), spec)
 
 
 def list_length_report(spark: SparkSession, data_dir: str) -> DataFrame:

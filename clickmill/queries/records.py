@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions import tokens as T
+from clickmill.operators.columns import other_columns
 from clickmill.operators.embeddings import full_tables, keyed_by_id
 from clickmill.operators.encoding import decode
 from clickmill.operators.export_checks import check_exports
-from clickmill.operators.parsing import other_columns, pack_singles
 from clickmill.operators.vocabulary import largest_ids
+from clickmill.operators.wide import pack_singles
 from clickmill.plans import conversions
 from clickmill.plans.training_set import TrainingSet
 from clickmill.queries.inputs import record_files

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.operators.parsing import other_columns, pack_singles
+from clickmill.operators.columns import other_columns
+from clickmill.operators.wide import pack_singles
 from clickmill.queries.inputs import click_model, point_models
 from clickmill.scratch import scratch_path
 from clickmill.sources.tables import read_spec, read_table, stream_table

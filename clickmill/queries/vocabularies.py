@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators import encoding, vocabulary
-from clickmill.operators.parsing import widen_ids
+from clickmill.operators.wide import widen_ids
 from clickmill.plans.merges import VocabularyTable
 from clickmill.queries.inputs import sample_lines, samples
 from clickmill.runtime import concurrently

@@ -12,7 +12,7 @@ from clickmill.features import SPLITS, FeatureSpec
 from clickmill.functions.times import hour_start
 from clickmill.operators.encoding import encode
 from clickmill.operators.log_reports import click_rate
-from clickmill.operators.parsing import feature_values, parse_lines, sort_lines, with_raw_values
+from clickmill.operators.parsing import feature_values, parse_lines, separate_lines, with_raw_values
 from clickmill.operators.vocabulary import largest_ids, number_values
 from clickmill.plans.training_set import TrainingSet
 from clickmill.runtime import concurrently, spread
@@ -44,7 +44,7 @@ class LogEncoder(StreamingJob):
 
     def append(self, lines: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.spark, "portion"):
-            samples, malformed = sort_lines(spread(lines))
+            samples, malformed = separate_lines(spread(lines))
 
             def write_split(split: str) -> None:
                 own = samples.where(F.col("split") == split).select("line_id", "label", "tokens")

@@ -13,7 +13,7 @@ from tests.support.odd_rows import write_with_odd_rows
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
     }
     # A task may fail once, as it may on a cluster.
-    session = build_session("local[8,2]", settings=settings)
+    session = build_session("local[4,2]", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -44,20 +44,30 @@ def larger_tables(data_root, tmp_path_factory) -> str:
     return write_with_odd_rows(data_root / "sf0.01", tmp_path_factory.mktemp("larger-tables"))
 
 
-@pytest.fixture
-def low_broadcast_limit(spark):
-    """Makes every vocabulary and weight table count as too large to broadcast."""
-    settings = {BROADCAST_CELLS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+def _with_settings(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def low_broadcast_limit(spark):
+    """Makes every vocabulary and weight table count as too large to broadcast."""
+    yield from _with_settings(spark, {BROADCAST_CELLS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keeps Spark from merging the small partitions of a test's shuffles into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    """Keeps Spark from merging the small partitions of a test's scans and shuffles."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.files.minPartitionNum": "8",
+    }
+    yield from _with_settings(spark, settings)

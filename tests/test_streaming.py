@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickmill.features import STANDARD_SPEC
-from clickmill.operators.parsing import pack_singles
+from clickmill.operators.wide import pack_singles
 from clickmill.queries import inputs, logs_sql, runs_sql, streams, streams_sql, vocabularies_sql
 from clickmill.queries.inputs_sql import CELLS
 from clickmill.sources import tfrecord

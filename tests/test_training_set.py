@@ -11,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from clickmill.features import Feature, FeatureSpec
 from clickmill.operators import parsing
 from clickmill.operators.encoding import UnknownValueError, encode
+from clickmill.operators.wide import select_with_sql, widen_raw
 from clickmill.plans.merges import VocabularyTable
 from clickmill.plans.training_set import MalformedLineError, RawLogs, TrainingSet, audit, build_training_set
 from clickmill.queries import vocabularies, vocabularies_sql
@@ -149,8 +150,8 @@ def test_merging_keeps_ids_adds_nothing_twice_and_survives_a_stop(spark, tmp_pat
 
 
 def test_sql_selection_leaves_no_view(spark):
-    wide = parsing.widen_raw(samples_of(spark, TRAIN_LINES), SPEC)
-    chosen = parsing.select_with_sql(wide, "SELECT f1, f51 FROM {samples} WHERE f1 RLIKE '^[0-9]{2}$'")
+    wide = widen_raw(samples_of(spark, TRAIN_LINES), SPEC)
+    chosen = select_with_sql(wide, "SELECT f1, f51 FROM {samples} WHERE f1 RLIKE '^[0-9]{2}$'")
     assert not [table for table in spark.catalog.listTables() if table.isTemporary]
     assert_rows(chosen, [("10", ["0"])])
 
