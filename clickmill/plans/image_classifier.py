@@ -18,7 +18,7 @@ from clickmill.functions.arrays import argmax
 from clickmill.functions.numeric import EPSILON
 from clickmill.models import images as network
 from clickmill.models.tensors import Tensors, cast
-from clickmill.operators.dense_inputs import IMAGE_SIDE, N_CLASSES, is_usable_image, scale_images
+from clickmill.operators.dense_inputs import IMAGE_SIDE, N_CLASSES, PIXEL_RANGE, is_usable_image
 from clickmill.runtime import concurrently, map_batches
 from clickmill.sources.literal import literal_table
 from clickmill.sources.model_store import ModelStore, SavedModel, read_tensors, write_tensors
@@ -44,8 +44,16 @@ def stepped_rate(epoch: int) -> float:
 
 
 def model_inputs(images: DataFrame) -> DataFrame:
-    """The usable images, with their scaled pixels as ``features``."""
-    return scale_images(images.where(is_usable_image())).withColumnRenamed("pixels", "features")
+    """The usable images, with their pixels as ``features``. Tasks scale them, so that they travel as small integers."""
+    return images.where(is_usable_image()).withColumnRenamed("pixels", "features")
+
+
+def _scaled(pixels: np.ndarray) -> np.ndarray:
+    return np.divide(pixels, PIXEL_RANGE, dtype=np.float32)
+
+
+def _gradients(tensors: Tensors, pixels: np.ndarray, labels: np.ndarray) -> Tensors:
+    return network.gradients(tensors, _scaled(pixels), labels)
 
 
 def classify(inputs: DataFrame, tensors: Tensors) -> DataFrame:
@@ -54,7 +62,7 @@ def classify(inputs: DataFrame, tensors: Tensors) -> DataFrame:
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            class_probs = network.class_probabilities(tensors, feature_matrix(batch).astype(np.float64))
+            class_probs = network.class_probabilities(tensors, _scaled(feature_matrix(batch)).astype(np.float64))
             yield batch.drop_columns("features").append_column("class_probs", pa.array(list(class_probs)))
 
     schema = StructType([*inputs.drop("features").schema, *StructType.fromDDL("class_probs array<double>")])
@@ -62,7 +70,8 @@ def classify(inputs: DataFrame, tensors: Tensors) -> DataFrame:
 
 
 def _tally_block(tensors: Tensors, block: pa.Table) -> Totals:
-    labels, class_probs = block["label"].to_numpy(), network.class_probabilities(tensors, feature_matrix(block))
+    labels = block["label"].to_numpy()
+    class_probs = network.class_probabilities(tensors, _scaled(feature_matrix(block)))
     of_label = class_probs[np.arange(len(block)), labels].astype(np.float64)
     return {
         "n_images": len(block),
@@ -87,7 +96,7 @@ def _next_attempt(checkpoints: VersionedFolder) -> int:
 def _resume(checkpoints: VersionedFolder, seed: int) -> tuple[Learner, int]:
     """The learner of the newest complete checkpoint, or a new one, and the epoch that it has to run next."""
     tensors = cast(network.new_tensors(IMAGE_SIDE**2, N_CLASSES, seed), np.float32)
-    learner, last_epoch = Learner.start(network.gradients, tensors, "Adam", stepped_rate(0)), checkpoints.newest()
+    learner, last_epoch = Learner.start(_gradients, tensors, "Adam", stepped_rate(0)), checkpoints.newest()
     if last_epoch is None:
         return learner, 0
     saved = read_tensors(checkpoints.storage, checkpoints.path(last_epoch))

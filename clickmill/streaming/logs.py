@@ -33,7 +33,7 @@ class LogEncoder(StreamingJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, vocabulary: DataFrame, spec: FeatureSpec, least_shards: int = 4
+        self, spark: SparkSession, folder: str, vocabulary: DataFrame, spec: FeatureSpec, least_shards: int = 8
     ) -> None:
         super().__init__(spark, folder)
         self.output = TrainingSet.under(folder)
