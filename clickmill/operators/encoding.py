@@ -15,7 +15,7 @@ from clickmill.functions import tokens as T
 from clickmill.functions.arrays import longs
 from clickmill.operators.columns import other_columns
 from clickmill.operators.lookup import lookup
-from clickmill.operators.parsing import explode_tokens, feature_values, with_raw_values
+from clickmill.operators.parsing import explode_tokens, feature_values, is_first_row, with_raw_values
 from clickmill.operators.vocabulary import with_tokens
 from clickmill.operators.wide import explode_features, feature_lists_sql, widen_ids
 
@@ -43,7 +43,7 @@ def encode(samples: DataFrame, vocabulary: DataFrame, spec: FeatureSpec, strict:
         _require_known(samples, entries, spec)
     wanted = T.slot_in(spec.slots)
     # A sample's first row stays in any case, so that a sample without a wanted token is not lost.
-    values = explode_tokens(samples).where(wanted | (F.coalesce("token_no", F.lit(0)) == 0))
+    values = explode_tokens(samples).where(wanted | is_first_row())
     cells = {"_token_nos": F.col("token_no"), "_ids": F.coalesce("id", T.missing_token(F.col("slot")))}
     carried = other_columns(samples, "tokens")
     gathered = (

@@ -6,7 +6,7 @@ gets shuffled, stored and encoded; ``operators.wide`` gives one column per featu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.features import FeatureSpec
@@ -57,6 +57,11 @@ def explode_tokens(samples: DataFrame) -> DataFrame:
     return samples.select(*other_columns(samples, "tokens"), tokens).withColumn("slot", T.slot_of(F.col("token")))
 
 
+def is_first_row() -> Column:
+    """True for exactly one of each sample's rows in ``explode_tokens``."""
+    return F.expr("coalesce(token_no, 0) = 0")
+
+
 def unpack_tokens(samples: DataFrame) -> DataFrame:
     """One row per token in 0..2**63-1, configured or not, with its ``feature`` and ``raw_value``."""
     return with_raw_values(explode_tokens(samples).where(F.col("slot") >= 0))
@@ -72,7 +77,7 @@ def with_raw_values(rows: DataFrame) -> DataFrame:
 def mark_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One row (``slot``, ``token``) per token; ``is_taken`` if it is a value other than 0 that a feature really takes.
 
-    A single feature takes only the last value of its slot. A sample without tokens keeps one row.
+    A single feature takes only the last value of its slot. Exactly one row of each sample ``is_first``.
     """
     if len(spec.singles):
         backwards = samples.withColumn("tokens", F.reverse("tokens"))
@@ -82,9 +87,10 @@ def mark_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
         counts = T.slot_in(spec.multis.slots) | (T.slot_in(spec.singles.slots) & is_last)
     else:
         values, counts = explode_tokens(samples), T.slot_in(spec.slots)
-    return values.withColumn("is_taken", counts & (T.value_of(F.col("token")) != 0)).drop("_slots", "token_no")
+    marks = {"is_taken": counts & (T.value_of(F.col("token")) != 0), "is_first": is_first_row()}
+    return values.withColumns(marks).drop("_slots", "token_no")
 
 
 def feature_values(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The taken values of ``mark_values``."""
-    return mark_values(samples, spec).where("is_taken").drop("is_taken")
+    return mark_values(samples, spec).where("is_taken").drop("is_taken", "is_first")

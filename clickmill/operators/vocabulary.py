@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.features import FeatureSpec
+from clickmill.features import SPLITS, FeatureSpec
 from clickmill.functions import tokens as T
 from clickmill.functions.arrays import longs
 from clickmill.operators.lookup import lookup
@@ -106,6 +106,23 @@ def coverage(samples: DataFrame, vocabulary: DataFrame, spec: FeatureSpec) -> Da
     return cells.select("split", T.feature_of_slot(F.col("slot")).alias("feature"), *totals)
 
 
+def count_values_and_samples(samples: DataFrame, spec: FeatureSpec) -> tuple[dict[str, int], dict[str, int]]:
+    """Each feature's number of values, which is its largest id, and each split's samples, from one pass."""
+    token = F.when(F.col("is_taken"), F.col("token")).alias("token")
+    begun = (F.count_if(F.col("is_first") & (F.col("split") == split)).alias(split) for split in SPLITS)
+    per_slot = (
+        mark_values(samples.select("split", "tokens"), spec)
+        .groupBy("slot", token)
+        .agg(*begun)
+        .groupBy("slot")
+        .agg(F.count("token").alias("n_values"), *(F.sum(split).alias(split) for split in SPLITS))
+        .collect()
+    )
+    n_values = {row.slot: row.n_values for row in per_slot}
+    n_samples = {split: sum(row[split] for row in per_slot) for split in SPLITS}
+    return {feature.name: n_values.get(feature.slot, 0) for feature in spec}, n_samples
+
+
 def estimate_sizes(samples: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Estimate each feature's number of values (``n_values``). Only fixed-size sketches are shuffled."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("token", _SKETCH_BITS))

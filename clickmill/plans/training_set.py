@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickmill.features import SPLITS, TRAIN, VALID, FeatureSpec
 from clickmill.functions.tokens import value_of
 from clickmill.operators.encoding import encode
-from clickmill.operators.parsing import explode_tokens, separate_lines
+from clickmill.operators.parsing import explode_tokens, is_first_row, separate_lines
 from clickmill.operators.vocabulary import build_vocabulary, largest_ids
 from clickmill.runtime import concurrently
 from clickmill.scratch import materialize, scratch_scope
@@ -183,7 +183,7 @@ def audit(spark: SparkSession, data: TrainingSet, spec: FeatureSpec) -> DataFram
     found = (
         explode_tokens(tfrecord.read_samples(data.files(spark), spec, on_fault="fail"))
         .groupBy("split", "slot")
-        .agg(F.expr("count_if(coalesce(token_no, 0) = 0) AS n_begun"), F.sum(value_of(F.col("token"))).alias("id_sum"))
+        .agg(F.count_if(is_first_row()).alias("n_begun"), F.sum(value_of(F.col("token"))).alias("id_sum"))
         .groupBy("split")
         .agg(F.sum("n_begun").alias("n_records"), F.expr("map_from_entries(collect_list((slot, id_sum))) AS id_sums"))
     )

@@ -11,7 +11,7 @@ from clickmill.operators.embeddings import full_tables, keyed_by_id
 from clickmill.operators.encoding import decode
 from clickmill.operators.export_checks import check_exports
 from clickmill.operators.vocabulary import largest_ids
-from clickmill.operators.wide import pack_singles
+from clickmill.operators.wide import pack_singles, split_label
 from clickmill.plans import conversions
 from clickmill.plans.training_set import TrainingSet
 from clickmill.queries.inputs import record_files
@@ -52,8 +52,8 @@ def select_features(spark: SparkSession, data_dir: str, with_label: bool = True)
     """The model's features of every exported record, followed by the label unless that is to be left out."""
     spec = read_spec(spark, data_dir).in_model
     records = tfrecord.read_examples(record_files(spark, data_dir, "file_path", "split"), spec.record_types)
-    label = ["label"] if with_label else []
-    return pack_singles(records, spec).select("file_path", "record_no", "split", "singles", *spec.multis.names, *label)
+    ordered = records.select("file_path", "record_no", "split", "label", *spec.names)
+    return split_label(pack_singles(ordered, spec), keep=with_label)
 
 
 def rejected_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from clickmill.operators import encoding, vocabulary
 from clickmill.operators.wide import widen_ids
 from clickmill.plans.merges import VocabularyTable
-from clickmill.queries.inputs import sample_lines, samples
-from clickmill.runtime import concurrently
+from clickmill.queries.inputs import samples
 from clickmill.scratch import scratch_path
 from clickmill.sources import manifest
 from clickmill.sources.tables import read_spec, read_table
@@ -68,14 +67,10 @@ def approx_vocab_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the logs' manifest and read it back. Ids have no gaps, so counting values gives the largest."""
+    """Write the logs' manifest and read it back."""
     spec, folder = read_spec(spark, data_dir), scratch_path(spark, "manifest")
-    max_ids, split_rows = concurrently(
-        spark,
-        vocabulary.distinct_values(samples(spark, data_dir), spec).groupBy("feature").count().collect,
-        sample_lines(spark, data_dir).groupBy("split").count().collect,
-    )
-    manifest.write_manifest(spark, f"{folder}/{manifest.FILE_NAME}", spec, dict(max_ids), dict(split_rows))
+    max_ids, split_rows = vocabulary.count_values_and_samples(samples(spark, data_dir, "split"), spec)
+    manifest.write_manifest(spark, f"{folder}/{manifest.FILE_NAME}", spec, max_ids, split_rows)
     entries = manifest.manifest_entries(manifest.read_manifests(spark, folder))
     return entries.select("feature", "kind", "max_id", "maxlen", "train_rows", "valid_rows")
 

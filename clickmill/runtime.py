@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,16 +11,15 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
-from io import BytesIO
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickmill.scratch import Scratch
-from clickmill.sources.storage import ObjectStore, Storage
+from clickmill.sources.storage import ObjectStore
 
 BROADCAST_CELLS_SETTING = "spark.clickmill.broadcastCells"
 DEFAULT_BROADCAST_CELLS = 6_000_000
@@ -102,15 +102,13 @@ def ship_package(spark: SparkSession) -> None:
     with _shipping:
         if context.applicationId in _shipped_to:
             return
-        packed = BytesIO()
-        with zipfile.ZipFile(packed, "w") as archive:
+        # Spark serves the archive from its own folder of job files, to executors that join later too.
+        path = Path(SparkFiles.getRootDirectory(), "packages", f"{__package__}-{uuid.uuid4().hex}.zip")
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w") as archive:
             for name, source in _modules(resources.files(__package__), __package__):
                 archive.writestr(name, source)
-        folder = Scratch(spark, "package")
-        path = f"{folder.path}/{__package__}-{folder.key}.zip"
-        with Storage.of(spark).create(path) as file:
-            file.write(packed.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(path.as_uri())
         _shipped_to.add(context.applicationId)
 
 

@@ -49,16 +49,20 @@ class Scratch(PrivateFolder):
         storage = Storage.of(spark)
         super().__init__(storage, _process_folder(spark, storage), f"{purpose}-")
 
+    def new_path(self, purpose: str) -> str:
+        return PrivateFolder(self._storage, self.path, f"{purpose}-").path
+
     def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once and return the written copy."""
-        path = PrivateFolder(self._storage, self.path, "table-").path
+        path = self.new_path("table")
         rows.write.partitionBy(*partition_by).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path whose contents last until the process ends."""
-    return Scratch(spark, purpose).path
+    """A new path whose contents last until the innermost ``scratch_scope``, or else the process, ends."""
+    scope = _scope.get()
+    return scope.new_path(purpose) if scope else Scratch(spark, purpose).path
 
 
 @contextmanager

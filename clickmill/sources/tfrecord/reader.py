@@ -32,6 +32,7 @@ ON_FAULT = ("skip", "fail", "keep")
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_OPTIONS = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
 _ABOUT_BYTES = ("content", "length", "piece")
+_STATUS_COLUMNS = "status string, n_frames bigint, good_bytes bigint, file_bytes bigint"
 _FRAME_COLUMNS = "record_no bigint, payload binary, reason string"
 _VERDICT_COLUMNS = f"{_FRAME_COLUMNS}, column_name string"
 
@@ -116,14 +117,13 @@ def map_frames(files: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBa
         for batch in batches:
             yield from map(convert, _frame_batches(batch, storage))
 
-    can_split = "length" in files.columns and "content" not in files.columns and not files.isStreaming
-    return map_batches(split_large_files(files) if can_split else files, read, schema)
+    return map_batches(split_large_files(files), read, schema)
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Add each file's ``status``, its ``n_frames`` and ``good_bytes`` before any damage, and its ``file_bytes``."""
     storage = Storage.of(files.sparkSession)
-    added = {"status": "string", "n_frames": "bigint", "good_bytes": "bigint", "file_bytes": "bigint"}
+    added = StructType.fromDDL(_STATUS_COLUMNS).names
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +131,10 @@ def check_files(files: DataFrame) -> DataFrame:
             report = {name: pa.array([getattr(scan, name) for scan in scans]) for name in added}
             yield _with_columns(_carried(batch), report)
 
-    return map_batches(files, check, _schema(files, ", ".join(map(" ".join, added.items()))))
+    # Splitting has verified all but a file's last piece, whose scan goes on from their counts.
+    pieces = split_large_files(files)
+    last_pieces = pieces.where("piece.stop IS NULL") if "piece" in pieces.columns else pieces
+    return map_batches(last_pieces, check, _schema(files, _STATUS_COLUMNS))
 
 
 def read_payloads(files: DataFrame) -> DataFrame:

@@ -36,7 +36,9 @@ def _probe(storage: Storage, path: str, range_start: int, range_stop: int) -> tu
 
 
 def split_large_files(files: DataFrame) -> DataFrame:
-    """Repeat each file whose ``length`` is above the session's piece size, with a ``piece`` that says what to read."""
+    """Repeat each stored file whose ``length`` is above the piece size, with a ``piece`` that says what to read."""
+    if files.isStreaming or "length" not in files.columns or "content" in files.columns:
+        return files
     spark = files.sparkSession
     piece_bytes, storage = int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES))), Storage.of(spark)
     is_large = F.col("length") > piece_bytes

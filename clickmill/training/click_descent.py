@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.features import SPLITS, FeatureSpec
+from clickmill.features import SPLITS, TRAIN, FeatureSpec
 from clickmill.models.bags import Bags, WeightRows
 from clickmill.models.click import ClickNetwork
 from clickmill.models.optimizers import adam, new_state
@@ -29,7 +29,7 @@ from clickmill.training import quality
 from clickmill.training.click import measure_block
 from clickmill.training.totals import Totals
 from clickmill.training.waves import Layout, Wave, Waves
-from clickmill.training.weight_tables import WeightTable
+from clickmill.training.weight_tables import Rule, WeightTable
 
 _BLOCK_ROWS = 1 << 15
 
@@ -41,13 +41,15 @@ class DescentSettings:
     l2: float = 1e-5
 
 
-def _block_gradient(network: ClickNetwork, spec: FeatureSpec, block: pa.Table, rows: WeightRows) -> Totals:
-    n_rows, labels = len(block), block["label"].to_numpy()
+def _block_gradient(
+    network: ClickNetwork, spec: FeatureSpec, n_train: int, block: pa.Table, rows: WeightRows
+) -> Totals:
+    """A block's part of the gradient of the mean loss over all train samples."""
+    share, labels = len(block) / n_train, block["label"].to_numpy()
     gradients = network.gradients(Bags.of(block["tokens"], spec, rows), rows.cells, labels)
     changes = np.zeros_like(rows.cells[:-1])
-    changes[gradients.rows] = n_rows * gradients.cells
-    sums = {"n_rows": n_rows, "dense": n_rows * gradients.dense, "changes": changes}
-    return sums | quality.tally(labels, gradients.probabilities)
+    changes[gradients.rows] = share * gradients.cells
+    return {"dense": share * gradients.dense, "changes": changes} | quality.tally(labels, gradients.probabilities)
 
 
 def _step_rows(settings: DescentSettings, step: int, rows: np.ndarray, gradient: np.ndarray) -> np.ndarray:
@@ -104,15 +106,15 @@ def descend(
         for step in range(done, settings.steps + 1):
             network, penalty = model.network.with_vector(dense[0].copy()), settings.l2 * table.square_sum()
             measure = partial(measure_block, network, model.spec)
-            valid_loss = quality.mean_loss(table.run(valid, measure))
+            valid_loss = quality.mean_loss(table.visit(valid, measure))
             if step == settings.steps:
-                sums = table.run(train, measure)
+                sums = table.visit(train, measure)
             else:
-                rule = partial(_step_rows, settings, step + 1)
-                sums = table.run(train, partial(_block_gradient, network, model.spec), rule)
+                rule = Rule(1 + model.embedding_size, partial(_step_rows, settings, step + 1))
+                sums = table.update(train, partial(_block_gradient, network, model.spec, counts.get(TRAIN)), rule)
             log.record(step, {"train_loss": quality.mean_loss(sums), "valid_loss": valid_loss, "penalty": penalty})
             if step < settings.steps:
-                adam(dense, sums.get("dense", 0.0) / sums.get("n_rows", 1), settings.lr, step + 1)
+                adam(dense, sums.get("dense", 0.0), settings.lr, step + 1)
                 checkpoints.save(step + 1, dense, table.to_frame())
 
     weights = checkpoints.load(settings.steps)[1].select("token", *cell_names(model.embedding_size))

@@ -23,6 +23,8 @@ from clickmill.scratch import Scratch
 from clickmill.training import totals
 from clickmill.training.totals import Totals
 
+WORKERS_SETTING = "spark.clickmill.maxWorkers"
+
 _LEAST_BLOCK_ROWS = 512
 
 
@@ -33,9 +35,10 @@ class Layout:
 
     @classmethod
     def plan(cls, spark: SparkSession, n_rows: int, block_rows: int, workers: int | None = None) -> Layout:
-        """Blocks of at most about ``block_rows``, for ``workers`` or as many as the cluster and the data can use."""
+        """Blocks of at most about ``block_rows``, for ``workers`` or as many as the session and the data allow."""
         if workers is None:
-            workers = max(2, min(spark.sparkContext.defaultParallelism, n_rows // _LEAST_BLOCK_ROWS))
+            most = int(spark.conf.get(WORKERS_SETTING, str(spark.sparkContext.defaultParallelism)))
+            workers = min(most, max(2, n_rows // _LEAST_BLOCK_ROWS))
         return cls(workers, max(1, math.ceil(n_rows / (workers * block_rows))))
 
     def as_one_wave(self) -> Layout:

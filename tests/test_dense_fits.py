@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.models import points as point_network
+from clickmill.operators.history import best_epochs, best_trials
 from clickmill.plans import image_classifier, point_classifier
 from clickmill.queries import datasets, fits
 from clickmill.sources.model_store import ModelStore
+from clickmill.sources.run_log import read_history
 from clickmill.sources.tables import read_table
 from clickmill.training.dense import Batching
 from tests.support import plain_models as plain
@@ -51,6 +53,16 @@ def test_the_sweep_keeps_every_trial_and_marks_the_first_best(spark, larger_tabl
     assert all(0 <= trial.val_loss <= 0.5 for trial in trials)
 
 
+def test_the_logs_of_a_sweep_can_be_judged_like_any_run_history(spark, tables, tmp_path):
+    trials = point_classifier.grid(["Adam"], rates=[0.0, 0.01], hidden_units=[8])
+    results = point_classifier.sweep(read_table(spark, tables, "labelled_points"), str(tmp_path), trials, epochs=2)
+    history = read_history(spark, str(tmp_path), study_id=7)
+    final = history.where("epoch = 1 AND metric = 'val_loss' AND model_name = 'points' AND logged_at > started_at")
+    assert_rows(final.select("metric_value"), as_tuples(results.select("val_loss")))
+    assert_rows(best_trials(history).select("study_id", "n_trials", "lr", "optimizer"), [(7, 2, 0.01, "Adam")])
+    assert_rows(best_epochs(history).select("n_epochs"), [(2,), (2,)])
+
+
 def test_early_stopping_keeps_the_last_epoch_that_improved(spark, larger_tables):
     epochs, best = sorted(fits.fit_early_stopping(spark, larger_tables).collect()), 0
     for row in epochs:

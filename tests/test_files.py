@@ -113,17 +113,20 @@ def test_a_large_file_is_shared_by_tasks_and_read_as_one_task_would(spark, tmp_p
         "cut": whole[:-1],
         **{f"flipped-{at}": whole[:at] + b"\xff" + whole[at + 1 :] for at in (0, 499, 500, 501, 1503, 2222)},
     }
-    expected = []
+    expected, statuses = [], []
     for name, content in contents.items():
         (tmp_path / f"{name}.tfrecords").write_bytes(content)
         payloads, status = plain.read_frames(content)
         frames = [(payload, None) for payload in payloads] + [(None, status)] * (status != "ok")
         expected += [(f"file:{tmp_path}/{name}.tfrecords", no, *frame) for no, frame in enumerate(frames)]
+        statuses.append((status, len(payloads), sum(len(payload) + 16 for payload in payloads), len(content)))
 
     spark.conf.set(splitting.PIECE_BYTES_SETTING, "500")
-    found = tfrecord.read_payloads(tfrecord.list_files(spark, str(tmp_path)))
+    files = tfrecord.list_files(spark, str(tmp_path))
+    found, checked = tfrecord.read_payloads(files), tfrecord.check_files(files)
     spark.conf.unset(splitting.PIECE_BYTES_SETTING)
     assert_rows(found, expected)
+    assert_rows(checked.drop("file_path"), statuses)
     tasks = found.withColumn("task", F.spark_partition_id()).where(F.col("file_path").endswith("/whole.tfrecords"))
     assert tasks.select("task").distinct().count() > 5
 
