@@ -36,16 +36,16 @@ def apply_to_blocks(
     function: Callable[[pa.Table, WeightRows], pa.Table],
     schema: StructType | str,
     dtype: type,
-    n_blocks: int | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Call ``function`` on the samples of each ``block`` and its rows of the keyed ``weights``.
 
-    Blocks numbered from 0 to below ``n_blocks`` get a task each; otherwise Spark spreads them by hash.
+    Blocks that are numbered from 0 can be dealt in turn to ``n_tasks``; otherwise Spark spreads them by hash.
     """
     ship_package(samples.sparkSession)
     rows = needed.select(F.col("block").alias("for_block"), "token").join(weights, "token")
-    if n_blocks:
-        samples, rows = samples.repartitionById(n_blocks, "block"), rows.repartitionById(n_blocks, "for_block")
+    if n_tasks:
+        samples, rows = samples.repartitionById(n_tasks, "block"), rows.repartitionById(n_tasks, "for_block")
 
     def apply(block: pa.Table, own_rows: pa.Table) -> pa.Table:
         return function(block.drop_columns("block"), WeightRows.from_arrow(own_rows.drop_columns("for_block"), dtype))

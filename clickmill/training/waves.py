@@ -26,12 +26,14 @@ from clickmill.training.totals import Totals
 WORKERS_SETTING = "spark.clickmill.maxWorkers"
 
 _LEAST_BLOCK_ROWS = 512
+_MOST_BLOCKS_PER_WORKER = 64
 
 
 @dataclass(frozen=True)
 class Layout:
     workers: int
     waves: int = 1
+    blocks_per_worker: int = 1
 
     @classmethod
     def plan(cls, spark: SparkSession, n_rows: int, block_rows: int, workers: int | None = None) -> Layout:
@@ -42,8 +44,13 @@ class Layout:
         return cls(workers, max(1, math.ceil(n_rows / (workers * block_rows))))
 
     def as_one_wave(self) -> Layout:
-        """The same blocks for a pass in which no weights change."""
-        return Layout(self.workers * self.waves)
+        """The layout of a pass in which no weights change, so that a worker can take many blocks in a row."""
+        in_a_row = min(self.waves, _MOST_BLOCKS_PER_WORKER)
+        return Layout(self.workers * math.ceil(self.waves / in_a_row), 1, in_a_row)
+
+    @property
+    def blocks_per_wave(self) -> int:
+        return self.workers * self.blocks_per_worker
 
 
 class Waves:
@@ -57,9 +64,10 @@ class Waves:
     def __init__(self, rows: DataFrame, keys: Sequence[str | Column], columns: Sequence[str], layout: Layout) -> None:
         self.layout = layout
         self.scratch = Scratch(rows.sparkSession, "waves")
-        place = f"pmod(draw, {layout.workers * layout.waves})"
+        n_blocks = layout.blocks_per_wave
+        place = f"pmod(draw, {n_blocks * layout.waves})"
         dealt = rows.select(*columns, draw(0, F.lit("deal"), *keys).alias("draw")).selectExpr(
-            "*", f"int({place} % {layout.workers}) AS block", f"int({place} div {layout.workers}) AS wave"
+            "*", f"int({place} % {n_blocks}) AS block", f"int({place} div {n_blocks}) AS wave"
         )
         if layout.waves == 1:
             self.rows = dealt.repartitionById(layout.workers, "block").persist()
@@ -86,19 +94,26 @@ class Wave:
     def workers(self) -> int:
         return self.source.layout.workers
 
+    @property
+    def n_blocks(self) -> int:
+        return self.source.layout.blocks_per_wave
+
     @property
     def rows(self) -> DataFrame:
-        """The wave's rows, with each block in a partition of its own."""
+        """The wave's rows, in one partition per worker."""
         if self.source.layout.waves == 1:
             return self.source.rows
         return self.source.rows.where(F.col("wave") == self.number).repartitionById(self.workers, "block")
 
     def add_up(self, work: Callable[[pa.Table], Totals]) -> Totals:
         """Call ``work`` on every block that has rows, and add up what it returns."""
+        has_several = self.source.layout.blocks_per_worker > 1
 
         def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                yield pa.record_batch({"totals": totals.as_cell(work(pa.Table.from_batches(batches)))})
+            # A worker has several blocks only where no weights change, and then any rows may form one.
+            blocks = ([batch] for batch in batches) if has_several else [list(batches)]
+            sums = totals.merge(work(pa.Table.from_batches(block)) for block in blocks if block)
+            yield pa.record_batch({"totals": totals.as_cell(sums)})
 
         return totals.add_up(map_batches(self.rows, report, totals.SCHEMA), self.workers)
 
