@@ -18,7 +18,7 @@ from clickmill.runtime import map_batches, spread
 from clickmill.scratch import scratch_scope
 from clickmill.sources import tfrecord
 from clickmill.sources.versions import VersionedTable
-from clickmill.streaming.job import StreamingJob
+from clickmill.streaming.job import StreamingJob, state_on_disk
 
 
 class RecordScorer(StreamingJob):
@@ -57,7 +57,7 @@ def _without_nearby_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 class RequestAnswerer(StreamingJob):
     """Writes exactly one response per ``request_id``: its predictions, or why it was refused.
 
-    A repeat may come at any time, so the state store keeps every id. Use the RocksDB one for a long life.
+    A repeat may come at any time, so the state holds every id and is kept on disk.
     """
 
     _SCHEMA = "request_id bigint, received_at timestamp_ntz, status string, predictions array<double>"
@@ -66,7 +66,9 @@ class RequestAnswerer(StreamingJob):
         status = F.coalesce("reason", F.lit("ok")).alias("status")
         thinned = map_batches(requests, _without_nearby_repeats, requests.schema)
         responses = answer(thinned, tensors).select("request_id", "received_at", status, "predictions")
-        return self._start(responses.writeStream.format("parquet").option("path", f"{self.folder}/responses"), every)
+        writer = responses.writeStream.format("parquet").option("path", f"{self.folder}/responses")
+        with state_on_disk(self.spark):
+            return self._start(writer, every)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/responses")

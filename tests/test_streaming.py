@@ -82,6 +82,7 @@ def test_a_request_that_comes_again_is_answered_once(spark, tables, tmp_path, ru
     models = inputs.point_models(spark, tables)
     responses = run_in_two_portions(RequestAnswerer(spark, f"{tmp_path}/job"), "predict_requests", models[max(models)])
     assert_matches_sql(responses, tables, streams_sql.RESPONSES)
+    assert "RocksDB" in (tmp_path / "job" / "checkpoint" / "offsets" / "1").read_text()
 
 
 def test_validation_metrics(spark, tables, tmp_path, run_in_two_portions):

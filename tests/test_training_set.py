@@ -1,4 +1,4 @@
-"""The preparation job and the vocabulary, on a few lines whose results can be worked out by hand."""
+"""The preparation job and the vocabulary, on a few made-up lines whose results can be worked out by hand."""
 
 import json
 import os
