@@ -3,6 +3,7 @@
 import math
 import os
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark import TaskContext
@@ -161,6 +162,15 @@ def test_csv_copy(spark, tmp_path):
     assert_rows(read_csv(spark, str(target), 3), [("1", " 2 ", 'a,"b"'), (None, None, None)] * 20)
 
 
+def test_every_badly_quoted_csv_line_stays_one_row(spark, tmp_path):
+    lines = ["".join(letters) for length in range(1, 5) for letters in product('a,"\\', repeat=length)]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    conversions.copy_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", n_columns=3)
+    first_read = read_csv(spark, f"{tmp_path}/in.csv", 3).collect()
+    assert len(first_read) == len(lines)
+    assert_rows(read_csv(spark, f"{tmp_path}/out", 3), first_read)
+
+
 def test_object_store_settings_reach_hadoop_and_stay_out_of_logs():
     store = ObjectStore("http://store.invalid:9000", "made-up-id", "made-up-secret", region="nowhere-1")
     assert store.hadoop_options() == {
