@@ -27,17 +27,32 @@ from clickmill.scratch import materialize, scratch_scope
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
 _MAX_CANDIDATES = 500_000
-# A term is a feature if its excess among the toxic examples has at least this log-likelihood ratio.
-_MIN_EVIDENCE = 8.0
+# Log-likelihood ratios of a term's excess among the toxic examples: from which it counts at all, and in full.
+_MIN_EVIDENCE, _FULL_EVIDENCE = 3.0, 12.0
+# The least share of the texts with a term that must be toxic, as the prior estimates it.
+_MIN_PRECISION = 0.4
+
+
+@dataclass(frozen=True)
+class Terms:
+    """The terms that are features. One with little evidence has a small ``strength``, so the fit leans on it last."""
+
+    hashes: SortedHashes
+    strengths: np.ndarray
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weights for the ``terms``, then for a constant and for the length of the text."""
 
-    terms: SortedHashes
+    terms: Terms
     weights: np.ndarray
 
+    @classmethod
+    def constant(cls, score: float) -> ToxicityModel:
+        score = np.clip(score, 1e-9, 1 - 1e-9)
+        return cls(Terms(SortedHashes(np.zeros(0, np.uint64)), np.zeros(0)), np.log([score / (1 - score), 1]))
+
     def scores(self, texts: Texts) -> np.ndarray:
         return sigmoid(_features(texts, self.terms).dot(self.weights))
 
@@ -65,34 +80,36 @@ def fit_toxicity_model(
         raise ValueError("the prior is a share from 0 to 1")
     spark = unlabelled.sparkSession
     sample = partial(bounded_sample, size=F.octet_length("text"), max_rows=max_rows, max_size=max_bytes, seed=seed)
-    clipped = np.clip(prior, 1e-9, 1 - 1e-9)
-    uninformed = ToxicityModel(SortedHashes(np.zeros(0, np.uint64)), np.array([np.log(clipped / (1 - clipped)), 0]))
     unlabelled = texts_of(unlabelled, text_column)
     with scratch_scope(spark, "toxicity"):
         positives = materialize(sample(materialize(texts_of(toxic, text_column))))
         terms = _telling_terms(positives, unlabelled, prior, max_terms)
-        examples = positives.withColumn("toxic", F.lit(True)).union(sample(unlabelled).withColumn("toxic", F.lit(False)))
+        blend = sample(unlabelled).withColumn("toxic", F.lit(False))
+        examples = positives.withColumn("toxic", F.lit(True)).union(blend)
         examples = per_text(examples, lambda texts: _features(texts, terms).to_columns(), FEATURES, F.col("text"))
         table = examples.withColumn("text", F.xxhash64("text", "toxic")).toArrow().sort_by("text")
 
-    is_toxic = table["toxic"].to_numpy()
+    is_toxic, uninformed = table["toxic"].to_numpy(), ToxicityModel.constant(prior)
     if prior in (0, 1) or is_toxic.all() or not is_toxic.any():
         return uninformed
-    start = np.append(np.zeros(len(terms)), uninformed.weights)
+    start = np.append(np.zeros(len(terms.hashes)), uninformed.weights)
     slopes = partial(non_negative_risk_slopes, is_positive=is_toxic, prior=prior)
-    return ToxicityModel(terms, fit_weights(SparseRows.from_table(table), start, slopes, l2=1e-5, lr=0.1, steps=400))
+    return ToxicityModel(terms, fit_weights(SparseRows.from_table(table), start, slopes, l2=3e-6, lr=0.15, steps=400))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_column: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_column: str = "text"
+) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 if it reaches the ``threshold``, else 0.
 
     A null or empty text gets the score of a text without words. Nothing but the text counts, so
     repeated rows score alike. An empty table gives an empty table.
     """
     carried = Carried(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = per_text(carried.rows, lambda texts: (shared.value.scores(texts),), "score double", carried.text(text_column))
-    return carried.restore(scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")), "score", "predicted")
+    shared, text = docs.sparkSession.sparkContext.broadcast(model), carried.text(text_column)
+    scored = per_text(carried.rows, lambda texts: (shared.value.scores(texts),), "score double", text)
+    scored = scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return carried.restore(scored, "score", "predicted")
 
 
 def non_negative_risk_slopes(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
@@ -129,16 +146,15 @@ def _known_terms(texts: Texts, known: SortedHashes) -> tuple[np.ndarray, np.ndar
     return numbers[found], owners[found], n_words
 
 
-def _features(texts: Texts, terms: SortedHashes) -> SparseRows:
-    """Whether each term occurs. A long text holds more by chance, which its length can make up for."""
-    numbers, owners, n_words = _known_terms(texts, terms)
-    each = np.arange(len(texts))
-    cells = SparseRows.counted(
-        len(texts), np.concatenate([owners, each, each]), np.append(numbers, np.repeat([0, 1], len(texts)) + len(terms))
-    )
-    values = np.ones(len(cells.values))
-    values[cells.bounds[1:] - 1] = np.sqrt(n_words / 1000)
-    return SparseRows(cells.indices, values, cells.bounds)
+def _features(texts: Texts, terms: Terms) -> SparseRows:
+    """The logarithm of how often each term occurs. A long text holds more by chance, which its length can offset."""
+    numbers, owners, n_words = _known_terms(texts, terms.hashes)
+    rows = np.append(owners, np.tile(np.arange(len(texts)), 2))
+    columns = np.append(numbers, len(terms.hashes) + np.repeat([0, 1], len(texts)))
+    counts = SparseRows.counted(len(texts), rows, columns)
+    values = np.log2(1 + counts.values) * np.append(terms.strengths, [1, 1])[counts.indices]
+    values[counts.bounds[1:] - 1] = np.sqrt(n_words / 1000)
+    return SparseRows(counts.indices, values, counts.bounds)
 
 
 def _distinct_terms(texts: Texts) -> tuple[pa.Array]:
@@ -147,8 +163,8 @@ def _distinct_terms(texts: Texts) -> tuple[pa.Array]:
     return (lists(np.searchsorted(owners[kept], np.arange(len(texts) + 1)), hashes[kept].view(np.int64)),)
 
 
-def _telling_terms(positives: DataFrame, unlabelled: DataFrame, prior: float, max_terms: int) -> SortedHashes:
-    """The terms that are clearly more frequent in toxic texts, and whose texts are more often toxic than not."""
+def _telling_terms(positives: DataFrame, unlabelled: DataFrame, prior: float, max_terms: int) -> Terms:
+    """The terms that are more frequent in toxic texts than chance explains, and whose texts are often toxic."""
     listed = per_text(positives, _distinct_terms, "terms array<long>", F.col("text"))
     frequent = listed.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
     table = frequent.orderBy(F.desc("count"), "term").limit(_MAX_CANDIDATES).toArrow()
@@ -158,9 +174,10 @@ def _telling_terms(positives: DataFrame, unlabelled: DataFrame, prior: float, ma
     holding, n_unlabelled = _texts_holding(unlabelled, SortedHashes(hashes))
     expected = positives.count() * (holding + 0.5) / (n_unlabelled + 1)
     evidence = observed * np.log(observed / expected) - observed + expected
-    telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (prior * observed > max(0.5, prior) * expected))
-    best = telling[np.argsort(-evidence[telling], kind="stable")[:max_terms]]
-    return SortedHashes(hashes[np.sort(best)])
+    telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (prior * observed > max(_MIN_PRECISION, prior) * expected))
+    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:max_terms]])
+    capped = np.minimum(evidence[best], _FULL_EVIDENCE)
+    return Terms(SortedHashes(hashes[best]), np.square(capped / capped.max(initial=_MIN_EVIDENCE)))
 
 
 def _texts_holding(texts: DataFrame, terms: SortedHashes) -> tuple[np.ndarray, int]:
