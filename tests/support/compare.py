@@ -16,9 +16,9 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql).arrow())
 
@@ -53,8 +53,8 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
+def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, tables: Iterable[str] = SCHEMAS) -> None:
+    expected = run_sql(data_dir, sql, tables)
     types = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert actual.schema.simpleString() == types, f"found {actual.schema.simpleString()}\nwanted {types}"
     assert_rows(actual, as_tuples(expected))
