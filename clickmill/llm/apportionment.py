@@ -8,7 +8,7 @@ from fractions import Fraction
 
 
 def capped_shares(amount: Fraction, weights: Sequence[Fraction], caps: Sequence[int]) -> list[Fraction]:
-    """Shares in proportion to the weights. What exceeds a cap is shared among the others, as far as they can take it."""
+    """Shares in proportion to the weights. What exceeds a cap goes to the others, as far as they can take it."""
     shares = [Fraction(0)] * len(weights)
     open_weight = sum(weights)
     for at in sorted((at for at, weight in enumerate(weights) if weight), key=lambda at: caps[at] / weights[at]):

@@ -71,7 +71,7 @@ def struct_lists(bounds: np.ndarray, **fields: np.ndarray) -> pa.Array:
 
 
 class SortedHashes:
-    """A sorted array of distinct, well-mixed 64-bit hashes. A directory of their leading bits finds one in a step or two."""
+    """Sorted, distinct, well-mixed 64-bit hashes. A directory of their leading bits finds one in a step or two."""
 
     def __init__(self, hashes: np.ndarray) -> None:
         bits = max(len(hashes).bit_length() + 1, 12)

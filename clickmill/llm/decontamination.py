@@ -86,7 +86,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``find_contamination`` with these ``options`` does not call contaminated."""
+    """The rows of ``docs``, unchanged, that are not contaminated. The ``options`` are ``find_contamination``'s."""
     carried = Carried(docs)
     rows = carried.rows.withColumns({"doc_id": carried[id_column], "text": carried[text_column]})
     return carried.restore(find_contamination(rows, benchmark, **options).where(~F.col("contaminated")))

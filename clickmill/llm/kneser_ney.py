@@ -44,7 +44,7 @@ class Letters:
         self._padded = np.insert(codes[kept], np.repeat(self._bounds[:-1], order - 1), _SPACE)
 
     def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For bounded stretches: their distinct n-grams, which of these ends at each character, and the texts' bounds."""
+        """In bounded stretches: the distinct n-grams, which of them ends at each character, and the texts' bounds."""
         for start in range(0, self._bounds[-1], 2 * GRAM_BLOCK_BYTES):
             bounds = np.clip(self._bounds - start, 0, 2 * GRAM_BLOCK_BYTES)
             paddings = np.repeat(np.arange(len(self.counts)) * (self._order - 1), np.diff(bounds))
@@ -89,7 +89,8 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> Iterat
     for model in models:
         probability = np.full(len(grams), 1 / _ALPHABET)
         for gram, context in levels:
-            probability = model.masses[model.grams.find(gram)] + model.backoffs[model.contexts.find(context)] * probability
+            probability *= model.backoffs[model.contexts.find(context)]
+            probability += model.masses[model.grams.find(gram)]
         yield probability
 
 
@@ -105,13 +106,16 @@ def cross_entropies(models: Sequence[CharacterModel], letters: Letters) -> np.nd
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """Partial counts ``n`` of each ``label`` and ``gram``, from rows of a ``label`` and a ``text``."""
 
+    def count_label(label: pa.Scalar, own_texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        for _, block in blocks(own_texts, GRAM_BLOCK_BYTES):
+            for grams, numbers, _ in Letters(block, order).grams():
+                names = pa.array(grams.view(f"<U{order}").ravel().tolist(), pa.string())
+                yield pa.record_batch({"label": pa.repeat(label, len(names)), "gram": names, "n": np.bincount(numbers)})
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in batch["label"].unique():
-                for _, block in blocks(batch["text"].filter(pc.equal(batch["label"], label)), GRAM_BLOCK_BYTES):
-                    for grams, numbers, _ in Letters(block, order).grams():
-                        names = pa.array(grams.view(f"<U{order}").ravel().tolist(), pa.string())
-                        yield pa.record_batch({"label": pa.repeat(label, len(names)), "gram": names, "n": np.bincount(numbers)})
+                yield from count_label(label, batch["text"].filter(pc.equal(batch["label"], label)))
 
     return map_batches(texts.select("label", F.col("text").cast("binary")), count, "label string, gram string, n long")
 
@@ -132,9 +136,13 @@ def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str,
             raise ValueError("there are too many labels for their models to be broadcast")
         settings = spark.createDataFrame(_settings(classes, max_grams))
         kept = grams.join(F.broadcast(settings), ["label", "length"]).where("rarity > pruned")
-        table = kept.select("label", "gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("mass")).toArrow()
-    parts = {label: table.filter(pc.field("label") == label) for label in classes["label"].unique().to_pylist()}
-    return {label: CharacterModel.of(part["gram"].to_pylist(), part["mass"].to_numpy(), order) for label, part in parts.items()}
+        table = kept.selectExpr("label", "gram", "(n - discount) / total AS mass").toArrow()
+
+    def model_of(label: str) -> CharacterModel:
+        own = table.filter(pc.field("label") == label)
+        return CharacterModel.of(own["gram"].to_pylist(), own["mass"].to_numpy(), order)
+
+    return {label: model_of(label) for label in classes["label"].unique().to_pylist()}
 
 
 def _smoothing_counts(counts: DataFrame, order: int) -> DataFrame:

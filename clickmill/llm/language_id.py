@@ -57,6 +57,8 @@ class LanguageModels:
         return letters.counts, cross_entropies(list(self.models.values()), letters)
 
     def identify(self, texts: Texts) -> tuple:
+        if not self.models:
+            return tuple([value] * len(texts) for value in (UNDETERMINED, 0.0, None, True))
         lengths, bits = self.measure(texts)
         best, fewest, silent = bits.argmin(axis=1), bits.min(axis=1), lengths == 0
         scores = np.exp2(_log_posteriors(lengths, bits, self.temperature).max(axis=1))
@@ -88,8 +90,9 @@ def fit_language_models(
     texts = carried.rows.select(*named).where("language is not null")
     held_back = F.pmod(F.xxhash64("text"), F.lit(_HELD_BACK_ONE_IN)) == 0
 
-    counts = count_grams(texts.withColumn("label", F.concat(F.when(held_back, _FINAL).otherwise(_TRIAL), "language")), order)
-    also_final = F.array_distinct(F.array("label", F.overlay("label", F.lit(_FINAL), 1)))
+    first_use = F.concat(F.when(held_back, _FINAL).otherwise(_TRIAL), "language")
+    counts = count_grams(texts.withColumn("label", first_use), order)
+    also_final = F.array_distinct(F.array("label", F.regexp_replace("label", f"^{_TRIAL}", _FINAL)))
     models = sorted(estimate_models(counts.withColumn("label", F.explode(also_final)), order, max_grams).items())
     final, trial = (
         LanguageModels(order, {label.removeprefix(use): model for label, model in models if label.startswith(use)})
@@ -111,9 +114,6 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_column: str
     the text counts, so repeated rows get the same result. An empty table gives an empty table.
     """
     carried = Carried(docs)
-    nothing = {"lang_pred": UNDETERMINED, "score": 0.0, "cross_entropy": F.lit(None).cast("double"), "rejected": True}
-    if not models.models:
-        return carried.restore(carried.rows.withColumns({name: F.lit(value) for name, value in nothing.items()}), *nothing)
     shared = docs.sparkSession.sparkContext.broadcast(models)
     identified = per_text(
         carried.rows,
@@ -122,7 +122,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_column: str
         carried.text(text_column),
         block_bytes=GRAM_BLOCK_BYTES,
     )
-    return carried.restore(identified, *nothing)
+    return carried.restore(identified, "lang_pred", "score", "cross_entropy", "rejected")
 
 
 def _log_posteriors(lengths: np.ndarray, bits: np.ndarray, temperature: float) -> np.ndarray:
@@ -167,4 +167,5 @@ def _calibrated(models: LanguageModels, results: pa.Table, reject_rate: float) -
     # Each cell is taken at its upper edge, so that its own texts pass.
     excess = _excess(bits + 0.005, np.array([usual[name] for name in languages]), lengths)
     temperature = float(_TEMPERATURES[np.argmin(np.sum(losses, axis=1).round(9))])
-    return replace(models, temperature=temperature, usual_bits=usual, tolerance=quantile(excess, counts, 1 - reject_rate))
+    tolerance = quantile(excess, counts, 1 - reject_rate)
+    return replace(models, temperature=temperature, usual_bits=usual, tolerance=tolerance)

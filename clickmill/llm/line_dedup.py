@@ -102,4 +102,5 @@ def _merged(covered: Column) -> Column:
 def _outside(lines: Column, removed: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), removed["end"])
     ends = F.concat(removed["start"], F.array(F.size(lines)))
-    return F.array_join(F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))), "\n")
+    gaps = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+    return F.array_join(F.flatten(gaps), "\n")

@@ -75,10 +75,8 @@ class Allocation:
         votes = [target if target < cap else 0 for target, cap in zip(targets, caps)]
         block = max(1, min([recipe.block_tokens, *(vote // recipe.min_blocks for vote in votes if vote)]))
         won = sainte_lague(votes, round(Fraction(sum(votes), block)))
-        available = [-(-cap // block) for cap in caps]
-        totals = [
-            min(count, most) if target < cap else most for count, most, target, cap in zip(won, available, targets, caps)
-        ]
+        wanted = (count if target < cap else math.inf for count, target, cap in zip(won, targets, caps))
+        totals = [min(count, math.ceil(Fraction(cap, block))) for count, cap in zip(wanted, caps)]
         # No source loses a seat when the house grows, so the seats that each shard adds are its quotas.
         houses = [sainte_lague(totals, sum(totals) * shard // recipe.shards) for shard in range(recipe.shards + 1)]
         return cls(targets, block, np.diff(np.array(houses, np.int64), axis=0).T)
@@ -121,8 +119,8 @@ def mix_sources(
     sliced = drawn.withColumn("slice", F.shiftright("draw", 62 - shuffle_partitions(docs.sparkSession).bit_length()))
     slices = materialize(sliced.groupBy("source", "slice").agg(F.sum("size").alias("size")))
     slice_starts = slices.select("source", "slice", _size_before(["source"], F.col("slice")).alias("slice_start"))
-    offsets = sliced.withColumn("offset", _size_before(["source", "slice"], F.col("draw"), carried.tie_break(text_column)))
-    offsets = offsets.join(broadcast_if_small(slice_starts), ["source", "slice"])
+    in_slice = _size_before(["source", "slice"], F.col("draw"), carried.tie_break(text_column))
+    offsets = sliced.withColumn("offset", in_slice).join(broadcast_if_small(slice_starts), ["source", "slice"])
     offsets = offsets.withColumn("offset", F.col("slice_start") + F.col("offset"))
 
     plan, block_tokens = _plan(slices, recipe)
@@ -201,6 +199,7 @@ def _pieces(max_epochs: int, block_tokens: int) -> Column:
                 (F.least(end, (block + 1) * block_tokens) - first).alias("tokens"),
             )
 
-        return F.when(start < end, F.transform(F.sequence(block_of(start), block_of(end - 1)), piece)).otherwise(F.array())
+        blocks = F.when(start < end, F.sequence(block_of(start), block_of(end - 1))).otherwise(F.array())
+        return F.transform(blocks, piece)
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), in_epoch))

@@ -40,7 +40,7 @@ def nearest_neighbours(
     sample_queries: int = 128,
     seed: int = 0,
 ) -> DataFrame:
-    """For each query, the ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance ``score``.
+    """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance ``score``.
 
     The index is tuned to the ``recall`` on at most ``sample_rows`` vectors of the corpus, of which
     ``sample_queries`` are searched by brute force. How much of the corpus a query then meets depends on
@@ -74,7 +74,7 @@ def nearest_neighbours(
 def exact_neighbours(
     queries: DataFrame, corpus: DataFrame, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
-    """The result that ``nearest_neighbours`` aims at, by comparing blocks of queries with all rows. For measuring recall."""
+    """What ``nearest_neighbours`` aims at, by comparing blocks of queries with all rows. For measuring recall."""
     queries, corpus, dimensions = _searchable(queries, corpus, k, id_column, vector_column)
     return _ranked(_compare_all(queries, corpus, k, dimensions), k)
 
@@ -123,7 +123,8 @@ def _tuned(
             remoteness[ids[:, None] == rows["id"].to_numpy()] = math.inf
             best = np.partition(np.hstack([best, remoteness]), k - 1, axis=1)[:, :k]
             owners, chosen = np.nonzero((remoteness <= best[:, -1:]) & np.isfinite(remoteness))
-            yield rows.take(chosen).append_column("owner", pa.array(owners)).append_column("remoteness", pa.array(remoteness[owners, chosen]))
+            near = rows.take(chosen).append_column("owner", pa.array(owners))
+            yield near.append_column("remoteness", pa.array(remoteness[owners, chosen]))
 
     near = map_batches(corpus, nearest_in_partition, f"{corpus.schema.toDDL()}, owner long, remoteness double")
     place = F.row_number().over(Window.partitionBy("owner").orderBy("remoteness", "id"))
@@ -153,7 +154,7 @@ def _compare_all(queries: DataFrame, corpus: DataFrame, k: int, dimensions: int)
 
 
 def _search_cells(probes: DataFrame, index: DataFrame, k: int, dimensions: int) -> DataFrame:
-    """Each query's nearest in each cell. A crowded cell is cut into tiles: parts of its rows by parts of its queries."""
+    """Each query's nearest in each cell. A crowded cell is cut into tiles: some of its rows by some of its queries."""
     is_query = F.col("is_query")
     rows = probes.withColumn("is_query", F.lit(True)).unionByName(index.withColumn("is_query", F.lit(False)))
     parts = rows.groupBy("cell").agg(
@@ -167,7 +168,8 @@ def _search_cells(probes: DataFrame, index: DataFrame, k: int, dimensions: int)
     own = F.pmod(F.xxhash64("id", "vector"), F.when(is_query, query_parts).otherwise(row_parts))
     others = F.sequence(F.lit(0), F.when(is_query, row_parts).otherwise(query_parts) - 1)
     tile = F.when(is_query, F.xxhash64("cell", own, "other")).otherwise(F.xxhash64("cell", "other", own))
-    tiled = rows.withColumn("other", F.explode(others)).select(tile.alias("tile"), "is_query", "id", "vector", "buckets")
+    copies = rows.withColumn("other", F.explode(others))
+    tiled = copies.select(tile.alias("tile"), "is_query", "id", "vector", "buckets")
     return per_group(tiled, "tile", partial(_search_tile, k=k), _FOUND)
 
 

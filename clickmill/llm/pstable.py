@@ -57,7 +57,7 @@ class HashTables:
         return scramble((self._slots(vectors)[0] * self.factors).sum(axis=2) + np.arange(len(self.factors)))
 
     def probes(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """For each query, the ``count`` buckets of all tables that most likely hold a neighbour, the likeliest first."""
+        """Each query's ``count`` buckets, of all tables, that most likely hold a neighbour; the likeliest first."""
         return _likeliest(*deque(self._perturbations(queries, count), maxlen=1)[0], count)
 
     def probes_by_hashes(self, queries: np.ndarray, count: int) -> Iterator[np.ndarray]:

@@ -117,12 +117,14 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5,
     An empty table gives an empty table.
     """
     carried = Carried(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = per_text(carried.rows, lambda texts: (shared.value.scores(texts),), "score double", carried.text(text_column))
+    shared, text = docs.sparkSession.sparkContext.broadcast(model), carried.text(text_column)
+    scored = per_text(carried.rows, lambda texts: (shared.value.scores(texts),), "score double", text)
     return carried.restore(scored.withColumn("keep", F.col("score") >= threshold), "score", "keep")
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = 0.5, text_column: str = "text"
+) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``score_quality`` keeps."""
     carried = Carried(docs)
     scored = score_quality(carried.rows.withColumn("text", carried[text_column]), model, threshold)

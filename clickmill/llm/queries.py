@@ -39,7 +39,8 @@ def _in_fold(fold: int, folds: int) -> Column:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line windows that came earlier in the corpus."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_text")
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_lines", "n_removed", n_spans, "kept_text")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. A third are ``held_out``; the labels of the rest give the toxic examples and the prior."""
+    """Each document's toxicity. A third are ``held_out``; the others' labels give the examples and the prior."""
     held_out = _in_fold(1, 3)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))

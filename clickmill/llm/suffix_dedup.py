@@ -57,7 +57,11 @@ class SortSizes:
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text", sizes: SortSizes = SortSizes()
+    docs: DataFrame,
+    length: int = 200,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    sizes: SortSizes = SortSizes(),
 ) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``length`` bytes which also starts anywhere else.
 

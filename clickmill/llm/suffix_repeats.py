@@ -27,7 +27,7 @@ def whole_spans(suffixes: Sequence[Suffix]) -> np.ndarray:
 
 
 def split_copies(suffixes: Sequence[Suffix]) -> tuple[list[int], list[Suffix]]:
-    """The positions of the first of each set of equal suffixes with equal bytes before them, and all that have a copy."""
+    """Where the first of each set of copies stands, and all suffixes that have a copy. Copies agree on both sides."""
     firsts, copied = {}, set()
     for at, suffix in enumerate(suffixes):
         if (first := firsts.setdefault(suffix[:2], at)) != at:
