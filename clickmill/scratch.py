@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.sources.storage import PrivateFolder, Storage
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _lock = threading.Lock()
 _process_folders: dict[str, PrivateFolder] = {}
 _scope: ContextVar[Scratch | None] = ContextVar("scratch_scope", default=None)
@@ -77,6 +79,17 @@ def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
         scratch.delete()
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once. The copy lasts until the innermost ``scratch_scope``, or else the process, ends."""
     return (_scope.get() or Scratch(rows.sparkSession, "rows")).materialize(rows, *partition_by)
