@@ -10,18 +10,18 @@ The features are *terms*: words in lower case and their beginnings, which catch
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.arrays import SortedHashes, distinct, lists, ranges, scramble
+from clickmill.llm.arrays import SortedHashes, changes, distinct, lists, ranges, scramble
 from clickmill.llm.frames import Carried, bounded_sample, per_text, texts_of
 from clickmill.llm.linear import FEATURES, SparseRows, fit_weights, sigmoid
-from clickmill.llm.texts import DIGIT, LETTER, MARK, SpanHasher, Texts, blocks
+from clickmill.llm.texts import DIGIT, LETTER, MARK, SpanHasher, Spans, Texts, blocks
 from clickmill.runtime import map_batches
 from clickmill.scratch import materialize, scratch_scope
 
@@ -35,10 +35,16 @@ _MIN_PRECISION = 0.4
 
 @dataclass(frozen=True)
 class Terms:
-    """The terms that are features. One with little evidence has a small ``strength``, so the fit leans on it last."""
+    """The terms that are features, and the ``evidence`` that each marks toxic texts."""
 
     hashes: SortedHashes
-    strengths: np.ndarray
+    evidence: np.ndarray
+
+    @cached_property
+    def strengths(self) -> np.ndarray:
+        """A term with little evidence gives a small feature, so the fit leans on it last."""
+        capped = np.minimum(self.evidence, _FULL_EVIDENCE)
+        return np.square(capped / capped.max(initial=_MIN_EVIDENCE))
 
 
 @dataclass(frozen=True)
@@ -92,9 +98,15 @@ def fit_toxicity_model(
     is_toxic, uninformed = table["toxic"].to_numpy(), ToxicityModel.constant(prior)
     if prior in (0, 1) or is_toxic.all() or not is_toxic.any():
         return uninformed
-    start = np.append(np.zeros(len(terms.hashes)), uninformed.weights)
+    rows, start = SparseRows.from_table(table), np.append(np.zeros(len(terms.hashes)), uninformed.weights)
+    # The length is fitted around its mean. Otherwise it would serve as a second constant, against all long texts.
+    is_length = rows.indices == len(start) - 1
+    usual_length = rows.values[is_length].mean()
+    rows = replace(rows, values=rows.values - usual_length * is_length)
     slopes = partial(non_negative_risk_slopes, is_positive=is_toxic, prior=prior)
-    return ToxicityModel(terms, fit_weights(SparseRows.from_table(table), start, slopes, l2=3e-6, lr=0.15, steps=400))
+    weights = fit_weights(rows, start, slopes, l2=1e-6, lr=0.2, steps=400)
+    weights[-2] -= usual_length * weights[-1]
+    return ToxicityModel(terms, weights)
 
 
 def score_toxicity(
@@ -126,8 +138,8 @@ def non_negative_risk_slopes(margins: np.ndarray, is_positive: np.ndarray, prior
     return pulls * scores * (1 - scores)
 
 
-def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the text of every occurrence of a term, in order, and each text's number of words."""
+def _terms(texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
+    """The words, and for each of their terms in order its hash and the number of its word."""
     texts = texts.decoded()
     in_word = texts.kinds() & (LETTER | MARK | DIGIT) != 0
     words = texts.runs(in_word)
@@ -135,32 +147,37 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = ranges(words.starts + _SHORTEST_STEM, counts)
     # The whole word takes a closing space along, which tells it from the beginning of a longer one.
     ends[np.cumsum(counts) - 1] = words.ends + 1
-    hasher = SpanHasher(np.where(in_word, texts.lower_case(), ord(" ")))
-    return hasher.spans(np.repeat(words.starts, counts), ends), np.repeat(words.owners, counts), words.counts
+    places = np.repeat(np.arange(len(counts)), counts)
+    return words, SpanHasher(np.where(in_word, texts.lower_case(), ord(" "))).spans(words.starts[places], ends), places
 
 
-def _known_terms(texts: Texts, known: SortedHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hashes, owners, n_words = _terms(texts)
+def _known_terms(texts: Texts, known: SortedHashes) -> tuple[Spans, np.ndarray, np.ndarray]:
+    """``_terms`` for those that are ``known``, with their numbers in place of their hashes."""
+    words, hashes, places = _terms(texts)
     numbers = known.find(hashes)
-    found = numbers < len(known)
-    return numbers[found], owners[found], n_words
+    return words, numbers[numbers < len(known)], places[numbers < len(known)]
 
 
 def _features(texts: Texts, terms: Terms) -> SparseRows:
-    """The logarithm of how often each term occurs. A long text holds more by chance, which its length can offset."""
-    numbers, owners, n_words = _known_terms(texts, terms.hashes)
-    rows = np.append(owners, np.tile(np.arange(len(texts)), 2))
-    columns = np.append(numbers, len(terms.hashes) + np.repeat([0, 1], len(texts)))
+    """The logarithm of how many words have each term as their most telling one; then 1, and the text's length.
+
+    A long text holds more terms by chance, which its length can offset.
+    """
+    words, numbers, places = _known_terms(texts, terms.hashes)
+    order = np.lexsort((-terms.evidence[numbers], places))
+    best = order[changes(places[order])]
+    rows = np.append(words.owners[places[best]], np.tile(np.arange(len(texts)), 2))
+    columns = np.append(numbers[best], len(terms.hashes) + np.repeat([0, 1], len(texts)))
     counts = SparseRows.counted(len(texts), rows, columns)
     values = np.log2(1 + counts.values) * np.append(terms.strengths, [1, 1])[counts.indices]
-    values[counts.bounds[1:] - 1] = np.sqrt(n_words / 1000)
+    values[counts.bounds[1:] - 1] = np.log1p(words.counts / 1000)
     return SparseRows(counts.indices, values, counts.bounds)
 
 
 def _distinct_terms(texts: Texts) -> tuple[pa.Array]:
-    hashes, owners, _ = _terms(texts)
-    kept = np.sort(distinct(hashes + scramble(owners))[0])
-    return (lists(np.searchsorted(owners[kept], np.arange(len(texts) + 1)), hashes[kept].view(np.int64)),)
+    words, hashes, places = _terms(texts)
+    kept = np.sort(distinct(hashes + scramble(words.owners)[places])[0])
+    return (lists(np.searchsorted(places[kept], words.bounds), hashes[kept].view(np.int64)),)
 
 
 def _telling_terms(positives: DataFrame, unlabelled: DataFrame, prior: float, max_terms: int) -> Terms:
@@ -176,8 +193,7 @@ def _telling_terms(positives: DataFrame, unlabelled: DataFrame, prior: float, ma
     evidence = observed * np.log(observed / expected) - observed + expected
     telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (prior * observed > max(_MIN_PRECISION, prior) * expected))
     best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:max_terms]])
-    capped = np.minimum(evidence[best], _FULL_EVIDENCE)
-    return Terms(SortedHashes(hashes[best]), np.square(capped / capped.max(initial=_MIN_EVIDENCE)))
+    return Terms(SortedHashes(hashes[best]), evidence[best])
 
 
 def _texts_holding(texts: DataFrame, terms: SortedHashes) -> tuple[np.ndarray, int]:
@@ -188,8 +204,8 @@ def _texts_holding(texts: DataFrame, terms: SortedHashes) -> tuple[np.ndarray, i
         counts = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
             for _, block in blocks(batch["text"]):
-                numbers, owners, _ = _known_terms(block, shared.value)
-                np.add.at(counts, SparseRows.counted(len(block), owners, numbers).indices, 1)
+                words, numbers, places = _known_terms(block, shared.value)
+                np.add.at(counts, SparseRows.counted(len(block), words.owners[places], numbers).indices, 1)
             counts[-1] += len(batch)
         yield pa.record_batch({"number": np.flatnonzero(counts), "count": counts[counts > 0]})
 
