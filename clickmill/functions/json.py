@@ -12,11 +12,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
 
 
-def _sealed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(',{"_seal":"'), F.md5(text), F.lit('"}]'))
+def _seal(text: Column) -> Column:
+    return F.concat(F.lit('{"_seal":"'), F.md5(text), F.lit('"}'))
 
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -30,18 +30,25 @@ def parse_document(text: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]._seal", "string") == F.md5(text)
         return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return _evaluated_once(F.try_parse_json(_sealed(text)), unseal)
+    return _evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))), unseal)
 
 
 def parse_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct of the named members as variants; null unless the text is exactly one JSON object."""
+    """A struct of the named members as variants; null unless the text is exactly one JSON object.
 
-    def unseal(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)["_seal"] == F.md5(text), F.get(pair, 0))
+    This parser reads on after a syntax error inside a member, and reports that only for a document
+    that is an object. So the list is the member of one, and has the digest on both sides of the text.
+    """
+
+    def unseal(parsed: Column) -> Column:
+        before, value, after = (F.get(parsed["list"], position) for position in range(3))
+        intact = (before["_seal"] == F.md5(text)) & (after["_seal"] == before["_seal"])
+        return F.when(intact & parsed["_fault"].isNull(), value)
 
     members = ", ".join(f"`{key}`: variant" for key in keys)
-    pair = F.from_json(_sealed(text), f"array<struct<{members}, _seal: string>>", _STANDARD_JSON)
-    return _evaluated_once(pair, unseal)
+    schema = f"list array<struct<{members}, _seal: string>>, _fault string"
+    document = F.concat(F.lit('{"list":['), _seal(text), F.lit(","), text, F.lit(","), _seal(text), F.lit("]}"))
+    return _evaluated_once(F.from_json(document, schema, _STRICT_JSON), unseal)
 
 
 def is_present(value: Column) -> Column:
