@@ -1,4 +1,4 @@
-"""Bringing blocks of samples together with just the embedding rows that they use.
+"""Bringing blocks of samples together with just the rows of a vocabulary or embedding table that they use.
 
 A block asks for each of its tokens once, however often its samples hold it. So a value that most
 samples share is no hot key in the join, and a task never sees more of the table than its block needs.
@@ -6,7 +6,7 @@ samples share is no hot key in the join, and a task never sees more of the table
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +18,13 @@ from clickmill.functions import tokens as T
 from clickmill.functions.arrays import longs
 from clickmill.models.bags import WeightRows
 from clickmill.operators.parsing import explode_tokens
-from clickmill.runtime import ship_package
+from clickmill.runtime import collect_if_small, map_batches, ship_package
+from clickmill.scratch import materialize
+
+# A block is 2**16 neighbouring samples of one input partition.
+_BLOCK_BITS = 16
+
+Block = pa.Table | pa.RecordBatch
 
 
 def tokens_needed(samples: DataFrame, spec: FeatureSpec, *block: str) -> DataFrame:
@@ -51,3 +57,36 @@ def apply_to_blocks(
         return function(block.drop_columns("block"), WeightRows.from_arrow(own_rows.drop_columns("for_block"), dtype))
 
     return samples.groupBy("block").cogroup(rows.groupBy("for_block")).applyInArrow(apply, schema)
+
+
+class KeyedTable:
+    """A table of ``token`` and some numbers, of any size, for looking up the tokens of samples where they are.
+
+    Within the session's broadcast limit it goes to every executor once, and no sample moves. Beyond
+    the limit, each block of samples is joined with the rows it uses. Either way a sample stays one row.
+    ``most_rows`` is a bound on the table's size that saves counting it.
+    """
+
+    def __init__(self, table: DataFrame, spec: FeatureSpec, dtype: type, most_rows: int | None = None) -> None:
+        self.context, small = table.sparkSession.sparkContext, collect_if_small(table, most_rows)
+        self._table, self._spec, self._dtype = table, spec, dtype
+        self._all_rows = None if small is None else self.context.broadcast(WeightRows.from_arrow(small, dtype))
+
+    @property
+    def is_broadcast(self) -> bool:
+        return self._all_rows is not None
+
+    def map(
+        self, samples: DataFrame, function: Callable[[Block, WeightRows], Block], schema: StructType | str
+    ) -> DataFrame:
+        """Call ``function`` on blocks of the samples, each with at least the rows for its tokens."""
+        all_rows = self._all_rows
+
+        def map_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (function(batch, all_rows.value) for batch in batches)
+
+        if self.is_broadcast:
+            return map_batches(samples, map_in_place, schema)
+        blocks = materialize(samples.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
+        needed = tokens_needed(blocks, self._spec, "block")
+        return apply_to_blocks(blocks, needed, self._table, function, schema, self._dtype)

@@ -74,13 +74,18 @@ def unkeyed(weights: DataFrame, cell_type: str = "float") -> DataFrame:
 def lookup_singles(samples: DataFrame, vocabulary: DataFrame, weights: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One row per raw sample and single feature: its ``value_id`` and cells. An unknown value has those of id 0."""
     singles, cells, carried = spec.singles, other_columns(weights, "token"), other_columns(samples, "tokens")
-    backwards = samples.withColumn("tokens", F.reverse("tokens")).withColumn("_slots", F.transform("tokens", T.slot_of))
-    last_given = F.expr("get(tokens, int(array_position(_slots, slot)) - 1)")
-    values = backwards.withColumn("slot", F.explode(longs(singles.slots).cast("array<int>"))).select(
-        *carried, "slot", F.coalesce(last_given, T.missing_token(F.col("slot"))).alias("token")
-    )
+
+    def values(rows: DataFrame) -> DataFrame:
+        backwards = rows.withColumn("tokens", F.reverse("tokens"))
+        last_given = F.expr("get(tokens, int(array_position(_slots, slot)) - 1)")
+        return (
+            backwards.withColumn("_slots", F.transform("tokens", T.slot_of))
+            .withColumn("slot", F.explode(longs(singles.slots).cast("array<int>")))
+            .select(*carried, "slot", F.coalesce(last_given, T.missing_token(F.col("slot"))).alias("token"))
+        )
+
     defaults = _missing_rows(weights).select(T.slot_of(F.col("token")).alias("slot"), F.struct(*cells).alias("_id0"))
-    found = lookup(values, keyed_by_value(weights, vocabulary, singles), ["token"])
+    found = lookup(samples, keyed_by_value(weights, vocabulary, singles), ["token"], expand=values)
     return found.join(F.broadcast(defaults), "slot", "left").select(
         *carried,
         T.feature_of_slot(F.col("slot")).alias("feature"),
@@ -95,12 +100,15 @@ def pool_lists(samples: DataFrame, vocabulary: DataFrame, weights: DataFrame, sp
     The columns beside ``tokens`` must tell the samples apart.
     """
     lists, cells, carried = spec.multis, other_columns(weights, "token"), other_columns(samples, "tokens")
-    # One 0 per feature gives the absent lists their row.
-    complete = samples.withColumn("tokens", F.concat("tokens", longs(lists.missing_tokens)))
-    elements = explode_tokens(complete).where(T.slot_in(lists.slots))
+
+    def elements(rows: DataFrame) -> DataFrame:
+        # One 0 per feature gives the absent lists their row.
+        complete = rows.withColumn("tokens", F.concat("tokens", longs(lists.missing_tokens)))
+        return explode_tokens(complete).where(T.slot_in(lists.slots))
+
     known = keyed_by_value(weights, vocabulary, lists).where(F.col("value_id") != 0)
     sums = (
-        lookup(elements, known, ["token"])
+        lookup(samples, known, ["token"], expand=elements)
         .groupBy(*carried, "slot")
         .agg(F.count("value_id").cast("int").alias("n_ids"), *(F.sum(name).alias(name) for name in cells))
     )

@@ -5,62 +5,85 @@ An encoded sample has the same compact form as a raw one: its ``tokens`` hold id
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.features import FeatureSpec
+from clickmill.features import SPLITS, VALUE_BITS, VALUE_MASK, FeatureSpec
 from clickmill.functions import tokens as T
 from clickmill.functions.arrays import longs
+from clickmill.models.bags import WeightRows
+from clickmill.operators.blocks import Block, KeyedTable
 from clickmill.operators.columns import other_columns
 from clickmill.operators.lookup import lookup
-from clickmill.operators.parsing import explode_tokens, feature_values, is_first_row, with_raw_values
+from clickmill.operators.parsing import feature_values, with_raw_values
 from clickmill.operators.vocabulary import with_tokens
 from clickmill.operators.wide import explode_features, feature_lists_sql, widen_ids
+from clickmill.scratch import materialize
 
 
 class UnknownValueError(ValueError):
     """A sample holds a value that the vocabulary lacks."""
 
 
-def _require_known(samples: DataFrame, entries: DataFrame, spec: FeatureSpec) -> None:
-    used = feature_values(samples.select("tokens"), spec).select("token").distinct()
-    unknown = with_raw_values(used.join(entries, "token", "left_anti")).first()
-    if unknown:
-        raise UnknownValueError(f"the vocabulary has no entry for value {unknown.raw_value} of {unknown.feature}")
+class Encoder:
+    """A vocabulary, ready to encode any number of sample tables. No sample is taken apart for that."""
 
+    def __init__(self, vocabulary: DataFrame, spec: FeatureSpec) -> None:
+        id_token = T.pack_id(T.slot_of(F.col("token")), F.col("value_id"))
+        self._entries, self._spec = with_tokens(vocabulary, spec).select("token", id_token.alias("id")), spec
+        self._table = KeyedTable(self._entries, spec, np.int64, most_rows=vocabulary.count())
 
-def encode(samples: DataFrame, vocabulary: DataFrame, spec: FeatureSpec, strict: bool = False) -> DataFrame:
-    """Replace the values in ``tokens`` by their ids, keeping order and repeats, and drop other slots.
+    def require_known(self, samples: DataFrame) -> None:
+        """Raise ``UnknownValueError`` if a feature takes a value without an entry."""
+        used = feature_values(samples.select("tokens"), self._spec).select("token").distinct()
+        if unknown := with_raw_values(used.join(self._entries, "token", "left_anti")).first():
+            raise UnknownValueError(f"the vocabulary has no entry for value {unknown.raw_value} of {unknown.feature}")
 
-    All features share one join and one regrouping. The columns beside ``tokens`` must tell the
-    samples apart. A value without an entry becomes 0, or raises ``UnknownValueError`` if ``strict``.
-    """
-    id_token = T.pack_id(T.slot_of(F.col("token")), F.col("value_id"))
-    entries = with_tokens(vocabulary, spec).select("token", id_token.alias("id"))
+    def encode(self, samples: DataFrame) -> DataFrame:
+        """Replace the values in ``tokens`` by their ids, or by 0, keeping order and repeats, and drop other slots."""
+        samples = samples.select(*other_columns(samples, "tokens"), F.col("tokens").cast("array<bigint>"))
+        return self._table.map(samples, partial(_encode_block, self._spec), samples.schema)
+
+    def encode_splits(self, samples: DataFrame) -> dict[str, DataFrame]:
+        """The encoded samples of each ``split``. A vocabulary that has to be joined is joined once for both."""
+        if self._table.is_broadcast:
+            return {split: self.encode(samples.where(F.col("split") == split).drop("split")) for split in SPLITS}
+        encoded = materialize(self.encode(samples), "split")
+        return {split: encoded.where(F.col("split") == split).drop("split") for split in SPLITS}
+
+
+def _encode_block(spec: FeatureSpec, block: Block, entries: WeightRows) -> Block:
+    tokens = pc.list_flatten(block["tokens"]).fill_null(-1).to_numpy()
+    fields = np.array([*spec.field_of_slot, -1])[np.maximum(tokens >> VALUE_BITS, -1)]
+    wanted = np.flatnonzero(fields >= 0)
+    ids = tokens[wanted] & ~VALUE_MASK | entries.cells[entries.find(tokens[wanted]), 0]
+    ends = np.searchsorted(wanted, pc.list_value_length(block["tokens"]).fill_null(0).to_numpy().cumsum())
+    return block.drop_columns("tokens").append_column("tokens", pa.ListArray.from_arrays(np.append(0, ends), ids))
+
+
+def encode(samples: DataFrame, vocabulary: DataFrame, spec: FeatureSpec, strict: bool = False) -> DataFrame:
+    """``Encoder.encode`` for one table. If ``strict``, a value without an entry raises ``UnknownValueError``."""
+    encoder = Encoder(vocabulary, spec)
     if strict:
-        _require_known(samples, entries, spec)
-    wanted = T.slot_in(spec.slots)
-    # A sample's first row stays in any case, so that a sample without a wanted token is not lost.
-    values = explode_tokens(samples).where(wanted | is_first_row())
-    cells = {"_token_nos": F.col("token_no"), "_ids": F.coalesce("id", T.missing_token(F.col("slot")))}
-    carried = other_columns(samples, "tokens")
-    gathered = (
-        lookup(values, entries, ["token"])
-        .groupBy(*carried)
-        .agg(*(F.collect_list(F.when(wanted, cell)).alias(name) for name, cell in cells.items()))
-    )
-    # Two lists of numbers are much cheaper to gather than one of pairs, and often arrive in order.
-    in_order = "if(sort_array(_token_nos) = _token_nos, _ids, sort_array(arrays_zip(_token_nos, _ids))._ids)"
-    return gathered.select(*carried, F.expr(in_order).alias("tokens"))
+        encoder.require_known(samples)
+    return encoder.encode(samples)
 
 
 def decode(records: DataFrame, vocabulary: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One row per id other than 0 of a wide table, with its ``raw_value``; null if the vocabulary has none."""
-    ids = explode_features(records, spec, "value_id").where(F.col("value_id") != 0)
-    decoded = lookup(ids, vocabulary.select("feature", "value_id", "raw_value"), ["feature", "value_id"])
-    return decoded.select(*ids.columns, "raw_value")
+
+    def ids(rows: DataFrame) -> DataFrame:
+        return explode_features(rows, spec, "value_id").where(F.col("value_id") != 0)
+
+    entries = vocabulary.select("feature", "value_id", "raw_value")
+    decoded = lookup(records, entries, ["feature", "value_id"], expand=ids)
+    return decoded.select(*other_columns(records, *spec.names), "feature", "position", "value_id", "raw_value")
 
 
 def has_id_out_of_range(spec: FeatureSpec, max_ids: Column) -> Column:

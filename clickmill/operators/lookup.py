@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,13 @@ _SAMPLED_SHARE = 0.01
 _MAX_HOT_KEYS = 100_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], width: int | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    width: int | None = None,
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Add to ``rows`` the columns of ``table``, which has at most one row per key; null where it has none.
 
     The table is counted and broadcast if it is within the session's limit. Otherwise only the
@@ -23,14 +29,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], width: int |
     they are, and the long tail is shuffled without any key that could overload a task. That
     takes three looks at ``rows``, so they are computed once and written.
 
-    ``width`` is the table's number of cells per row, if it holds arrays.
+    ``expand`` makes the rows to look up from more compact ones, such as one per token from samples.
+    Only the compact ones are written. ``width`` is the table's number of cells per row, if it holds arrays.
     """
     keys = list(keys)
     limit = broadcast_rows(table, width)
     if table.count() <= limit:
-        return rows.join(F.broadcast(table), keys, "left")
+        return expand(rows).join(F.broadcast(table), keys, "left")
 
-    rows = materialize(rows)
+    rows = expand(materialize(rows))
     frequencies = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count()
     hot_keys = materialize(frequencies.orderBy(F.desc("count")).limit(min(limit, _MAX_HOT_KEYS)).drop("count"))
     hot_entries = table.join(F.broadcast(hot_keys), keys, "left_semi")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmill.features import FeatureSpec
 from clickmill.functions import tokens as T
+from clickmill.functions.text import is_blank
 from clickmill.operators.columns import other_columns
 from clickmill.scratch import materialize
 
@@ -27,20 +28,23 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``parse_lines`` skips, with a ``reason`` and, where one is to blame, the ``bad_token``."""
-    line = F.col("line")
-    return (
-        lines.where(~T.is_sample(line))
-        .withColumn("reason", T.fault_of(line))
-        .withColumn("bad_token", F.when(F.col("reason") == "bad_token", T.first_bad_token(line)))
-    )
+    return _with_reason(lines.where(~T.is_sample(F.col("line"))), T.fault_of(F.col("line")))
+
+
+def _with_reason(lines: DataFrame, reason: Column) -> DataFrame:
+    bad_token = F.when(F.col("reason") == "bad_token", T.first_bad_token(F.col("line")))
+    return lines.withColumn("reason", reason).withColumn("bad_token", bad_token)
 
 
 def separate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``parse_lines`` and ``malformed_lines`` from one written pass, for jobs that need both or read them often."""
+    """``parse_lines`` and ``malformed_lines`` from one written pass, for jobs that need both or read them often.
+
+    A line whose ``line_id`` is null is malformed too: unless it is blank, the reason is ``bad_id``.
+    """
     line, carried = F.col("line"), other_columns(lines, "line")
-    is_sample = F.col("_text").isNotNull()
+    has_id, is_sample = F.col("line_id").isNotNull(), F.col("_text").isNotNull()
     parsed = materialize(
-        lines.withColumn("_text", F.explode_outer(T.token_texts(line))).select(
+        lines.withColumn("_text", F.explode_outer(F.when(has_id, T.token_texts(line)))).select(
             *carried,
             F.when(~is_sample, line).alias("line"),
             F.when(is_sample, T.label_of(line)).alias("label"),
@@ -48,7 +52,8 @@ def separate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     samples, others = parsed.where("label IS NOT NULL"), parsed.where("label IS NULL")
-    return samples.drop("line"), malformed_lines(others.select(*carried, "line"))
+    reason = F.when(has_id | is_blank(line), T.fault_of(line)).otherwise("bad_id")
+    return samples.drop("line"), _with_reason(others.select(*carried, "line"), reason)
 
 
 def explode_tokens(samples: DataFrame) -> DataFrame:

@@ -2,66 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clickmill.features import FeatureSpec
 from clickmill.models.bags import Bags, WeightRows
 from clickmill.models.click import ClickNetwork
 from clickmill.models.tensors import cast, sigmoid
-from clickmill.operators.blocks import apply_to_blocks, tokens_needed
+from clickmill.operators.blocks import Block, KeyedTable
 from clickmill.operators.embeddings import EMBEDDING_SIZE, keyed_by_id, keyed_by_value
-from clickmill.runtime import broadcast_rows, collect_if_small, map_batches
+from clickmill.runtime import broadcast_rows
 from clickmill.scratch import materialize
 
-# A block is 2**16 neighbouring samples of one input partition.
-_BLOCK_BITS = 16
-
 
 class Scorer:
-    """Applies a network and its keyed weights to tables of ``tokens``.
-
-    Weights within the session's broadcast limit go to every executor once, and samples are scored
-    where they are read. Beyond the limit, each block of samples is joined with the rows it uses.
-    """
+    """Applies a network and its keyed weights to tables of ``tokens``."""
 
     def __init__(
-        self, network: ClickNetwork, weights: DataFrame, spec: FeatureSpec, unknown_is_missing: bool = False
+        self, network: ClickNetwork, weights: KeyedTable, spec: FeatureSpec, unknown_is_missing: bool = False
     ) -> None:
-        context, small = weights.sparkSession.sparkContext, collect_if_small(weights)
         self._weights, self._spec, self._unknown_is_missing = weights, spec, unknown_is_missing
-        self._network = context.broadcast(network.with_tensors(cast(network.tensors, np.float64)))
-        self._all_rows = None if small is None else context.broadcast(WeightRows.from_arrow(small, np.float64))
+        self._network = weights.context.broadcast(network.with_tensors(cast(network.tensors, np.float64)))
 
     def score(self, samples: DataFrame, terms: Sequence[str] = ()) -> DataFrame:
         """Replace ``tokens`` by the ``probability`` of a click, after a column ``NAME_term`` for each of ``terms``."""
         # Tasks get these alone: the scorer itself holds a DataFrame and cannot be sent.
-        network, all_rows = self._network, self._all_rows
-        spec, unknown_is_missing = self._spec, self._unknown_is_missing
+        network, spec, unknown_is_missing = self._network, self._spec, self._unknown_is_missing
         added = [*(f"{term}_term" for term in terms), "probability"]
         schema = StructType([*samples.drop("tokens").schema, *(StructField(name, DoubleType()) for name in added)])
 
-        def score_block(block: pa.Table | pa.RecordBatch, rows: WeightRows) -> pa.Table | pa.RecordBatch:
+        def score_block(block: Block, rows: WeightRows) -> Block:
             values = network.value.terms(Bags.of(block["tokens"], spec, rows, unknown_is_missing), rows.cells)
             scored = block.drop_columns("tokens")
             for name, column in zip(added, [*(values[term] for term in terms), sigmoid(values["logit"])]):
                 scored = scored.append_column(name, pa.array(column))
             return scored
 
-        def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (score_block(batch, all_rows.value) for batch in batches)
-
-        if all_rows is not None:
-            return map_batches(samples, score_batches, schema)
-        blocks = materialize(samples.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
-        needed = tokens_needed(blocks, spec, "block")
-        return apply_to_blocks(blocks, needed, self._weights, score_block, schema, np.float64)
+        return self._weights.map(samples, score_block, schema)
 
 
 @dataclass(frozen=True)
@@ -84,13 +66,15 @@ class ClickModel:
 
     def id_scorer(self) -> Scorer:
         """A scorer of encoded samples."""
-        return Scorer(self.network, self.weights, self.spec)
+        return Scorer(self.network, KeyedTable(self.weights, self.spec, np.float64), self.spec)
 
     def value_scorer(self) -> Scorer:
         """A scorer of raw samples. A value that the vocabulary lacks counts as missing."""
         if self.vocabulary is None:
             raise ValueError(f"model {self.network.name!r} has no vocabulary and can score only encoded samples")
         weights = keyed_by_value(self.weights, self.vocabulary, self.spec).drop("value_id")
-        if self.vocabulary.count() > broadcast_rows(weights):
+        most_rows = self.vocabulary.count() + len(self.spec)
+        if most_rows > broadcast_rows(weights):
             weights = materialize(weights)
-        return Scorer(self.network, weights, self.spec, unknown_is_missing=True)
+        table = KeyedTable(weights, self.spec, np.float64, most_rows)
+        return Scorer(self.network, table, self.spec, unknown_is_missing=True)

@@ -6,6 +6,8 @@ id 0. One feature can have tens of millions of entries, so a vocabulary is never
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,8 +89,8 @@ def with_tokens(vocabulary: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def coverage(samples: DataFrame, vocabulary: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per ``split`` and feature: how many values the vocabulary lacks, and how many samples hold one."""
-    values = mark_values(samples.select("line_id", "split", "tokens"), spec)
-    found = lookup(values, with_tokens(vocabulary, spec).select("token", "value_id"), ["token"])
+    entries, values = with_tokens(vocabulary, spec).select("token", "value_id"), partial(mark_values, spec=spec)
+    found = lookup(samples.select("line_id", "split", "tokens"), entries, ["token"], expand=values)
     # All but the unseen values collapse to one row per slot before the shuffle and the distinct counts.
     is_unseen = F.col("is_taken") & F.col("value_id").isNull()
     if_unseen = [F.when(is_unseen, F.col(name)).alias(name) for name in ("token", "line_id")]

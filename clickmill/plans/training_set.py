@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickmill.features import SPLITS, TRAIN, VALID, FeatureSpec
 from clickmill.functions.tokens import value_of
-from clickmill.operators.encoding import encode
+from clickmill.operators.encoding import Encoder
 from clickmill.operators.parsing import explode_tokens, is_first_row, separate_lines
 from clickmill.operators.vocabulary import build_vocabulary, largest_ids
 from clickmill.runtime import concurrently
@@ -128,7 +128,7 @@ def build_training_set(
     The text is read and parsed once. Vocabularies cover both splits, so no value is unknown.
     Malformed lines go to the quarantine table; if ``strict``, they fail the job before it changes
     anything. The manifest is withdrawn first and written last: a readable one means a complete set.
-    The records of numbered logs keep their ``line_id``.
+    The records of numbered logs keep their ``line_id``; lines that repeat an id stay separate records.
     """
     storage = Storage.of(spark)
     replaced = [output.train, output.valid, output.vocabulary, output.quarantine]
@@ -149,19 +149,20 @@ def build_training_set(
         )
         on_progress("built the vocabularies")
 
-        def write_shards(split: str, shards: int) -> None:
+        def write_split(records: DataFrame, split: str, shards: int) -> None:
             on_progress(f"writing the {split} shards")
-            own = samples.where(F.col("split") == split).select("line_id", "label", "tokens")
-            encoded = encode(own, vocabulary, spec)
-            records = encoded if logs.numbered else encoded.drop("line_id")
             tfrecord.write_samples(records, spec, output.shard_folders[split], shards, mode="overwrite")
 
+        def write_shards() -> None:
+            kept = samples.select(*["line_id"] * logs.numbered, "split", "label", "tokens")
+            records, shards = Encoder(vocabulary, spec).encode_splits(kept), {TRAIN: train_shards, VALID: valid_shards}
+            concurrently(spark, *(partial(write_split, records[split], split, shards[split]) for split in SPLITS))
+
         max_ids, *_ = concurrently(
             spark,
             partial(largest_ids, vocabulary, spec),
             partial(save_vocabulary, vocabulary, spec, output.vocabulary),
-            partial(write_shards, TRAIN, train_shards),
-            partial(write_shards, VALID, valid_shards),
+            write_shards,
         )
     storage.write_text(output.origin, origin)
     manifest.write_manifest(spark, output.manifest, spec, max_ids, dict(split_rows))

@@ -20,10 +20,6 @@ _EPOCHS = 5
 _WORKERS = 5
 
 
-def _file_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batching.with_file_batches(sample_lines(spark, data_dir).select(*FILE, "line_id"))
-
-
 def scale_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image with pixels between 0 and 1."""
     return dense_inputs.scale_images(read_table(spark, data_dir, "digit_images").drop("split"))
@@ -59,8 +55,8 @@ def global_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def pad_to_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's encoded lists, padded to the longest in its batch."""
     lists, stored = read_spec(spark, data_dir).multis, read_table(spark, data_dir, "stored_vocabulary")
-    encoded = encode(samples(spark, data_dir, "line_id").drop("label"), stored, lists)
-    batched = encoded.join(_file_batches(spark, data_dir).select("line_id", *FILE_BATCH), "line_id")
+    encoded = encode(samples(spark, data_dir, "line_id", *FILE).drop("label"), stored, lists)
+    batched = batching.with_file_batches(encoded).select("line_id", *FILE_BATCH, "tokens")
     return batching.pad_to_batch(widen_ids(batched, lists, pad=False), lists, FILE_BATCH).drop(*FILE)
 
 
@@ -72,4 +68,5 @@ def shard_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch that each of five workers reads at every step of five epochs."""
-    return batching.epoch_schedule(batching.deal_batches(_file_batches(spark, data_dir), _WORKERS), _WORKERS, _EPOCHS)
+    batched = batching.with_file_batches(sample_lines(spark, data_dir).select(*FILE, "line_id"))
+    return batching.epoch_schedule(batching.deal_batches(batched, _WORKERS), _WORKERS, _EPOCHS)

@@ -55,11 +55,13 @@ def broadcast_rows(table: DataFrame, width: int | None = None) -> int:
     return max(1, cells // (width or len(table.columns)))
 
 
-def collect_if_small(table: DataFrame) -> pa.Table | None:
-    """The whole table if it is within the broadcast limit, and otherwise nothing."""
-    limit = broadcast_rows(table)
-    rows = table.limit(limit + 1).toArrow()
-    return rows if len(rows) <= limit else None
+def collect_if_small(table: DataFrame, most_rows: int | None = None) -> pa.Table | None:
+    """The whole table if it is within the broadcast limit, and otherwise nothing.
+
+    The table is counted first, unless the caller knows that it has at most ``most_rows``.
+    """
+    n_rows = table.count() if most_rows is None else most_rows
+    return table.toArrow() if n_rows <= broadcast_rows(table) else None
 
 
 def spread(scan: DataFrame) -> DataFrame:

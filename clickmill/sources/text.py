@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.text import is_blank, to_integer
 from clickmill.sources.storage import ObjectStore
 
+# A field behind its comma: the inside of a pair of quotes, or else everything up to the next comma.
+_QUOTED_FIELD = r'"(?:[^"\\]++|\\.)*+"(?=,|\z)'
+_CSV_FIELD = rf"(?s),({_QUOTED_FIELD}|[^,]*+)"
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """One row (``source_file``, ``line``) per line of the files in a folder, or of those that match a pattern."""
@@ -19,13 +25,16 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 def read_logs(spark: SparkSession, folders: Mapping[str, str], numbered: bool = False) -> DataFrame:
     """Read each split's folder of logs as ``line_id``, ``split``, ``source_file`` and ``line``.
 
-    In ``numbered`` logs each line begins with its own unique id and a tab. Other lines are given
-    ids here; those hold only for one reading, so write the table before using it twice.
+    In ``numbered`` logs each line begins with its id and a tab; one that does not is kept whole, with
+    a null id. Other logs are given ids here; those hold only for one reading, so write the table
+    before using it twice.
     """
     splits = (read_lines(spark, folder).withColumn("split", F.lit(split)) for split, folder in folders.items())
     line_id, line = F.monotonically_increasing_id(), F.col("line")
     if numbered:
-        line_id, line = F.substring_index(line, "\t", 1).cast("bigint"), F.substr(line, F.instr(line, "\t") + 1)
+        tab = F.instr(line, "\t")
+        line_id = to_integer(F.left(line, tab - 1))
+        line = F.when(line_id.isNull(), line).otherwise(F.substr(line, tab + 1))
     lines = reduce(DataFrame.unionByName, splits)
     return lines.select(line_id.alias("line_id"), "split", "source_file", line.alias("line"))
 
@@ -40,13 +49,33 @@ def read_csv(
 ) -> DataFrame:
     """Read headerless CSV as the text columns ``_c0``, ``_c1``, ... Missing and empty fields are null.
 
-    Without ``n_columns`` the first line decides how many columns there are.
+    Every line that is not blank gives a row. Spark's CSV reader would also skip a line of control
+    characters and strip a leading U+FEFF, so the lines are split here. Inside double quotes, a
+    backslash escapes a quote or a backslash. Without ``n_columns`` the first line decides how many
+    columns there are.
     """
-    schema = n_columns and ", ".join(f"_c{position} string" for position in range(n_columns))
-    return spark.read.options(mode="PERMISSIVE", **_store_options(store)).csv(path, schema)
+    lines = spark.read.options(**_store_options(store)).text(path).where(~is_blank(F.col("value")))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(_CSV_FIELD), 1)
+    if n_columns is None:
+        first = lines.select(F.size(fields)).first()
+        n_columns = first[0] if first else 1
+    split = lines.select(fields.alias("fields"))
+    return split.select([_unquoted(F.get("fields", position)).alias(f"_c{position}") for position in range(n_columns)])
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.regexp_replace(F.substr(field, F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
+    return F.nullif(F.when(field.rlike(rf"(?s)\A{_QUOTED_FIELD}"), inside).otherwise(field), F.lit(""))
 
 
 def write_csv(table: DataFrame, path: str, n_files: int, store: ObjectStore | None = None) -> None:
-    """Write headerless CSV evenly over ``n_files``, keeping the spaces around values. Fails if ``path`` exists."""
-    options = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **_store_options(store)}
-    table.repartition(n_files).write.mode("error").options(**options).csv(path)
+    """Write headerless CSV evenly over ``n_files``, such that it reads back the same. Fails if ``path`` exists."""
+    options = {
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        # The writer quotes a first field that starts like a comment. Unquoted, this start is lost at the top of a file.
+        "comment": _BYTE_ORDER_MARK,
+        # Without quotes, a single field could make a blank line.
+        "quoteAll": len(table.columns) == 1,
+    }
+    table.repartition(n_files).write.mode("error").options(**options, **_store_options(store)).csv(path)

@@ -1,9 +1,12 @@
 """Properties of the physical plans that results on small tables cannot show."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from clickmill.queries import datasets, logs, runs, scores, vocabularies
-from tests.support.compare import plan_of
+from tests.support.compare import plan_of, table_rows
 
 
 @pytest.mark.parametrize(
@@ -16,10 +19,6 @@ from tests.support.compare import plan_of
         logs.list_length_report,
         vocabularies.distinct_values,
         vocabularies.vocab_coverage,
-        vocabularies.encode_single,
-        vocabularies.encode_multi,
-        vocabularies.assemble_features,
-        datasets.pad_to_batch,
         scores.embedding_lookup,
         scores.pool_embeddings,
     ],
@@ -30,6 +29,19 @@ def test_lines_are_tokenised_once_and_in_the_jvm(spark, tables, query):
     assert not any(step in plan for step in ("Python", "InArrow", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
+@pytest.mark.parametrize(
+    "query", [vocabularies.encode_single, vocabularies.encode_multi, vocabularies.assemble_features]
+)
+def test_a_small_vocabulary_encodes_samples_where_they_are_tokenised(spark, tables, query):
+    plan = plan_of(query(spark, tables))
+    assert plan.count("array_remove(split(") == plan.count("MapInArrow") == 1
+    assert not any(step in plan for step in ("hashpartitioning", "posexplode", "Join", "SinglePartition"))
+
+
+def test_padding_does_not_go_back_to_the_lines(spark, tables):
+    assert "sample_logs" not in plan_of(datasets.pad_to_batch(spark, tables))
+
+
 def test_scoring_with_small_weights_adds_no_shuffle(spark, tables):
     assert "hashpartitioning" not in plan_of(scores.score_autoint(spark, tables))
 
@@ -48,5 +60,10 @@ def test_metrics_read_only_their_columns(spark, tables):
 
 
 @pytest.mark.usefixtures("low_broadcast_limit")
-def test_a_large_vocabulary_is_joined_by_a_shuffle(spark, tables):
-    assert "SortMergeJoin" in plan_of(vocabularies.encode_multi(spark, tables))
+@pytest.mark.parametrize("query", [vocabularies.encode_multi, vocabularies.vocab_coverage, scores.pool_embeddings])
+def test_a_large_vocabulary_is_joined_without_writing_a_row_per_token(spark, tables, query):
+    intermediates, n_lines = Path(spark.conf.get("spark.checkpoint.dir")), len(table_rows(tables, "sample_logs"))
+    before = set(intermediates.rglob("*.parquet"))
+    assert "SortMergeJoin" in plan_of(query(spark, tables))
+    written = set(intermediates.rglob("*.parquet")) - before
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= n_lines

@@ -90,6 +90,17 @@ def test_beyond_the_broadcast_limit_the_records_are_the_same_and_no_table_is_lef
     assert_rows(output.records(spark, SPEC.record_types), RECORDS)
 
 
+def test_a_bad_id_is_quarantined_and_a_repeated_one_stays_two_records(spark, tmp_path):
+    without_id = [f"x\t{line(1)}", line(1), f"{2**63}\t{line(1)}", "12"]
+    (tmp_path / "logs").write_text("\n".join([f"7\t{line(1, (51, 1))}", "", f"7\t{line(1, (51, 2))}", *without_id]))
+    output = TrainingSet.under(f"{tmp_path}/out")
+    build_training_set(spark, RawLogs(*[f"{tmp_path}/logs"] * 2, numbered=True), output, SPEC, 1, 1)
+    records = output.records(spark, {"line_id": "int64", "f51": "int64List"}).where("split = 'train'")
+    assert_rows(records.drop("split"), [(7, [1, 0, 0]), (7, [2, 0, 0])])
+    quarantined = spark.read.parquet(output.quarantine).where("split = 'train'")
+    assert_rows(quarantined.select("line", "reason"), [("", "blank"), *((text, "bad_id") for text in without_id)])
+
+
 def test_the_audit_sums_up_a_set_and_finds_stray_files(spark, tmp_path, logs):
     output = TrainingSet.under(f"{tmp_path}/out")
     build_training_set(spark, logs, output, SPEC, train_shards=2, valid_shards=2)
