@@ -78,9 +78,14 @@ def reshard(files: DataFrame, target: str, shards: int = SHARDS) -> None:
     """Rewrite record files as even shards in ``target/train`` and ``target/valid``, replacing earlier output.
 
     ``files`` has each file's ``file_path`` and ``split``. Payloads are copied without being decoded.
-    The table ``target/damaged`` says which files broke, at which frame and why.
+    The table ``target/damaged`` says which files broke, at which frame and why. A target that would
+    replace some of the files is refused.
     """
     spark = files.sparkSession
+    if "content" not in files.columns:
+        folders = files.select(F.regexp_replace("file_path", "[^/]*$", "")).distinct().collect()
+        replaced = [f"{target}/{name}" for name in (*SPLITS, "damaged")]
+        Storage.of(spark).require_separate(replaced, kept=[folder for (folder,) in folders])
     with scratch_scope(spark, "reshard"):
         frames = materialize(tfrecord.read_payloads(files), "split")
         damaged = frames.where("reason IS NOT NULL").drop("payload")

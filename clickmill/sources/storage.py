@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache
 from itertools import permutations, product
@@ -22,6 +22,17 @@ from pyspark.sql import SparkSession
 _URI = re.compile(r"(?:(?P<scheme>[A-Za-z][\w+.-]*):(?=/)(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.DOTALL)
 _S3_SCHEMES = ("s3", "s3a")
 
+# Hadoop's name, behind ``fs.s3a.``, of each field of ``ObjectStore``.
+_S3A_SETTINGS = {
+    "endpoint": "endpoint",
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "path_style": "path.style.access",
+    "region": "endpoint.region",
+    "session_token": "session.token",
+    "ssl": "connection.ssl.enabled",
+}
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -32,28 +43,53 @@ class ObjectStore:
     secret_key: str | None = field(default=None, repr=False)
     path_style: bool = True
     region: str | None = None
+    session_token: str | None = field(default=None, repr=False)
+    ssl: bool | None = None
+
+    @classmethod
+    def of_bucket(cls, settings: Mapping[str, str], bucket: str) -> ObjectStore:
+        """From Hadoop's settings behind ``fs.s3a.``, where those of the bucket go before the general ones."""
+        own = f"bucket.{bucket}."
+        given = {key: settings.get(own + name, settings.get(name)) for key, name in _S3A_SETTINGS.items()}
+        path_style, ssl = (str(given[key]).strip().lower() for key in ("path_style", "ssl"))
+        return cls(**given | {"path_style": path_style == "true", "ssl": ssl != "false"})
 
     def hadoop_options(self) -> dict[str, str]:
         """The settings as options of a Spark reader or writer."""
-        options = {
-            "fs.s3a.endpoint": self.endpoint,
-            "fs.s3a.endpoint.region": self.region,
-            "fs.s3a.access.key": self.access_key,
-            "fs.s3a.secret.key": self.secret_key,
-            "fs.s3a.path.style.access": str(self.path_style).lower(),
+        given = {f"fs.s3a.{name}": getattr(self, key) for key, name in _S3A_SETTINGS.items()}
+        texts = {name: str(value).lower() if isinstance(value, bool) else value for name, value in given.items()}
+        return {name: text for name, text in texts.items() if text}
+
+    def arrow_options(self) -> dict[str, str | bool | None]:
+        """The settings as arguments of PyArrow's ``S3FileSystem``."""
+        return {
+            "endpoint_override": self.endpoint,
+            "scheme": "http" if self.ssl is False else "https",
+            "region": self.region,
+            "access_key": self.access_key,
+            "secret_key": self.secret_key,
+            "session_token": self.session_token,
+            "force_virtual_addressing": not self.path_style,
         }
-        return {name: value for name, value in options.items() if value}
 
 
 @cache
 def _s3_file_system(store: ObjectStore) -> pafs.FileSystem:
-    return pafs.S3FileSystem(
-        endpoint_override=store.endpoint,
-        region=store.region,
-        access_key=store.access_key,
-        secret_key=store.secret_key,
-        force_virtual_addressing=not store.path_style,
-    )
+    return pafs.S3FileSystem(**store.arrow_options())
+
+
+def _hadoop_settings(spark: SparkSession):
+    """The configuration that the session's readers use: Hadoop's, and over it what was set on the session."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def expand_pattern(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path pattern matches, read as Spark reads it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = path.getFileSystem(_hadoop_settings(spark)).globStatus(path)
+    if not matches:
+        raise FileNotFoundError(f"nothing matches {pattern}")
+    return [match.getPath().toString() for match in matches]
 
 
 @dataclass(frozen=True)
@@ -61,19 +97,15 @@ class Storage:
     """The file systems of a session, in a form that can be sent to tasks."""
 
     default_uri: str = "file:///"
-    store: ObjectStore = ObjectStore()
+    s3_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession) -> Storage:
-        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
-        store = ObjectStore(
-            endpoint=hadoop.get("fs.s3a.endpoint"),
-            access_key=hadoop.get("fs.s3a.access.key"),
-            secret_key=hadoop.get("fs.s3a.secret.key"),
-            path_style=hadoop.getBoolean("fs.s3a.path.style.access", False),
-            region=hadoop.get("fs.s3a.endpoint.region"),
-        )
-        return cls(hadoop.get("fs.defaultFS"), store)
+        hadoop = _hadoop_settings(spark)
+        wanted = "|".join(map(re.escape, _S3A_SETTINGS.values()))
+        found = hadoop.getValByRegex(rf"^fs\.s3a\.(bucket\..+\.)?({wanted})$")
+        settings = {name.removeprefix("fs.s3a."): found[name] for name in found.keySet().toArray()}
+        return cls(hadoop.get("fs.defaultFS"), settings)
 
     def locate(self, uri: str) -> tuple[str, str, str]:
         """Split a path into its scheme, its host or bucket, and its absolute, normalised rest."""
@@ -89,7 +121,7 @@ class Storage:
         if scheme == "file":
             return pafs.LocalFileSystem(), path
         if scheme in _S3_SCHEMES:
-            return _s3_file_system(self.store), host + path
+            return _s3_file_system(ObjectStore.of_bucket(self.s3_settings, host)), host + path
         file_system, base = pafs.FileSystem.from_uri(f"{scheme}://{host}/")
         return file_system, base.rstrip("/") + path
 
@@ -115,6 +147,13 @@ class Storage:
         entries = file_system.get_file_info(pafs.FileSelector(path, allow_not_found=True))
         return sorted(entry.base_name for entry in entries)
 
+    def files(self, uri: str) -> list[tuple[str, int]]:
+        """The path and size of a file, or of every file below a folder."""
+        file_system, path = self.resolve(uri)
+        own = file_system.get_file_info(path)
+        entries = [own] if own.is_file else file_system.get_file_info(pafs.FileSelector(path, recursive=True))
+        return [(uri.rstrip("/") + entry.path.removeprefix(path), entry.size) for entry in entries if entry.is_file]
+
     def open(self, uri: str) -> pa.NativeFile:
         file_system, path = self.resolve(uri)
         return file_system.open_input_file(path)

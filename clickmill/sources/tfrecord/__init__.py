@@ -4,6 +4,7 @@ from clickmill.sources.tfrecord.framing import SUFFIX
 from clickmill.sources.tfrecord.reader import (
     RecordError,
     check_files,
+    list_every_file,
     list_files,
     read_examples,
     read_payloads,
@@ -21,6 +22,7 @@ __all__ = [
     "RecordError",
     "check_files",
     "is_storable",
+    "list_every_file",
     "list_files",
     "read_examples",
     "read_payloads",

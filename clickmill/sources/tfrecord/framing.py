@@ -37,6 +37,10 @@ def frames(payloads: Sequence[bytes]) -> bytes:
     )
 
 
+def _framed_bytes(payloads: Sequence[bytes]) -> int:
+    return sum(map(len, payloads)) + _OVERHEAD_BYTES * len(payloads)
+
+
 def find_header(file: BinaryIO, start: int, stop: int) -> int | None:
     """The first position from ``start`` and below ``stop`` where eight bytes are followed by their checksum."""
     for window_start in range(start, stop, _SEARCH_BYTES):
@@ -53,15 +57,22 @@ def find_header(file: BinaryIO, start: int, stop: int) -> int | None:
 class FrameScan:
     """Iterates over blocks of a file's verified payloads, up to its first damaged frame.
 
-    It reads the frames that begin from ``start``, which ``n_frames`` precede, to below ``stop``.
+    It reads the frames that begin from ``start``, which ``n_frames`` precede, to below ``stop``. The
+    checksums of the payloads before the position ``verified`` are known to be right.
     Afterwards ``status`` is ``ok``, ``empty``, ``truncated``, ``bad_length_crc`` or ``bad_payload_crc``.
     """
 
     def __init__(
-        self, file: BinaryIO, file_bytes: int, start: int = 0, stop: int | None = None, n_frames: int = 0
+        self,
+        file: BinaryIO,
+        file_bytes: int,
+        start: int = 0,
+        stop: int | None = None,
+        n_frames: int = 0,
+        verified: int = 0,
     ) -> None:
         file.seek(start)
-        self._file = file
+        self._file, self._verified = file, verified
         self._stop = file_bytes if stop is None else min(stop, file_bytes)
         self.file_bytes = file_bytes
         self.n_frames = n_frames
@@ -81,12 +92,13 @@ class FrameScan:
         while self.status is None:
             payloads, checksums = [], []
             self.status = self._read_block(payloads, checksums)
-            wrong = np.flatnonzero(masked_crc32c(payloads) != np.frombuffer(b"".join(checksums), "<u4"))
-            if wrong.size:
-                self.status = "bad_payload_crc"
-                del payloads[wrong[0] :]
+            if self.good_bytes + _framed_bytes(payloads) > self._verified:
+                wrong = np.flatnonzero(masked_crc32c(payloads) != np.frombuffer(b"".join(checksums), "<u4"))
+                if wrong.size:
+                    self.status = "bad_payload_crc"
+                    del payloads[wrong[0] :]
             self.n_frames += len(payloads)
-            self.good_bytes += sum(map(len, payloads)) + _OVERHEAD_BYTES * len(payloads)
+            self.good_bytes += _framed_bytes(payloads)
             yield payloads
 
     def _read_block(self, payloads: list[bytes], checksums: list[bytes]) -> str | None:

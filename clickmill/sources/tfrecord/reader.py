@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from clickmill.runtime import map_batches
-from clickmill.sources.storage import Storage
+from clickmill.sources.literal import literal_table
+from clickmill.sources.storage import Storage, expand_pattern
 from clickmill.sources.tables import stream_options
 from clickmill.sources.tfrecord.example import decode_examples
 from clickmill.sources.tfrecord.framing import BLOCK_BYTES, SUFFIX, FrameScan
-from clickmill.sources.tfrecord.splitting import split_large_files
+from clickmill.sources.tfrecord.splitting import DEFAULT_PIECE_BYTES, split_large_files
 from clickmill.sources.tfrecord.types import declared_types
 
 ON_FAULT = ("skip", "fail", "keep")
@@ -47,6 +48,15 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     return listing.select(F.col("path").alias("file_path"), "length")
 
 
+def list_every_file(spark: SparkSession, pattern: str) -> DataFrame:
+    """``list_files`` with those that Spark passes over: empty files, and names that start with ``_`` or ``.``."""
+    storage = Storage.of(spark)
+    found = (file for match in expand_pattern(spark, pattern) for file in storage.files(match))
+    files = sorted({(path, length) for path, length in found if path.endswith(SUFFIX)})
+    n_tasks = max(spark.sparkContext.defaultParallelism, sum(length for _, length in files) // DEFAULT_PIECE_BYTES)
+    return literal_table(spark, files, "file_path string, length bigint").repartition(n_tasks)
+
+
 def watch_files(spark: SparkSession, pattern: str, files_per_portion: int = 1024) -> DataFrame:
     """``list_files`` as a stream that gives each new file once."""
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)

@@ -4,6 +4,8 @@ A file has no index, but a frame's header carries its own checksum. So each task
 header in its range of bytes and counts the good frames from there. A piece is accepted only if it
 begins exactly where the one before it ended. The last accepted piece runs on to the file's end, so
 damage, or a payload that merely looks like a header, gives the same records as a sequential read.
+No record may be given out before all earlier pieces are known to be sound, so the bytes are read
+twice; their checksums are computed only the first time.
 """
 
 from __future__ import annotations
@@ -60,6 +62,7 @@ def split_large_files(files: DataFrame) -> DataFrame:
         start.alias("start"),
         F.when(F.lead("_accepted").over(in_file), stop).alias("stop"),
         (F.sum(n_frames).over(in_file) - n_frames).alias("n_frames"),
+        stop.alias("verified"),
     )
     pieces = (
         map_batches(ranges.repartition(n_ranges), probe, schema)

@@ -171,6 +171,32 @@ def test_every_badly_quoted_csv_line_stays_one_row(spark, tmp_path):
     assert_rows(read_csv(spark, f"{tmp_path}/out", 3), first_read)
 
 
+@pytest.mark.parametrize("n_columns", [1, 2])
+def test_control_characters_and_byte_order_marks_survive_a_copy(spark, tmp_path, n_columns):
+    firsts = ["#", "\x01", "\x1a", "\x00", "\x85\u2028", "NULL", *(f"\ufeff{number}" for number in range(30))]
+    (tmp_path / "in.csv").write_text("\n".join([*firsts, " \t\x0b", "", " ,\ufeff", ",x"]))
+    conversions.copy_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", n_columns, n_files=12)
+    expected = [*((first, None) for first in firsts), (" ", "\ufeff"), (None, "x")]
+    assert_rows(read_csv(spark, f"{tmp_path}/out"), [row[:n_columns] for row in expected])
+
+
+def test_resharding_over_the_input_is_refused(spark, tmp_path):
+    tfrecord.write_tfrecords(spark.range(5), f"{tmp_path}/train/old", shards=1)
+    files = tfrecord.list_files(spark, str(tmp_path)).withColumn("split", F.lit("valid"))
+    with pytest.raises(ValueError, match="must not hold"):
+        conversions.reshard(files, str(tmp_path))
+    assert frames_per_file(tmp_path / "train" / "old") == [5]
+
+
+def test_a_check_also_reports_empty_and_hidden_files(spark, tmp_path):
+    (tmp_path / "day 1" / "_old").mkdir(parents=True)
+    for name, content in {"a": plain.frame(b""), "b": b"", "_old/_c": b"cut"}.items():
+        (tmp_path / "day 1" / f"{name}.tfrecords").write_bytes(content)
+    (tmp_path / "day 1" / "_SUCCESS").touch()
+    statuses = tfrecord.check_files(tfrecord.list_every_file(spark, f"{tmp_path}/day*"))
+    assert_rows(statuses.select("status"), [("ok",), ("empty",), ("truncated",)])
+
+
 def test_object_store_settings_reach_hadoop_and_stay_out_of_logs():
     store = ObjectStore("http://store.invalid:9000", "made-up-id", "made-up-secret", region="nowhere-1")
     assert store.hadoop_options() == {
@@ -180,9 +206,25 @@ def test_object_store_settings_reach_hadoop_and_stay_out_of_logs():
         "fs.s3a.secret.key": "made-up-secret",
         "fs.s3a.path.style.access": "true",
     }
-    assert "made-up" not in repr(Storage(store=store))
-    file_system, path = Storage(store=store).resolve("s3a://bucket/a b")
-    assert (file_system.type_name, file_system.region, path) == ("s3", "nowhere-1", "bucket/a b")
+    assert "made-up" not in repr(store)
+
+
+def test_tasks_reach_each_bucket_with_the_settings_that_spark_uses_for_it(spark):
+    store = ObjectStore("store.invalid", "made-up-id", "made-up-secret", False, "nowhere-1", "made-up-token", ssl=False)
+    own = {"endpoint.region": "elsewhere-2", "connection.ssl.enabled": "true", "secret.key": "made-up-other"}
+    session = spark.newSession()
+    for name, value in (store.hadoop_options() | {f"fs.s3a.bucket.a.b.{key}": own[key] for key in own}).items():
+        session.conf.set(name, value)
+    storage = Storage.of(session)
+    assert "made-up" not in repr(storage) and ObjectStore.of_bucket(storage.s3_settings, "plain") == store
+
+    def reached(uri):
+        file_system, path = storage.resolve(uri)
+        options = file_system.__reduce__()[1][0]
+        return path, *(options[name] for name in ("region", "scheme", "secret_key", "session_token"))
+
+    assert reached("s3a://plain/a b") == ("plain/a b", "nowhere-1", "http", "made-up-secret", "made-up-token")
+    assert reached("s3a://a.b/c") == ("a.b/c", "elsewhere-2", "https", "made-up-other", "made-up-token")
 
 
 def test_paths_are_read_as_spark_reads_them():
