@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.tokens import is_sample
 from clickmill.models.click import ClickNetwork
-from clickmill.models.tensors import Tensors
 from clickmill.operators.parsing import parse_lines
 from clickmill.operators.scoring import ClickModel
 from clickmill.plans.serving import POINT_MODEL
 from clickmill.runtime import spread
 from clickmill.scratch import scratch_path
 from clickmill.sources import tfrecord
-from clickmill.sources.model_store import ModelStore, SavedModel, tensors_by_version
+from clickmill.sources.model_store import ModelStore, SavedModel, TensorsByVersion, stored_tensors
 from clickmill.sources.tables import read_spec, read_table
 
 
@@ -39,7 +38,7 @@ def record_files(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def click_model(spark: SparkSession, data_dir: str, name: str, version: int = 1) -> ClickModel:
-    tensors = tensors_by_version(read_table(spark, data_dir, "dense_weights"), name)[version]
+    tensors = stored_tensors(read_table(spark, data_dir, "dense_weights"), name, version)
     return ClickModel(
         ClickNetwork(name, tensors),
         read_spec(spark, data_dir).in_model,
@@ -48,8 +47,8 @@ def click_model(spark: SparkSession, data_dir: str, name: str, version: int = 1)
     )
 
 
-def point_models(spark: SparkSession, data_dir: str) -> dict[int, Tensors]:
-    return tensors_by_version(read_table(spark, data_dir, "dense_weights"), POINT_MODEL)
+def point_models(spark: SparkSession, data_dir: str) -> TensorsByVersion:
+    return TensorsByVersion(read_table(spark, data_dir, "dense_weights"), POINT_MODEL)
 
 
 def point_model_store(spark: SparkSession, data_dir: str) -> ModelStore:

@@ -17,7 +17,7 @@ from clickmill.queries.inputs import click_model, log_lines, point_model_store,
 from clickmill.runtime import concurrently
 from clickmill.scratch import scratch_path
 from clickmill.sources.literal import literal_table
-from clickmill.sources.model_store import ModelStore, SavedModel, tensors_by_version
+from clickmill.sources.model_store import ModelStore, SavedModel, TensorsByVersion
 from clickmill.sources.tables import read_spec, read_table
 
 
@@ -98,7 +98,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ModelStore(spark, scratch_path(spark, "models"))
 
     def save_and_describe(name: str) -> DataFrame:
-        for version, tensors in tensors_by_version(dense, name).items():
+        for version, tensors in TensorsByVersion(dense, name).items():
             store.save(SavedModel(name, tensors, version, tables={"embeddings": per_id} if name in TERMS else {}))
         return _tensor_summary(spark, store.load(name))
 

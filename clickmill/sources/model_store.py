@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator, Mapping
 from dataclasses import astuple, dataclass, field
 from functools import partial
 
@@ -40,11 +41,30 @@ def read_tensors(storage: Storage, folder: str) -> Tensors:
     return _tensors_of(storage.read_parquet(f"{folder}/tensors.parquet"))
 
 
-def tensors_by_version(dense_weights: DataFrame, name: str) -> dict[int, Tensors]:
-    """The versions of one model in a table with one row per model, version and tensor."""
-    rows = dense_weights.where(F.col("model_name") == name).toArrow()
-    versions = rows["model_version"].to_numpy()
-    return {int(version): _tensors_of(rows.filter(versions == version)) for version in np.unique(versions)}
+def stored_tensors(dense_weights: DataFrame, name: str, version: int) -> Tensors:
+    """One version of a model from a table with one row per model, version and tensor."""
+    rows = dense_weights.where((F.col("model_name") == name) & (F.col("model_version") == version)).toArrow()
+    if not len(rows):
+        raise KeyError(f"there is no version {version} of model {name!r}")
+    return _tensors_of(rows)
+
+
+class TensorsByVersion(Mapping[int, Tensors]):
+    """The ``stored_tensors`` of all versions of a model. Each is read only when it is asked for."""
+
+    def __init__(self, dense_weights: DataFrame, name: str) -> None:
+        self._read = partial(stored_tensors, dense_weights, name)
+        numbers = dense_weights.where(F.col("model_name") == name).select("model_version").distinct()
+        self._versions = sorted(row.model_version for row in numbers.collect())
+
+    def __getitem__(self, version: int) -> Tensors:
+        return self._read(version)
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self._versions)
+
+    def __len__(self) -> int:
+        return len(self._versions)
 
 
 @dataclass(frozen=True)
