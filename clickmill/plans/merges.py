@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickmill.features import FeatureSpec
 from clickmill.operators.history import latest_entries, run_name
 from clickmill.operators.vocabulary import new_entries
 from clickmill.sources import vocabulary_store
 from clickmill.sources.tables import SCHEMAS
-from clickmill.sources.versions import VersionedTable
+from clickmill.sources.versions import MergedTable, VersionedTable
 
 
 class VocabularyTable(VersionedTable):
@@ -29,12 +30,15 @@ class VocabularyTable(VersionedTable):
         return self.read_newest()
 
 
-class RunTable(VersionedTable):
+class RunTable:
     """The newest entry of every run, epoch and metric, with the run's name."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, f"{SCHEMAS['run_history']}, run_name string")
+        self._table = MergedTable(spark, folder, f"{SCHEMAS['run_history']}, run_name string", latest_entries)
 
     def merge(self, entries: DataFrame) -> None:
         """Merge a load of history entries. Neither the order of loads nor repeating one changes the outcome."""
-        self.commit(latest_entries(self.read_newest().unionByName(entries.withColumn("run_name", run_name()))))
+        self._table.merge(entries.withColumn("run_name", run_name()))
+
+    def read(self) -> DataFrame:
+        return self._table.current().to(StructType.fromDDL(self._table.schema))

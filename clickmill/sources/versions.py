@@ -7,15 +7,19 @@ A folder is meant for one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.sources.literal import literal_table
 from clickmill.sources.storage import Storage
 
+# This many folders of one tier are merged into one of the next.
+_TIER_SIZE = 4
+
 
 class VersionedFolder:
     """Version ``n`` lies in ``root/n`` and counts once the marker ``root/_committed/n`` exists."""
@@ -42,13 +46,16 @@ class VersionedFolder:
     def has(self, version: int) -> bool:
         return self.storage.exists(f"{self._markers}/{version}")
 
+    def note(self, version: int) -> str:
+        return self.storage.read_text(f"{self._markers}/{version}")
+
     @contextmanager
-    def writing(self, version: int) -> Iterator[str]:
-        """Give the folder of a new version, and commit it if the block ends without an error."""
+    def writing(self, version: int, note: str = "") -> Iterator[str]:
+        """Give the folder of a new version, and commit it with its ``note`` if the block ends without an error."""
         if self.has(version):
             raise FileExistsError(f"version {version} of {self.root} exists and cannot be changed")
         yield self.path(version)
-        self.storage.write_text(f"{self._markers}/{version}", "")
+        self.storage.write_text(f"{self._markers}/{version}", note)
 
 
 class VersionedTable(VersionedFolder):
@@ -58,8 +65,8 @@ class VersionedTable(VersionedFolder):
         super().__init__(spark, root)
         self.schema = schema
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        with self.writing(self.next_version() if version is None else version) as path:
+    def commit(self, rows: DataFrame, version: int | None = None, note: str = "") -> None:
+        with self.writing(self.next_version() if version is None else version, note) as path:
             rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(path)
 
     def read_newest(self) -> DataFrame:
@@ -72,3 +79,59 @@ class VersionedTable(VersionedFolder):
         if not versions:
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.path, versions))
+
+
+def _loads_in(number: int) -> int:
+    """How many loads the folder of load ``number`` stands for: the largest power of the tier size that divides it."""
+    return 1 if number % _TIER_SIZE else _TIER_SIZE * _loads_in(number // _TIER_SIZE)
+
+
+def covering(number: int) -> list[int]:
+    """The few folders that together stand for the loads 1 to ``number``."""
+    return [*covering(number - _loads_in(number)), number] if number > 0 else []
+
+
+def absorbed_by(number: int) -> list[int]:
+    """The folders whose rows go into that of load ``number``."""
+    return sorted(set(covering(number - 1)) - set(covering(number)))
+
+
+class MergedTable(VersionedTable):
+    """A table that grows load by load without being rewritten each time.
+
+    ``combine`` reduces the rows of one key to one, and may be applied in any grouping. A load writes
+    only its own rows. Every 4th also takes in the three before it, every 16th the three such folders
+    before those, and so on. So after ``n`` loads a row has been written at most ``1 + log4(n)`` times,
+    and the table lies in at most three times that many folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        super().__init__(spark, root, schema)
+        self._combine = combine
+
+    def merge(self, rows: DataFrame, note: str = "") -> None:
+        version = self.next_version()
+        self.commit(self._combine(self.read(absorbed_by(version)).unionByName(rows)), version, note)
+
+    def current(self, keys: DataFrame | None = None) -> DataFrame:
+        """The merged rows: all, or those that agree with a row of ``keys`` in its columns."""
+        versions = covering(self.newest() or 0)
+        rows = self.read(versions) if keys is None else self.read(versions).join(keys, keys.columns, "left_semi")
+        return self._combine(rows) if len(versions) > 1 else rows
+
+
+class UpdatedTable(MergedTable):
+    """A ``MergedTable`` in which a load's row replaces the earlier one of its ``key``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]) -> None:
+        def newest(rows: DataFrame) -> DataFrame:
+            others = F.struct(*(name for name in rows.columns if name not in key))
+            return rows.groupBy(*key).agg(F.max_by(others, "load_no").alias("row")).select(*key, "row.*")
+
+        super().__init__(spark, root, f"{schema}, load_no bigint", newest)
+
+    def merge(self, rows: DataFrame, note: str = "") -> None:
+        super().merge(rows.withColumn("load_no", F.lit(self.next_version())), note)
+
+    def current(self, keys: DataFrame | None = None) -> DataFrame:
+        return super().current(keys).drop("load_no")

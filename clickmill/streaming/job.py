@@ -8,8 +8,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickmill.sources.versions import VersionedTable
-
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,13 +34,6 @@ class StreamingJob:
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return triggered.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def _start_snapshots(
-        self,
-        totals: DataFrame,
-        table: VersionedTable,
-        every: str | None,
-        finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-    ) -> StreamingQuery:
-        """Save a running aggregate as a new version after each micro-batch. A repeated one saves the same again."""
-        writer = totals.writeStream.outputMode("complete")
-        return self._start(writer.foreachBatch(lambda current, _: table.commit(finish(current))), every)
+    def _start_updates(self, totals: DataFrame, save: Callable[[DataFrame], None], every: str | None) -> StreamingQuery:
+        """Save the rows of a running aggregate that each micro-batch changes. A repeated one saves the same again."""
+        return self._start(totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: save(rows)), every)

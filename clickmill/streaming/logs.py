@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.features import SPLITS, FeatureSpec
 from clickmill.functions.times import hour_start
-from clickmill.operators.encoding import encode
+from clickmill.operators.encoding import Encoder
 from clickmill.operators.log_reports import click_rate
 from clickmill.operators.parsing import feature_values, parse_lines, separate_lines, with_raw_values
 from clickmill.operators.vocabulary import largest_ids, number_values
@@ -19,7 +20,7 @@ from clickmill.runtime import concurrently, spread
 from clickmill.scratch import materialize, scratch_scope
 from clickmill.sources import tfrecord
 from clickmill.sources.tables import replace_table
-from clickmill.sources.versions import VersionedTable
+from clickmill.sources.versions import MergedTable, UpdatedTable
 from clickmill.streaming.job import StreamingJob
 
 _RECORDS_PER_SHARD = 100_000
@@ -37,7 +38,7 @@ class LogEncoder(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self.output = TrainingSet.under(folder)
-        self._vocabulary, self._spec, self._least_shards = vocabulary, spec, least_shards
+        self._encoder, self._spec, self._least_shards = Encoder(vocabulary, spec), spec, least_shards
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         return self._start(lines.writeStream.foreachBatch(self.append), every)
@@ -45,12 +46,12 @@ class LogEncoder(StreamingJob):
     def append(self, lines: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.spark, "portion"):
             samples, malformed = separate_lines(spread(lines))
+            records = self._encoder.encode_splits(samples.select("line_id", "split", "label", "tokens"))
 
             def write_split(split: str) -> None:
-                own = samples.where(F.col("split") == split).select("line_id", "label", "tokens")
-                encoded, folder = encode(own, self._vocabulary, self._spec), self.output.shard_folders[split]
-                shards = max(self._least_shards, own.count() // _RECORDS_PER_SHARD)
-                tfrecord.write_samples(encoded, self._spec, folder, shards, "append", f"batch-{batch_no:08d}")
+                n_samples, folder = samples.where(F.col("split") == split).count(), self.output.shard_folders[split]
+                shards = max(self._least_shards, n_samples // _RECORDS_PER_SHARD)
+                tfrecord.write_samples(records[split], self._spec, folder, shards, "append", f"batch-{batch_no:08d}")
 
             quarantine = partial(replace_table, malformed, f"{self.output.quarantine}/batch={batch_no}")
             concurrently(self.spark, quarantine, *(partial(write_split, split) for split in SPLITS))
@@ -63,7 +64,8 @@ class VocabularyGrower(StreamingJob):
     """Gives ids to the values that a base vocabulary lacks, and notes when each was first logged.
 
     A micro-batch commits only its new entries, and known ones that it saw at an earlier time. It
-    looks at all earlier commits first, so running it again adds nothing and no id is given twice.
+    looks its values up in the saved entries first, so running it again adds nothing. Each commit notes
+    the largest ids, from which the next one counts on, so no id is given twice.
     """
 
     _ENTRY = ("feature", "raw_value")
@@ -71,7 +73,7 @@ class VocabularyGrower(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, base: DataFrame, spec: FeatureSpec) -> None:
         super().__init__(spark, folder)
         schema = "feature string, raw_value string, first_logged_at timestamp_ntz, value_id bigint"
-        self._additions = VersionedTable(spark, f"{folder}/additions", schema)
+        self._additions = MergedTable(spark, f"{folder}/additions", schema, self._earliest)
         self._base, self._spec = base.select(*self._ENTRY, "value_id"), spec
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -80,19 +82,28 @@ class VocabularyGrower(StreamingJob):
     def merge(self, lines: DataFrame) -> None:
         values = feature_values(parse_lines(spread(lines.select("logged_at", "line"))), self._spec)
         seen = with_raw_values(values.groupBy("token").agg(F.min("logged_at").alias("first_logged_at")))
-        saved = self.read().withColumnRenamed("first_logged_at", "saved_at")
-        unknown = seen.join(self._base, list(self._ENTRY), "left_anti")
         with scratch_scope(self.spark, "portion"):
+            unknown = materialize(seen.join(self._base, list(self._ENTRY), "left_anti"))
+            saved = self._additions.current(unknown.select(*self._ENTRY))
+            saved = saved.withColumnRenamed("first_logged_at", "saved_at")
             found = materialize(unknown.join(saved, list(self._ENTRY), "left"))
             earlier = found.where("value_id IS NOT NULL AND NOT least(first_logged_at, saved_at) <=> saved_at")
             unnumbered = found.where("value_id IS NULL").drop("value_id")
-            new = number_values(unnumbered, largest_ids(self.vocabulary(), self._spec))
-            self._additions.commit(new.unionByName(earlier))
+            before, added = self._largest_ids(), dict(unnumbered.groupBy("feature").count().collect())
+            after = {name: largest + added.get(name, 0) for name, largest in before.items()}
+            entries = number_values(unnumbered, before).unionByName(earlier).drop("saved_at")
+            self._additions.merge(entries, json.dumps(after))
+
+    def _largest_ids(self) -> dict[str, int]:
+        noted = json.loads(self._additions.note(newest)) if (newest := self._additions.newest()) else {}
+        return noted if noted.keys() >= set(self._spec.names) else largest_ids(self._base, self._spec) | noted
+
+    def _earliest(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*self._ENTRY).agg(*(F.min(name).alias(name) for name in ("first_logged_at", "value_id")))
 
     def read(self) -> DataFrame:
         """The added entries."""
-        entries = self._additions.read_all().groupBy(*self._ENTRY)
-        return entries.agg(F.min("first_logged_at").alias("first_logged_at"), F.min("value_id").alias("value_id"))
+        return self._additions.current()
 
     def vocabulary(self) -> DataFrame:
         """The base and the added entries together."""
@@ -108,11 +119,11 @@ class HourlyClickRate(StreamingJob):
             "split string, hour_start timestamp_ntz, "
             "n_lines bigint, n_samples bigint, n_clicks bigint, click_rate double"
         )
-        self._table = VersionedTable(spark, f"{folder}/counts", schema)
+        self._table = UpdatedTable(spark, f"{folder}/counts", schema, ["split", "hour_start"])
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         counts = click_rate(lines, ["split", hour_start(F.col("logged_at")).alias("hour_start")])
-        return self._start_snapshots(counts, self._table, every)
+        return self._start_updates(counts, self._table.merge, every)
 
     def read(self) -> DataFrame:
-        return self._table.read_newest()
+        return self._table.current()

@@ -15,9 +15,9 @@ from clickmill.operators.metrics import binary_predictions, bucket_counts, metri
 from clickmill.operators.requests import answer
 from clickmill.operators.scoring import ClickModel
 from clickmill.runtime import map_batches, spread
-from clickmill.scratch import scratch_scope
+from clickmill.scratch import materialize, scratch_scope
 from clickmill.sources import tfrecord
-from clickmill.sources.versions import VersionedTable
+from clickmill.sources.versions import UpdatedTable, VersionedTable
 from clickmill.streaming.job import StreamingJob, state_on_disk
 
 
@@ -79,15 +79,21 @@ class ValidationMetrics(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "run_id bigint, n_rows bigint, log_loss double, auc double"
-        self._table = VersionedTable(spark, f"{folder}/metrics", schema)
+        counts = "run_id bigint, bucket int, n_positive bigint, n_negative bigint, loss_sum double"
+        self._buckets = UpdatedTable(spark, f"{folder}/buckets", counts, ["run_id", "bucket"])
+        figures = "run_id bigint, n_rows bigint, log_loss double, auc double"
+        self._table = UpdatedTable(spark, f"{folder}/metrics", figures, ["run_id"])
 
     def start(self, predictions: DataFrame, every: str | None = None) -> StreamingQuery:
-        def finish(buckets: DataFrame) -> DataFrame:
-            return metrics_of_buckets(buckets, ["run_id"]).withColumnRenamed("loss", "log_loss")
+        return self._start_updates(bucket_counts(binary_predictions(predictions), ["run_id"]), self._save, every)
 
-        running = bucket_counts(binary_predictions(predictions), ["run_id"])
-        return self._start_snapshots(running, self._table, every, finish)
+    def _save(self, changed: DataFrame) -> None:
+        """Save the changed counts, and the new figures of just their runs."""
+        with scratch_scope(self.spark, "portion"):
+            changed = materialize(changed)
+            self._buckets.merge(changed)
+            figures = metrics_of_buckets(self._buckets.current(changed.select("run_id")), ["run_id"])
+            self._table.merge(figures.selectExpr("run_id", "n_rows", "loss AS log_loss", "auc"))
 
     def read(self) -> DataFrame:
-        return self._table.read_newest()
+        return self._table.current()

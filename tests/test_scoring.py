@@ -62,7 +62,7 @@ def test_the_run_table_keeps_the_newest_entries_in_any_order_of_loads(spark, tab
     for load in ("entry_id % 2 = 1", "entry_id % 2 = 0", "entry_id % 2 = 1"):
         table.merge(entries.where(load))
     newest = run_sql(tables, f"WITH {runs_sql.LATEST_ENTRIES} SELECT * FROM latest")
-    assert_rows(table.read_newest().drop("run_name"), as_tuples(newest))
+    assert_rows(table.read().drop("run_name"), as_tuples(newest))
 
 
 def test_the_newest_complete_model_version_is_loaded_bit_for_bit(spark, tmp_path):
