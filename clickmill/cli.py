@@ -7,20 +7,25 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.features import STANDARD_SPEC, FeatureSpec
 from clickmill.models.click import TERMS, Architecture
 from clickmill.models.optimizers import OPTIMIZERS
 from clickmill.plans import click_model, conversions, image_classifier, point_classifier, serving
-from clickmill.plans.point_classifier import Trial
+from clickmill.plans.point_classifier import BATCH_SIZE, Trial
 from clickmill.plans.training_set import SHARDS, RawLogs, TrainingSet, build_training_set, list_split_files
 from clickmill.runtime import build_session
 from clickmill.sources import tfrecord
 from clickmill.sources.model_store import ModelStore
+from clickmill.sources.storage import Storage
 from clickmill.sources.tables import replace_table
 from clickmill.sources.text import read_logs
+from clickmill.sources.vocabulary_store import load_vocabulary
 from clickmill.training.click import ClickSettings
 
+_CLICK_OPTIONS = ("lr", "epochs", "batch_size", "l2_linear", "l2_embedding", "l2_dnn", "l2_cin", "dropout", "seed")
+
 
 def _spec(spark: SparkSession, args: Namespace) -> FeatureSpec:
     return FeatureSpec.from_table(spark.read.parquet(args.features)) if args.features else STANDARD_SPEC
@@ -28,7 +33,13 @@ def _spec(spark: SparkSession, args: Namespace) -> FeatureSpec:
 
 def _click_settings(args: Namespace) -> ClickSettings:
     architecture = Architecture(args.model, args.embedding_size, tuple(args.hidden_units))
-    return ClickSettings(architecture, args.lr, args.epochs, args.batch_size, args.l2)
+    options = {name: getattr(args, name) for name in _CLICK_OPTIONS}
+    return ClickSettings(architecture, lr_steps=tuple(args.lr_steps), **options)
+
+
+def _rate_step(text: str) -> tuple[int, float]:
+    epoch, rate = text.split(":")
+    return int(epoch), float(rate)
 
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
@@ -40,14 +51,17 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
 
 def train_clicks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit a click model on record files."""
-    paths = args.train, args.valid, args.manifests, args.models
-    return click_model.train_on_records(spark, *paths, _spec(spark, args), _click_settings(args))
+    paths, prepared = (args.train, args.valid, args.manifests, args.models), TrainingSet.under(args.manifests)
+    is_known = args.vocabulary or Storage.of(spark).exists(prepared.vocabulary)
+    vocabulary = load_vocabulary(spark, args.vocabulary or prepared.vocabulary) if is_known else None
+    fit = _spec(spark, args), _click_settings(args), vocabulary
+    return click_model.train_on_records(spark, *paths, *fit, checkpoint_folder=args.checkpoints)
 
 
 def logs_to_model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from raw click logs to a saved click model."""
-    logs = RawLogs(args.raw_train, args.raw_valid, args.numbered)
-    return click_model.logs_to_model(spark, logs, args.models, _spec(spark, args), _click_settings(args))
+    logs, shards = RawLogs(args.raw_train, args.raw_valid, args.numbered), (args.train_shards, args.valid_shards)
+    return click_model.logs_to_model(spark, logs, args.models, _spec(spark, args), _click_settings(args), *shards)
 
 
 def score_logs(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -56,10 +70,17 @@ def score_logs(spark: SparkSession, args: Namespace) -> DataFrame:
     return serving.score_logs(lines, ModelStore(spark, args.models).load(args.model).as_click_model(), args.target)
 
 
+def evaluate_records(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Measure the newest version of a click model on record files: log loss and AUC for each folder."""
+    files = tfrecord.list_files(spark, args.records).withColumn("folder", F.regexp_replace("file_path", "/[^/]*$", ""))
+    model = ModelStore(spark, args.models).load(args.model).as_click_model()
+    return serving.evaluate_on_records(files, model, ["folder"], args.target)
+
+
 def train_points(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one trial of the point classifier on a Parquet table of labelled points."""
     trial = Trial(args.optimizer, args.lr, args.hidden_units)
-    return point_classifier.train(spark.read.parquet(args.points), args.models, trial)
+    return point_classifier.train(spark.read.parquet(args.points), args.models, trial, batch_size=args.batch_size)
 
 
 def train_images(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -89,7 +110,7 @@ def reshard(spark: SparkSession, args: Namespace) -> None:
 
 def check_records(spark: SparkSession, args: Namespace) -> DataFrame:
     """Verify record files, write a table with the status of each, and count them by status."""
-    statuses = replace_table(tfrecord.check_files(tfrecord.list_files(spark, args.records)), args.target)
+    statuses = replace_table(tfrecord.check_files(tfrecord.list_every_file(spark, args.records)), args.target)
     return statuses.groupBy("status").count()
 
 
@@ -117,16 +138,20 @@ def _parser() -> ArgumentParser:
         "model": model,
         "embedding_size": default(Architecture.embedding_size),
         "hidden_units": default(0, nargs="+", default=Architecture.hidden_units),
-        **{name: default(getattr(ClickSettings, name)) for name in ("lr", "epochs", "batch_size", "l2")},
+        **{name: default(getattr(ClickSettings, name)) for name in _CLICK_OPTIONS},
+        "lr_steps": {"type": _rate_step, "nargs": "+", "default": (), "help": "EPOCH:RATE from which a rate applies"},
     }
     shards = {"train_shards": default(SHARDS), "valid_shards": default(SHARDS)}
-    trial = {"lr": default(Trial.lr), "hidden_units": default(Trial.hidden_units)}
+    trial = {"lr": default(Trial.lr), "hidden_units": default(Trial.hidden_units), "batch_size": default(BATCH_SIZE)}
+    vocabulary = {"help": "saved with the model so that it can score raw logs; default: MANIFESTS/vocabulary, if any"}
+    checkpoints = {"help": "folder for the state after each epoch, from which a stopped fit goes on"}
 
     raw_logs = "raw_train raw_valid"
     command(prepare, f"{raw_logs} train valid metadata", features=features, numbered=numbered, strict=strict, **shards)
-    command(train_clicks, "train valid manifests models", **fitting)
-    command(logs_to_model, f"{raw_logs} models", numbered=numbered, **fitting)
+    command(train_clicks, "train valid manifests models", vocabulary=vocabulary, checkpoints=checkpoints, **fitting)
+    command(logs_to_model, f"{raw_logs} models", numbered=numbered, **fitting, **shards)
     command(score_logs, "logs models target", numbered=numbered, model=model)
+    command(evaluate_records, "records models target", model=model)
     command(train_points, "points models", optimizer=default(Trial.optimizer, choices=OPTIMIZERS), **trial)
     command(train_images, "images checkpoints models")
     command(answer_requests, "requests models responses quarantine")

@@ -52,6 +52,12 @@ def _add_up(targets: np.ndarray, values: np.ndarray, n_targets: int) -> np.ndarr
     return np.stack(sums, axis=-1, dtype=values.dtype)
 
 
+def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the sum of each one's rows of ``values``."""
+    targets, distinct = pd.factorize(keys)
+    return distinct, _add_up(targets, values, len(distinct))
+
+
 @dataclass(frozen=True)
 class Bags:
     """Which weight rows each sample uses.
@@ -102,6 +108,14 @@ class Bags:
         elements = self.bag[own] - start * self.n_multis, self.element_rows[own], self.share[own]
         return Bags(self.single_rows[samples], self.n_multis, bounds - bounds[0], *elements)
 
+    def _uses(self) -> np.ndarray:
+        return np.concatenate([self.single_rows.ravel(), self.element_rows])
+
+    def rows(self) -> np.ndarray:
+        """The distinct rows that ``pool`` reads."""
+        rows = pd.unique(self._uses())
+        return rows[rows != NO_ROW]
+
     def pool(self, cells: np.ndarray) -> np.ndarray:
         """An array of sample x feature x cell: a single feature's own row, and the mean of a list's rows."""
         elements = cells.take(self.element_rows, axis=0) * self.share[:, None]
@@ -113,6 +127,5 @@ class Bags:
         n_singles, width = self.single_rows.shape[1], d_pooled.shape[2]
         d_singles = d_pooled[:, :n_singles].reshape(-1, width)
         d_elements = d_pooled[:, n_singles:].reshape(-1, width).take(self.bag, axis=0) * self.share[:, None]
-        targets, rows = pd.factorize(np.concatenate([self.single_rows.ravel(), self.element_rows]))
-        gradients = _add_up(targets, np.concatenate([d_singles, d_elements]), len(rows))
+        rows, gradients = sums_by_key(self._uses(), np.concatenate([d_singles, d_elements]))
         return rows[rows != NO_ROW], gradients[rows != NO_ROW]

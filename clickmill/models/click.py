@@ -71,6 +71,16 @@ class Gradients(NamedTuple):
     cells: np.ndarray
 
 
+class Dropout(NamedTuple):
+    """While fitting, silences a random ``share`` of a layer's units and scales the others up."""
+
+    share: float = 0.0
+    random: np.random.Generator | None = None
+
+    def __call__(self, signal: np.ndarray) -> np.ndarray:
+        return signal * (self.random.random(signal.shape) >= self.share) / (1 - self.share) if self.share else signal
+
+
 @dataclass(frozen=True)
 class ClickNetwork:
     """The dense part of a click model. Its tensors tell how many layers it has."""
@@ -78,6 +88,7 @@ class ClickNetwork:
     name: str
     tensors: Tensors
     attention_heads: int = Architecture.attention_heads
+    dropout: Dropout = Dropout()
 
     def with_tensors(self, tensors: Tensors) -> ClickNetwork:
         return replace(self, tensors=tensors)
@@ -136,13 +147,14 @@ def _deep(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray, Backw
     tensors, layers = network.tensors, network.layers("dnn{}_kernel")
     signals = [vectors.reshape(len(vectors), -1)]
     for k in layers:
-        signals.append(relu(signals[-1] @ tensors[f"dnn{k}_kernel"] + tensors[f"dnn{k}_bias"]))
+        signals.append(network.dropout(relu(signals[-1] @ tensors[f"dnn{k}_kernel"] + tensors[f"dnn{k}_bias"])))
 
     def backward(d_value: np.ndarray, gradients: Tensors) -> np.ndarray:
         gradients["dnn_out"] = d_value @ signals[-1]
         d_signal = d_value[:, None] * tensors["dnn_out"]
         for k in reversed(layers):
             d_signal *= signals[k] > 0
+            d_signal /= 1 - network.dropout.share
             gradients[f"dnn{k}_kernel"] = signals[k - 1].T @ d_signal
             gradients[f"dnn{k}_bias"] = d_signal.sum(axis=0)
             d_signal = d_signal @ tensors[f"dnn{k}_kernel"].T

@@ -27,10 +27,12 @@ from clickmill.sources.run_log import RunLog
 from clickmill.sources.tables import replace_table
 from clickmill.training import quality
 from clickmill.training.dense import Batching, Learner, descend, feature_matrix, run_epoch
-from clickmill.training.totals import Totals
+from clickmill.training.totals import Totals, merge
 from clickmill.training.waves import Layout, Waves
 
-_BATCHING = Batching(batch_size=256, least_steps=66, may_shrink=True)
+BATCH_SIZE = 256
+
+_LEAST_STEPS = 66
 _BLOCK_ROWS = 1 << 18
 
 
@@ -101,16 +103,16 @@ class Study:
         tallies = ({name: values[number] for name, values in stacked.items()} for number in range(len(models)))
         return [Outcome(tensors, quality.mean_loss(own), quality.auc(own)) for tensors, own in zip(models, tallies)]
 
-    def run(self, trials: Sequence[Trial], epochs: int) -> Iterator[list[Outcome]]:
+    def run(self, trials: Sequence[Trial], epochs: int, batch_size: int = BATCH_SIZE) -> Iterator[list[Outcome]]:
         """Fit the trials side by side, and give and log their outcomes after each epoch."""
         counts = {"n_train": self.data.n_train, "n_valid": self.data.n_valid, "n_unusable": self.n_unusable}
-        logs = [RunLog.start(self.spark, self.folder, POINT_MODEL, asdict(trial) | counts) for trial in trials]
-        first_wave, *_ = self._train
-        medians = first_wave.add_up(_block_median)
+        shared, batching = {"batch_size": batch_size} | counts, Batching(batch_size, _LEAST_STEPS, may_shrink=True)
+        logs = [RunLog.start(self.spark, self.folder, POINT_MODEL, asdict(trial) | shared) for trial in trials]
+        medians = merge(wave.add_up(_block_median) for wave in self._train)
         centre = medians["median"] / medians["n_blocks"] if medians else np.zeros(POINT_WIDTH)
         learners = [trial.start(centre, self.seed) for trial in trials]
         for epoch in range(epochs):
-            learners = run_epoch(self._train, learners, _BATCHING, epoch)
+            learners = run_epoch(self._train, learners, batching, epoch)
             outcomes = self.validate([learner.tensors for learner in learners])
             for log, outcome in zip(logs, outcomes):
                 log.record(epoch, {"val_loss": outcome.val_loss, "val_auc": outcome.val_auc})
@@ -121,10 +123,12 @@ class Study:
         return ModelStore(self.spark, self.folder).save_and_reload(SavedModel(POINT_MODEL, tensors)).tensors
 
 
-def train(points: DataFrame, model_folder: str, trial: Trial = Trial(), epochs: int = 5) -> DataFrame:
+def train(
+    points: DataFrame, model_folder: str, trial: Trial = Trial(), epochs: int = 5, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Run one trial and save its model. Returns every usable point's ``split`` and ``probability`` of label 1."""
     with Study(points, model_folder) as study:
-        *_, (outcome,) = study.run([trial], epochs)
+        *_, (outcome,) = study.run([trial], epochs, batch_size)
     scores = probability(study.keep(outcome.tensors))
     return study.data.rows.select("point_id", "label", "split", scores.alias("probability"))
 
@@ -133,10 +137,12 @@ def grid(optimizers: Sequence[str], rates: Sequence[float], hidden_units: Sequen
     return [Trial(*settings) for settings in product(optimizers, rates, hidden_units)]
 
 
-def sweep(points: DataFrame, model_folder: str, trials: Sequence[Trial], epochs: int = 5) -> DataFrame:
+def sweep(
+    points: DataFrame, model_folder: str, trials: Sequence[Trial], epochs: int = 5, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Fit all trials on one split, write and return the table of their results, and save the best by AUC."""
     with Study(points, model_folder) as study:
-        *_, outcomes = study.run(trials, epochs)
+        *_, outcomes = study.run(trials, epochs, batch_size)
     best = max(outcomes, key=lambda outcome: outcome.rank)
     study.keep(best.tensors)
     counts = study.data.n_train, study.data.n_valid
@@ -157,6 +163,7 @@ def train_until_no_gain(
     trial: Trial = Trial(),
     rule: EarlyStopping = EarlyStopping(),
     max_epochs: int = 50,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Fit until the validation AUC stops improving, and save the weights of the last epoch that improved it.
 
@@ -164,7 +171,7 @@ def train_until_no_gain(
     """
     history, best = [], 0
     with Study(points, model_folder) as study:
-        for epoch, (outcome,) in enumerate(study.run([trial], max_epochs)):
+        for epoch, (outcome,) in enumerate(study.run([trial], max_epochs, batch_size)):
             history.append(outcome)
             if rule.improves(outcome.rank, history[best].rank):
                 best = epoch
@@ -184,8 +191,7 @@ def continue_training(
 ) -> SavedModel:
     """Continue a saved version by full-batch gradient descent on all usable points, and save the next version."""
     inputs, start = usable_points(points, "double"), cast(store.load(POINT_MODEL, version).tensors, np.float64)
-    # A step is so little work per point that few, full blocks are faster than one for every core.
-    layout = Layout.plan(store.spark, inputs.count(), _BLOCK_ROWS, workers=2).as_one_wave()
+    layout = Layout.plan(store.spark, inputs.count(), _BLOCK_ROWS).as_one_wave()
     with Waves(inputs, ["point_id"], ["label", "features"], layout) as (all_points,):
         tensors = descend(all_points, network.gradients, start, steps, lr)
     return store.save_and_reload(SavedModel(POINT_MODEL, tensors, settings={"continues": version}))

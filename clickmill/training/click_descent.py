@@ -29,7 +29,7 @@ from clickmill.training import quality
 from clickmill.training.click import measure_block
 from clickmill.training.totals import Totals
 from clickmill.training.waves import Layout, Wave, Waves
-from clickmill.training.weight_tables import Rule, WeightTable
+from clickmill.training.weight_tables import RowSums, table_for_full_steps
 
 _BLOCK_ROWS = 1 << 15
 
@@ -47,8 +47,7 @@ def _block_gradient(
     """A block's part of the gradient of the mean loss over all train samples."""
     share, labels = len(block) / n_train, block["label"].to_numpy()
     gradients = network.gradients(Bags.of(block["tokens"], spec, rows), rows.cells, labels)
-    changes = np.zeros_like(rows.cells[:-1])
-    changes[gradients.rows] = share * gradients.cells
+    changes = RowSums(rows.tokens[gradients.rows], share * gradients.cells)
     return {"dense": share * gradients.dense, "changes": changes} | quality.tally(labels, gradients.probabilities)
 
 
@@ -102,7 +101,7 @@ def descend(
             return wave
 
         train, valid = map(lay_out, SPLITS)
-        table = resources.enter_context(closing(WeightTable.open(rows, model.spec, model.embedding_size, np.float64)))
+        table = resources.enter_context(closing(table_for_full_steps(rows, model.spec, 1 + model.embedding_size)))
         for step in range(done, settings.steps + 1):
             network, penalty = model.network.with_vector(dense[0].copy()), settings.l2 * table.square_sum()
             measure = partial(measure_block, network, model.spec)
@@ -110,8 +109,8 @@ def descend(
             if step == settings.steps:
                 sums = table.visit(train, measure)
             else:
-                rule = Rule(1 + model.embedding_size, partial(_step_rows, settings, step + 1))
-                sums = table.update(train, partial(_block_gradient, network, model.spec, counts.get(TRAIN)), rule)
+                rule = partial(_step_rows, settings, step + 1)
+                sums = table.step_all(train, partial(_block_gradient, network, model.spec, counts.get(TRAIN)), rule)
             log.record(step, {"train_loss": quality.mean_loss(sums), "valid_loss": valid_loss, "penalty": penalty})
             if step < settings.steps:
                 adam(dense, sums.get("dense", 0.0), settings.lr, step + 1)

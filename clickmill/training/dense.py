@@ -83,6 +83,8 @@ def _fit_block(learners: Sequence[Learner], batching: Batching, epoch: int, bloc
 
 def run_epoch(waves: Waves, learners: Sequence[Learner], batching: Batching, epoch: int) -> Sequence[Learner]:
     """Take all learners through every row. They share the pass, so a grid of trials reads the data once."""
+    # The least number of steps is meant for the epoch, so a large input keeps its batches and is read just once.
+    batching = replace(batching, least_steps=math.ceil(batching.least_steps / waves.layout.waves))
     bounds = np.cumsum([len(learner.as_vector()) for learner in learners])[:-1]
     for wave in waves:
         if sums := wave.add_up(partial(_fit_block, learners, batching, epoch)):

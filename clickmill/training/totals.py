@@ -1,10 +1,10 @@
-"""What workers report: named numbers and arrays of a fixed size, which are added up over all blocks."""
+"""What workers report: named numbers and arrays, which are added up over all blocks."""
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +31,14 @@ def as_cell(totals: Totals) -> pa.Array:
     return pa.array([pickle.dumps(totals)])
 
 
-def _merge_batches(batches: Iterable[pa.RecordBatch]) -> Totals:
-    return merge(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["totals"])
-
-
 def add_up(reports: DataFrame, n_reports: int) -> Totals:
-    """The sums of a ``totals`` column, formed in a tree of tasks."""
+    """The sums of a ``totals`` column. Many reports are added up in a tree of tasks."""
+    reports = reports.select("totals")
+    if n_reports <= _FAN_IN:
+        return merge(pickle.loads(cell.as_buffer()) for cell in reports.toArrow()["totals"])
+    per_task = reports.rdd.mapPartitions(lambda rows: [merge(pickle.loads(row.totals) for row in rows)])
+    return per_task.treeAggregate({}, _add, _add, depth=math.ceil(math.log(n_reports, _FAN_IN)))
 
-    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"totals": as_cell(_merge_batches(batches))})
 
-    reports = reports.select("totals")
-    while n_reports > _FAN_IN:
-        n_reports = math.ceil(n_reports / _FAN_IN)
-        reports = map_batches(reports.repartition(n_reports), combine, SCHEMA)
-    return _merge_batches(reports.toArrow().to_batches())
+def _add(left: Totals, right: Totals) -> Totals:
+    return merge([left, right])

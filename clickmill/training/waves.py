@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from clickmill.operators.sampling import draw
 from clickmill.runtime import map_batches
 from clickmill.scratch import Scratch
+from clickmill.sources.storage import Storage
 from clickmill.training import totals
 from clickmill.training.totals import Totals
 
@@ -57,13 +59,14 @@ class Waves:
     """Dealt rows that are read again in every epoch. Use it in a ``with`` block.
 
     A row's ``draw``, ``wave`` and ``block`` depend only on its ``keys``. A single wave is cached,
-    and recomputed if an executor is lost. Several are written to the shared folder, partitioned
-    so that each reads only its own files.
+    and recomputed if an executor is lost. Several are written to the shared folder, block by block,
+    and a worker reads its block from there. Either way the rows are shuffled only once.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str | Column], columns: Sequence[str], layout: Layout) -> None:
         self.layout = layout
         self.scratch = Scratch(rows.sparkSession, "waves")
+        self.storage, self.folder = Storage.of(rows.sparkSession), self.scratch.new_path("blocks")
         n_blocks = layout.blocks_per_wave
         place = f"pmod(draw, {n_blocks * layout.waves})"
         dealt = rows.select(*columns, draw(0, F.lit("deal"), *keys).alias("draw")).selectExpr(
@@ -72,7 +75,8 @@ class Waves:
         if layout.waves == 1:
             self.rows = dealt.repartitionById(layout.workers, "block").persist()
         else:
-            self.rows = self.scratch.materialize(dealt.repartition("wave", "block"), "wave")
+            dealt.repartition("wave", "block").write.partitionBy("wave", "block").parquet(self.folder)
+            self.rows = rows.sparkSession.read.schema(dealt.schema).parquet(self.folder)
 
     def __iter__(self) -> Iterator[Wave]:
         return (Wave(self, number) for number in range(self.layout.waves))
@@ -99,23 +103,36 @@ class Wave:
         return self.source.layout.blocks_per_wave
 
     @property
-    def rows(self) -> DataFrame:
-        """The wave's rows, in one partition per worker."""
+    def tickets(self) -> DataFrame:
+        """What the workers are handed, in one partition each: the rows of a cached wave, or their blocks' numbers."""
         if self.source.layout.waves == 1:
             return self.source.rows
-        return self.source.rows.where(F.col("wave") == self.number).repartitionById(self.workers, "block")
+        numbers = self.source.rows.sparkSession.range(self.workers, numPartitions=self.workers)
+        return numbers.selectExpr("int(id) AS block", "id AS number")
+
+    @property
+    def loader(self) -> Callable[[pa.Table], pa.Table | None]:
+        """The function with which a task turns its tickets into its block, if that has any rows."""
+        if self.source.layout.waves == 1:
+            return lambda rows: rows
+        return partial(_stored_block, self.source.storage, f"{self.source.folder}/wave={self.number}")
 
     def add_up(self, work: Callable[[pa.Table], Totals]) -> Totals:
         """Call ``work`` on every block that has rows, and add up what it returns."""
-        has_several = self.source.layout.blocks_per_worker > 1
+        has_several, load = self.source.layout.blocks_per_worker > 1, self.loader
 
         def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A worker has several blocks only where no weights change, and then any rows may form one.
-            blocks = ([batch] for batch in batches) if has_several else [list(batches)]
-            sums = totals.merge(work(pa.Table.from_batches(block)) for block in blocks if block)
-            yield pa.record_batch({"totals": totals.as_cell(sums)})
+            groups = ([batch] for batch in batches) if has_several else [list(batches)]
+            blocks = (load(pa.Table.from_batches(group)) for group in groups if group)
+            yield pa.record_batch({"totals": totals.as_cell(totals.merge(work(block) for block in blocks if block))})
+
+        return totals.add_up(map_batches(self.tickets, report, totals.SCHEMA), self.workers)
+
 
-        return totals.add_up(map_batches(self.rows, report, totals.SCHEMA), self.workers)
+def _stored_block(storage: Storage, wave_folder: str, ticket: pa.Table) -> pa.Table | None:
+    path = f"{wave_folder}/block={ticket['number'][0]}"
+    return storage.read_parquet(path) if storage.exists(path) else None
 
 
 def epoch_order(block: pa.Table, epoch: int) -> np.ndarray:

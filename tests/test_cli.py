@@ -4,7 +4,9 @@ import os
 
 from clickmill.cli import main
 from clickmill.features import FeatureSpec
+from clickmill.operators.history import best_trials
 from clickmill.sources.model_store import ModelStore
+from clickmill.sources.run_log import read_history
 from tests.support.odd_rows import line
 
 
@@ -15,8 +17,9 @@ def run(folder, command: str) -> None:
 def test_from_logs_to_scores(spark, tmp_path, capsys):
     FeatureSpec.of(single=[1], multi={51: 2}).to_table(spark).write.parquet(f"{tmp_path}/features")
     (tmp_path / "logs").write_text("\n".join(line(no % 2, (1, 1 + no % 2), (51, no)) for no in range(40)))
-    fitting = "--features ~/features --hidden-units 4 4 --epochs 1"
-    run(tmp_path, f"logs-to-model ~/logs ~/logs ~/models {fitting}")
+    fitting = "--features ~/features --hidden-units 4 4 --epochs 1 --lr-steps 0:0.5 --l2-linear 0.1"
+    run(tmp_path, f"logs-to-model ~/logs ~/logs ~/models {fitting} --train-shards 3")
+    assert len(os.listdir(tmp_path / "models" / "training_set" / "train")) == 3
     run(tmp_path, "score-logs ~/logs ~/models ~/scores")
     assert spark.read.parquet(f"{tmp_path}/scores").count() == 40
 
@@ -24,12 +27,20 @@ def test_from_logs_to_scores(spark, tmp_path, capsys):
     run(tmp_path, "reshard ~/train ~/valid ~/even --shards 3")
     run(tmp_path, "check-records ~/even ~/statuses")
     assert "ok|    6" in capsys.readouterr().out
-    run(tmp_path, f"train-clicks ~/even/train ~/even/valid ~/about ~/models {fitting}")
+    run(tmp_path, f"train-clicks ~/even/train ~/even/valid ~/about ~/models {fitting} --checkpoints ~/epochs")
     assert ModelStore(spark, f"{tmp_path}/models").versions("deepfm") == [1, 2]
+    run(tmp_path, "score-logs ~/logs ~/models ~/newer-scores")
+    run(tmp_path, "evaluate-records ~/even ~/models ~/figures")
+    assert spark.read.parquet(f"{tmp_path}/newer-scores").count() == 40
+    assert [row.n_records for row in spark.read.parquet(f"{tmp_path}/figures").collect()] == [40, 40]
+    history = read_history(spark, f"{tmp_path}/models", study_id=1)
+    assert best_trials(history).first().optimizer == "Adam"
+    assert history.where("metric = 'lr'").first().metric_value == 0.5
 
 
 def test_from_points_to_responses(spark, tables, tmp_path):
-    run(tmp_path, f"train-points {tables}/labelled_points.parquet ~/models --optimizer SGD --hidden-units 5")
+    trial = "--optimizer SGD --hidden-units 5 --batch-size 8"
+    run(tmp_path, f"train-points {tables}/labelled_points.parquet ~/models {trial}")
     run(tmp_path, f"answer-requests {tables}/predict_requests.parquet ~/models ~/responses ~/refused")
     assert ModelStore(spark, f"{tmp_path}/models").load("points").tensors["hidden_kernel"].shape == (2, 5)
     assert spark.read.json(f"{tmp_path}/responses").columns == ["model_version", "predictions", "request_id"]

@@ -1,5 +1,7 @@
 """Every network's gradient against finite differences of its loss."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from clickmill.features import FeatureSpec
 from clickmill.models import images, points
 from clickmill.models.bags import Bags, WeightRows
-from clickmill.models.click import TERMS, Architecture
+from clickmill.models.click import TERMS, Architecture, Dropout
 from clickmill.models.tensors import shapes_of, unflatten
 from tests.support.odd_rows import token
 
@@ -43,6 +45,17 @@ def test_click_models(name):
     assert_gradients(loss, network.tensors | {"rows": rows.cells[:-1]}, gradients)
 
 
+def test_deep_layers_with_dropout():
+    network = Architecture(hidden_units=(6, 5)).new_network(3, seed=0)
+    tensors = {name: cells + 0.05 for name, cells in network.tensors.items()}
+    pooled = np.random.default_rng(0).normal(size=(20, 3, 5))
+
+    def forward(own):
+        return replace(network, tensors=own, dropout=Dropout(0.3, np.random.default_rng(5))).forward(pooled)
+
+    assert_gradients(lambda own: forward(own)[0]["logit"].sum(), tensors, forward(tensors)[1](np.ones(20))[0])
+
+
 def test_point_classifier():
     random = np.random.default_rng(0)
     inputs, labels = 3 * random.normal(size=(30, 2)), random.integers(2, size=30)
