@@ -82,7 +82,8 @@ def test_whole_documents_are_repeated_or_dropped(spark):
 
 def test_the_query_meets_its_targets(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    docs = [(row["doc_id"], len(row["text"].encode().split()), row["source"]) for row in table_rows(folder, "documents")]
+    rows = table_rows(folder, "documents")
+    docs = [(row["doc_id"], len(row["text"].encode().split()), row["source"]) for row in rows]
     sizes = {name: sum(size for _, size, source in docs if source == name) for name in sorted({d[2] for d in docs})}
     weights = [(5, 2, 1)[at % 3] for at in range(len(sizes))]
     targets = dict(zip(sizes, reshared(1.5 * sum(sizes.values()), weights, [2.0 * size for size in sizes.values()])))

@@ -26,7 +26,8 @@ def brute_force(asked, rows, k=10):
 
 def clusters(n_rows, n_clusters):
     draws = np.random.default_rng(0)
-    return draws.normal(size=(n_clusters, 16))[draws.integers(n_clusters, size=n_rows)] + draws.normal(0, 0.05, (n_rows, 16))
+    centres = draws.normal(size=(n_clusters, 16))
+    return centres[draws.integers(n_clusters, size=n_rows)] + draws.normal(0, 0.05, (n_rows, 16))
 
 
 def test_probes_come_in_the_order_of_their_chances():

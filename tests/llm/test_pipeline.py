@@ -11,7 +11,13 @@ from tests.support.compare import as_tuples, assert_rows
 
 CLEAN = [(number, prose(number, 600), "north", f"source{number % 3}") for number in range(60)]
 # Made up: two pieces of junk, an exact and a near copy, and a text that quotes the benchmark.
-PLANTED = {100: "BUY!! " * 80, 101: None, 102: CLEAN[1][1], 103: CLEAN[2][1].lower(), 104: f"{prose(70)} {prose(99, 30)}"}
+PLANTED = {
+    100: "BUY!! " * 80,
+    101: None,
+    102: CLEAN[1][1],
+    103: CLEAN[2][1].lower(),
+    104: f"{prose(70)} {prose(99, 30)}",
+}
 
 
 @pytest.fixture(scope="module")

@@ -16,8 +16,7 @@ from tests.support.compare import as_tuples, assert_rows
 def junk(seed):
     """Prose that is corrupted on purpose, in one of four ways."""
     words = prose(seed).split()
-    spoilers = [lambda word: f"{word}###", lambda word: f"{word.upper()}!!", lambda word: f"{word} |", lambda _: words[0]]
-    return " ".join(map(spoilers[seed % 4], words))
+    return " ".join([f"{word}###", f"{word.upper()}!!", f"{word} |", words[0]][seed % 4] for word in words)
 
 
 def test_expectation_maximisation_recovers_the_accuracies():
@@ -47,7 +46,8 @@ def test_a_clean_corpus_is_kept_whole_and_its_layout_does_not_matter(spark):
 
 def test_a_sample_keeps_its_bounds_and_counts_copies_once(spark):
     texts = spark.range(3000).selectExpr("if(id % 3 = 0, 'copy', repeat(string(id), 5)) AS text")
-    by_rows, by_size = (bounded_sample(texts, F.length("text"), *bounds, seed=0) for bounds in [(200, 10**6), (999, 4000)])
+    by_rows = bounded_sample(texts, F.length("text"), max_rows=200, max_size=10**6, seed=0)
+    by_size = bounded_sample(texts, F.length("text"), max_rows=999, max_size=4000, seed=0)
     assert 170 < by_rows.distinct().count() == by_rows.count() <= 200
     assert 3400 < sum(len(row.text) for row in by_size.collect()) <= 4000
 

@@ -1,7 +1,7 @@
 """Fingerprints, their self-join and the groups that it gives."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -61,14 +61,15 @@ def test_crowded_tries_are_split_without_losing_a_link(spark):
     sizes = [row["count"] for row in members.groupBy("mask", "prefix").count().collect()]
     assert max(sizes) <= 40 and sum(sizes) == n_members > 4 * len(values)
 
-    roots = smallest_reachable(values, ((a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() < 4))
+    close = ((a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= 3)
+    roots = smallest_reachable(values, close)
     found = connected_components(hamming.hamming_links(table, 3, max_trie=40))
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
 def test_components_of_chains_and_of_a_hub(spark):
     shuffled = random.Random(0).sample(range(1000, 1200), 200)
-    pairs = [*zip(range(99), range(1, 100)), *zip(shuffled, shuffled[1:]), *((2500, node) for node in range(2000, 2400))]
+    pairs = [*pairwise(range(100)), *pairwise(shuffled), *((2500, node) for node in range(2000, 2400))]
     edges = literal_table(spark, [(max(pair), min(pair)) for pair in pairs], EDGES)
     roots = smallest_reachable({node for pair in pairs for node in pair}, pairs)
     assert_rows(connected_components(edges, edges_per_task=100), [row for row in roots.items() if row[0] != row[1]])

@@ -39,7 +39,8 @@ def test_unlabelled_toxic_texts_and_new_inflections_are_caught(spark):
     rows = [(number, insulting(number) if number % 5 == 0 else prose(number)) for number in range(600)]
     docs = texts_table(spark, rows)
     model = fit_toxicity_model(docs.where("doc_id % 15 = 0"), docs, prior=0.2)
-    new = [(1000, insulting(1000, ["ery"]).upper()), (1005, f"{prose(7, 3000)} {insulting(8)}"), (1001, None), (1002, "")]
+    new = [(1000, insulting(1000, ["ery"]).upper()), (1005, f"{prose(7, 3000)} {insulting(8)}")]
+    new += [(1001, None), (1002, ""), (1003, prose(9, 30_000))]
     scored = score_toxicity(texts_table(spark, rows + new), model)
     assert_rows(scored.select("doc_id", "predicted"), [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows + new])
 
