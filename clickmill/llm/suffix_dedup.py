@@ -31,10 +31,12 @@ from clickmill.llm.suffix_repeats import SPAN, repeated_spans, split_copies, who
 from clickmill.llm.suffix_runs import PLACE, Run, Suffix, decode_run, encode_run, merge_runs
 from clickmill.llm.texts import BLOCK_BYTES, SpanHasher, Texts, blocks
 from clickmill.runtime import map_batches
+from clickmill.scratch import materialize, shuffles_freed
 
-_PIECES = "group long, lengths binary, places binary, data binary, settled binary"
-_PIECE_FIELDS = pa.schema({"group": pa.int64(), **dict.fromkeys(["lengths", "places", "data", "settled"], pa.binary())})
+_PIECES = "group int, lengths binary, places binary, data binary, settled binary"
+_PIECE_FIELDS = pa.schema({"group": pa.int32(), **dict.fromkeys(["lengths", "places", "data", "settled"], pa.binary())})
 _CUT = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
+_SPANS = "id_hash long, text_hash long, start int, end int"
 _MAX_CROWDED = 500_000
 
 
@@ -80,6 +82,9 @@ def remove_repeated_substrings(
     text = carried.text(text_column)
     keyed = carried.rows.withColumns(carried.key(id_column, text_column))
     spans = _repeated_spans(keyed.select(*DOCUMENT_KEY, text.cast("binary").alias("text")), length, sizes)
+    # The spans are small. Once they are written, the runs leave the disks before the texts are shuffled.
+    with shuffles_freed(docs.sparkSession):
+        spans = materialize(spans)
     covered = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("covered"))
     cut = per_text(keyed.join(covered, DOCUMENT_KEY, "left"), _cut, _CUT, text, F.coalesce("covered", F.array()))
     cut = cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string")))
@@ -98,6 +103,14 @@ class _Exchanges:
         levels = max(1, math.ceil(math.log(groups, max_fan_out)))
         return cls(math.ceil(groups ** (1 / levels)), levels)
 
+    @property
+    def groups(self) -> int:
+        return self.fan_out**self.levels
+
+    def dealt(self, pieces: DataFrame) -> DataFrame:
+        """One task per group, so that a task is as small on a large corpus as on a small one."""
+        return pieces.repartitionById(self.groups, "group")
+
     def pieces(self, run: list[Suffix], level: int, origin: int, settled: list[bytes]) -> pa.Table:
         """Cut a sorted run for exchange ``level``, from 1. The ``origin`` fills the digits that are not yet settled."""
         known = self.fan_out**level
@@ -109,7 +122,7 @@ class _Exchanges:
         compressor = zstandard.ZstdCompressor()
         rows = [{"group": group, **encode_run(suffixes, compressor)} for group, suffixes in by_group.items()]
         for spans in filter(None, [*settled, whole_spans(copied).tobytes()]):
-            rows.append({"group": crc32(spans) % self.fan_out**self.levels, "settled": spans})
+            rows.append({"group": crc32(spans) % self.groups, "settled": spans})
         return pa.Table.from_pylist(rows, _PIECE_FIELDS)
 
 
@@ -124,7 +137,7 @@ def _repeated_spans(texts: DataFrame, length: int, sizes: SortSizes) -> DataFram
     crowded = spark.sparkContext.broadcast(_crowded_anchors(segments, length, sizes))
 
     def sort_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        suffixes = _suffixes(batches, length, crowded.value, exchanges.fan_out**exchanges.levels)
+        suffixes = _suffixes(batches, length, crowded.value, exchanges.groups)
         for run in _gathered(suffixes, sizes.run_suffixes):
             run.sort(key=itemgetter(0))
             yield from exchanges.pieces(run, 1, crc32(run[0][2]), []).to_batches()
@@ -143,8 +156,8 @@ def _repeated_spans(texts: DataFrame, length: int, sizes: SortSizes) -> DataFram
     # In a fixed order, a repeated task makes the same runs, and the copies of a text meet in one.
     pieces = map_batches(segments.sortWithinPartitions("text_hash", "offset", "id_hash"), sort_runs, _PIECES)
     for level in range(2, exchanges.levels + 1):
-        pieces = per_group(pieces, "group", partial(merge_onward, level=level), _PIECES)
-    return per_group(pieces, "group", merge_and_match, "id_hash long, text_hash long, start int, end int")
+        pieces = per_group(exchanges.dealt(pieces), "group", partial(merge_onward, level=level), _PIECES)
+    return per_group(exchanges.dealt(pieces), "group", merge_and_match, _SPANS)
 
 
 def _crowded_anchors(segments: DataFrame, length: int, sizes: SortSizes) -> list[SortedHashes]:
