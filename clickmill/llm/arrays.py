@@ -54,11 +54,11 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new], numbers
 
 
-def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal runs that half-open intervals cover, in order. Intervals that touch are one run."""
+def merge_intervals(starts: np.ndarray, ends: np.ndarray, apart_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs that half-open intervals cover, in order. Touching ones join, except ``apart_at``."""
     starts, ends = np.sort(starts), np.sort(ends)
     gap = np.ones(len(starts) + 1, bool)
-    gap[1:-1] = starts[1:] > ends[:-1]
+    gap[1:-1] = starts[1:] + np.isin(starts[1:], apart_at) > ends[:-1]
     return starts[gap[:-1]], ends[gap[1:]]
 
 

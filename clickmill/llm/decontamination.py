@@ -1,14 +1,15 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
-The automaton holds every window of the normalised benchmark. It is sent to the tasks, so the
-corpus is read once and never shuffled.
+The benchmark is sent to the tasks, so the corpus is read once and never shuffled. The automaton holds
+each normalised question and answer once, cut into pieces of half a window. Every window contains a
+whole piece, so only the few windows around a match need to be compared. An automaton of all the
+overlapping windows would find the same, but be a window's length times larger.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import cached_property, reduce
 from itertools import chain
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.arrays import merge_intervals, struct_lists
+from clickmill.llm.arrays import merge_intervals, ranges, struct_lists
 from clickmill.llm.frames import DOCUMENT_KEY, Carried, per_text
 from clickmill.llm.texts import Normalised, Texts
 from clickmill.scratch import materialize
@@ -38,7 +39,7 @@ def find_contamination(
     item_column: str = "item_id",
     id_column: str = "doc_id",
     text_column: str = "text",
-    automaton_bytes: int = 1 << 18,
+    automaton_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Mark the words of each document that lie inside an occurrence of a benchmark window.
 
@@ -50,7 +51,7 @@ def find_contamination(
     (the maximal runs of hit words, as half-open ranges of words and of characters of the original
     text) and ``contaminated`` (some words are hit, and at least ``min_share`` of all).
 
-    An automaton takes about 600 times its text in memory. A benchmark of more than
+    A worker needs about 70 times the benchmark's text in memory. A benchmark of more than
     ``automaton_bytes`` is dealt into portions of that size, each of which scans the corpus once;
     the result is the same.
 
@@ -124,45 +125,60 @@ class _Matcher:
     """Benchmark passages, from which each worker builds its automaton once."""
 
     def __init__(self, items: list[str | None], passages: list[bytes], window: int) -> None:
-        self._items, self._passages, self._window = items, passages, window
+        self._items, self._passages = items, passages
+        self._window, self._piece = window, (window + 1) // 2
 
     @cached_property
-    def _patterns(self) -> tuple[ahocorasick.Automaton, np.ndarray, list[set[str]]]:
-        """The automaton, and the number of words and the items of each of its patterns."""
+    def _patterns(self) -> tuple[ahocorasick.Automaton, dict[str, list[str | None]]]:
+        """The automaton, which gives each match's number of words, and the items that have each window."""
         normal = Normalised.of(Texts.of(self._passages), _SEPARATORS)
         text, starts, bounds = _searchable(normal), normal.starts.tolist(), normal.words.bounds.tolist()
-        items_of = defaultdict(set)
+
+        def runs(first: int, end: int, width: int, step: int) -> Iterator[str]:
+            return (text[starts[word] : starts[word + width] + 1] for word in range(first, end - width + 1, step))
+
+        automaton, items_of = ahocorasick.Automaton(ahocorasick.STORE_INTS), {}
         for item, first, end in zip(self._items, bounds, bounds[1:]):
             if width := min(self._window, end - first):
-                for word in range(first, end - width + 1):
-                    items_of[text[starts[word] : starts[word + width] + 1]].add(item)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(items_of):
-            automaton.add_word(pattern, number)
+                piece = self._piece if width == self._window else width
+                for pattern in runs(first, end, piece, step=piece):
+                    automaton.add_word(pattern, piece)
+                for window in runs(first, end, width, step=1):
+                    items_of.setdefault(window, []).append(item)
         automaton.make_automaton()
-        widths = np.array([pattern.count(" ") - 1 for pattern in items_of], np.int64)
-        return automaton, widths, [items - {None} for items in items_of.values()]
-
-    def scan(self, texts: Texts, known_spans: pa.Array) -> tuple:
-        automaton, widths, items_of = self._patterns
-        normal = Normalised.of(texts, _SEPARATORS)
-        words = normal.words
-        matches = automaton.iter(_searchable(normal)) if items_of else ()
-        last_spaces, patterns = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        return automaton, items_of
+
+    def _occurrences(self, normal: Normalised) -> tuple[np.ndarray, np.ndarray, list[set[str]]]:
+        """The first and the end word of every occurrence of a window, and the windows that occur in each text."""
+        automaton, items_of = self._patterns
+        text, words = _searchable(normal), normal.words
+        matches = automaton.iter(text) if items_of else ()
+        last_spaces, widths = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
         ends = np.searchsorted(normal.starts, last_spaces)
-        firsts = ends - widths[patterns]
+
+        # A match may be a whole short passage, or a piece of the windows around it.
+        pieces = ends[widths == self._piece]
+        around = np.unique(ranges(pieces - self._window, np.full(len(pieces), self._window - self._piece + 1)))
+        around = around[around >= 0]
+        firsts, ends = np.append(ends - widths, around), np.append(ends, around + self._window)
         owners = np.searchsorted(words.bounds, firsts, "right") - 1
-        in_one_text = ends <= words.bounds[owners + 1]
 
-        items = [set() for _ in range(len(texts))]
-        for owner, pattern in set(zip(owners[in_one_text].tolist(), patterns[in_one_text].tolist())):
-            items[owner] |= items_of[pattern]
+        occurs, windows = np.zeros(len(firsts), bool), [set() for _ in words.counts]
+        for at in np.flatnonzero(ends <= words.bounds[owners + 1]).tolist():
+            if (window := text[normal.starts[firsts[at]] : normal.starts[ends[at]] + 1]) in items_of:
+                occurs[at] = True
+                windows[owners[at]].add(window)
+        return firsts[occurs], ends[occurs], windows
+
+    def scan(self, texts: Texts, known_spans: pa.Array) -> tuple:
+        normal, (_, items_of) = Normalised.of(texts, _SEPARATORS), self._patterns
+        words, (firsts, ends, windows) = normal.words, self._occurrences(normal)
+        items = [list(set().union(*map(items_of.get, own)) - {None}) for own in windows]
 
         known, shift = known_spans.flatten(), np.repeat(words.bounds[:-1], known_spans.value_lengths())
-        firsts, ends = merge_intervals(
-            np.append(firsts[in_one_text], known.field("first_word").to_numpy() + shift),
-            np.append(ends[in_one_text], known.field("end_word").to_numpy() + shift),
-        )
+        firsts = np.append(firsts, known.field("first_word").to_numpy() + shift)
+        ends = np.append(ends, known.field("end_word").to_numpy() + shift)
+        firsts, ends = merge_intervals(firsts, ends, apart_at=words.bounds)
         hits = texts.spans(words.starts[firsts], words.ends[ends - 1])
         spans = struct_lists(
             hits.bounds,
@@ -171,7 +187,7 @@ class _Matcher:
             start=_characters_between(texts, texts.bounds[hits.owners], hits.starts),
             end=_characters_between(texts, texts.bounds[hits.owners], hits.ends),
         )
-        return words.counts, hits.sums(ends - firsts), spans, list(map(list, items))
+        return words.counts, hits.sums(ends - firsts), spans, items
 
 
 def _searchable(normal: Normalised) -> str:

@@ -38,6 +38,7 @@ _PIECE_FIELDS = pa.schema({"group": pa.int32(), **dict.fromkeys(["lengths", "pla
 _CUT = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
 _SPANS = "id_hash long, text_hash long, start int, end int"
 _MAX_CROWDED = 500_000
+_MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -108,8 +109,8 @@ class _Exchanges:
         return self.fan_out**self.levels
 
     def dealt(self, pieces: DataFrame) -> DataFrame:
-        """One task per group, so that a task is as small on a large corpus as on a small one."""
-        return pieces.repartitionById(self.groups, "group")
+        """One task per group, or an even share of the groups where Spark could not schedule that many."""
+        return pieces.repartitionById(min(self.groups, _MAX_TASKS), "group")
 
     def pieces(self, run: list[Suffix], level: int, origin: int, settled: list[bytes]) -> pa.Table:
         """Cut a sorted run for exchange ``level``, from 1. The ``origin`` fills the digits that are not yet settled."""
@@ -217,14 +218,16 @@ def _gathered(parts: Iterable[list[Suffix]], size: int) -> Iterator[list[Suffix]
 def _merged(pieces: pa.Table) -> tuple[Run, list[bytes]]:
     """The merge of a group's runs, and the spans that were settled on the way to it."""
     decompressor = zstandard.ZstdDecompressor()
-    encoded = pieces.select(["lengths", "places", "data"]).drop_null().to_pylist()
+    # The runs may arrive in any order, but a repeated task must pass on the same one of some copies.
+    encoded = pieces.select(["lengths", "places", "data"]).drop_null().sort_by("places").to_pylist()
     runs = [decode_run(**piece, decompressor=decompressor) for piece in encoded]
     return merge_runs(runs), pieces["settled"].drop_null().to_pylist()
 
 
 def _cut(texts: Texts, covered: pa.Array) -> tuple:
     spans, shift = covered.flatten(), np.repeat(texts.bounds[:-1], covered.value_lengths())
-    removed = texts.spans(*merge_intervals(*(spans.field(name).to_numpy() + shift for name in ("start", "end"))))
+    starts, ends = (spans.field(name).to_numpy() + shift for name in ("start", "end"))
+    removed = texts.spans(*merge_intervals(starts, ends, apart_at=texts.bounds))
     data, bounds = texts.units.tobytes(), (removed.bounds + np.arange(len(texts) + 1)).tolist()
     starts, ends = np.append(texts.bounds[:-1], removed.ends), np.append(removed.starts, texts.bounds[1:] - 1)
     gaps = [data[start:end] for start, end in zip(np.sort(starts).tolist(), np.sort(ends).tolist())]
