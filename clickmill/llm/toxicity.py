@@ -4,13 +4,15 @@ Unlabelled text is a blend of both classes. Knowing the toxic share, the loss on
 loss on the blend less the toxic part of it. That estimate is kept from going negative, which is
 what stops a flexible model from memorising the examples (Kiryo et al., NeurIPS 2017).
 
-The features are *terms*: words in lower case and their beginnings, which catch inflected forms.
+The features are *terms*: words in lower case and their beginnings, which catch inflected forms. A
+text's odds are the mean of its passages' odds, which the worst one dominates. So a long text neither
+hides an insult nor adds up harmless words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
@@ -18,14 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.arrays import SortedHashes, changes, distinct, lists, ranges, scramble
+from clickmill.llm.arrays import SortedHashes, bounds_of, changes, distinct, lists, ranges, scramble
 from clickmill.llm.frames import Carried, bounded_sample, per_text, texts_of
-from clickmill.llm.linear import FEATURES, SparseRows, fit_weights, sigmoid
+from clickmill.llm.linear import SparseRows, fit_weights, sigmoid
 from clickmill.llm.texts import DIGIT, LETTER, MARK, SpanHasher, Spans, Texts, blocks
 from clickmill.runtime import map_batches
 from clickmill.scratch import materialize, scratch_scope
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
+_PASSAGE_WORDS = 1024
+_PASSAGES = "passages array<struct<indices: array<int>, values: array<float>>>"
 _MAX_CANDIDATES = 500_000
 # Log-likelihood ratios of a term's excess among the toxic examples: from which it counts at all, and in full.
 _MIN_EVIDENCE, _FULL_EVIDENCE = 3.0, 12.0
@@ -49,7 +53,7 @@ class Terms:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights for the ``terms``, then for a constant and for the length of the text."""
+    """Weights for the ``terms``, and last a constant."""
 
     terms: Terms
     weights: np.ndarray
@@ -57,10 +61,11 @@ class ToxicityModel:
     @classmethod
     def constant(cls, score: float) -> ToxicityModel:
         score = np.clip(score, 1e-9, 1 - 1e-9)
-        return cls(Terms(SortedHashes(np.zeros(0, np.uint64)), np.zeros(0)), np.log([score / (1 - score), 1]))
+        return cls(Terms(SortedHashes(np.zeros(0, np.uint64)), np.zeros(0)), np.log([score / (1 - score)]))
 
     def scores(self, texts: Texts) -> np.ndarray:
-        return sigmoid(_features(texts, self.terms).dot(self.weights))
+        passages, bounds = _passages(texts, self.terms)
+        return sigmoid(_pooled(passages.dot(self.weights), bounds))
 
 
 def fit_toxicity_model(
@@ -92,21 +97,30 @@ def fit_toxicity_model(
         terms = _telling_terms(positives, unlabelled, prior, max_terms)
         blend = sample(unlabelled).withColumn("toxic", F.lit(False))
         examples = positives.withColumn("toxic", F.lit(True)).union(blend)
-        examples = per_text(examples, lambda texts: _features(texts, terms).to_columns(), FEATURES, F.col("text"))
+        examples = per_text(examples, partial(_listed_passages, terms=terms), _PASSAGES, F.col("text"))
         table = examples.withColumn("text", F.xxhash64("text", "toxic")).toArrow().sort_by("text")
 
     is_toxic, uninformed = table["toxic"].to_numpy(), ToxicityModel.constant(prior)
     if prior in (0, 1) or is_toxic.all() or not is_toxic.any():
         return uninformed
-    rows, start = SparseRows.from_table(table), np.append(np.zeros(len(terms.hashes)), uninformed.weights)
-    # The length is fitted around its mean. Otherwise it would serve as a second constant, against all long texts.
-    is_length = rows.indices == len(start) - 1
-    usual_length = rows.values[is_length].mean()
-    rows = replace(rows, values=rows.values - usual_length * is_length)
-    slopes = partial(non_negative_risk_slopes, is_positive=is_toxic, prior=prior)
-    weights = fit_weights(rows, start, slopes, l2=1e-6, lr=0.2, steps=400)
-    weights[-2] -= usual_length * weights[-1]
-    return ToxicityModel(terms, weights)
+    return ToxicityModel(terms, _fitted(table["passages"].combine_chunks(), is_toxic, len(terms.hashes), prior))
+
+
+def _pooled(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """From the log-odds of passages to those of their texts."""
+    return np.logaddexp.reduceat(margins, bounds[:-1]) - np.log(np.diff(bounds))
+
+
+def _fitted(passages: pa.ListArray, is_toxic: np.ndarray, n_terms: int, prior: float) -> np.ndarray:
+    owners, counts = passages.value_parent_indices().to_numpy(), passages.value_lengths().to_numpy()
+
+    def slopes(margins: np.ndarray) -> np.ndarray:
+        pooled = _pooled(margins, bounds_of(counts))
+        return (non_negative_risk_slopes(pooled, is_toxic, prior) / counts)[owners] * np.exp(margins - pooled[owners])
+
+    rows = SparseRows.from_table(pa.Table.from_struct_array(passages.flatten()))
+    start = np.append(np.zeros(n_terms), ToxicityModel.constant(prior).weights)
+    return fit_weights(rows, start, slopes, l2=1e-6, lr=0.2, steps=400)
 
 
 def score_toxicity(
@@ -158,20 +172,26 @@ def _known_terms(texts: Texts, known: SortedHashes) -> tuple[Spans, np.ndarray,
     return words, numbers[numbers < len(known)], places[numbers < len(known)]
 
 
-def _features(texts: Texts, terms: Terms) -> SparseRows:
-    """The logarithm of how many words have each term as their most telling one; then 1, and the text's length.
+def _passages(texts: Texts, terms: Terms) -> tuple[SparseRows, np.ndarray]:
+    """The features of the texts' passages, and the bounds of each text's, of which there is at least one.
 
-    A long text holds more terms by chance, which its length can offset.
+    A term's feature is the logarithm of how many words have it as their most telling one.
     """
     words, numbers, places = _known_terms(texts, terms.hashes)
     order = np.lexsort((-terms.evidence[numbers], places))
     best = order[changes(places[order])]
-    rows = np.append(words.owners[places[best]], np.tile(np.arange(len(texts)), 2))
-    columns = np.append(numbers[best], len(terms.hashes) + np.repeat([0, 1], len(texts)))
-    counts = SparseRows.counted(len(texts), rows, columns)
-    values = np.log2(1 + counts.values) * np.append(terms.strengths, [1, 1])[counts.indices]
-    values[counts.bounds[1:] - 1] = np.log1p(words.counts / 1000)
-    return SparseRows(counts.indices, values, counts.bounds)
+    owners, n_passages = words.owners[places[best]], 1 + words.counts // _PASSAGE_WORDS
+    bounds = bounds_of(n_passages)
+    rows = bounds[owners] + (places[best] - words.bounds[owners]) * n_passages[owners] // words.counts[owners]
+    constant = np.arange(bounds[-1]), np.full(bounds[-1], len(terms.hashes))
+    counts = SparseRows.counted(bounds[-1], *map(np.append, (rows, numbers[best]), constant))
+    values = np.log2(1 + counts.values) * np.append(terms.strengths, 1)[counts.indices]
+    return SparseRows(counts.indices, values, counts.bounds), bounds
+
+
+def _listed_passages(texts: Texts, terms: Terms) -> tuple[pa.Array]:
+    passages, bounds = _passages(texts, terms)
+    return (lists(bounds, pa.StructArray.from_arrays(passages.to_columns(), ["indices", "values"])),)
 
 
 def _distinct_terms(texts: Texts) -> tuple[pa.Array]:
