@@ -103,8 +103,9 @@ def sentences(text: Wording) -> np.ndarray:
 
 def function_words(text: Wording) -> np.ndarray:
     """Prose has many short words. Lists of keywords have few."""
-    short = text.ordinary & (text.lengths <= 3)
-    return _vote(good=text.reads_well & (text.share(short) > 0.15), bad=~text.reads_well & text.exceeds(~short, 0.95))
+    short = text.share(text.ordinary & (text.lengths <= 3))
+    too_few = (short < 0.05) & (text.words.counts > 30)
+    return _vote(good=text.reads_well & (short > 0.15), bad=~text.reads_well & too_few)
 
 
 def symbols(text: Wording) -> np.ndarray:
