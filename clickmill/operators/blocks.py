@@ -37,24 +37,22 @@ def tokens_needed(samples: DataFrame, spec: FeatureSpec, *block: str) -> DataFra
 
 def apply_to_blocks(
     samples: DataFrame,
-    needed: DataFrame,
-    weights: DataFrame,
-    function: Callable[[pa.Table, WeightRows], pa.Table],
+    rows: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
-    dtype: type,
     n_tasks: int | None = None,
 ) -> DataFrame:
-    """Call ``function`` on the samples of each ``block`` and its rows of the keyed ``weights``.
+    """Call ``function`` on the samples and the table ``rows`` of each ``block``, both without that column.
 
     Blocks that are numbered from 0 can be dealt in turn to ``n_tasks``; otherwise Spark spreads them by hash.
     """
     ship_package(samples.sparkSession)
-    rows = needed.select(F.col("block").alias("for_block"), "token").join(weights, "token")
+    rows = rows.withColumnRenamed("block", "for_block")
     if n_tasks:
         samples, rows = samples.repartitionById(n_tasks, "block"), rows.repartitionById(n_tasks, "for_block")
 
     def apply(block: pa.Table, own_rows: pa.Table) -> pa.Table:
-        return function(block.drop_columns("block"), WeightRows.from_arrow(own_rows.drop_columns("for_block"), dtype))
+        return function(block.drop_columns("block"), own_rows.drop_columns("for_block"))
 
     return samples.groupBy("block").cogroup(rows.groupBy("for_block")).applyInArrow(apply, schema)
 
@@ -80,13 +78,16 @@ class KeyedTable:
         self, samples: DataFrame, function: Callable[[Block, WeightRows], Block], schema: StructType | str
     ) -> DataFrame:
         """Call ``function`` on blocks of the samples, each with at least the rows for its tokens."""
-        all_rows = self._all_rows
+        all_rows, dtype = self._all_rows, self._dtype
 
         def map_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (function(batch, all_rows.value) for batch in batches)
 
+        def map_joined(block: pa.Table, rows: pa.Table) -> pa.Table:
+            return function(block, WeightRows.from_arrow(rows, dtype))
+
         if self.is_broadcast:
             return map_batches(samples, map_in_place, schema)
         blocks = materialize(samples.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
-        needed = tokens_needed(blocks, self._spec, "block")
-        return apply_to_blocks(blocks, needed, self._table, function, schema, self._dtype)
+        needed = tokens_needed(blocks, self._spec, "block").join(self._table, "token")
+        return apply_to_blocks(blocks, needed, map_joined, schema)

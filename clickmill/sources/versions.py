@@ -81,19 +81,20 @@ class VersionedTable(VersionedFolder):
         return self.spark.read.schema(self.schema).parquet(*map(self.path, versions))
 
 
-def _loads_in(number: int) -> int:
-    """How many loads the folder of load ``number`` stands for: the largest power of the tier size that divides it."""
-    return 1 if number % _TIER_SIZE else _TIER_SIZE * _loads_in(number // _TIER_SIZE)
+def covering(number: int, tier_size: int = _TIER_SIZE) -> list[int]:
+    """The few folders that together hold the loads 1 to ``number``.
 
-
-def covering(number: int) -> list[int]:
-    """The few folders that together stand for the loads 1 to ``number``."""
-    return [*covering(number - _loads_in(number)), number] if number > 0 else []
+    A load's folder holds as many loads as the largest power of the tier size that divides its number.
+    """
+    loads = 1
+    while number and number % (loads * tier_size) == 0:
+        loads *= tier_size
+    return [*covering(number - loads, tier_size), number] if number else []
 
 
-def absorbed_by(number: int) -> list[int]:
+def absorbed_by(number: int, tier_size: int = _TIER_SIZE) -> list[int]:
     """The folders whose rows go into that of load ``number``."""
-    return sorted(set(covering(number - 1)) - set(covering(number)))
+    return sorted(set(covering(number - 1, tier_size)) - set(covering(number, tier_size)))
 
 
 class MergedTable(VersionedTable):
