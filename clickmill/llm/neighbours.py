@@ -16,16 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.llm.arrays import changes, lists, ranges
+from clickmill.llm.arrays import changes, lists
 from clickmill.llm.frames import Carried, bounded_sample, broadcast_if_small, group_count, per_group
 from clickmill.llm.pstable import SearchPlan, tune
+from clickmill.models.tensors import slices
 from clickmill.runtime import map_batches
 from clickmill.scratch import materialize
 
 _FOUND = "query_id long, vec_id long, score double"
 # A task holds at most this many numbers of indexed vectors, and this many queries.
 _TILE_VALUES, _TILE_QUERIES = 1 << 21, 2048
-_ROWS_PER_STEP = 256
+_ROWS_PER_STEP, _PAIRS_PER_STEP = 256, 1 << 18
 
 
 def nearest_neighbours(
@@ -174,38 +175,47 @@ def _search_cells(probes: DataFrame, index: DataFrame, k: int, dimensions: int)
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    """Merge each query's contenders from all its buckets in the tile, and keep the nearest by exact distance."""
     ids, is_query = tile["id"].to_numpy(), tile["is_query"].to_numpy()
     vectors, bucket_lists = _matrix(tile["vector"].combine_chunks()), tile["buckets"].combine_chunks()
-    buckets, members = bucket_lists.flatten().to_numpy(), bucket_lists.value_parent_indices().to_numpy()
-    entries = np.flatnonzero(~is_query[members])
-    entries = entries[np.argsort(buckets[entries])]
-    buckets, members = buckets[entries], members[entries]
-
-    found = [(ids[:0], ids[:0], np.zeros(0))]
-    for query in np.flatnonzero(is_query):
-        probed = bucket_lists[query].values.to_numpy()
-        starts = np.searchsorted(buckets, probed)
-        met = np.sort(members[ranges(starts, np.searchsorted(buckets, probed, "right") - starts)])
-        candidates = met[changes(met) & (ids[met] != ids[query])]
-        nearest, scores = _nearest(vectors, ids, candidates, vectors[query], k)
-        found.append((np.full(len(nearest), ids[query]), nearest, scores))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-
-def _nearest(
-    vectors: np.ndarray, ids: np.ndarray, candidates: np.ndarray, query: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` nearest distinct ids among the candidates, and their distances."""
-    differences = vectors[candidates]
-    differences -= query
-    ids, scores = ids[candidates], np.sqrt(np.square(differences, out=differences).sum(axis=1))
-    if len(scores) > k:
-        within = scores <= np.partition(scores, k - 1)[k - 1]
-        if len(np.unique(ids[within])) >= k:
-            ids, scores = ids[within], scores[within]
-    order = np.lexsort((ids, scores))
-    best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-    return ids[best], scores[best]
+    buckets = bucket_lists.flatten().to_numpy()
+    order = np.argsort(buckets)
+    members = bucket_lists.value_parent_indices().to_numpy()[order]
+    probed = np.unique(buckets[order][is_query[members]])
+    # Rows that repeat an id must not crowd out the k-th id.
+    k += np.count_nonzero(~is_query) - len(np.unique(ids[~is_query]))
+
+    contenders = [(ids[:0], ids[:0], np.zeros(0))]
+    for start, end in zip(*(np.searchsorted(buckets[order], probed, side) for side in ("left", "right"))):
+        own = members[start:end]
+        queries, rows = own[is_query[own]], own[~is_query[own]]
+        for some in slices(len(queries), max(1, _PAIRS_PER_STEP // len(rows))) if len(rows) else ():
+            contenders.append(_contenders(vectors, ids, queries[some], rows, k))
+
+    queries, rows, scores = map(np.concatenate, zip(*contenders))
+    order = np.lexsort((rows, ids[rows], scores, queries))
+    order = order[changes(queries[order], rows[order])]
+    best = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
+    return pa.table({"query_id": ids[queries[best]], "vec_id": ids[rows[best]], "score": scores[best]})
+
+
+def _contenders(
+    vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, rows: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of a query and a row that may be among its ``k`` nearest, with their exact distances.
+
+    A matrix product gives all distances many times faster than differences do, but with rounding
+    errors. It rules a row out only if that is too far even allowing for those.
+    """
+    asked, stored = vectors[queries] - vectors[rows[0]], vectors[rows] - vectors[rows[0]]
+    norms, error = np.square(stored).sum(axis=1), 16 * (vectors.shape[1] + 2) * np.finfo(float).eps
+    is_other = ids[queries, None] != ids[rows]
+    at_most = np.where(is_other, (1 + error) * norms - 2 * asked @ stored.T, math.inf)
+    limits = np.partition(at_most, k - 1, axis=1)[:, k - 1] if len(rows) > k else math.inf
+    limits = limits + 2 * error * np.square(asked).sum(axis=1)
+    near_queries, near_rows = np.nonzero(is_other & ~(at_most - 2 * error * norms > limits[:, None]))
+    queries, rows = queries[near_queries], rows[near_rows]
+    return queries, rows, np.sqrt(np.square(vectors[queries] - vectors[rows]).sum(axis=1))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

@@ -22,7 +22,7 @@ _MAX_PROBES = 512
 # Slot widths to try, in distances to a rather far neighbour.
 _WIDTHS = (2, 3, 5)
 # Sending a probe to its bucket costs about as much as measuring this many candidates.
-_PROBE_COST = 20
+_PROBE_COST = 100
 _Z = np.linspace(-8, 8, 1601)
 _NORMAL_CDF = np.array([math.erfc(-z / math.sqrt(2)) / 2 for z in _Z])
 
