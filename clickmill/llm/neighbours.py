@@ -7,26 +7,32 @@ buckets of its cell, measures them and passes on only the nearest, so no pair is
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm.arrays import changes, lists
 from clickmill.llm.frames import Carried, bounded_sample, broadcast_if_small, group_count, per_group
-from clickmill.llm.pstable import SearchPlan, tune
+from clickmill.llm.pstable import tune
 from clickmill.models.tensors import slices
 from clickmill.runtime import map_batches
 from clickmill.scratch import materialize
+from clickmill.sources.literal import literal_table
 
 _FOUND = "query_id long, vec_id long, score double"
 # A task holds at most this many numbers of indexed vectors, and this many queries.
 _TILE_VALUES, _TILE_QUERIES = 1 << 21, 2048
-_ROWS_PER_STEP, _PAIRS_PER_STEP = 256, 1 << 18
+_CELL_VALUES = _TILE_VALUES // 2
+_ROWS_PER_STEP, _PAIRS_PER_STEP = 4096, 1 << 18
+
+_logger = logging.getLogger(__name__)
 
 
 def nearest_neighbours(
@@ -43,26 +49,30 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance ``score``.
 
-    The index is tuned to the ``recall`` on at most ``sample_rows`` vectors of the corpus, of which
-    ``sample_queries`` are searched by brute force. How much of the corpus a query then meets depends on
-    the data: little where neighbours are much nearer than other rows, and most where they are not. A
-    query whose buckets hold fewer than ``k`` rows is compared with all rows.
+    The index is tuned to the ``recall`` on at most ``sample_queries`` queries, which are searched by
+    brute force, and its cost is judged on at most ``sample_rows`` vectors. How much of the corpus a query
+    then meets depends on the data: little where neighbours are much nearer than other rows, and most
+    where they are not. A query whose buckets hold fewer than ``k`` rows is compared with all rows.
 
     Ids are integers. A row is never the neighbour of a query with its id, and ties go to the smaller
     id. Rows that share an id are one row, at the distance of the nearest. A row takes no part if its
     id or vector is null, or the vector is zero, holds a null or non-finite number, or has another
     length than most of the corpus. Other columns are ignored. An empty table gives an empty result.
     """
-    if min(k, tables, sample_queries) < 1 or sample_rows < 4 or not 0 < recall <= 1:
-        raise ValueError("k, the tables and the samples must be positive, and the recall a share above 0")
+    if min(k, tables) < 1 or min(sample_rows, sample_queries) < 8 or not 0 < recall <= 1:
+        raise ValueError("k and the tables must be positive, the samples at least 8, and the recall a share above 0")
     queries, corpus, dimensions = _searchable(queries, corpus, k, id_column, vector_column)
-    if not (n_rows := corpus.count()):
-        return _ranked(_compare_all(queries, corpus, k, dimensions), k)
+    n_rows, asked = corpus.count(), _sample(queries, sample_queries, seed)
+    if not n_rows or not len(asked):
+        return _ranked(literal_table(corpus.sparkSession, [], _FOUND), k)
+
+    n_tasks, sample = n_rows * tables * dimensions / _CELL_VALUES, _matrix(_sample(corpus, sample_rows, seed))
+    plan = tune(_matrix(asked), *_true_neighbours(asked, corpus, k), sample, n_rows, n_tasks, tables, recall, seed)
+    _logger.info("%d probes reach recall %.3f with %.0f candidates a query", plan.probes, plan.recall, plan.candidates)
 
-    plan = _tuned(corpus, n_rows, k, recall, tables, sample_rows, sample_queries, seed)
-    n_cells = group_count(corpus.sparkSession, n_rows * tables * dimensions, _TILE_VALUES // 2)
-    index = _in_cells(corpus, plan.tables.buckets, n_cells)
-    probes = _in_cells(queries, partial(plan.tables.probes, count=plan.probes), n_cells)
+    n_cells = group_count(corpus.sparkSession, n_rows * tables * dimensions, _CELL_VALUES)
+    index = _in_cells(corpus, plan.tables.buckets, tables, n_cells)
+    probes = _in_cells(queries, partial(plan.tables.probes, count=plan.probes), plan.probes, n_cells)
     found = materialize(_ranked(_search_cells(probes, index, k, dimensions), k))
 
     served = found.where(F.col("rank") == k).select("query_id")
@@ -99,27 +109,27 @@ def _searchable(
     return queries.where(fits), materialize(corpus), dimensions
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
 def _steps(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
 
 
-def _tuned(
-    corpus: DataFrame, n_rows: int, k: int, recall: float, tables: int, sample_rows: int, sample_queries: int, seed: int
-) -> SearchPlan:
-    drawn = bounded_sample(corpus, F.lit(1), sample_rows, sample_rows, seed)
-    sample = drawn.withColumn("draw", F.xxhash64("id", "vector")).toArrow().sort_by("draw")
-    vectors = _matrix(sample["vector"].combine_chunks())
-    ids, queries = sample["id"].to_numpy()[:sample_queries], vectors[:sample_queries]
+def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
+    return bounded_sample(rows, F.lit(1), size, size, seed).toArrow()
+
+
+def _true_neighbours(asked: pa.Table, corpus: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest rows of a few queries: the query's number and the row's vector. The corpus stays in place."""
+    ids, queries = asked["id"].to_numpy(), _matrix(asked)
 
     def nearest_in_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows that were among a query's best when they were read."""
         centre, best = np.median(queries, axis=0), np.full((len(ids), k), math.inf)
-        for rows in _steps(batches, 16 * _ROWS_PER_STEP):
-            centred = _matrix(rows["vector"]) - centre
+        for rows in _steps(batches, _ROWS_PER_STEP):
+            centred = _matrix(rows) - centre
             remoteness = np.square(centred).sum(axis=1) - 2 * (queries - centre) @ centred.T
             remoteness[ids[:, None] == rows["id"].to_numpy()] = math.inf
             best = np.partition(np.hstack([best, remoteness]), k - 1, axis=1)[:, :k]
@@ -130,16 +140,15 @@ def _tuned(
     near = map_batches(corpus, nearest_in_partition, f"{corpus.schema.toDDL()}, owner long, remoteness double")
     place = F.row_number().over(Window.partitionBy("owner").orderBy("remoteness", "id"))
     true = near.withColumn("place", place).where(F.col("place") <= k).toArrow()
-    neighbours = _matrix(true["vector"].combine_chunks()) if len(true) else queries[:0]
-    return tune(queries, true["owner"].to_numpy(), neighbours, vectors, n_rows, tables, recall, seed)
+    return true["owner"].to_numpy(), _matrix(true) if len(true) else queries[:0]
 
 
-def _in_cells(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], n_cells: int) -> DataFrame:
-    """One copy of each row for every ``cell`` that holds some of its ``buckets``."""
+def _in_cells(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], per_row: int, n_cells: int) -> DataFrame:
+    """One copy of each row for every ``cell`` that holds some of its ``buckets``, of which it has ``per_row``."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in _steps(batches, _ROWS_PER_STEP):
-            buckets = buckets_of(_matrix(step["vector"])).view(np.int64)
+        for step in _steps(batches, min(_ROWS_PER_STEP, 16 * _ROWS_PER_STEP // per_row)):
+            buckets = buckets_of(_matrix(step)).view(np.int64)
             buckets = np.take_along_axis(buckets, np.argsort(buckets % n_cells, axis=1, kind="stable"), 1)
             owners, cells = np.repeat(np.arange(len(step)), buckets.shape[1]), buckets.ravel() % n_cells
             firsts = np.flatnonzero(changes(owners, cells))
@@ -177,7 +186,7 @@ def _search_cells(probes: DataFrame, index: DataFrame, k: int, dimensions: int)
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     """Merge each query's contenders from all its buckets in the tile, and keep the nearest by exact distance."""
     ids, is_query = tile["id"].to_numpy(), tile["is_query"].to_numpy()
-    vectors, bucket_lists = _matrix(tile["vector"].combine_chunks()), tile["buckets"].combine_chunks()
+    vectors, bucket_lists = _matrix(tile), tile["buckets"].combine_chunks()
     buckets = bucket_lists.flatten().to_numpy()
     order = np.argsort(buckets)
     members = bucket_lists.value_parent_indices().to_numpy()[order]

@@ -18,11 +18,11 @@ from clickmill.llm.arrays import SortedHashes, scramble
 
 _STEPS = np.array([0, -1, 1])
 _MIN_HASHES, _MAX_HASHES = 4, 24
-_MAX_PROBES = 512
+_MAX_PROBES = 1024
 # Slot widths to try, in distances to a rather far neighbour.
-_WIDTHS = (2, 3, 5)
-# Sending a probe to its bucket costs about as much as measuring this many candidates.
-_PROBE_COST = 100
+_WIDTHS = (1.5, 2.5, 4)
+# Sending a query to one more task costs about as much as measuring this many candidates.
+_VISIT_COST = 200
 _Z = np.linspace(-8, 8, 1601)
 _NORMAL_CDF = np.array([math.erfc(-z / math.sqrt(2)) / 2 for z in _Z])
 
@@ -108,6 +108,7 @@ def tune(
     neighbours: np.ndarray,
     sample: np.ndarray,
     n_rows: int,
+    n_tasks: float,
     n_tables: int,
     recall: float,
     seed: int,
@@ -115,21 +116,27 @@ def tune(
     """The cheapest slot width, number of hashes and number of probes that find the share ``recall`` of ``neighbours``.
 
     ``neighbours`` are the true ones of the ``queries`` that ``owners`` names. ``sample`` stands for
-    the ``n_rows`` indexed vectors. If nothing reaches the recall, the best one wins.
+    the ``n_rows`` indexed vectors, whose buckets fill ``n_tasks``. If nothing reaches the recall, not
+    even slots that are wide beside the farthest neighbour, the best plan wins.
     """
     distances = np.linalg.norm(neighbours - queries[owners], axis=1)
     distances = distances[(distances > 0) & np.isfinite(distances)]
     far, farthest = np.quantile(distances, [0.9, 1]) if len(distances) else (1.0, 1.0)
-    plans = []
-    for width in [*(far * factor for factor in _WIDTHS), 8 * farthest]:
+
+    def plans_of(width: float) -> Iterator[SearchPlan]:
         drawn = HashTables.draw(n_tables, _MAX_HASHES, queries.shape[1], width, far, seed)
         for hashes, probes in enumerate(drawn.probes_by_hashes(queries, _MAX_PROBES), 1):
             if hashes >= _MIN_HASHES:
                 plan = _shortest_plan(drawn.first_hashes(hashes), probes, owners, neighbours, recall)
-                plans.append(replace(plan, candidates=n_rows * _probed_share(plan, probes, sample)))
+                yield replace(plan, candidates=n_rows * _probed_share(plan, probes, sample))
                 if plan.recall < recall:
-                    break
-    return min(plans, key=lambda plan: (-min(plan.recall, recall), plan.candidates + _PROBE_COST * plan.probes))
+                    return
+
+    def drawbacks(plan: SearchPlan) -> tuple[float, float]:
+        return max(recall - plan.recall, 0), plan.candidates + plan.probes + _VISIT_COST * min(plan.probes, n_tasks)
+
+    best = min((plan for factor in _WIDTHS for plan in plans_of(factor * far)), key=drawbacks)
+    return best if best.recall >= recall else min([best, *plans_of(8 * farthest)], key=drawbacks)
 
 
 def _shortest_plan(

@@ -45,7 +45,8 @@ def test_probes_come_in_the_order_of_their_chances():
 def test_clustered_data_needs_few_candidates():
     vectors = clusters(4000, 200)
     nearest = np.argsort(np.linalg.norm(vectors[:50, None] - vectors, axis=2))[:, 1:11]
-    plan = tune(vectors[:50], np.repeat(np.arange(50), 10), vectors[nearest.ravel()], vectors, 4000, 4, 0.98, seed=0)
+    true = np.repeat(np.arange(50), 10), vectors[nearest.ravel()]
+    plan = tune(vectors[:50], *true, vectors, n_rows=4000, n_tasks=1, n_tables=4, recall=0.98, seed=0)
     assert plan.recall >= 0.98 and plan.candidates < 200
 
 
