@@ -86,8 +86,8 @@ def fit_language_models(
     if order < 1 or not 0 <= reject_rate < 1:
         raise ValueError("the order must be positive, and the reject rate a share below 1")
     carried = Carried(docs)
-    named = [carried[language_column].cast("string").alias("language"), carried.text(text_column).alias("text")]
-    texts = carried.rows.select(*named).where("language is not null")
+    language = F.make_valid_utf8(carried[language_column].cast("string")).alias("language")
+    texts = carried.rows.select(language, carried.text(text_column).alias("text")).where("language is not null")
     held_back = F.pmod(F.xxhash64("text"), F.lit(_HELD_BACK_ONE_IN)) == 0
 
     first_use = F.concat(F.when(held_back, _FINAL).otherwise(_TRIAL), "language")

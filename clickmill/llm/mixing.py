@@ -108,7 +108,7 @@ def mix_sources(
         sized = carried.rows.withColumn("size", F.greatest(carried[size_column].cast("long"), F.lit(0)))
     else:
         sized = per_text(carried.rows, lambda texts: (count_words(texts),), "size long", carried.text(text_column))
-    source = carried[source_column].cast("string")
+    source = F.make_valid_utf8(carried[source_column].cast("string"))
     drawn = sized.withColumns(
         {
             "source": F.struct(source.alias("name")),

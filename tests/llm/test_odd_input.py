@@ -1,13 +1,15 @@
 """Every text operator on nulls, empty and very long texts, repeats, clashing columns and empty tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
+from clickmill.llm import queries
 from clickmill.llm.decontamination import find_contamination
 from clickmill.llm.language_id import fit_language_models, identify_languages
 from clickmill.llm.line_dedup import remove_repeated_lines
 from clickmill.llm.mixing import mix_sources
 from clickmill.llm.quality import fit_quality_model, score_quality
-from clickmill.llm.queries import RECIPE
 from clickmill.llm.sharding import assign_shards
 from clickmill.llm.simhash import near_duplicate_groups
 from clickmill.llm.suffix_dedup import remove_repeated_substrings
@@ -25,14 +27,14 @@ OPERATORS = {
     "near_duplicates": near_duplicate_groups,
     "languages": lambda docs: identify_languages(docs, fit_language_models(docs)),
     "shards": lambda docs: assign_shards(docs, 4, spread_by=["text"]),
-    "mix": lambda docs: mix_sources(docs, RECIPE),
+    "mix": lambda docs: mix_sources(docs, queries.RECIPE),
 }
 
 
 @pytest.fixture(scope="module")
 def docs(spark, tmp_path_factory):
-    # The last text is made up to hold bytes that are not UTF-8.
-    broken = spark.sql("SELECT 40L, string(X'61FF20C3'), 'north', 'source0'")
+    # The last row is made up to hold bytes that are not UTF-8.
+    broken = spark.sql("SELECT 40L, string(X'61FF20C3'), string(X'FE'), string(X'FF')")
     path = f"{tmp_path_factory.mktemp('odd')}/documents"
     literal_table(spark, odd_rows(), DOCUMENTS).union(broken).write.parquet(path)
     return spark.read.parquet(path)
@@ -40,7 +42,8 @@ def docs(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_every_row_gets_a_result_that_extra_columns_do_not_change(docs, name):
-    plain, clashing = OPERATORS[name](docs).drop("text"), OPERATORS[name](with_clashing_columns(docs))
+    plain, clashing = OPERATORS[name](docs), OPERATORS[name](with_clashing_columns(docs))
+    plain = plain.drop("text", "lang", "source")
     expected = as_tuples(plain)
     assert len(expected) == docs.count()
     assert_rows(clashing.select(*plain.columns), expected)
@@ -51,3 +54,25 @@ def test_every_row_gets_a_result_that_extra_columns_do_not_change(docs, name):
 @pytest.mark.parametrize("condition, n_rows", [("doc_id = -1", 0), ("text IS NULL", 2)])
 def test_tables_without_any_text(docs, name, condition, n_rows):
     assert len(OPERATORS[name](docs.where(condition)).collect()) == n_rows
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.line_dedup,
+        queries.decontamination,
+        queries.quality_scores,
+        queries.embedding_neighbours,
+        queries.toxicity_scores,
+        queries.substring_dedup,
+        queries.simhash_groups,
+        queries.language_predictions,
+        queries.ring_shards,
+        queries.source_mix,
+        corpus_pipeline.run,
+    ],
+)
+def test_a_query_on_empty_tables_gives_no_rows(spark, data_root, tmp_path, query):
+    for name in ("documents", "benchmark", "labels", "embeddings"):
+        pq.write_table(pq.read_table(data_root / "sf0.001" / f"{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+    assert query(spark, str(tmp_path)).collect() == []
