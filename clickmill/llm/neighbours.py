@@ -71,8 +71,8 @@ def nearest_neighbours(
     _logger.info("%d probes reach recall %.3f with %.0f candidates a query", plan.probes, plan.recall, plan.candidates)
 
     n_cells = group_count(corpus.sparkSession, n_rows * tables * dimensions, _CELL_VALUES)
-    index = _in_cells(corpus, plan.tables.buckets, tables, n_cells)
-    probes = _in_cells(queries, partial(plan.tables.probes, count=plan.probes), plan.probes, n_cells)
+    index = _in_cells(corpus, plan.tables.buckets, tables * dimensions, n_cells)
+    probes = _in_cells(queries, partial(plan.tables.probes, count=plan.probes), plan.probes * dimensions, n_cells)
     found = materialize(_ranked(_search_cells(probes, index, k, dimensions), k))
 
     served = found.where(F.col("rank") == k).select("query_id")
@@ -143,11 +143,11 @@ def _true_neighbours(asked: pa.Table, corpus: DataFrame, k: int) -> tuple[np.nda
     return true["owner"].to_numpy(), _matrix(true) if len(true) else queries[:0]
 
 
-def _in_cells(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], per_row: int, n_cells: int) -> DataFrame:
-    """One copy of each row for every ``cell`` that holds some of its ``buckets``, of which it has ``per_row``."""
+def _in_cells(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], values: int, n_cells: int) -> DataFrame:
+    """A copy of each row for every ``cell`` that holds some of its ``buckets``: at most ``values`` numbers a row."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in _steps(batches, min(_ROWS_PER_STEP, 16 * _ROWS_PER_STEP // per_row)):
+        for step in _steps(batches, min(_ROWS_PER_STEP, math.ceil(_TILE_VALUES / values))):
             buckets = buckets_of(_matrix(step)).view(np.int64)
             buckets = np.take_along_axis(buckets, np.argsort(buckets % n_cells, axis=1, kind="stable"), 1)
             owners, cells = np.repeat(np.arange(len(step)), buckets.shape[1]), buckets.ravel() % n_cells
