@@ -118,9 +118,3 @@ def bounded_sample(values: DataFrame, size: Column, max_rows: int, max_size: int
         if max_rows < 0 or max_size < 0:
             return values.where(level > number).distinct()
     return values.distinct()
-
-
-def texts_of(docs: DataFrame, text_column: str) -> DataFrame:
-    """Only the texts, as column ``text``, with null as the empty text."""
-    carried = Carried(docs)
-    return carried.rows.select(carried.text(text_column).alias("text"))

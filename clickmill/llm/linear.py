@@ -50,12 +50,22 @@ class SparseRows:
 
 
 def fit_weights(
-    rows: SparseRows, start: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray], l2: float, lr: float, steps: int
+    rows: SparseRows,
+    start: np.ndarray,
+    slopes: Callable[[np.ndarray], np.ndarray],
+    l2: float,
+    lr: float,
+    steps: int,
+    least: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """Full-batch Adam with a falling rate. ``slopes`` maps the rows' margins to the risk's derivatives by them."""
+    """Full-batch Adam with a falling rate, which keeps each weight at its ``least`` or above.
+
+    ``slopes`` maps the rows' margins to the risk's derivatives by them.
+    """
     state = new_state(start)
     for step in range(steps):
         pulls = rows.per_cell(slopes(rows.dot(state[0]))) * rows.values
         gradient = np.bincount(rows.indices, pulls, len(start)) + l2 * state[0]
         adam(state, gradient, lr * (1 - step / steps), step + 1)
+        np.maximum(state[0], least, out=state[0])
     return state[0]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.arrays import scramble
-from clickmill.llm.frames import Carried, bounded_sample, per_text, texts_of
+from clickmill.llm.frames import Carried, bounded_sample, per_text
 from clickmill.llm.labellers import BAD, GOOD, LABELLERS, Labeller, Wording
 from clickmill.llm.linear import FEATURES, SparseRows, fit_weights, sigmoid
 from clickmill.llm.texts import Texts
@@ -86,7 +86,8 @@ def fit_quality_model(
     def votes(wording: Wording) -> np.ndarray:
         return np.column_stack([labeller(wording) for labeller in labellers])
 
-    texts = texts_of(docs, text_column).where(F.col("text").rlike(r"\S"))
+    carried = Carried(docs)
+    texts = carried.rows.select(carried.text(text_column).alias("text")).where(F.col("text").rlike(r"\S"))
     voted = per_text(texts, lambda block: ((votes(Wording(block)) - BAD) @ places,), "pattern long", F.col("text"))
     patterns, counts = (c.to_numpy() for c in voted.groupBy("pattern").count().toArrow().sort_by("pattern").columns)
     labels = LabelModel.fit(patterns[:, None] // places % 3 + BAD, counts)

@@ -21,15 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.arrays import SortedHashes, bounds_of, changes, distinct, lists, ranges, scramble
-from clickmill.llm.frames import Carried, bounded_sample, per_text, texts_of
+from clickmill.llm.frames import Carried, bounded_sample, per_text
 from clickmill.llm.linear import SparseRows, fit_weights, sigmoid
+from clickmill.llm.look_alikes import LookAlikes
 from clickmill.llm.texts import DIGIT, LETTER, MARK, SpanHasher, Spans, Texts, blocks
 from clickmill.runtime import map_batches
 from clickmill.scratch import materialize, scratch_scope
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
 _PASSAGE_WORDS = 1024
-_PASSAGES = "passages array<struct<indices: array<int>, values: array<float>>>"
+_EXAMPLE = "passages array<struct<indices: array<int>, values: array<float>>>, weight double"
 _MAX_CANDIDATES = 500_000
 # Log-likelihood ratios of a term's excess among the toxic examples: from which it counts at all, and in full.
 _MIN_EVIDENCE, _FULL_EVIDENCE = 3.0, 12.0
@@ -72,6 +73,7 @@ def fit_toxicity_model(
     toxic: DataFrame,
     unlabelled: DataFrame,
     prior: float,
+    id_column: str = "doc_id",
     text_column: str = "text",
     max_terms: int = 5_000,
     max_rows: int = 50_000,
@@ -81,29 +83,31 @@ def fit_toxicity_model(
     """Fit to confirmed ``toxic`` texts and to ``unlabelled`` ones, of which the share ``prior`` is toxic.
 
     The features are the ``max_terms`` terms that stand out most in the toxic examples against all
-    unlabelled texts. Their weights are fitted to a sample of each table: at most ``max_rows``
-    distinct whole texts of at most ``max_bytes`` together.
+    unlabelled texts. Their weights are fitted to a sample of each table: at most ``max_rows`` whole
+    texts of at most ``max_bytes`` together. Ids serve only to draw copies of a text separately, so
+    that the prior holds for the sample too. Large groups of copies are then weighted down on both
+    sides alike, and the prior is adjusted to that.
 
-    A null text is an empty one. If either table is empty, or the prior is 0 or 1, there is nothing
-    to tell apart, and the model gives every text the prior.
+    A null text is an empty one, and rows that are equal in id and text are drawn as one. If either
+    table is empty, or the prior is 0 or 1, there is nothing to tell apart: every text gets the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share from 0 to 1")
-    spark = unlabelled.sparkSession
     sample = partial(bounded_sample, size=F.octet_length("text"), max_rows=max_rows, max_size=max_bytes, seed=seed)
-    unlabelled = texts_of(unlabelled, text_column)
-    with scratch_scope(spark, "toxicity"):
-        positives = materialize(sample(materialize(texts_of(toxic, text_column))))
-        terms = _telling_terms(positives, unlabelled, prior, max_terms)
-        blend = sample(unlabelled).withColumn("toxic", F.lit(False))
-        examples = positives.withColumn("toxic", F.lit(True)).union(blend)
-        examples = per_text(examples, partial(_listed_passages, terms=terms), _PASSAGES, F.col("text"))
-        table = examples.withColumn("text", F.xxhash64("text", "toxic")).toArrow().sort_by("text")
-
-    is_toxic, uninformed = table["toxic"].to_numpy(), ToxicityModel.constant(prior)
-    if prior in (0, 1) or is_toxic.all() or not is_toxic.any():
-        return uninformed
-    return ToxicityModel(terms, _fitted(table["passages"].combine_chunks(), is_toxic, len(terms.hashes), prior))
+    toxic, unlabelled = (
+        table.rows.select(F.xxhash64(table[id_column]).alias("id_hash"), table.text(text_column).alias("text"))
+        for table in map(Carried, (toxic, unlabelled))
+    )
+    with scratch_scope(unlabelled.sparkSession, "toxicity"):
+        positives, blend = materialize(sample(materialize(toxic))), materialize(sample(unlabelled))
+        if prior in (0, 1) or positives.isEmpty() or blend.isEmpty():
+            return ToxicityModel.constant(prior)
+        drawn = positives.withColumn("toxic", F.lit(True)).union(blend.withColumn("toxic", F.lit(False)))
+        look_alikes = LookAlikes.among(drawn)
+        terms, prior = _telling_terms(positives, unlabelled, look_alikes, prior, max_terms)
+        examples = per_text(drawn, partial(_examples, terms=terms, look_alikes=look_alikes), _EXAMPLE, F.col("text"))
+        table = examples.withColumn("text", F.xxhash64(*drawn.columns)).toArrow().sort_by("text")
+    return ToxicityModel(terms, _fitted(table, len(terms.hashes), prior))
 
 
 def _pooled(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -111,16 +115,20 @@ def _pooled(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.logaddexp.reduceat(margins, bounds[:-1]) - np.log(np.diff(bounds))
 
 
-def _fitted(passages: pa.ListArray, is_toxic: np.ndarray, n_terms: int, prior: float) -> np.ndarray:
+def _fitted(examples: pa.Table, n_terms: int, prior: float) -> np.ndarray:
+    passages, is_toxic = examples["passages"].combine_chunks(), examples["toxic"].to_numpy()
     owners, counts = passages.value_parent_indices().to_numpy(), passages.value_lengths().to_numpy()
+    weights = examples["weight"].to_numpy()
+    shares = weights * np.where(is_toxic, prior / weights[is_toxic].sum(), 1 / weights[~is_toxic].sum())
 
     def slopes(margins: np.ndarray) -> np.ndarray:
         pooled = _pooled(margins, bounds_of(counts))
-        return (non_negative_risk_slopes(pooled, is_toxic, prior) / counts)[owners] * np.exp(margins - pooled[owners])
+        return (non_negative_risk_slopes(pooled, is_toxic, shares) / counts)[owners] * np.exp(margins - pooled[owners])
 
     rows = SparseRows.from_table(pa.Table.from_struct_array(passages.flatten()))
     start = np.append(np.zeros(n_terms), ToxicityModel.constant(prior).weights)
-    return fit_weights(rows, start, slopes, l2=1e-6, lr=0.2, steps=400)
+    # No term may make a text less toxic. Otherwise adding harmless words could excuse an insult.
+    return fit_weights(rows, start, slopes, l2=1e-6, lr=0.2, steps=400, least=np.append(np.zeros(n_terms), -np.inf))
 
 
 def score_toxicity(
@@ -138,16 +146,16 @@ def score_toxicity(
     return carried.restore(scored, "score", "predicted")
 
 
-def non_negative_risk_slopes(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
+def non_negative_risk_slopes(margins: np.ndarray, is_positive: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Derivatives of the non-negative risk under the sigmoid loss, by the margins of positive and unlabelled rows.
 
-    With scores ``s``, the risk is ``prior * mean(1 - s)`` over the positives plus the clean texts' part,
-    ``mean(s)`` over the unlabelled less ``prior * mean(s)`` over the positives. While that part is
-    negative the model has overfitted, and the step only brings the part back up.
+    The ``shares`` of the unlabelled rows add up to 1, and those of the positives to the prior. With scores
+    ``s``, the risk sums ``share * (1 - s)`` over the positives, plus the clean texts' part: ``share * s``
+    over the unlabelled less the same over the positives. While that part is negative the model has
+    overfitted, and the step only brings the part back up.
     """
     scores = sigmoid(margins)
-    positive_shares = prior * is_positive / is_positive.sum()
-    clean_shares = ~is_positive / (~is_positive).sum() - positive_shares
+    positive_shares, clean_shares = shares * is_positive, np.where(is_positive, -shares, shares)
     pulls = clean_shares - positive_shares if clean_shares @ scores >= 0 else -clean_shares
     return pulls * scores * (1 - scores)
 
@@ -189,9 +197,10 @@ def _passages(texts: Texts, terms: Terms) -> tuple[SparseRows, np.ndarray]:
     return SparseRows(counts.indices, values, counts.bounds), bounds
 
 
-def _listed_passages(texts: Texts, terms: Terms) -> tuple[pa.Array]:
+def _examples(texts: Texts, terms: Terms, look_alikes: LookAlikes) -> tuple:
     passages, bounds = _passages(texts, terms)
-    return (lists(bounds, pa.StructArray.from_arrays(passages.to_columns(), ["indices", "values"])),)
+    features = pa.StructArray.from_arrays(passages.to_columns(), ["indices", "values"])
+    return lists(bounds, features), look_alikes.weights(texts)
 
 
 def _distinct_terms(texts: Texts) -> tuple[pa.Array]:
@@ -200,37 +209,40 @@ def _distinct_terms(texts: Texts) -> tuple[pa.Array]:
     return (lists(np.searchsorted(places[kept], words.bounds), hashes[kept].view(np.int64)),)
 
 
-def _telling_terms(positives: DataFrame, unlabelled: DataFrame, prior: float, max_terms: int) -> Terms:
-    """The terms that are more frequent in toxic texts than chance explains, and whose texts are often toxic."""
+def _telling_terms(
+    positives: DataFrame, unlabelled: DataFrame, look_alikes: LookAlikes, prior: float, max_terms: int
+) -> tuple[Terms, float]:
+    """The terms that are more frequent in toxic texts than chance explains, and the prior of the weighted texts."""
     listed = per_text(positives, _distinct_terms, "terms array<long>", F.col("text"))
     frequent = listed.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
-    table = frequent.orderBy(F.desc("count"), "term").limit(_MAX_CANDIDATES).toArrow()
-    hashes, order = np.unique(table["term"].to_numpy().view(np.uint64), return_index=True)
-    observed = table["count"].to_numpy()[order]
+    candidates = frequent.orderBy(F.desc("count"), "term").limit(_MAX_CANDIDATES).toArrow()["term"]
+    hashes = np.sort(candidates.to_numpy().view(np.uint64))
 
-    holding, n_unlabelled = _texts_holding(unlabelled, SortedHashes(hashes))
-    expected = positives.count() * (holding + 0.5) / (n_unlabelled + 1)
+    observed, toxic_weight, n_toxic = _texts_holding(positives, SortedHashes(hashes), look_alikes)
+    holding, all_weight, n_all = _texts_holding(unlabelled, SortedHashes(hashes), look_alikes)
+    prior = min(1.0, prior * (toxic_weight / n_toxic) / (all_weight / n_all))
+    expected = toxic_weight * (holding + 0.5) / (all_weight + 1)
     evidence = observed * np.log(observed / expected) - observed + expected
     telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (prior * observed > max(_MIN_PRECISION, prior) * expected))
     best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:max_terms]])
-    return Terms(SortedHashes(hashes[best]), evidence[best])
+    return Terms(SortedHashes(hashes[best]), evidence[best]), prior
 
 
-def _texts_holding(texts: DataFrame, terms: SortedHashes) -> tuple[np.ndarray, int]:
-    """In how many of all ``texts`` each term occurs, and how many texts there are."""
+def _texts_holding(texts: DataFrame, terms: SortedHashes, look_alikes: LookAlikes) -> tuple[np.ndarray, float, float]:
+    """The weight of the ``texts`` in which each term occurs, the weight of all, and their number."""
     shared = texts.sparkSession.sparkContext.broadcast(terms)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value) + 1, np.int64)
+        sums = np.zeros(len(shared.value) + 2)
         for batch in batches:
             for _, block in blocks(batch["text"]):
-                words, numbers, places = _known_terms(block, shared.value)
-                np.add.at(counts, SparseRows.counted(len(block), words.owners[places], numbers).indices, 1)
-            counts[-1] += len(batch)
-        yield pa.record_batch({"number": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    partial_counts = map_batches(texts.select(F.col("text").cast("binary")), count, "number long, count long")
-    numbers, sums = (column.to_numpy() for column in partial_counts.groupBy("number").sum("count").toArrow().columns)
-    counts = np.zeros(len(terms) + 1, np.int64)
-    counts[numbers] = sums
-    return counts[:-1], int(counts[-1])
+                (words, numbers, places), weights = _known_terms(block, shared.value), look_alikes.weights(block)
+                held = SparseRows.counted(len(block), words.owners[places], numbers)
+                np.add.at(sums, held.indices, held.per_cell(weights))
+                sums[-2:] += weights.sum(), len(block)
+        yield pa.record_batch({"number": np.flatnonzero(sums), "weight": sums[sums > 0]})
+
+    partial_sums = map_batches(texts.select(F.col("text").cast("binary")), count, "number long, weight double")
+    numbers, weights = (column.to_numpy() for column in partial_sums.groupBy("number").sum("weight").toArrow().columns)
+    sums = np.bincount(numbers, weights, len(terms) + 2)
+    return sums[:-2], sums[-2], sums[-1]

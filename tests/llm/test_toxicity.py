@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickmill.llm import queries
 from clickmill.llm.linear import sigmoid
 from clickmill.llm.toxicity import fit_toxicity_model, non_negative_risk_slopes, score_toxicity
+from clickmill.sources.literal import literal_table
 from tests.llm.corpora import prose, texts_table
 from tests.support.compare import as_tuples, assert_rows
 
@@ -32,7 +33,8 @@ def test_slopes_follow_the_risk_or_undo_its_negative_part(overfitted):
         return -clean_part if overfitted else 0.3 * (1 - scores[is_positive]).mean() + clean_part
 
     numeric = [(objective(margins + step) - objective(margins - step)) / 2e-6 for step in 1e-6 * np.eye(10)]
-    assert non_negative_risk_slopes(margins, is_positive, 0.3) == pytest.approx(numeric, abs=1e-8)
+    shares = np.where(is_positive, 0.3 / 3, 1 / 7)
+    assert non_negative_risk_slopes(margins, is_positive, shares) == pytest.approx(numeric, abs=1e-8)
 
 
 def test_unlabelled_toxic_texts_and_new_inflections_are_caught(spark):
@@ -45,6 +47,19 @@ def test_unlabelled_toxic_texts_and_new_inflections_are_caught(spark):
     assert_rows(scored.select("doc_id", "predicted"), [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows + new])
 
 
+@pytest.mark.parametrize("is_toxic", [True, False])
+@pytest.mark.parametrize("extra_words", [0, 2])
+def test_a_third_of_the_rows_may_be_exact_or_near_copies(spark, is_toxic, extra_words):
+    base = insulting(5000) if is_toxic else prose(5000)
+    rows = [(no, prose(no) if no % 10 else insulting(no), no % 10 == 0) for no in range(2000)]
+    rows += [(no, f"{base} {prose(no, extra_words)}", is_toxic) for no in range(2000, 3000)]
+    docs = literal_table(spark, rows, "doc_id long, text string, toxic boolean")
+    model = fit_toxicity_model(docs.where("toxic AND doc_id % 3 = 0"), docs, sum(row[2] for row in rows) / len(rows))
+    others = score_toxicity(docs.where("doc_id < 2000"), model)
+    flagged = dict(others.groupBy("toxic").agg(F.avg("predicted")).collect())
+    assert flagged[True] > 0.9 and flagged[False] < 0.01
+
+
 def test_without_examples_every_text_gets_the_prior(spark):
     docs = texts_table(spark, [(1, prose(1)), (2, None)])
     assert_rows(score_toxicity(docs, fit_toxicity_model(docs.limit(0), docs, 0.25)).select("score"), [(0.25,)] * 2)
