@@ -16,7 +16,7 @@ from clickmill.plans import click_model, conversions, image_classifier, point_cl
 from clickmill.plans.point_classifier import BATCH_SIZE, Trial
 from clickmill.plans.training_set import SHARDS, RawLogs, TrainingSet, build_training_set, list_split_files
 from clickmill.runtime import build_session
-from clickmill.sources import tfrecord
+from clickmill.sources import manifest, tfrecord
 from clickmill.sources.model_store import ModelStore
 from clickmill.sources.storage import Storage
 from clickmill.sources.tables import replace_table
@@ -51,7 +51,8 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
 
 def train_clicks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit a click model on record files."""
-    paths, prepared = (args.train, args.valid, args.manifests, args.models), TrainingSet.under(args.manifests)
+    paths = args.train, args.valid, args.manifests, args.models
+    prepared = TrainingSet.under(args.manifests.removesuffix(f"/{manifest.FILE_NAME}"))
     is_known = args.vocabulary or Storage.of(spark).exists(prepared.vocabulary)
     vocabulary = load_vocabulary(spark, args.vocabulary or prepared.vocabulary) if is_known else None
     fit = _spec(spark, args), _click_settings(args), vocabulary
@@ -143,7 +144,7 @@ def _parser() -> ArgumentParser:
     }
     shards = {"train_shards": default(SHARDS), "valid_shards": default(SHARDS)}
     trial = {"lr": default(Trial.lr), "hidden_units": default(Trial.hidden_units), "batch_size": default(BATCH_SIZE)}
-    vocabulary = {"help": "saved with the model so that it can score raw logs; default: MANIFESTS/vocabulary, if any"}
+    vocabulary = {"help": "saved with the model so that it can score raw logs; default: the one beside the manifest"}
     checkpoints = {"help": "folder for the state after each epoch, from which a stopped fit goes on"}
 
     raw_logs = "raw_train raw_valid"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from clickmill.models.click import ClickNetwork
 from clickmill.operators.parsing import parse_lines
 from clickmill.operators.scoring import ClickModel
 from clickmill.plans.serving import POINT_MODEL
-from clickmill.runtime import spread
+from clickmill.runtime import concurrently, spread
 from clickmill.scratch import scratch_path
 from clickmill.sources import tfrecord
 from clickmill.sources.model_store import ModelStore, SavedModel, TensorsByVersion, stored_tensors
@@ -53,7 +55,10 @@ def point_models(spark: SparkSession, data_dir: str) -> TensorsByVersion:
 
 def point_model_store(spark: SparkSession, data_dir: str) -> ModelStore:
     """A new model folder with every version of the point model."""
-    store = ModelStore(spark, scratch_path(spark, "models"))
-    for version, tensors in point_models(spark, data_dir).items():
-        store.save(SavedModel(POINT_MODEL, tensors, version))
+    store, models = ModelStore(spark, scratch_path(spark, "models")), point_models(spark, data_dir)
+
+    def copy(version: int) -> None:
+        store.save(SavedModel(POINT_MODEL, models[version], version))
+
+    concurrently(spark, *(partial(copy, version) for version in models))
     return store

@@ -27,7 +27,7 @@ def test_from_logs_to_scores(spark, tmp_path, capsys):
     run(tmp_path, "reshard ~/train ~/valid ~/even --shards 3")
     run(tmp_path, "check-records ~/even ~/statuses")
     assert "ok|    6" in capsys.readouterr().out
-    run(tmp_path, f"train-clicks ~/even/train ~/even/valid ~/about ~/models {fitting} --checkpoints ~/epochs")
+    run(tmp_path, f"train-clicks ~/even/train ~/even/valid ~/about/config.json ~/models {fitting} --checkpoints ~/c")
     assert ModelStore(spark, f"{tmp_path}/models").versions("deepfm") == [1, 2]
     run(tmp_path, "score-logs ~/logs ~/models ~/newer-scores")
     run(tmp_path, "evaluate-records ~/even ~/models ~/figures")

@@ -10,6 +10,7 @@ from clickmill.models import points as point_network
 from clickmill.operators.history import best_epochs, best_trials
 from clickmill.plans import image_classifier, point_classifier
 from clickmill.queries import datasets, fits
+from clickmill.queries.inputs import point_model_store
 from clickmill.sources.model_store import ModelStore
 from clickmill.sources.run_log import read_history
 from clickmill.sources.tables import read_table
@@ -71,6 +72,31 @@ def test_early_stopping_keeps_the_last_epoch_that_improved(spark, larger_tables)
     assert {row.kept_auc for row in epochs} == {epochs[best].val_auc} and epochs[best].val_auc > 0.98
 
 
+def test_start_weights_come_from_all_waves(spark, tables, tmp_path, monkeypatch):
+    def note_centre(trial, centre, seed, start=point_classifier.Trial.start):
+        centres.append(centre)
+        return start(trial, centre, seed)
+
+    centres = []
+    monkeypatch.setattr(point_classifier, "_BLOCK_ROWS", 20)
+    monkeypatch.setattr(point_classifier.Trial, "start", note_centre)
+    with point_classifier.Study(read_table(spark, tables, "labelled_points"), str(tmp_path)) as study:
+        list(study.run([point_classifier.Trial()], epochs=0))
+        blocks = study._train.rows.groupBy("wave", "block").agg(F.median(F.col("features")[0]).alias("median"))
+        assert study._train.layout.waves > 1 and centres[0][0] == pytest.approx(blocks.agg(F.avg("median")).first()[0])
+
+
+def test_gradient_descent_uses_every_core(spark, data_root, monkeypatch):
+    def note_workers(wave, gradients, tensors, steps, lr):
+        workers.append(wave.workers)
+        return tensors
+
+    points, workers = read_table(spark, f"{data_root}/sf0.1", "labelled_points"), []
+    monkeypatch.setattr(point_classifier, "descend", note_workers)
+    point_classifier.continue_training(points, point_model_store(spark, f"{data_root}/sf0.1"), version=1)
+    assert workers == [spark.sparkContext.defaultParallelism]
+
+
 def test_gradient_descent_matches_one_on_a_single_machine(spark, tables):
     points = datasets.train_valid_split(spark, tables).collect()
     inputs, labels = np.array([point.features for point in points]), np.array([point.label for point in points])
