@@ -8,18 +8,19 @@ from __future__ import annotations
 import atexit
 import tempfile
 import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.sources.storage import PrivateFolder, Storage
+from clickmill.sources.storage import hadoop_path
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.Lock()
-_process_folders: dict[str, PrivateFolder] = {}
+_process_folders: dict[str, _OwnFolder] = {}
 _scope: ContextVar[Scratch | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -34,25 +35,39 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _process_folder(spark: SparkSession, storage: Storage) -> str:
+def _new_path(parent: str, purpose: str) -> str:
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+class _OwnFolder:
+    """A folder with a new random name. It is removed through Spark, so it may lie wherever Spark can write."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = _new_path(parent, purpose)
+        self._file_system, self._hadoop_path = hadoop_path(spark, self.path)
+
+    def delete(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
+def _process_folder(spark: SparkSession) -> str:
     """This process's own part of the checkpoint folder, which goes when the process ends."""
     with _lock:
         shared = _checkpoint_folder(spark)
         if shared not in _process_folders:
-            _process_folders[shared] = PrivateFolder(storage, shared, "clickmill-")
+            _process_folders[shared] = _OwnFolder(spark, shared, "clickmill")
             atexit.register(_process_folders[shared].delete)
         return _process_folders[shared].path
 
 
-class Scratch(PrivateFolder):
+class Scratch(_OwnFolder):
     """A new folder for intermediate tables. It lasts until ``delete`` or the end of the process."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        storage = Storage.of(spark)
-        super().__init__(storage, _process_folder(spark, storage), f"{purpose}-")
+        super().__init__(spark, _process_folder(spark), purpose)
 
     def new_path(self, purpose: str) -> str:
-        return PrivateFolder(self._storage, self.path, f"{purpose}-").path
+        return _new_path(self.path, purpose)
 
     def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once and return the written copy."""

@@ -17,6 +17,7 @@ from itertools import permutations, product
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?:(?P<scheme>[A-Za-z][\w+.-]*):(?=/)(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.DOTALL)
@@ -78,15 +79,21 @@ def _s3_file_system(store: ObjectStore) -> pafs.FileSystem:
     return pafs.S3FileSystem(**store.arrow_options())
 
 
-def _hadoop_settings(spark: SparkSession):
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
     """The configuration that the session's readers use: Hadoop's, and over it what was set on the session."""
     return spark._jsparkSession.sessionState().newHadoopConf()
 
 
+def hadoop_path(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for ``uri``. Unlike a ``Storage``, these cannot be sent to tasks."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(_hadoop_settings(spark)), path
+
+
 def expand_pattern(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path pattern matches, read as Spark reads it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(_hadoop_settings(spark)).globStatus(path)
+    file_system, path = hadoop_path(spark, pattern)
+    matches = file_system.globStatus(path)
     if not matches:
         raise FileNotFoundError(f"nothing matches {pattern}")
     return [match.getPath().toString() for match in matches]
@@ -189,7 +196,7 @@ class Storage:
 
 
 class PrivateFolder:
-    """A folder with a new random name. Such folders are all that this library ever deletes itself."""
+    """A folder with a new random name. This library deletes only folders that it named at random itself."""
 
     def __init__(self, storage: Storage, parent: str, prefix: str) -> None:
         self._storage = storage
