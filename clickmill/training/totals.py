@@ -10,8 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickmill.runtime import map_batches
-
 Totals = dict[str, np.ndarray | float]
 
 SCHEMA = "totals binary"
