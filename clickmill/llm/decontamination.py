@@ -99,7 +99,9 @@ def _portions(benchmark: DataFrame, item_column: str, fields: Sequence[str], max
         carried[item_column].cast("string").alias("item"),
         F.explode(F.array(*(carried.text(name).cast("binary") for name in fields))).alias("text"),
     )
-    count = math.ceil((passages.agg(F.sum(F.length("text"))).first()[0] or 1) / max_bytes)
+    passages = passages.where("length(text) > 0")
+    n_bytes = passages.selectExpr("sum(length(text) + coalesce(octet_length(item), 0))").first()[0]
+    count = math.ceil((n_bytes or 1) / max_bytes)
     if count == 1:
         return [passages]
     passages = materialize(passages.distinct())
