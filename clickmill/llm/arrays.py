@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -54,7 +55,7 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new], numbers
 
 
-def merge_intervals(starts: np.ndarray, ends: np.ndarray, apart_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def merge_intervals(starts: np.ndarray, ends: np.ndarray, apart_at: ArrayLike = ()) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that half-open intervals cover, in order. Touching ones join, except ``apart_at``."""
     starts, ends = np.sort(starts), np.sort(ends)
     gap = np.ones(len(starts) + 1, bool)

@@ -227,7 +227,7 @@ def _merged(pieces: pa.Table) -> tuple[Run, list[bytes]]:
 def _cut(texts: Texts, covered: pa.Array) -> tuple:
     spans, shift = covered.flatten(), np.repeat(texts.bounds[:-1], covered.value_lengths())
     starts, ends = (spans.field(name).to_numpy() + shift for name in ("start", "end"))
-    removed = texts.spans(*merge_intervals(starts, ends, apart_at=texts.bounds))
+    removed = texts.spans(*merge_intervals(starts, ends))
     data, bounds = texts.units.tobytes(), (removed.bounds + np.arange(len(texts) + 1)).tolist()
     starts, ends = np.append(texts.bounds[:-1], removed.ends), np.append(removed.starts, texts.bounds[1:] - 1)
     gaps = [data[start:end] for start, end in zip(np.sort(starts).tolist(), np.sort(ends).tolist())]

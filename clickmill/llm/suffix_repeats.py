@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 
-from clickmill.llm.arrays import distinct
+from clickmill.llm.arrays import changes, distinct, merge_intervals
 from clickmill.llm.suffix_runs import PLACE, Run, Suffix, common_prefix
 
 SPAN = np.dtype([("id_hash", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("end", "<i4")])
@@ -14,11 +15,16 @@ _SUFFIXES_PER_STEP = 1 << 13
 
 
 def _spans(suffixes: Sequence[Suffix], before: Sequence[int], after: Sequence[int]) -> np.ndarray:
+    """The bytes from ``before`` to ``after`` the start of each suffix, as the fewest spans that cover them."""
     places = np.frombuffer(b"".join([suffix[2] for suffix in suffixes]), PLACE)
-    spans = np.empty(len(places), SPAN)
-    spans["id_hash"], spans["text_hash"] = places["id_hash"], places["text_hash"]
-    spans["start"], spans["end"] = places["position"] - before, places["position"] + after
-    return spans
+    order = np.lexsort((places["id_hash"], places["text_hash"]))
+    is_new = changes(places["id_hash"][order], places["text_hash"][order])
+    # With its document's number in the upper bits, a position is far from those of all other documents.
+    positions = places["position"].astype(np.int64)
+    positions[order] += np.cumsum(is_new) - 1 << 32
+    starts, ends = merge_intervals(positions - np.array(before, np.int64), positions + np.array(after, np.int64))
+    documents = places[order[is_new]][starts >> 32]
+    return np.rec.fromarrays([documents["id_hash"], documents["text_hash"], starts % 2**32, ends % 2**32], SPAN)
 
 
 def whole_spans(suffixes: Sequence[Suffix]) -> np.ndarray:
@@ -90,4 +96,4 @@ def _shared_spans(clusters: list[tuple[int, Suffix]], window: int, anchor_size:
         repeated = hopeful[np.bincount(kinds)[kinds] > 1]
         before[repeated] = back
         after[repeated] = np.maximum(after[repeated], window - back)
-    return _spans(suffixes, before, after)[after > 0]
+    return _spans(list(compress(suffixes, after)), before[after > 0], after[after > 0])
