@@ -57,7 +57,8 @@ def find_contamination(
 
     A null or empty text or field has no words. An item with a null id hits words but is not listed.
     Repeated items count once. Each row is judged by its whole text alone, whatever its id. An empty
-    benchmark hits nothing, and an empty corpus gives an empty table.
+    benchmark hits nothing, and an empty corpus gives an empty table. Other columns are passed on, but
+    for those that an added one replaces.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

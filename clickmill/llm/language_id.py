@@ -111,7 +111,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_column: str
 
     A tie goes to the language that sorts first. A text that is null or has no letter is ``und`` and
     rejected, with score 0 and no cross-entropy; so is every text if no language is known. Nothing but
-    the text counts, so repeated rows get the same result. An empty table gives an empty table.
+    the text counts, so repeated rows get the same result. An empty table gives an empty table. A long
+    text is judged by the mean over all its letters. Other columns are passed on, but for those that an
+    added one replaces.
     """
     carried = Carried(docs)
     shared = docs.sparkSession.sparkContext.broadcast(models)

@@ -21,10 +21,11 @@ def remove_repeated_lines(
     Adds ``n_lines``, ``n_removed``, ``removed`` (the maximal runs of lines, from ``start`` to before
     ``end``) and ``kept_text``.
 
-    A null or empty text has no lines and stays as it is, as does a text with too few for a window.
-    A null id comes after all others, and a hash of the text orders different texts under one id.
-    Rows that are equal in id and text are one document, and each gets its result. The work for a
-    text grows in proportion to its length. An empty table gives an empty table.
+    A null or empty text has no lines and stays as it is, as does a text with too few for a window. A
+    null id comes after all others, and a hash of the text orders different texts under one id. Rows
+    that are equal in id and text are one document, and each gets its result. The work for a text grows
+    in proportion to its length. An empty table gives an empty table. Other columns are passed on, but
+    for those that an added one replaces.
     """
     if window < 1:
         raise ValueError("a window needs at least one line")

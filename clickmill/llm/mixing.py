@@ -98,10 +98,11 @@ def mix_sources(
     ``pieces``. A piece is the ``tokens`` from the document's token ``start`` that lie in one ``block``
     of its source, with that block's ``shard``.
 
-    A null source is a source of its own. A null or empty text, like a null or negative count, has
-    size 0 and gives nothing. Rows with null or repeated ids are documents like all others. An empty
-    table gives an empty table. The same rows and seed give the same result on any partitioning. The
-    quotas, sources times shards, must be within the session's broadcast limit.
+    A null source is a source of its own. A null or empty text, like a null or negative count, has size
+    0 and gives nothing. Rows with null or repeated ids are documents like all others. An empty table
+    gives an empty table. The same rows and seed give the same result on any partitioning. The quotas,
+    sources times shards, must be within the session's broadcast limit. A long text spans many blocks.
+    Other columns are passed on, but for those that an added one replaces.
     """
     carried = Carried(docs)
     if size_column:

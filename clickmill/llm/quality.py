@@ -114,8 +114,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
     """Add each whole text's ``score``, from 0 for junk to 1 for good, and ``keep``: it reaches the ``threshold``.
 
-    A null, empty or blank text scores 0. Nothing but the text counts, so repeated rows score alike.
-    An empty table gives an empty table.
+    A null, empty or blank text scores 0. Nothing but the text counts, so repeated rows score alike. An
+    empty table gives an empty table. A long text is judged by the mean over all its words. Other
+    columns are passed on, but for those that an added one replaces.
     """
     carried = Carried(docs)
     shared, text = docs.sparkSession.sparkContext.broadcast(model), carried.text(text_column)

@@ -62,9 +62,10 @@ def assign_shards(
     The plan has about ``shards * virtual_nodes * turns`` rows, whatever the size of the table. More
     ``turns`` make the cells, each of which one task numbers, smaller.
 
-    A null key is a key like any other. Rows that share a key share a home and overflow like all
-    others; the ``spread_by`` columns spread them over the turns. Repeated rows get a slot each. An
-    empty table gives an empty table. The rows are read twice, so they must be the same each time.
+    A null key is a key like any other. Rows that share a key share a home and overflow like all others;
+    the ``spread_by`` columns spread them over the turns. Repeated rows get a slot each. An empty table
+    gives an empty table. The rows are read twice, so they must be the same each time. Texts do not
+    count, however long. Other columns are passed on, but for those that an added one replaces.
     """
     if min(shards, virtual_nodes, turns) < 1 or slack < 0:
         raise ValueError("shards, virtual nodes and turns must be positive, and the slack not negative")

@@ -34,7 +34,8 @@ def near_duplicate_groups(
 
     A null, empty or blank text has fingerprint 0, which links like any other. Rows that repeat an id
     are judged each by its own text. A null id is a ``component_id`` only where a group has no other.
-    Other columns are ignored, and an empty table gives an empty table.
+    Other columns are ignored, and an empty table gives an empty table. Every shingle of a long text
+    counts, and a bit that is set in exactly half of the hashes is 0.
     """
     groups = _groups(Carried(docs), shingle, max_distance, id_column, text_column)
     return groups.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "group_size")

@@ -75,7 +75,9 @@ def remove_repeated_substrings(
     ``end``), ``kept`` (the other bytes) and ``kept_text`` (the same, with U+FFFD for a cut character).
 
     A null text is empty, and one shorter than ``length`` stays whole. Ids may be null or repeated; a
-    repeated row is a second occurrence of its text. An empty table gives an empty table.
+    repeated row is a second occurrence of its text. An empty table gives an empty table. A long text is
+    read in segments, with the same result. Other columns are passed on, but for those that an added one
+    replaces.
     """
     if not 1 <= length <= BLOCK_BYTES:
         raise ValueError(f"the length must be from 1 to {BLOCK_BYTES}")

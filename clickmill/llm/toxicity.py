@@ -137,7 +137,8 @@ def score_toxicity(
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 if it reaches the ``threshold``, else 0.
 
     A null or empty text gets the score of a text without words. Nothing but the text counts, so
-    repeated rows score alike. An empty table gives an empty table.
+    repeated rows score alike. An empty table gives an empty table. A long text is judged by all its
+    passages. Other columns are passed on, but for those that an added one replaces.
     """
     carried = Carried(docs)
     shared, text = docs.sparkSession.sparkContext.broadcast(model), carried.text(text_column)

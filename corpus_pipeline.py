@@ -1,8 +1,9 @@
 """From raw documents to shards of a training mix.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables, and
-returns the documents that go on, with the columns they came with. The last adds their places. What a
-stage does with nulls, repeated rows and empty tables is said by the operator that it calls.
+returns the documents that go on, with the columns they came with, whatever their names. The last adds
+their places. No stage changes or cuts a text, however long, and each gives no rows for no rows. The
+operator that a stage calls says more about nulls, ties and repeated rows.
 """
 
 from __future__ import annotations
