@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,9 +94,13 @@ class VocabularyGrower(StreamingJob):
             entries = number_values(unnumbered, before).unionByName(earlier).drop("saved_at")
             self._additions.merge(entries, json.dumps(after))
 
+    @cached_property
+    def _largest_base_ids(self) -> dict[str, int]:
+        return largest_ids(self._base, self._spec)
+
     def _largest_ids(self) -> dict[str, int]:
         noted = json.loads(self._additions.note(newest)) if (newest := self._additions.newest()) else {}
-        return noted if noted.keys() >= set(self._spec.names) else largest_ids(self._base, self._spec) | noted
+        return noted | {name: max(largest, noted.get(name, 0)) for name, largest in self._largest_base_ids.items()}
 
     def _earliest(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy(*self._ENTRY).agg(*(F.min(name).alias(name) for name in ("first_logged_at", "value_id")))
