@@ -1,8 +1,8 @@
 """Strict JSON parsing.
 
 Spark's parsers stop at the end of the first value and ignore what follows it. To tell a complete
-document from one with text behind it, the document is parsed as the first element of a list whose
-second element is its own digest: only a complete document leaves that digest in second place.
+text from one with more behind it, it is parsed inside a list, between two copies of its own digest:
+only a complete text leaves both in their places.
 """
 
 from __future__ import annotations
@@ -23,32 +23,38 @@ def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant; null unless it is exactly one JSON value."""
+def _sealed_list(text: Column, element_type: str) -> Column:
+    """The comma-separated objects of a text; null unless it is just that. The type must have room for ``_seal``.
 
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]._seal", "string") == F.md5(text)
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+    This parser reads on after a syntax error inside a member, and reports that only for a document
+    that is an object. So the list is the member of one.
+    """
+
+    def unseal(parsed: Column) -> Column:
+        values = parsed["list"]
+        before, after = (F.try_element_at(values, F.lit(end))["_seal"].try_cast("string") for end in (1, -1))
+        intact = (before == F.md5(text)) & (after == before) & (F.size(values) > 2) & parsed["_fault"].isNull()
+        return F.when(intact, F.slice(values, 2, F.size(values) - 2))
 
-    return _evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))), unseal)
+    document = F.concat(F.lit('{"list":['), _seal(text), F.lit(","), text, F.lit(","), _seal(text), F.lit("]}"))
+    return _evaluated_once(F.from_json(document, f"list array<{element_type}>, _fault string", _STRICT_JSON), unseal)
 
 
 def parse_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct of the named members as variants; null unless the text is exactly one JSON object.
+    """A struct of the named members as variants; null unless the text is exactly one JSON object."""
+    members = ", ".join(f"`{key}`: variant" for key in keys)
+    objects = _sealed_list(text, f"struct<{members}, _seal: string>")
+    return _evaluated_once(objects, lambda found: F.when(F.size(found) == 1, found[0]))
 
-    This parser reads on after a syntax error inside a member, and reports that only for a document
-    that is an object. So the list is the member of one, and has the digest on both sides of the text.
-    """
 
-    def unseal(parsed: Column) -> Column:
-        before, value, after = (F.get(parsed["list"], position) for position in range(3))
-        intact = (before["_seal"] == F.md5(text)) & (after["_seal"] == before["_seal"])
-        return F.when(intact & parsed["_fault"].isNull(), value)
+def parse_maps(text: Column) -> Column:
+    """Comma-separated JSON objects as maps to variants; null for any other text. Of a repeated name the last counts."""
 
-    members = ", ".join(f"`{key}`: variant" for key in keys)
-    schema = f"list array<struct<{members}, _seal: string>>, _fault string"
-    document = F.concat(F.lit('{"list":['), _seal(text), F.lit(","), text, F.lit(","), _seal(text), F.lit("]}"))
-    return _evaluated_once(F.from_json(document, schema, _STRICT_JSON), unseal)
+    def last_entries(members: Column) -> Column:
+        names, entries = F.reverse(F.map_keys(members)), F.reverse(F.map_entries(members))
+        return F.map_from_entries(F.filter(entries, lambda entry, i: F.array_position(names, entry["key"]) == i + 1))
+
+    return F.transform(_sealed_list(text, "map<string, variant>"), last_entries)
 
 
 def is_present(value: Column) -> Column:

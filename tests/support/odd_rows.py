@@ -98,7 +98,12 @@ def _exports() -> list[dict]:
         json.dumps([ids, {"f51": 2, "f52": -1}, {"f51": 10}, 8, 1]), "[{}, {}, {}, 0, 0]", "[{}, {}, {}, 0, 0] x",
         "[{}, {}, {}, 0, 0, 0]", '[{"f1": 9.0}, {}, {}, 0, 0]', '[{"f1": "9"}, {}, {}, 0, 0]', "[[], {}, {}, 0, 0]",
         '[{"f1": null}, {}, {}, 0, 0]', '[{"f1": 9}, {}, {}, true, 0]', '[{"f1": 9}, {}, {}, 0, 1e2]', "{}", "",
-        '[{"f\xe9": 9}, {}, {}, 0, 0]',
+        '[{"f\xe9": 9}, {}, {}, 0, 0]', '[{"f1": "x", "f2": 1, "f1": 2}, {"f51": 1}, {"f51": 3, "f51": 4}, 0, 0]',
+        '[{"f1": 2, "f1": "x"}, {}, {}, 0, 0]', '\n [\t{} ,\r\n{"f51" : 1}, {} , -0 ,\n7\n]\n', "[{}, {}, null, 0, 0]",
+        '[{"f1": 1}, {}, "{}", 0, 0]', '[{"f1": 1}, {}, {}, 01, 0]', '[{"f1": 1}, {}, {}, {}, 0, 0]', "[, 0, 0]",
+        '[{"f1": 1}, {}, {}]}, 0, 0]', '[{"f1": 1,}, {}, {}, 0, 0]', '[{"f1": 1}, {}, {}, "0", 0]',
+        json.dumps([{"f1": 2**63 - 1}, {}, {}, 0, 0]), json.dumps([{"f1": 1}, {}, {"f51": 2**31}, 0, 0]),
+        json.dumps([{"f1": 1}, {}, {}, 2**63, 0]), json.dumps([{"other": 2**63 - 2}, {}, {"f51": 2**31 - 1}, 0, 0]),
     ]
     files = [
         (f"odd/{split}/_a b%20*{no}.tfrecords", FIRST_ID, split, content)

@@ -176,6 +176,12 @@ def wide_cells(record: dict, spec: FeatureSpec) -> list[list[int]]:
     return [[record[name] for name in spec.singles.names], *(record[name] for name in spec.multis.names)]
 
 
+def _numbers_fit(singles: dict, multis: dict, lengths: dict, *rows: int) -> bool:
+    ids = [*singles.values(), *multis.values()]
+    widths = {32: lengths.values(), 64: [*ids, *(max_id + 1 for max_id in ids), *rows]}
+    return all(-(2 ** (bits - 1)) <= number < 2 ** (bits - 1) for bits in widths for number in widths[bits])
+
+
 def readable_manifests(data_dir: str) -> dict[int, list]:
     manifests = {}
     for file in table_rows(data_dir, "export_files"):
@@ -185,7 +191,7 @@ def readable_manifests(data_dir: str) -> dict[int, list]:
             continue
         is_five = isinstance(parts, list) and list(map(type, parts)) == [dict, dict, dict, int, int]
         if is_five and file["file_path"].endswith("/config.json"):
-            if all(type(value) is int for part in parts[:3] for value in part.values()):
+            if all(type(value) is int for part in parts[:3] for value in part.values()) and _numbers_fit(*parts):
                 manifests[file["export_id"]] = parts
     return manifests
 
