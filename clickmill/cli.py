@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.features import STANDARD_SPEC, FeatureSpec
+from clickmill.features import STANDARD_SPEC, TRAIN, VALID, FeatureSpec
 from clickmill.models.click import TERMS, Architecture
 from clickmill.models.optimizers import OPTIMIZERS
-from clickmill.plans import click_model, conversions, image_classifier, point_classifier, serving
+from clickmill.plans import click_model, click_refresh, conversions, image_classifier, point_classifier, serving
 from clickmill.plans.point_classifier import BATCH_SIZE, Trial
 from clickmill.plans.training_set import SHARDS, RawLogs, TrainingSet, build_training_set, list_split_files
 from clickmill.runtime import build_session
@@ -21,7 +22,6 @@ from clickmill.sources.model_store import ModelStore
 from clickmill.sources.storage import Storage
 from clickmill.sources.tables import replace_table
 from clickmill.sources.text import read_logs
-from clickmill.sources.vocabulary_store import load_vocabulary
 from clickmill.training.click import ClickSettings
 
 _CLICK_OPTIONS = ("lr", "epochs", "batch_size", "l2_linear", "l2_embedding", "l2_dnn", "l2_cin", "dropout", "seed")
@@ -31,10 +31,13 @@ def _spec(spark: SparkSession, args: Namespace) -> FeatureSpec:
     return FeatureSpec.from_table(spark.read.parquet(args.features)) if args.features else STANDARD_SPEC
 
 
+def _step_settings(args: Namespace) -> ClickSettings:
+    return ClickSettings(lr_steps=tuple(args.lr_steps), **{name: getattr(args, name) for name in _CLICK_OPTIONS})
+
+
 def _click_settings(args: Namespace) -> ClickSettings:
-    architecture = Architecture(args.model, args.embedding_size, tuple(args.hidden_units))
-    options = {name: getattr(args, name) for name in _CLICK_OPTIONS}
-    return ClickSettings(architecture, lr_steps=tuple(args.lr_steps), **options)
+    architecture = Architecture(args.model, args.embedding_size, tuple(args.hidden_units), batch_norm=args.batch_norm)
+    return replace(_step_settings(args), architecture=architecture, keep_best_epoch=args.keep_best_epoch)
 
 
 def _rate_step(text: str) -> tuple[int, float]:
@@ -53,9 +56,8 @@ def train_clicks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit a click model on record files."""
     paths = args.train, args.valid, args.manifests, args.models
     prepared = TrainingSet.under(args.manifests.removesuffix(f"/{manifest.FILE_NAME}"))
-    is_known = args.vocabulary or Storage.of(spark).exists(prepared.vocabulary)
-    vocabulary = load_vocabulary(spark, args.vocabulary or prepared.vocabulary) if is_known else None
-    fit = _spec(spark, args), _click_settings(args), vocabulary
+    beside_manifest = prepared.vocabulary if Storage.of(spark).exists(prepared.vocabulary) else None
+    fit = _spec(spark, args), _click_settings(args), args.vocabulary or beside_manifest
     return click_model.train_on_records(spark, *paths, *fit, checkpoint_folder=args.checkpoints)
 
 
@@ -65,10 +67,19 @@ def logs_to_model(spark: SparkSession, args: Namespace) -> DataFrame:
     return click_model.logs_to_model(spark, logs, args.models, _spec(spark, args), _click_settings(args), *shards)
 
 
+def refresh_clicks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit the newest version of a click model further on raw click logs, and save its best epoch as the next."""
+    lines = read_logs(spark, {TRAIN: args.raw_train, VALID: args.raw_valid}, args.numbered)
+    store, settings = ModelStore(spark, args.models), replace(_step_settings(args), keep_best_epoch=True)
+    return click_refresh.refresh(lines, store, args.model, settings, checkpoint_folder=args.checkpoints)
+
+
 def score_logs(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score raw click logs with the newest version of a click model."""
     lines = read_logs(spark, {"new": args.logs}, args.numbered).drop("split")
-    return serving.score_logs(lines, ModelStore(spark, args.models).load(args.model).as_click_model(), args.target)
+    quarantine = args.quarantine or f"{args.target.rstrip('/')}-quarantine"
+    Storage.of(spark).require_separate([args.target, quarantine], kept=[args.logs])
+    return serving.score_with_saved_model(lines, args.models, args.target, quarantine, args.model)
 
 
 def evaluate_records(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -134,24 +145,31 @@ def _parser() -> ArgumentParser:
     numbered = {"action": "store_true", "help": "every line begins with its id and a tab"}
     strict = {"action": "store_true", "help": "fail on a malformed line instead of setting it aside"}
     model = default(Architecture.name, choices=TERMS)
+    steps = {
+        **{name: default(getattr(ClickSettings, name)) for name in _CLICK_OPTIONS},
+        "lr_steps": {"type": _rate_step, "nargs": "+", "default": (), "help": "EPOCH:RATE from which a rate applies"},
+    }
     fitting = {
         "features": features,
         "model": model,
         "embedding_size": default(Architecture.embedding_size),
         "hidden_units": default(0, nargs="+", default=Architecture.hidden_units),
-        **{name: default(getattr(ClickSettings, name)) for name in _CLICK_OPTIONS},
-        "lr_steps": {"type": _rate_step, "nargs": "+", "default": (), "help": "EPOCH:RATE from which a rate applies"},
+        "batch_norm": {"action": "store_true", "help": "normalise the deep layers"},
+        "keep_best_epoch": {"action": "store_true", "help": "save the epoch with the highest validation AUC"},
+        **steps,
     }
     shards = {"train_shards": default(SHARDS), "valid_shards": default(SHARDS)}
     trial = {"lr": default(Trial.lr), "hidden_units": default(Trial.hidden_units), "batch_size": default(BATCH_SIZE)}
     vocabulary = {"help": "saved with the model so that it can score raw logs; default: the one beside the manifest"}
     checkpoints = {"help": "folder for the state after each epoch, from which a stopped fit goes on"}
+    quarantine = {"help": "table for the malformed lines; default: TARGET-quarantine"}
 
     raw_logs = "raw_train raw_valid"
     command(prepare, f"{raw_logs} train valid metadata", features=features, numbered=numbered, strict=strict, **shards)
     command(train_clicks, "train valid manifests models", vocabulary=vocabulary, checkpoints=checkpoints, **fitting)
     command(logs_to_model, f"{raw_logs} models", numbered=numbered, **fitting, **shards)
-    command(score_logs, "logs models target", numbered=numbered, model=model)
+    command(refresh_clicks, f"{raw_logs} models", numbered=numbered, model=model, checkpoints=checkpoints, **steps)
+    command(score_logs, "logs models target", numbered=numbered, model=model, quarantine=quarantine)
     command(evaluate_records, "records models target", model=model)
     command(train_points, "points models", optimizer=default(Trial.optimizer, choices=OPTIMIZERS), **trial)
     command(train_images, "images checkpoints models")

@@ -7,13 +7,14 @@ a function that, given that value's gradient, notes its tensors' gradients and r
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import count, pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
 
+from clickmill.models import normalisation
 from clickmill.models.bags import Bags
 from clickmill.models.tensors import Tensors, flatten, glorot, relu, shapes_of, sigmoid, slices, unflatten
 
@@ -26,7 +27,10 @@ _SAFE_EXPONENT = 30
 
 @dataclass(frozen=True)
 class Architecture:
-    """Which model to fit and its layer sizes. A model ignores the sizes of the terms that it lacks."""
+    """Which model to fit and its layer sizes. A model ignores the sizes of the terms that it lacks.
+
+    ``batch_norm`` normalises each deep layer before its ReLU.
+    """
 
     name: str = "deepfm"
     embedding_size: int = 4
@@ -35,6 +39,7 @@ class Architecture:
     attention_layers: int = 3
     attention_heads: int = 2
     attention_size: int = 8
+    batch_norm: bool = False
 
     def __post_init__(self) -> None:
         if self.name not in TERMS:
@@ -47,6 +52,8 @@ class Architecture:
             widths = (n_features * self.embedding_size, *self.hidden_units)
             for k, (n_in, n_out) in enumerate(pairwise(widths), 1):
                 tensors |= {f"dnn{k}_kernel": glorot(random, n_in, n_out), f"dnn{k}_bias": np.zeros(n_out)}
+                if self.batch_norm:
+                    tensors |= normalisation.new_tensors(f"dnn{k}", n_out)
             tensors["dnn_out"] = glorot(random, widths[-1])
         if "cin" in terms:
             passed_on = [n_maps // 2 for n_maps in self.cin_layers[:-1]]
@@ -63,12 +70,16 @@ class Architecture:
 
 
 class Gradients(NamedTuple):
-    """A batch's probabilities, and the gradient of its mean log loss for the flat tensors and the rows it used."""
+    """A batch's probabilities, and the gradient of its mean log loss for the flat tensors and the rows it used.
+
+    ``moments`` has the batch's mean and variance in each normalised layer.
+    """
 
     probabilities: np.ndarray
     dense: np.ndarray
     rows: np.ndarray
     cells: np.ndarray
+    moments: Tensors
 
 
 class Dropout(NamedTuple):
@@ -104,10 +115,30 @@ class ClickNetwork:
     def layers(self, tensor: str) -> list[int]:
         return list(takewhile(lambda k: tensor.format(k) in self.tensors, count(1)))
 
-    def forward(self, pooled: np.ndarray) -> tuple[Tensors, Callable[[np.ndarray], tuple[Tensors, np.ndarray]]]:
+    def architecture(self, embedding_size: int) -> Architecture:
+        """The architecture that has tensors of these shapes."""
+
+        def widths(tensor: str) -> tuple[int, ...]:
+            return tuple(self.tensors[tensor.format(k)].shape[-1] for k in self.layers(tensor))
+
+        attention = widths("att{}_query")
+        return Architecture(
+            self.name,
+            embedding_size,
+            hidden_units=widths("dnn{}_kernel"),
+            cin_layers=widths("cin{}_kernel"),
+            attention_layers=len(attention),
+            attention_heads=self.attention_heads,
+            attention_size=max(attention, default=0) // self.attention_heads,
+            batch_norm=bool(self.layers("dnn{}_scale")),
+        )
+
+    def forward(
+        self, pooled: np.ndarray, without: Sequence[str] = ()
+    ) -> tuple[Tensors, Callable[[np.ndarray], tuple[Tensors, np.ndarray]]]:
         """Each term and their sum, ``logit``; and a function from its gradient to the tensors' and the input's."""
         vectors = np.ascontiguousarray(pooled[:, :, 1:])
-        results = {term: _TERM_FUNCTIONS[term](self, vectors) for term in TERMS[self.name]}
+        results = {term: _TERM_FUNCTIONS[term](self, vectors) for term in TERMS[self.name] if term not in without}
         values = {"linear": pooled[:, :, 0].sum(axis=1)} | {term: value for term, (value, _) in results.items()}
 
         def backward(d_logit: np.ndarray) -> tuple[Tensors, np.ndarray]:
@@ -125,14 +156,19 @@ class ClickNetwork:
         return {term: np.concatenate([part[term] for part in parts]) for term in parts[0]}
 
     def gradients(self, bags: Bags, cells: np.ndarray, labels: np.ndarray) -> Gradients:
-        pooled = bags.pool(cells)
+        pooled, labels, moments = bags.pool(cells), labels.astype(cells.dtype), {}
         probabilities, d_pooled, dense = np.empty(len(bags), cells.dtype), np.empty_like(pooled), None
+        # Normalised layers tie the samples of a batch together, so they cannot take it in passes.
+        whole = ["deep"] if self.layers("dnn{}_scale") else []
+        deep, deep_backward = _deep(self, pooled[:, :, 1:], moments) if whole else (np.zeros_like(labels), None)
         for part in self._passes(len(bags)):
-            values, backward = self.forward(pooled[part])
-            probabilities[part] = sigmoid(values["logit"])
-            own, d_pooled[part] = backward((probabilities[part] - labels[part].astype(cells.dtype)) / len(bags))
+            values, backward = self.forward(pooled[part], without=whole)
+            probabilities[part] = sigmoid(values["logit"] + deep[part])
+            own, d_pooled[part] = backward((probabilities[part] - labels[part]) / len(bags))
             dense = own if dense is None else {name: np.add(dense[name], own[name], out=own[name]) for name in own}
-        return Gradients(probabilities, flatten(dense), *bags.unpool(d_pooled))
+        if whole:
+            d_pooled[:, :, 1:] += deep_backward((probabilities - labels) / len(bags), dense)
+        return Gradients(probabilities, flatten(dense), *bags.unpool(d_pooled), moments)
 
 
 def _pair(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray, Backward]:
@@ -142,12 +178,14 @@ def _pair(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray, Backw
     return value, lambda d_value, _: d_value[:, None, None] * (total[:, None, :] - vectors)
 
 
-def _deep(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """ReLU layers on all vectors joined."""
+def _deep(network: ClickNetwork, vectors: np.ndarray, moments: Tensors | None = None) -> tuple[np.ndarray, Backward]:
+    """ReLU layers on all vectors joined. With ``moments``, normalised layers use and note the batch's own."""
     tensors, layers = network.tensors, network.layers("dnn{}_kernel")
-    signals = [vectors.reshape(len(vectors), -1)]
+    signals, norm_backward = [vectors.reshape(len(vectors), -1)], {}
     for k in layers:
-        signals.append(network.dropout(relu(signals[-1] @ tensors[f"dnn{k}_kernel"] + tensors[f"dnn{k}_bias"])))
+        product = signals[-1] @ tensors[f"dnn{k}_kernel"]
+        normalised, norm_backward[k] = normalisation.normalise(product, tensors, f"dnn{k}", moments)
+        signals.append(network.dropout(relu(normalised + tensors[f"dnn{k}_bias"])))
 
     def backward(d_value: np.ndarray, gradients: Tensors) -> np.ndarray:
         gradients["dnn_out"] = d_value @ signals[-1]
@@ -155,8 +193,9 @@ def _deep(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray, Backw
         for k in reversed(layers):
             d_signal *= signals[k] > 0
             d_signal /= 1 - network.dropout.share
-            gradients[f"dnn{k}_kernel"] = signals[k - 1].T @ d_signal
             gradients[f"dnn{k}_bias"] = d_signal.sum(axis=0)
+            d_signal = norm_backward[k](d_signal, gradients)
+            gradients[f"dnn{k}_kernel"] = signals[k - 1].T @ d_signal
             d_signal = d_signal @ tensors[f"dnn{k}_kernel"].T
         return d_signal.reshape(vectors.shape)
 

@@ -133,6 +133,12 @@ def full_tables(weights: DataFrame, spec: FeatureSpec, max_ids: dict[str, int])
     return tokens.join(weights, "token", "left").select("token", is_saved, *_or_zero(other_columns(weights, "token")))
 
 
+def covering_vocabulary(weights: DataFrame, vocabulary: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Id-keyed weights, and zeros for each id of the vocabulary that has none."""
+    tokens = configured(vocabulary, spec).select(T.pack_id(F.col("slot"), F.col("value_id")).alias("token"))
+    return tokens.join(weights, "token", "full").select("token", *_or_zero(other_columns(weights, "token")))
+
+
 def _long_cells(embeddings: DataFrame) -> DataFrame:
     tensors = embeddings.selectExpr("feature", "stack(2, 'weight', array(weight), 'vec', vec) AS (tensor, cells)")
     return tensors.select("feature", "tensor", F.explode("cells").alias("cell"))

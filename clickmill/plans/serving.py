@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.numeric import huber
 from clickmill.functions.point_model import probability_sql
+from clickmill.models.click import Architecture
 from clickmill.models.tensors import Tensors
 from clickmill.operators.metrics import binary_metrics
-from clickmill.operators.parsing import parse_lines
+from clickmill.operators.parsing import parse_lines, separate_lines
 from clickmill.operators.requests import answer
 from clickmill.operators.scoring import ClickModel
 from clickmill.runtime import concurrently
 from clickmill.scratch import materialize, scratch_scope
 from clickmill.sources import tfrecord
 from clickmill.sources.model_store import ModelStore
+from clickmill.sources.storage import Storage
 from clickmill.sources.tables import replace_table
 
 POINT_MODEL = "points"
@@ -30,6 +32,24 @@ def score_logs(lines: DataFrame, model: ClickModel, target: str) -> DataFrame:
         return replace_table(model.value_scorer().score(parse_lines(lines)), target)
 
 
+def score_with_saved_model(
+    lines: DataFrame, model_folder: str, target: str, quarantine: str, name: str = Architecture.name
+) -> DataFrame:
+    """``score_logs`` with a model's newest version, which holds its own features, vocabulary and weights.
+
+    The lines are read once. The malformed ones replace the table ``quarantine``, each with its ``reason``.
+    """
+    spark = lines.sparkSession
+    Storage.of(spark).require_separate([target, quarantine], kept=[f"{model_folder}/{name}"])
+    model = ModelStore(spark, model_folder).load(name).as_click_model()
+    with scratch_scope(spark, "scoring"):
+        scorer, (samples, malformed) = concurrently(spark, model.value_scorer, partial(separate_lines, lines))
+        scores, _ = concurrently(
+            spark, lambda: replace_table(scorer.score(samples), target), partial(replace_table, malformed, quarantine)
+        )
+    return scores
+
+
 def evaluate_on_records(files: DataFrame, model: ClickModel, by: Sequence[str], target: str) -> DataFrame:
     """Write ``n_records``, ``log_loss`` and ``auc`` over the records with label 0 or 1 of each group of files."""
     records = tfrecord.read_samples(files, model.spec).select(*by, "label", "tokens").where("label IN (0, 1)")

@@ -17,7 +17,7 @@ def run(folder, command: str) -> None:
 def test_from_logs_to_scores(spark, tmp_path, capsys):
     FeatureSpec.of(single=[1], multi={51: 2}).to_table(spark).write.parquet(f"{tmp_path}/features")
     (tmp_path / "logs").write_text("\n".join(line(no % 2, (1, 1 + no % 2), (51, no)) for no in range(40)))
-    fitting = "--features ~/features --hidden-units 4 4 --epochs 1 --lr-steps 0:0.5 --l2-linear 0.1"
+    fitting = "--features ~/features --hidden-units 4 4 --epochs 1 --lr-steps 0:0.5 --l2-linear 0.1 --batch-norm"
     run(tmp_path, f"logs-to-model ~/logs ~/logs ~/models {fitting} --train-shards 3")
     assert len(os.listdir(tmp_path / "models" / "training_set" / "train")) == 3
     run(tmp_path, "score-logs ~/logs ~/models ~/scores")
@@ -37,6 +37,12 @@ def test_from_logs_to_scores(spark, tmp_path, capsys):
     assert best_trials(history).first().optimizer == "Adam"
     assert history.where("metric = 'lr'").first().metric_value == 0.5
 
+    (tmp_path / "later").write_text(f"{line(1, (1, 77))}\n{line(0, (1, 78))}\nno sample")
+    run(tmp_path, "refresh-clicks ~/later ~/later ~/models --epochs 2")
+    assert ModelStore(spark, f"{tmp_path}/models").versions("deepfm") == [1, 2, 3]
+    run(tmp_path, "score-logs ~/later ~/models ~/scores")
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("scores", "scores-quarantine")] == [2, 1]
+
 
 def test_from_points_to_responses(spark, tables, tmp_path):
     trial = "--optimizer SGD --hidden-units 5 --batch-size 8"

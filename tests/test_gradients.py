@@ -45,6 +45,35 @@ def test_click_models(name):
     assert_gradients(loss, network.tensors | {"rows": rows.cells[:-1]}, gradients)
 
 
+@pytest.mark.parametrize("name", ["deepfm", "autoint"])
+def test_normalised_layers_use_the_moments_of_the_whole_batch(name):
+    random, spec = np.random.default_rng(0), FeatureSpec.of(single=[1, 2], multi={51: 2})
+    network = Architecture(name, hidden_units=(6, 5), batch_norm=True).new_network(len(spec), seed=0)
+    known = np.array([token(slot, value) for slot in spec.slots for value in range(4)])
+    rows = WeightRows.of(known, random.normal(size=(len(known), 5)))
+    bags, labels = Bags.of(pa.array(list(random.choice(known, (100, 4)))), spec, rows), random.integers(2, size=100)
+
+    def loss(tensors):
+        cells = WeightRows.of(known, tensors["rows"]).cells
+        scores = network.with_tensors(network.tensors | tensors).gradients(bags, cells, labels).probabilities
+        return -np.log(np.where(labels, scores, 1 - scores)).mean()
+
+    found, of_rows = network.gradients(bags, rows.cells, labels), np.zeros((len(known), 5))
+    of_rows[found.rows] = found.cells
+    gradients = unflatten(found.dense, shapes_of(network.tensors)) | {"rows": of_rows}
+    trained = {key: cells for key, cells in network.tensors.items() if key not in found.moments}
+    assert_gradients(loss, trained | {"rows": rows.cells[:-1]}, gradients)
+    first_layer = bags.pool(rows.cells)[:, :, 1:].reshape(100, -1) @ network.tensors["dnn1_kernel"]
+    np.testing.assert_allclose(found.moments["dnn1_variance"], first_layer.var(axis=0))
+    assert not any(gradients[key].any() for key in found.moments)
+
+
+@pytest.mark.parametrize("name", TERMS)
+def test_a_network_tells_its_architecture(name):
+    network = Architecture(name, 3, (6, 5), (6, 4), 2, 3, 5, batch_norm=True).new_network(4, seed=0)
+    assert shapes_of(network.architecture(3).new_network(4, seed=0).tensors) == shapes_of(network.tensors)
+
+
 def test_deep_layers_with_dropout():
     network = Architecture(hidden_units=(6, 5)).new_network(3, seed=0)
     tensors = {name: cells + 0.05 for name, cells in network.tensors.items()}
