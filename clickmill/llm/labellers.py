@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 
 from clickmill.llm.arrays import changes, scramble
-from clickmill.llm.texts import DIGIT, EXCLAMATION, LETTER, LOWER, STOP, SYMBOL, UPPER, SpanHasher, Texts
+from clickmill.llm.texts import DIGIT, EXCLAMATION, LETTER, LOWER, STOP, SYMBOL, UPPER, Spans, Texts, span_hashes
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 # A handful of odd words, such as an address or a phone number, says nothing about a short text.
@@ -23,15 +23,13 @@ class Wording:
     """What is known of each word of a block of texts. Words are parted by white space."""
 
     def __init__(self, texts: Texts) -> None:
-        self._texts = texts.decoded()
-        kinds = self._texts.kinds()
-        self._hasher = SpanHasher(self._texts.lower_case())
-        self.words = self._texts.runs(kinds != 0)
+        kinds, self._lowered = _kinds_and_lower_case(texts.decoded())
+        self.words = self._lowered.runs(kinds != 0)
         starts, ends = self.words.starts, self.words.ends
         self.kinds = np.bitwise_or.reduceat(kinds, starts)
         self.last_kinds = kinds[ends - 1]
-        self.lengths = ends - starts
-        self.hashes = self._hasher.spans(starts, ends)
+        self.is_short = ends - starts <= 3
+        self.hashes = span_hashes(self._lowered.units, starts, ends)
 
     def previous(self, values: np.ndarray) -> np.ndarray:
         """The value of the word before each word; 0 for the first of a text."""
@@ -57,17 +55,17 @@ class Wording:
 
     @cached_property
     def repeats_word(self) -> np.ndarray:
-        return _repeats(self.hashes, self.words.owners)
+        return _repeats(self.hashes, self.words)
 
     @cached_property
     def repeats_phrase(self) -> np.ndarray:
         before = self.previous(self.hashes)
-        return _repeats(self.hashes + 3 * before + 5 * self.previous(before), self.words.owners)
+        return _repeats(self.hashes + 3 * before + 5 * self.previous(before), self.words)
 
     @cached_property
     def repeats_line(self) -> np.ndarray:
-        lines = self._texts.runs(self._texts.units != ord("\n"))
-        repeated = _repeats(self._hasher.spans(lines.starts, lines.ends), lines.owners)
+        lines = self._lowered.runs(self._lowered.units != ord("\n"))
+        repeated = _repeats(span_hashes(self._lowered.units, lines.starts, lines.ends), lines)
         return np.repeat(repeated, np.diff(np.searchsorted(self.words.starts, lines.ends), prepend=0))
 
     @cached_property
@@ -76,9 +74,13 @@ class Wording:
         return (self.share(self.ordinary) > 0.7) & (self.share(self.repeats_phrase | self.stutters) < 0.3)
 
 
-def _repeats(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+def _kinds_and_lower_case(texts: Texts) -> tuple[np.ndarray, Texts]:
+    return texts.kinds(), Texts(texts.lower_case(), texts.bounds)
+
+
+def _repeats(hashes: np.ndarray, spans: Spans) -> np.ndarray:
     """Marks every occurrence of a hash in a text but the first."""
-    keys = hashes + scramble(owners)
+    keys = hashes + scramble(np.arange(len(spans.counts))).repeat(spans.counts)
     order = np.argsort(keys)
     repeated = np.ones(len(keys), bool)
     repeated[np.minimum.reduceat(order, np.flatnonzero(changes(keys[order])))] = False
@@ -103,7 +105,7 @@ def sentences(text: Wording) -> np.ndarray:
 
 def function_words(text: Wording) -> np.ndarray:
     """Prose has many short words. Lists of keywords have few."""
-    short = text.share(text.ordinary & (text.lengths <= 3))
+    short = text.share(text.ordinary & text.is_short)
     too_few = (short < 0.05) & (text.words.counts > 30)
     return _vote(good=text.reads_well & (short > 0.15), bad=~text.reads_well & too_few)
 

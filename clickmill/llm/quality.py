@@ -7,8 +7,9 @@ also judges the documents on which the heuristics are silent.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -62,7 +63,7 @@ class QualityModel:
     def scores(self, texts: Texts) -> np.ndarray:
         wording = Wording(texts)
         words = wording.words
-        margins = words.sums(self.weights[_buckets(wording)].sum(axis=0)) / (words.counts + _PRIOR_WORDS)
+        margins = words.sums(sum(map(self.weights.take, _buckets(wording)))) / (words.counts + _PRIOR_WORDS)
         return np.where(words.counts > 0, sigmoid(_log_odds(self.labels.good_share) + margins), 0.0)
 
 
@@ -137,16 +138,23 @@ def _log_odds(probability: float | np.ndarray) -> float | np.ndarray:
     return np.log(probability) - np.log1p(-probability)
 
 
-def _buckets(wording: Wording) -> np.ndarray:
-    """Each word's features, hashed: the word, its shape, its shape after the previous one, and what it repeats."""
-    shapes = wording.kinds.astype(np.int64) << 16 | wording.last_kinds.astype(np.int64) << 8 | (wording.lengths > 3)
-    repeats = wording.stutters + 2 * wording.repeats_phrase + 4 * wording.repeats_line
-    families = [wording.hashes.view(np.int64), shapes, wording.previous(shapes) << 24 | shapes, repeats]
-    tagged = np.stack([family ^ number << 56 for number, family in enumerate(families)])
-    return (scramble(tagged) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+def _families(wording: Wording) -> Iterator[np.ndarray]:
+    """Each word's features, a family at a time: the word, its shape, its shape after the last, and what it repeats."""
+    yield wording.hashes.view(np.int64)
+    shapes = wording.kinds.astype(np.int32) << 16 | wording.last_kinds.astype(np.int32) << 8 | ~wording.is_short
+    yield shapes
+    yield wording.previous(shapes).astype(np.int64) << 24 | shapes
+    yield wording.stutters | wording.repeats_phrase << np.uint8(1) | wording.repeats_line << np.uint8(2)
+
+
+def _buckets(wording: Wording) -> Iterator[np.ndarray]:
+    def hashed(number: int, family: np.ndarray) -> np.ndarray:
+        return (scramble(family ^ np.int64(number << 56)) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+
+    return map(hashed, count(), _families(wording))
 
 
 def _features(wording: Wording) -> SparseRows:
     words = wording.words
-    counts = SparseRows.counted(len(words.counts), words.owners, _buckets(wording))
+    counts = SparseRows.counted(len(words.counts), words.owners, np.stack(list(_buckets(wording))))
     return SparseRows(counts.indices, counts.values / counts.per_cell(words.counts + _PRIOR_WORDS), counts.bounds)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from clickmill.llm.arrays import bounds_of, scramble, segment_sums
 # Small enough that the arrays made from a block stay in the processor's cache.
 BLOCK_BYTES = 1 << 17
 WHITE_SPACE = b" \t\n\v\f\r"
+# A block of one long text is worked through in pieces of this many units, which bounds the temporary arrays.
+_PIECE_UNITS = 3 * BLOCK_BYTES
 
 # Kinds of characters, one bit each. White space has none.
 LOWER, UPPER, MARK, DIGIT, STOP, EXCLAMATION, PAUSE, SYMBOL = (1 << bit for bit in range(8))
@@ -73,6 +76,33 @@ class SpanHasher:
         return sums * self._inverses[: len(sums)]
 
 
+def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``SpanHasher.spans`` for ascending starts and ends, with the running sums of only one piece at a time."""
+    hashes, scales, carried = np.zeros(len(starts), np.uint64), np.empty(len(starts), np.uint64), np.uint64(0)
+    inverse = pow(_HASH_BASE, -1, 2**64)
+    for first in range(0, len(units) + 1, _PIECE_UNITS):
+        piece, limits = units[first : first + _PIECE_UNITS], [first, first + _PIECE_UNITS]
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(piece * _powers(_HASH_BASE, len(piece) + 1)[1:], out=sums[1:])
+        if first:
+            sums = sums * np.uint64(pow(_HASH_BASE, first, 2**64)) + carried
+        opened, closed = (slice(*np.searchsorted(places, limits)) for places in (starts, ends))
+        own_starts, carried = starts[opened] - first, sums[-1]
+        hashes[opened] -= sums[own_starts]
+        hashes[closed] += sums[ends[closed] - first]
+        scales[opened] = _powers(inverse, len(sums))[own_starts] * np.uint64(pow(inverse, first, 2**64))
+    return scramble(np.multiply(hashes, scales, out=hashes))
+
+
+def _translated(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each code's entry. NumPy first widens the codes to 64 bits, so it gets them in pieces."""
+    entries = np.empty(len(codes), table.dtype)
+    for first in range(0, len(codes), _PIECE_UNITS):
+        piece = slice(first, first + _PIECE_UNITS)
+        table.take(codes[piece], mode="clip", out=entries[piece])
+    return entries
+
+
 @dataclass(frozen=True)
 class Spans:
     """Stretches of a block, such as its words, in order. Those of text ``i`` are ``bounds[i]:bounds[i + 1]``."""
@@ -108,6 +138,14 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def pieces(self) -> Iterator[Texts]:
+        """The bytes in consecutive pieces that each end with white space. A text outside a piece is empty in it."""
+        start = 0
+        while start < len(self.units):
+            end = re.compile(rb"\s").search(self.units.data, min(start + _PIECE_UNITS, len(self.units)) - 1).end()
+            yield Texts(self.units[start:end], self.bounds.clip(start, end) - start)
+            start = end
+
     def decoded(self) -> Texts:
         """The same texts as code points. Bytes that are not UTF-8 become U+FFFD."""
         data, bounds = self.units.tobytes(), self.bounds.tolist()
@@ -115,10 +153,10 @@ class Texts:
         return Texts(np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), bounds_of(list(map(len, texts))))
 
     def kinds(self) -> np.ndarray:
-        return _kinds().take(self.units, mode="clip")
+        return _translated(self.units, _kinds())
 
     def lower_case(self) -> np.ndarray:
-        return _lower_case().take(self.units, mode="clip")
+        return _translated(self.units, _lower_case())
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> Spans:
         return Spans(starts, ends, np.searchsorted(starts, self.bounds))
