@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.arrays import SortedHashes
 from clickmill.llm.frames import per_text
-from clickmill.llm.texts import SpanHasher, Texts
+from clickmill.llm.texts import Texts, span_hashes
 
 _PHRASE_BYTES = 32
 _FEW = 4
@@ -44,5 +44,5 @@ def _sketches(texts: Texts) -> np.ndarray:
     is_start[texts.bounds[:-1]] = True
     starts = np.flatnonzero(is_start)
     phrases = texts.spans(starts, starts + _PHRASE_BYTES)
-    hashes = SpanHasher(texts.units).spans(starts, np.minimum(phrases.ends, texts.bounds[phrases.owners + 1]))
+    hashes = span_hashes(texts.units, starts, np.minimum(phrases.ends, texts.bounds[phrases.owners + 1]))
     return np.stack([pick.reduceat(hashes, phrases.bounds[:-1]) for pick in (np.minimum, np.maximum)])

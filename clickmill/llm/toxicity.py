@@ -174,11 +174,31 @@ def _terms(texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
     return words, SpanHasher(np.where(in_word, texts.lower_case(), ord(" "))).spans(words.starts[places], ends), places
 
 
-def _known_terms(texts: Texts, known: SortedHashes) -> tuple[Spans, np.ndarray, np.ndarray]:
-    """``_terms`` for those that are ``known``, with their numbers in place of their hashes."""
-    words, hashes, places = _terms(texts)
-    numbers = known.find(hashes)
-    return words, numbers[numbers < len(known)], places[numbers < len(known)]
+def _known_terms(texts: Texts, known: SortedHashes) -> Iterator[tuple[Spans, np.ndarray, np.ndarray]]:
+    """Piece by piece, ``_terms`` for those that are ``known``, with their numbers in place of their hashes."""
+    for words, hashes, places in map(_terms, texts.pieces()):
+        numbers = known.find(hashes)
+        yield words, numbers[numbers < len(known)], places[numbers < len(known)]
+
+
+def _most_telling_terms(texts: Texts, terms: Terms) -> tuple[np.ndarray, ...]:
+    """Each text's number of words; and for each word with terms, its best one, its text and its place in the block."""
+    n_words, found = np.zeros(len(texts), np.int64), []
+    for words, numbers, places in _known_terms(texts, terms.hashes):
+        order = np.lexsort((-terms.evidence[numbers], places))
+        best = order[changes(places[order])]
+        found.append((numbers[best], words.owners[places[best]], places[best] + n_words.sum()))
+        n_words += words.counts
+    return n_words, *map(np.concatenate, zip(*found))
+
+
+def _held_terms(texts: Texts, known: SortedHashes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and the number of a ``known`` term that occurs in it."""
+    pairs = np.zeros(0, np.int64)
+    for words, numbers, places in _known_terms(texts, known):
+        pairs = np.sort(np.append(pairs, words.owners[places] << 32 | numbers))
+        pairs = pairs[changes(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _passages(texts: Texts, terms: Terms) -> tuple[SparseRows, np.ndarray]:
@@ -186,14 +206,12 @@ def _passages(texts: Texts, terms: Terms) -> tuple[SparseRows, np.ndarray]:
 
     A term's feature is the logarithm of how many words have it as their most telling one.
     """
-    words, numbers, places = _known_terms(texts, terms.hashes)
-    order = np.lexsort((-terms.evidence[numbers], places))
-    best = order[changes(places[order])]
-    owners, n_passages = words.owners[places[best]], 1 + words.counts // _PASSAGE_WORDS
+    n_words, numbers, owners, places = _most_telling_terms(texts, terms)
+    n_passages = 1 + n_words // _PASSAGE_WORDS
     bounds = bounds_of(n_passages)
-    rows = bounds[owners] + (places[best] - words.bounds[owners]) * n_passages[owners] // words.counts[owners]
+    rows = bounds[owners] + (places - bounds_of(n_words)[owners]) * n_passages[owners] // n_words[owners]
     constant = np.arange(bounds[-1]), np.full(bounds[-1], len(terms.hashes))
-    counts = SparseRows.counted(bounds[-1], *map(np.append, (rows, numbers[best]), constant))
+    counts = SparseRows.counted(bounds[-1], *map(np.append, (rows, numbers), constant))
     values = np.log2(1 + counts.values) * np.append(terms.strengths, 1)[counts.indices]
     return SparseRows(counts.indices, values, counts.bounds), bounds
 
@@ -237,9 +255,8 @@ def _texts_holding(texts: DataFrame, terms: SortedHashes, look_alikes: LookAlike
         sums = np.zeros(len(shared.value) + 2)
         for batch in batches:
             for _, block in blocks(batch["text"]):
-                (words, numbers, places), weights = _known_terms(block, shared.value), look_alikes.weights(block)
-                held = SparseRows.counted(len(block), words.owners[places], numbers)
-                np.add.at(sums, held.indices, held.per_cell(weights))
+                (owners, numbers), weights = _held_terms(block, shared.value), look_alikes.weights(block)
+                np.add.at(sums, numbers, weights[owners])
                 sums[-2:] += weights.sum(), len(block)
         yield pa.record_batch({"number": np.flatnonzero(sums), "weight": sums[sums > 0]})
 
