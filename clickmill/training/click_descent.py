@@ -6,7 +6,7 @@ they are divided. Weights and moving averages are checkpointed after each step.
 
 from __future__ import annotations
 
-from contextlib import ExitStack, closing
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -101,7 +101,8 @@ def descend(
             return wave
 
         train, valid = map(lay_out, SPLITS)
-        table = resources.enter_context(closing(table_for_full_steps(rows, model.spec, 1 + model.embedding_size)))
+        table = table_for_full_steps(rows, model.spec, 1 + model.embedding_size, [train, valid])
+        resources.callback(table.close)
         for step in range(done, settings.steps + 1):
             network, penalty = model.network.with_vector(dense[0].copy()), settings.l2 * table.square_sum()
             measure = partial(measure_block, network, model.spec)
