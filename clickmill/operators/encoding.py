@@ -24,8 +24,11 @@ from clickmill.operators.lookup import lookup
 from clickmill.operators.parsing import feature_values, with_raw_values
 from clickmill.operators.vocabulary import with_tokens
 from clickmill.operators.wide import explode_features, feature_lists_sql, widen_ids
+from clickmill.runtime import in_pieces
 from clickmill.scratch import materialize
 
+_SAMPLES_PER_PASS = 2048
+
 
 class UnknownValueError(ValueError):
     """A sample holds a value that the vocabulary lacks."""
@@ -58,13 +61,20 @@ class Encoder:
         return {split: encoded.where(F.col("split") == split).drop("split") for split in SPLITS}
 
 
-def _encode_block(spec: FeatureSpec, block: Block, entries: WeightRows) -> Block:
-    tokens = pc.list_flatten(block["tokens"]).fill_null(-1).to_numpy()
+def _id_lists(spec: FeatureSpec, samples: pa.Array, entries: WeightRows) -> pa.Array:
+    tokens = pc.list_flatten(samples).fill_null(-1).to_numpy()
     fields = np.array([*spec.field_of_slot, -1])[np.maximum(tokens >> VALUE_BITS, -1)]
     wanted = np.flatnonzero(fields >= 0)
     ids = tokens[wanted] & ~VALUE_MASK | entries.cells[entries.find(tokens[wanted]), 0]
-    ends = np.searchsorted(wanted, pc.list_value_length(block["tokens"]).fill_null(0).to_numpy().cumsum())
-    return block.drop_columns("tokens").append_column("tokens", pa.ListArray.from_arrays(np.append(0, ends), ids))
+    ends = np.searchsorted(wanted, pc.list_value_length(samples).fill_null(0).to_numpy().cumsum())
+    return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+
+def _encode_block(spec: FeatureSpec, block: Block, entries: WeightRows) -> Block:
+    pieces = in_pieces(pa.table(block).to_batches(), _SAMPLES_PER_PASS)
+    ids = pa.chunked_array([_id_lists(spec, piece["tokens"], entries) for piece in pieces], pa.list_(pa.int64()))
+    ids = ids if isinstance(block, pa.Table) else ids.combine_chunks()
+    return block.drop_columns("tokens").append_column("tokens", ids)
 
 
 def encode(samples: DataFrame, vocabulary: DataFrame, spec: FeatureSpec, strict: bool = False) -> DataFrame:

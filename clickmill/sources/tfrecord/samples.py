@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from clickmill.features import SINGLE, VALUE_BITS, VALUE_MASK, FeatureSpec
-from clickmill.runtime import map_batches
+from clickmill.runtime import in_pieces, map_batches
 from clickmill.sources.tfrecord.example import encode_examples
 from clickmill.sources.tfrecord.reader import example_decoder, map_frames
 from clickmill.sources.tfrecord.types import declared_types, type_names
 from clickmill.sources.tfrecord.wire import offsets_of
 from clickmill.sources.tfrecord.writer import write_payloads
 
+_SAMPLES_PER_PASS = 2048
+
 
 def _row_numbers(lists: pa.Array) -> np.ndarray:
     return np.arange(len(lists)).repeat(np.diff(lists.offsets.to_numpy()))
@@ -66,7 +68,7 @@ def write_samples(
     types = declared_types(type_names(encoded.drop("tokens").schema) | feature_types)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, _SAMPLES_PER_PASS):
             columns = dict(zip(batch.schema.names, batch.columns)) | dict(_feature_columns(batch["tokens"], spec))
             yield pa.record_batch({"payload": encode_examples(pa.record_batch(columns), types).cast(pa.binary())})
 
