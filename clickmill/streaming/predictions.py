@@ -14,7 +14,7 @@ from clickmill.models.tensors import Tensors
 from clickmill.operators.metrics import binary_predictions, bucket_counts, metrics_of_buckets
 from clickmill.operators.requests import answer
 from clickmill.operators.scoring import ClickModel
-from clickmill.runtime import map_batches, spread
+from clickmill.runtime import map_batches, small_batches, spread
 from clickmill.scratch import materialize, scratch_scope
 from clickmill.sources import tfrecord
 from clickmill.sources.versions import UpdatedTable, VersionedTable
@@ -42,7 +42,8 @@ class RecordScorer(StreamingJob):
                     records = tfrecord.read_samples(spread(portion), model.spec)
                     self._table.commit(scorer.score(records), batch_no)
 
-        return self._start(tfrecord.record_files(files).writeStream.foreachBatch(append), every)
+        with small_batches(self.spark):
+            return self._start(tfrecord.record_files(files).writeStream.foreachBatch(append), every)
 
     def read(self) -> DataFrame:
         return self._table.read_all()

@@ -4,11 +4,16 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from clickmill.features import FeatureSpec
 from clickmill.models.bags import WeightRows
 from clickmill.operators import encoding
+from clickmill.queries import inputs
+from clickmill.sources.tfrecord import reader
+from clickmill.streaming.predictions import RecordScorer
 from tests.support.odd_rows import token
+from tests.support.plain_records import example, frame
 
 
 def with_peak_bytes(work):
@@ -26,3 +31,37 @@ def test_encoding_a_block_takes_little_more_than_its_result():
     encoded, peak = with_peak_bytes(lambda: encoding._encode_block(FeatureSpec.of(multi={51: 2}), block, entries))
     assert encoded["tokens"].to_pylist() == (values + 1).reshape(-1, 20).tolist()
     assert peak < 1.5 * values.nbytes
+
+
+@pytest.fixture
+def few_files_at_once(monkeypatch):
+    """Fails a reader of record files that is handed more than 4 MB in one batch."""
+    map_batches = reader.map_batches
+
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 4 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    def map_checked(rows, function, schema):
+        return map_batches(rows, lambda batches: function(checked(batches)), schema)
+
+    monkeypatch.setattr(reader, "map_batches", map_checked)
+
+
+def copies_of_file(spark, content, n_files):
+    file = spark.createDataFrame([(content,)], "content binary").coalesce(1)
+    numbered = file.selectExpr(f"explode(sequence(1, {n_files})) AS no", "content")
+    return numbered.selectExpr("no || '.tfrecords' AS file_path", "content")
+
+
+@pytest.mark.usefixtures("few_files_at_once")
+def test_a_stream_scores_a_few_files_at_a_time(spark, tables, tmp_path):
+    model = inputs.click_model(spark, tables, "deepfm")
+    record = example(dict.fromkeys(["label", *model.spec.names], [1]))
+    files = copies_of_file(spark, frame(record) + 256 * frame(bytes(1024)), 120)
+    files.write.parquet(f"{tmp_path}/files")
+    job = RecordScorer(spark, f"{tmp_path}/job")
+    job.start(spark.readStream.schema(files.schema).parquet(f"{tmp_path}/files"), model).awaitTermination()
+    assert job.read().count() == 120
