@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -53,8 +54,12 @@ class _Pass:
         self.class_probs = softmax(self.hidden @ tensors["out_kernel"] + tensors["bias"])
 
 
-def class_probabilities(tensors: Tensors, images: np.ndarray) -> np.ndarray:
-    return np.concatenate([_Pass(tensors, images[part]).class_probs for part in slices(len(images), _IMAGES_PER_PASS)])
+def class_probabilities(
+    tensors: Tensors, images: np.ndarray, prepare: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> np.ndarray:
+    """``prepare`` is applied to a few images at a time, so that all of them need never be held as floats."""
+    parts = slices(len(images), _IMAGES_PER_PASS)
+    return np.concatenate([_Pass(tensors, prepare(images[part])).class_probs for part in parts])
 
 
 def gradients(tensors: Tensors, images: np.ndarray, labels: np.ndarray) -> Tensors:

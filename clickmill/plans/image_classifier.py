@@ -62,7 +62,8 @@ def classify(inputs: DataFrame, tensors: Tensors) -> DataFrame:
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            class_probs = network.class_probabilities(tensors, _scaled(feature_matrix(batch)).astype(np.float64))
+            pixels = feature_matrix(batch)
+            class_probs = network.class_probabilities(tensors, pixels, lambda few: _scaled(few).astype(np.float64))
             yield batch.drop_columns("features").append_column("class_probs", pa.array(list(class_probs)))
 
     schema = StructType([*inputs.drop("features").schema, *StructType.fromDDL("class_probs array<double>")])
@@ -71,7 +72,7 @@ def classify(inputs: DataFrame, tensors: Tensors) -> DataFrame:
 
 def _tally_block(tensors: Tensors, block: pa.Table) -> Totals:
     labels = block["label"].to_numpy()
-    class_probs = network.class_probabilities(tensors, _scaled(feature_matrix(block)))
+    class_probs = network.class_probabilities(tensors, feature_matrix(block), _scaled)
     of_label = class_probs[np.arange(len(block)), labels].astype(np.float64)
     return {
         "n_images": len(block),

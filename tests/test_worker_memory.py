@@ -7,8 +7,10 @@ import pyarrow as pa
 import pytest
 
 from clickmill.features import FeatureSpec
+from clickmill.models import images
 from clickmill.models.bags import WeightRows
 from clickmill.operators import encoding
+from clickmill.plans import image_classifier
 from clickmill.queries import inputs
 from clickmill.sources.tfrecord import reader
 from clickmill.streaming.predictions import RecordScorer
@@ -65,3 +67,11 @@ def test_a_stream_scores_a_few_files_at_a_time(spark, tables, tmp_path):
     job = RecordScorer(spark, f"{tmp_path}/job")
     job.start(spark.readStream.schema(files.schema).parquet(f"{tmp_path}/files"), model).awaitTermination()
     assert job.read().count() == 120
+
+
+def test_a_block_of_images_is_never_held_as_floats():
+    pixels, tensors = np.ones(8192 * 784, np.int16), images.new_tensors(784, 10, seed=0)
+    block = pa.table({"features": pa.ListArray.from_arrays(784 * np.arange(8193), pixels), "label": [3] * 8192})
+    sums, peak = with_peak_bytes(lambda: image_classifier._tally_block(tensors, block))
+    assert sums["loss"] == pytest.approx(8192 * image_classifier._tally_block(tensors, block[:1])["loss"])
+    assert peak < pixels.nbytes
