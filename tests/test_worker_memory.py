@@ -12,6 +12,7 @@ from clickmill.models.bags import WeightRows
 from clickmill.operators import encoding
 from clickmill.plans import image_classifier
 from clickmill.queries import inputs
+from clickmill.sources.storage import Storage
 from clickmill.sources.tfrecord import reader
 from clickmill.streaming.predictions import RecordScorer
 from tests.support.odd_rows import token
@@ -75,3 +76,10 @@ def test_a_block_of_images_is_never_held_as_floats():
     sums, peak = with_peak_bytes(lambda: image_classifier._tally_block(tensors, block))
     assert sums["loss"] == pytest.approx(8192 * image_classifier._tally_block(tensors, block[:1])["loss"])
     assert peak < pixels.nbytes
+
+
+def test_small_records_are_decoded_a_bounded_number_at_a_time():
+    files = pa.record_batch({"file_path": ["a", "b"], "content": [50_000 * frame(b"x"), frame(b"y")]})
+    batches = list(reader._frame_batches(files, Storage()))
+    assert pa.Table.from_batches(batches)["record_no"].to_pylist() == [*range(50_000), 0]
+    assert max(map(len, batches)) < 15_000
