@@ -15,6 +15,7 @@ from clickmill.queries import inputs
 from clickmill.sources.storage import Storage
 from clickmill.sources.tfrecord import reader
 from clickmill.streaming.predictions import RecordScorer
+from tests.support.compare import assert_rows
 from tests.support.odd_rows import token
 from tests.support.plain_records import example, frame
 
@@ -83,3 +84,9 @@ def test_small_records_are_decoded_a_bounded_number_at_a_time():
     batches = list(reader._frame_batches(files, Storage()))
     assert pa.Table.from_batches(batches)["record_no"].to_pylist() == [*range(50_000), 0]
     assert max(map(len, batches)) < 15_000
+
+
+@pytest.mark.usefixtures("few_files_at_once")
+def test_files_are_checked_a_few_at_a_time(spark):
+    checked = reader.check_files(copies_of_file(spark, 256 * frame(bytes(1024)), 40))
+    assert_rows(checked.select("status", "n_frames"), [("ok", 256)] * 40)
