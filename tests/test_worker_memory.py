@@ -9,12 +9,15 @@ import pytest
 from clickmill.features import FeatureSpec
 from clickmill.models import images
 from clickmill.models.bags import WeightRows
+from clickmill.models.click import Architecture
 from clickmill.operators import encoding
 from clickmill.plans import image_classifier
 from clickmill.queries import inputs
 from clickmill.sources.storage import Storage
 from clickmill.sources.tfrecord import reader
 from clickmill.streaming.predictions import RecordScorer
+from clickmill.training import click
+from clickmill.training.click_checkpoints import Progress
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import token
 from tests.support.plain_records import example, frame
@@ -90,3 +93,13 @@ def test_small_records_are_decoded_a_bounded_number_at_a_time():
 def test_files_are_checked_a_few_at_a_time(spark):
     checked = reader.check_files(copies_of_file(spark, 256 * frame(bytes(1024)), 40))
     assert_rows(checked.select("status", "n_frames"), [("ok", 256)] * 40)
+
+
+def test_a_fit_indexes_one_batch_of_samples_at_a_time():
+    values, draws = token(51, 1) + np.arange(50_000 * 20) % 100, np.arange(50_000)
+    lists = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, 20), values)
+    block = pa.table({"tokens": lists, "label": draws % 2, "draw": draws})
+    settings, rows = click.ClickSettings(Architecture("fm")), WeightRows.of(values[:100], np.zeros((100, 16), "f"))
+    fit = settings.architecture.new_network(1, seed=0), FeatureSpec.of(multi={51: 2}), settings
+    sums, peak = with_peak_bytes(lambda: click._fit_block(*fit, Progress(np.zeros((3, 1))), 0, block, rows))
+    assert sums["n_rows"] == 50_000 and peak < 1.5 * values.nbytes
