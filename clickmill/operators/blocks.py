@@ -2,30 +2,39 @@
 
 A block asks for each of its tokens once, however often its samples hold it. So a value that most
 samples share is no hot key in the join, and a task never sees more of the table than its block needs.
+The samples stay in their files, and only lists of tokens and parcels of rows are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickmill.features import VALUE_BITS, VALUE_MASK, FeatureSpec
 from clickmill.functions import tokens as T
 from clickmill.functions.arrays import longs
-from clickmill.models.bags import WeightRows
+from clickmill.models.bags import NO_ROW, WeightRows
 from clickmill.operators.parsing import explode_tokens
-from clickmill.runtime import collect_if_small, map_batches, ship_package
-from clickmill.scratch import materialize
+from clickmill.runtime import collect_if_small, gathered, map_batches, ship_package
+from clickmill.scratch import scratch_path
+from clickmill.sources.literal import literal_table
+from clickmill.sources.storage import Storage
 
 # A block is 2**16 neighbouring samples of one input partition.
 _BLOCK_BITS = 16
+_SAMPLES_PER_READ = 2048
+_ROWS_PER_BUCKET = 1 << 19
 
 Block = pa.Table | pa.RecordBatch
 
@@ -57,38 +66,75 @@ def token_lists(samples: pa.ChunkedArray, spec: FeatureSpec, n_buckets: int, **b
     return pa.record_batch(names | {"bucket": np.array(list(own), np.int32), "tokens": lists})
 
 
+def parcels(key: str, targets: np.ndarray, tokens: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+    """One ``parcel`` of table rows per target. It is laid out byte by byte, so that a shuffle compresses it well."""
+    rows, own = np.hstack([tokens[:, None].view(np.uint8), cells.copy().view(np.uint8)]), _positions(targets)
+    contents = pa.array([rows[at].T.tobytes() for at in own.values()], pa.binary())
+    return pa.record_batch({key: np.array(list(own), np.int32), "parcel": contents})
+
+
+def rows_in(received: pa.Table, dtype: type, width: int) -> WeightRows:
+    """The rows in some ``parcels``, each of ``width`` cells."""
+    row = np.dtype([("token", np.int64), ("cells", dtype, (width,))])
+    parts = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(row.itemsize, -1).T for parcel in received["parcel"]]
+    rows = np.frombuffer(b"".join(part.tobytes() for part in parts), row)
+    return WeightRows.of(rows["token"].copy(), rows["cells"])
+
+
 def apply_to_blocks(
     samples: DataFrame,
     rows: DataFrame,
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
     n_tasks: int | None = None,
+    key: str = "block",
 ) -> DataFrame:
-    """Call ``function`` on the samples and the table ``rows`` of each ``block``, both without that column.
+    """Call ``function`` on the samples and the table ``rows`` of each block, both without its ``key``.
 
     Blocks that are numbered from 0 can be dealt in turn to ``n_tasks``; otherwise Spark spreads them by hash.
     """
     ship_package(samples.sparkSession)
-    rows = rows.withColumnRenamed("block", "for_block")
+    rows = rows.withColumnRenamed(key, "for_block")
     if n_tasks:
-        samples, rows = samples.repartitionById(n_tasks, "block"), rows.repartitionById(n_tasks, "for_block")
+        samples, rows = samples.repartitionById(n_tasks, key), rows.repartitionById(n_tasks, "for_block")
 
     def apply(block: pa.Table, own_rows: pa.Table) -> pa.Table:
-        return function(block.drop_columns("block"), own_rows.drop_columns("for_block"))
+        return function(block.drop_columns(key), own_rows.drop_columns("for_block"))
+
+    return samples.groupBy(key).cogroup(rows.groupBy("for_block")).applyInArrow(apply, schema)
+
+
+def _read_block(storage: Storage, schema: pa.Schema, path: str) -> pa.Table:
+    with storage.open(path) as file:
+        stored = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+        batches = stored.iter_batches(_SAMPLES_PER_READ, columns=schema.names, use_threads=False)
+        return pa.Table.from_batches((batch.cast(schema) for batch in batches), schema)
+
 
-    return samples.groupBy("block").cogroup(rows.groupBy("for_block")).applyInArrow(apply, schema)
+class _StoredBlocks:
+    """Samples in the shared folder, one file per block. The ``tickets`` have each ``block`` and its ``path``."""
+
+    def __init__(self, samples: DataFrame) -> None:
+        spark, folder = samples.sparkSession, scratch_path(samples.sparkSession, "blocks")
+        samples.write.option("maxRecordsPerFile", 1 << _BLOCK_BITS).parquet(folder, compression="zstd")
+        storage = Storage.of(spark)
+        paths = [f"{folder}/{name}" for name in storage.names(folder) if name.endswith(".parquet")]
+        self.count, self.tickets = len(paths), literal_table(spark, list(enumerate(paths)), "block int, path string")
+        self.read = partial(_read_block, storage, to_arrow_schema(samples.schema))
+        self.read_tokens = partial(_read_block, storage, pa.schema({"tokens": pa.list_(pa.int64())}))
 
 
 class KeyedTable:
     """A table of ``token`` and some numbers, of any size, for looking up the tokens of samples where they are.
 
-    Within the session's broadcast limit it goes to every executor once, and no sample moves. Beyond
-    the limit, each block of samples is joined with the rows it uses. Either way a sample stays one row.
+    Within the session's broadcast limit it goes to every executor once. Beyond the limit, each block of
+    samples is joined with the rows it uses. Either way a sample stays one row, and is not shuffled.
     ``most_rows`` is a bound on the table's size that saves counting it.
     """
 
     def __init__(self, table: DataFrame, spec: FeatureSpec, dtype: type, most_rows: int | None = None) -> None:
-        self.context, small = table.sparkSession.sparkContext, collect_if_small(table, most_rows)
+        self._most_rows = table.count() if most_rows is None else most_rows
+        self.context, small = table.sparkSession.sparkContext, collect_if_small(table, self._most_rows)
         self._table, self._spec, self._dtype = table, spec, dtype
         self._all_rows = None if small is None else self.context.broadcast(WeightRows.from_arrow(small, dtype))
 
@@ -96,20 +142,63 @@ class KeyedTable:
     def is_broadcast(self) -> bool:
         return self._all_rows is not None
 
+    @property
+    def receiver(self) -> Callable[[pa.Table | None], WeightRows]:
+        """The function that gives a task its rows: those in its parcels, or all if the table is broadcast."""
+        if (all_rows := self._all_rows) is not None:
+            return lambda _: all_rows.value
+        return partial(rows_in, dtype=self._dtype, width=len(self._table.columns) - 1)
+
+    def parcels_for(self, blocks: _StoredBlocks) -> DataFrame:
+        """The rows that each ``block`` uses. Its tokens meet the table in buckets of bounded size."""
+        spec, dtype, read, receive = self._spec, self._dtype, blocks.read_tokens, self.receiver
+        n_buckets = max(blocks.count, math.ceil(self._most_rows / _ROWS_PER_BUCKET))
+
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ticket in (ticket for batch in batches for ticket in batch.to_pylist()):
+                yield token_lists(read(ticket["path"])["tokens"], spec, n_buckets, block=ticket["block"])
+
+        def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in gathered(batches, _ROWS_PER_BUCKET):
+                rows = WeightRows.from_arrow(some.filter(some["token"].is_valid()).sort_by("token"), dtype)
+                yield parcels("bucket", bucket_of(rows.tokens, n_buckets), rows.tokens, rows.cells[:-1])
+
+        def answer(lists: pa.Table, received: pa.Table) -> pa.Table:
+            rows, lengths = receive(received), pc.list_value_length(lists["tokens"]).to_numpy()
+            at = rows.find(pc.list_flatten(lists["tokens"]).to_numpy())
+            askers, at = lists["block"].to_numpy().repeat(lengths)[at != NO_ROW], at[at != NO_ROW]
+            return pa.table(parcels("block", askers, rows.tokens[at], rows.cells[at]))
+
+        tickets = blocks.tickets.repartitionById(blocks.count, "block")
+        lists = map_batches(tickets, ask, "block int, bucket int, tokens array<bigint>")
+        dealt = map_batches(self._table, deal, "bucket int, parcel binary")
+        return apply_to_blocks(lists, dealt, answer, "block int, parcel binary", n_buckets, key="bucket")
+
     def map(
         self, samples: DataFrame, function: Callable[[Block, WeightRows], Block], schema: StructType | str
     ) -> DataFrame:
         """Call ``function`` on blocks of the samples, each with at least the rows for its tokens."""
-        all_rows, dtype = self._all_rows, self._dtype
+        return map_with_tables(samples, [self], function, schema)
+
+
+def map_with_tables(
+    samples: DataFrame, tables: Sequence[KeyedTable], function: Callable[..., Block], schema: StructType | str
+) -> DataFrame:
+    """``KeyedTable.map`` for several tables in one pass: ``function`` gets a block and then the rows of each table."""
+    receivers = [table.receiver for table in tables]
+
+    def map_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (function(batch, *(receive(None) for receive in receivers)) for batch in batches)
 
-        def map_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (function(batch, all_rows.value) for batch in batches)
+    if all(table.is_broadcast for table in tables):
+        return map_batches(samples, map_in_place, schema)
+    blocks = _StoredBlocks(samples)
+    read, returned = blocks.read, to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
-        def map_joined(block: pa.Table, rows: pa.Table) -> pa.Table:
-            return function(block, WeightRows.from_arrow(rows, dtype))
+    def map_joined(ticket: pa.Table, received: pa.Table) -> pa.Table:
+        rows = (receive(received.filter(pc.equal(received["table"], no))) for no, receive in enumerate(receivers))
+        return function(block, *rows) if (block := read(ticket["path"][0].as_py())) else returned.empty_table()
 
-        if self.is_broadcast:
-            return map_batches(samples, map_in_place, schema)
-        blocks = materialize(samples.withColumn("block", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)))
-        needed = tokens_needed(blocks, self._spec, "block").join(self._table, "token")
-        return apply_to_blocks(blocks, needed, map_joined, schema)
+    joined = {no: table for no, table in enumerate(tables) if not table.is_broadcast}
+    sent = (table.parcels_for(blocks).withColumn("table", F.lit(no)) for no, table in joined.items())
+    return apply_to_blocks(blocks.tickets, reduce(DataFrame.unionByName, sent), map_joined, schema, blocks.count)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,7 +14,7 @@ from clickmill.features import FeatureSpec
 from clickmill.models.bags import Bags, WeightRows
 from clickmill.models.click import ClickNetwork
 from clickmill.models.tensors import cast, sigmoid, slices
-from clickmill.operators.blocks import Block, KeyedTable
+from clickmill.operators.blocks import Block, KeyedTable, map_with_tables
 from clickmill.operators.embeddings import EMBEDDING_SIZE, keyed_by_id, keyed_by_value
 from clickmill.runtime import broadcast_rows
 from clickmill.scratch import materialize
@@ -31,23 +31,50 @@ class Scorer:
         self._weights, self._spec, self._unknown_is_missing = weights, spec, unknown_is_missing
         self._network = weights.context.broadcast(network.with_tensors(cast(network.tensors, np.float64)))
 
-    def score(self, samples: DataFrame, terms: Sequence[str] = ()) -> DataFrame:
-        """Replace ``tokens`` by the ``probability`` of a click, after a column ``NAME_term`` for each of ``terms``."""
+    def _evaluator(self) -> Callable[[Block, WeightRows], dict[str, np.ndarray]]:
+        """The function with which a task finds the network's terms for each sample of a block."""
         # Tasks get these alone: the scorer itself holds a DataFrame and cannot be sent.
         network, spec, unknown_is_missing = self._network, self._spec, self._unknown_is_missing
-        added = [*(f"{term}_term" for term in terms), "probability"]
-        schema = StructType([*samples.drop("tokens").schema, *(StructField(name, DoubleType()) for name in added)])
 
-        def score_block(block: Block, rows: WeightRows) -> Block:
+        def evaluate(block: Block, rows: WeightRows) -> dict[str, np.ndarray]:
             pieces = (block["tokens"][part] for part in slices(len(block), _SAMPLES_PER_PASS))
             parts = [network.value.terms(Bags.of(few, spec, rows, unknown_is_missing), rows.cells) for few in pieces]
-            values = {term: np.concatenate([part[term] for part in parts]) for term in parts[0]}
-            scored = block.drop_columns("tokens")
-            for name, column in zip(added, [*(values[term] for term in terms), sigmoid(values["logit"])]):
-                scored = scored.append_column(name, pa.array(column))
-            return scored
+            return {term: np.concatenate([part[term] for part in parts]) for term in parts[0]}
+
+        return evaluate
+
+    def score(self, samples: DataFrame, terms: Sequence[str] = ()) -> DataFrame:
+        """Replace ``tokens`` by the ``probability`` of a click, after a column ``NAME_term`` for each of ``terms``."""
+        added, evaluate = [*(f"{term}_term" for term in terms), "probability"], self._evaluator()
+
+        def score_block(block: Block, rows: WeightRows) -> Block:
+            values = evaluate(block, rows)
+            return _with_scores(block, added, [*(values[term] for term in terms), sigmoid(values["logit"])])
+
+        return self._weights.map(samples, score_block, _scored_schema(samples, added))
+
+    @staticmethod
+    def side_by_side(samples: DataFrame, scorers: Mapping[str, Scorer]) -> DataFrame:
+        """Replace ``tokens`` by each scorer's probability, under its name, in one pass over the samples."""
+        added, evaluators = list(scorers), [scorer._evaluator() for scorer in scorers.values()]
+
+        def score_block(block: Block, *rows: WeightRows) -> Block:
+            logits = (evaluate(block, own)["logit"] for evaluate, own in zip(evaluators, rows))
+            return _with_scores(block, added, list(map(sigmoid, logits)))
+
+        tables = [scorer._weights for scorer in scorers.values()]
+        return map_with_tables(samples, tables, score_block, _scored_schema(samples, added))
+
+
+def _scored_schema(samples: DataFrame, names: Sequence[str]) -> StructType:
+    return StructType([*samples.drop("tokens").schema, *(StructField(name, DoubleType()) for name in names)])
+
 
-        return self._weights.map(samples, score_block, schema)
+def _with_scores(block: Block, names: Sequence[str], columns: Sequence[np.ndarray]) -> Block:
+    scored = block.drop_columns("tokens")
+    for name, column in zip(names, columns):
+        scored = scored.append_column(name, pa.array(column))
+    return scored
 
 
 @dataclass(frozen=True)

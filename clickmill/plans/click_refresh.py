@@ -12,7 +12,7 @@ from clickmill.features import SPLITS, FeatureSpec
 from clickmill.operators.embeddings import covering_vocabulary, unkeyed
 from clickmill.operators.encoding import encode
 from clickmill.operators.parsing import separate_lines
-from clickmill.operators.scoring import ClickModel
+from clickmill.operators.scoring import ClickModel, Scorer
 from clickmill.operators.vocabulary import new_entries
 from clickmill.runtime import concurrently
 from clickmill.scratch import materialize, scratch_scope
@@ -78,8 +78,6 @@ def _fit_next_version(
 
 
 def _old_and_new_scores(samples: DataFrame, old: ClickModel, new: ClickModel) -> DataFrame:
-    """A sample takes a copy of its tokens through the first model, so the two scores need no join."""
+    """Both models score a sample in the same pass, so the two scores need no join."""
     old_scorer, new_scorer = concurrently(samples.sparkSession, old.value_scorer, new.value_scorer)
-    scored = old_scorer.score(samples.withColumn("_tokens", F.col("tokens")))
-    scored = scored.withColumnsRenamed({"probability": "old_probability", "_tokens": "tokens"})
-    return new_scorer.score(scored).withColumnRenamed("probability", "new_probability")
+    return Scorer.side_by_side(samples, {"old_probability": old_scorer, "new_probability": new_scorer})
