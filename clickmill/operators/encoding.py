@@ -25,7 +25,6 @@ from clickmill.operators.parsing import feature_values, with_raw_values
 from clickmill.operators.vocabulary import with_tokens
 from clickmill.operators.wide import explode_features, feature_lists_sql, widen_ids
 from clickmill.runtime import in_pieces
-from clickmill.scratch import materialize
 
 _SAMPLES_PER_PASS = 2048
 
@@ -54,11 +53,8 @@ class Encoder:
         return self._table.map(samples, partial(_encode_block, self._spec), samples.schema)
 
     def encode_splits(self, samples: DataFrame) -> dict[str, DataFrame]:
-        """The encoded samples of each ``split``. A vocabulary that has to be joined is joined once for both."""
-        if self._table.is_broadcast:
-            return {split: self.encode(samples.where(F.col("split") == split).drop("split")) for split in SPLITS}
-        encoded = materialize(self.encode(samples), "split")
-        return {split: encoded.where(F.col("split") == split).drop("split") for split in SPLITS}
+        """The encoded samples of each ``split``. Joining a vocabulary twice moves less than one more copy of them."""
+        return {split: self.encode(samples.where(F.col("split") == split).drop("split")) for split in SPLITS}
 
 
 def _id_lists(spec: FeatureSpec, samples: pa.Array, entries: WeightRows) -> pa.Array:

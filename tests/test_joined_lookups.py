@@ -66,3 +66,15 @@ def test_two_models_score_one_copy_of_the_samples(spark, samples, cells):
     with traffic(spark) as moved:
         assert_rows(Scorer.side_by_side(samples, scorers), [(no, old[no], new[no]) for no in range(N_SAMPLES)])
     assert moved["written_rows"] == N_SAMPLES
+
+
+def test_encoding_both_splits_writes_each_sample_once(spark, samples):
+    def encoded():
+        return {split: sorted(rows.collect()) for split, rows in Encoder(vocabulary, SPEC).encode_splits(both).items()}
+
+    vocabulary = made_up_model(spark, 150).vocabulary
+    both = samples.selectExpr("*", "if(line_id % 5 = 0, 'valid', 'train') AS split")
+    expected = encoded()
+    with broadcast_limit(spark, 20), traffic(spark) as moved:
+        assert encoded() == expected
+    assert moved["written_rows"] == N_SAMPLES
