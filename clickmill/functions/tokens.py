@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from clickmill.features import VALUE_BITS, VALUE_MASK
 from clickmill.functions.text import WHITE_SPACE, is_blank, strip
 
+LABELS = range(10)
+
 # The token field holds digits and white space in any order, and signs only between white space and a digit.
 # Nearly always it holds just digits and spaces; any other field is captured together with its pipe, as a mark.
 # Listing characters one by one lets the matcher use a lookup table, and no loop here backtracks or recurses.

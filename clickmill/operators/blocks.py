@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -25,7 +26,7 @@ from clickmill.features import VALUE_BITS, VALUE_MASK, FeatureSpec
 from clickmill.functions import tokens as T
 from clickmill.functions.arrays import longs
 from clickmill.models.bags import NO_ROW, WeightRows
-from clickmill.operators.parsing import explode_tokens
+from clickmill.operators.parsing import explode_tokens, kept_lines, parse_or_keep
 from clickmill.runtime import collect_if_small, gathered, map_batches, ship_package
 from clickmill.scratch import scratch_path
 from clickmill.sources.literal import literal_table
@@ -37,6 +38,7 @@ _SAMPLES_PER_READ = 2048
 _ROWS_PER_BUCKET = 1 << 19
 
 Block = pa.Table | pa.RecordBatch
+Allowed = tuple[tuple[str, Sequence], ...]
 
 
 def tokens_needed(samples: DataFrame, spec: FeatureSpec, *block: str) -> DataFrame:
@@ -104,24 +106,79 @@ def apply_to_blocks(
     return samples.groupBy(key).cogroup(rows.groupBy("for_block")).applyInArrow(apply, schema)
 
 
-def _read_block(storage: Storage, schema: pa.Schema, path: str) -> pa.Table:
+def _read_block(storage: Storage, allowed: Allowed, schema: pa.Schema, path: str) -> pa.Table:
+    def chosen(batch: pa.RecordBatch) -> pa.RecordBatch:
+        for name, values in allowed:
+            batch = batch.filter(pc.is_in(batch[name], pa.array(values, batch[name].type)))
+        return batch.select(schema.names).cast(schema)
+
     with storage.open(path) as file:
         stored = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
-        batches = stored.iter_batches(_SAMPLES_PER_READ, columns=schema.names, use_threads=False)
-        return pa.Table.from_batches((batch.cast(schema) for batch in batches), schema)
+        batches = stored.iter_batches(_SAMPLES_PER_READ, columns=[*{*schema.names, *dict(allowed)}], use_threads=False)
+        return pa.Table.from_batches(filter(len, map(chosen, batches)), schema)
+
 
+@dataclass(frozen=True)
+class StoredBlocks:
+    """Samples in a shared ``folder``, one file per block. Any number of lookups read them there, without a copy.
 
-class _StoredBlocks:
-    """Samples in the shared folder, one file per block. The ``tickets`` have each ``block`` and its ``path``."""
+    They are the files' rows that hold the ``allowed`` values. Spark reads the same samples as ``rows``.
+    """
 
-    def __init__(self, samples: DataFrame) -> None:
-        spark, folder = samples.sparkSession, scratch_path(samples.sparkSession, "blocks")
+    rows: DataFrame
+    folder: str
+    allowed: Allowed = ()
+
+    @classmethod
+    def of(cls, samples: DataFrame) -> StoredBlocks:
+        folder = scratch_path(samples.sparkSession, "blocks")
         samples.write.option("maxRecordsPerFile", 1 << _BLOCK_BITS).parquet(folder, compression="zstd")
-        storage = Storage.of(spark)
-        paths = [f"{folder}/{name}" for name in storage.names(folder) if name.endswith(".parquet")]
-        self.count, self.tickets = len(paths), literal_table(spark, list(enumerate(paths)), "block int, path string")
-        self.read = partial(_read_block, storage, to_arrow_schema(samples.schema))
-        self.read_tokens = partial(_read_block, storage, pa.schema({"tokens": pa.list_(pa.int64())}))
+        return cls(samples.sparkSession.read.schema(samples.schema).parquet(folder), folder)
+
+    @property
+    def columns(self) -> list[str]:
+        return self.rows.columns
+
+    @property
+    def schema(self) -> StructType:
+        return self.rows.schema
+
+    def select(self, *names: str) -> StoredBlocks:
+        return replace(self, rows=self.rows.select(*names))
+
+    def drop(self, *names: str) -> StoredBlocks:
+        return replace(self, rows=self.rows.drop(*names))
+
+    def tickets(self) -> tuple[DataFrame, int]:
+        """Each ``block`` with its ``path``, and the number of blocks."""
+        spark = self.rows.sparkSession
+        paths = [f"{self.folder}/{name}" for name in Storage.of(spark).names(self.folder) if name.endswith(".parquet")]
+        return literal_table(spark, list(enumerate(paths)), "block int, path string"), len(paths)
+
+    def reader(self, schema: pa.Schema) -> Callable[[str], pa.Table]:
+        """The function with which a task reads some columns of the block at a path."""
+        return partial(_read_block, Storage.of(self.rows.sparkSession), self.allowed, schema)
+
+
+Samples = DataFrame | StoredBlocks
+
+
+def rows_of(samples: Samples) -> DataFrame:
+    return samples.rows if isinstance(samples, StoredBlocks) else samples
+
+
+def where_in(samples: Samples, name: str, values: Sequence) -> Samples:
+    """The samples whose column ``name`` holds one of the ``values``."""
+    rows = rows_of(samples).where(F.col(name).isin(*values))
+    if isinstance(samples, StoredBlocks):
+        return replace(samples, rows=rows, allowed=(*samples.allowed, (name, values)))
+    return rows
+
+
+def separate_into_blocks(lines: DataFrame) -> tuple[StoredBlocks, DataFrame]:
+    """``separate_lines`` for samples that will be encoded or scored: its written pass serves as their blocks."""
+    parsed = StoredBlocks.of(parse_or_keep(lines))
+    return where_in(parsed, "label", T.LABELS).drop("line"), kept_lines(parsed.rows)
 
 
 class KeyedTable:
@@ -149,10 +206,11 @@ class KeyedTable:
             return lambda _: all_rows.value
         return partial(rows_in, dtype=self._dtype, width=len(self._table.columns) - 1)
 
-    def parcels_for(self, blocks: _StoredBlocks) -> DataFrame:
+    def parcels_for(self, blocks: StoredBlocks) -> DataFrame:
         """The rows that each ``block`` uses. Its tokens meet the table in buckets of bounded size."""
-        spec, dtype, read, receive = self._spec, self._dtype, blocks.read_tokens, self.receiver
-        n_buckets = max(blocks.count, math.ceil(self._most_rows / _ROWS_PER_BUCKET))
+        spec, dtype, receive = self._spec, self._dtype, self.receiver
+        (tickets, n_blocks), read = blocks.tickets(), blocks.reader(pa.schema({"tokens": pa.list_(pa.int64())}))
+        n_buckets = max(n_blocks, math.ceil(self._most_rows / _ROWS_PER_BUCKET))
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ticket in (ticket for batch in batches for ticket in batch.to_pylist()):
@@ -169,20 +227,20 @@ class KeyedTable:
             askers, at = lists["block"].to_numpy().repeat(lengths)[at != NO_ROW], at[at != NO_ROW]
             return pa.table(parcels("block", askers, rows.tokens[at], rows.cells[at]))
 
-        tickets = blocks.tickets.repartitionById(blocks.count, "block")
+        tickets = tickets.repartitionById(n_blocks, "block")
         lists = map_batches(tickets, ask, "block int, bucket int, tokens array<bigint>")
         dealt = map_batches(self._table, deal, "bucket int, parcel binary")
         return apply_to_blocks(lists, dealt, answer, "block int, parcel binary", n_buckets, key="bucket")
 
     def map(
-        self, samples: DataFrame, function: Callable[[Block, WeightRows], Block], schema: StructType | str
+        self, samples: Samples, function: Callable[[Block, WeightRows], Block], schema: StructType | str
     ) -> DataFrame:
         """Call ``function`` on blocks of the samples, each with at least the rows for its tokens."""
         return map_with_tables(samples, [self], function, schema)
 
 
 def map_with_tables(
-    samples: DataFrame, tables: Sequence[KeyedTable], function: Callable[..., Block], schema: StructType | str
+    samples: Samples, tables: Sequence[KeyedTable], function: Callable[..., Block], schema: StructType | str
 ) -> DataFrame:
     """``KeyedTable.map`` for several tables in one pass: ``function`` gets a block and then the rows of each table."""
     receivers = [table.receiver for table in tables]
@@ -191,9 +249,10 @@ def map_with_tables(
         return (function(batch, *(receive(None) for receive in receivers)) for batch in batches)
 
     if all(table.is_broadcast for table in tables):
-        return map_batches(samples, map_in_place, schema)
-    blocks = _StoredBlocks(samples)
-    read, returned = blocks.read, to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        return map_batches(rows_of(samples), map_in_place, schema)
+    blocks = samples if isinstance(samples, StoredBlocks) else StoredBlocks.of(samples)
+    (tickets, n_blocks), read = blocks.tickets(), blocks.reader(to_arrow_schema(samples.schema))
+    returned = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def map_joined(ticket: pa.Table, received: pa.Table) -> pa.Table:
         rows = (receive(received.filter(pc.equal(received["table"], no))) for no, receive in enumerate(receivers))
@@ -201,4 +260,4 @@ def map_with_tables(
 
     joined = {no: table for no, table in enumerate(tables) if not table.is_broadcast}
     sent = (table.parcels_for(blocks).withColumn("table", F.lit(no)) for no, table in joined.items())
-    return apply_to_blocks(blocks.tickets, reduce(DataFrame.unionByName, sent), map_joined, schema, blocks.count)
+    return apply_to_blocks(tickets, reduce(DataFrame.unionByName, sent), map_joined, schema, n_blocks)

@@ -18,7 +18,7 @@ from clickmill.features import SPLITS, VALUE_BITS, VALUE_MASK, FeatureSpec
 from clickmill.functions import tokens as T
 from clickmill.functions.arrays import longs
 from clickmill.models.bags import WeightRows
-from clickmill.operators.blocks import Block, KeyedTable
+from clickmill.operators.blocks import Block, KeyedTable, Samples, rows_of, where_in
 from clickmill.operators.columns import other_columns
 from clickmill.operators.lookup import lookup
 from clickmill.operators.parsing import feature_values, with_raw_values
@@ -47,14 +47,16 @@ class Encoder:
         if unknown := with_raw_values(used.join(self._entries, "token", "left_anti")).first():
             raise UnknownValueError(f"the vocabulary has no entry for value {unknown.raw_value} of {unknown.feature}")
 
-    def encode(self, samples: DataFrame) -> DataFrame:
+    def encode(self, samples: Samples) -> DataFrame:
         """Replace the values in ``tokens`` by their ids, or by 0, keeping order and repeats, and drop other slots."""
-        samples = samples.select(*other_columns(samples, "tokens"), F.col("tokens").cast("array<bigint>"))
+        if isinstance(samples, DataFrame):
+            samples = samples.withColumn("tokens", F.col("tokens").cast("array<bigint>"))
+        samples = samples.select(*other_columns(samples, "tokens"), "tokens")
         return self._table.map(samples, partial(_encode_block, self._spec), samples.schema)
 
-    def encode_splits(self, samples: DataFrame) -> dict[str, DataFrame]:
+    def encode_splits(self, samples: Samples) -> dict[str, DataFrame]:
         """The encoded samples of each ``split``. Joining a vocabulary twice moves less than one more copy of them."""
-        return {split: self.encode(samples.where(F.col("split") == split).drop("split")) for split in SPLITS}
+        return {split: self.encode(where_in(samples, "split", [split]).drop("split")) for split in SPLITS}
 
 
 def _id_lists(spec: FeatureSpec, samples: pa.Array, entries: WeightRows) -> pa.Array:
@@ -73,11 +75,11 @@ def _encode_block(spec: FeatureSpec, block: Block, entries: WeightRows) -> Block
     return block.drop_columns("tokens").append_column("tokens", ids)
 
 
-def encode(samples: DataFrame, vocabulary: DataFrame, spec: FeatureSpec, strict: bool = False) -> DataFrame:
+def encode(samples: Samples, vocabulary: DataFrame, spec: FeatureSpec, strict: bool = False) -> DataFrame:
     """``Encoder.encode`` for one table. If ``strict``, a value without an entry raises ``UnknownValueError``."""
     encoder = Encoder(vocabulary, spec)
     if strict:
-        encoder.require_known(samples)
+        encoder.require_known(rows_of(samples))
     return encoder.encode(samples)
 
 

@@ -41,19 +41,26 @@ def separate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A line whose ``line_id`` is null is malformed too: unless it is blank, the reason is ``bad_id``.
     """
-    line, carried = F.col("line"), other_columns(lines, "line")
-    has_id, is_sample = F.col("line_id").isNotNull(), F.col("_text").isNotNull()
-    parsed = materialize(
-        lines.withColumn("_text", F.explode_outer(F.when(has_id, T.token_texts(line)))).select(
-            *carried,
-            F.when(~is_sample, line).alias("line"),
-            F.when(is_sample, T.label_of(line)).alias("label"),
-            T.split_tokens("_text").alias("tokens"),
-        )
+    parsed = materialize(parse_or_keep(lines))
+    return parsed.where("label IS NOT NULL").drop("line"), kept_lines(parsed)
+
+
+def parse_or_keep(lines: DataFrame) -> DataFrame:
+    """One row per line: a sample has its ``label`` and ``tokens``, and a malformed line keeps its ``line``."""
+    line, has_id, is_sample = F.col("line"), F.col("line_id").isNotNull(), F.col("_text").isNotNull()
+    return lines.withColumn("_text", F.explode_outer(F.when(has_id, T.token_texts(line)))).select(
+        *other_columns(lines, "line"),
+        F.when(~is_sample, line).alias("line"),
+        F.when(is_sample, T.label_of(line)).alias("label"),
+        T.split_tokens("_text").alias("tokens"),
     )
-    samples, others = parsed.where("label IS NOT NULL"), parsed.where("label IS NULL")
+
+
+def kept_lines(parsed: DataFrame) -> DataFrame:
+    """The malformed lines among the rows of ``parse_or_keep``, each with its ``reason``."""
+    line, has_id = F.col("line"), F.col("line_id").isNotNull()
     reason = F.when(has_id | is_blank(line), T.fault_of(line)).otherwise("bad_id")
-    return samples.drop("line"), _with_reason(others.select(*carried, "line"), reason)
+    return _with_reason(parsed.where("label IS NULL").drop("label", "tokens"), reason)
 
 
 def explode_tokens(samples: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from clickmill.features import FeatureSpec
 from clickmill.models.bags import Bags, WeightRows
 from clickmill.models.click import ClickNetwork
 from clickmill.models.tensors import cast, sigmoid, slices
-from clickmill.operators.blocks import Block, KeyedTable, map_with_tables
+from clickmill.operators.blocks import Block, KeyedTable, Samples, map_with_tables
 from clickmill.operators.embeddings import EMBEDDING_SIZE, keyed_by_id, keyed_by_value
 
 _SAMPLES_PER_PASS = 2048
@@ -41,7 +41,7 @@ class Scorer:
 
         return evaluate
 
-    def score(self, samples: DataFrame, terms: Sequence[str] = ()) -> DataFrame:
+    def score(self, samples: Samples, terms: Sequence[str] = ()) -> DataFrame:
         """Replace ``tokens`` by the ``probability`` of a click, after a column ``NAME_term`` for each of ``terms``."""
         added, evaluate = [*(f"{term}_term" for term in terms), "probability"], self._evaluator()
 
@@ -52,7 +52,7 @@ class Scorer:
         return self._weights.map(samples, score_block, _scored_schema(samples, added))
 
     @staticmethod
-    def side_by_side(samples: DataFrame, scorers: Mapping[str, Scorer]) -> DataFrame:
+    def side_by_side(samples: Samples, scorers: Mapping[str, Scorer]) -> DataFrame:
         """Replace ``tokens`` by each scorer's probability, under its name, in one pass over the samples."""
         added, evaluators = list(scorers), [scorer._evaluator() for scorer in scorers.values()]
 
@@ -64,7 +64,7 @@ class Scorer:
         return map_with_tables(samples, tables, score_block, _scored_schema(samples, added))
 
 
-def _scored_schema(samples: DataFrame, names: Sequence[str]) -> StructType:
+def _scored_schema(samples: Samples, names: Sequence[str]) -> StructType:
     return StructType([*samples.drop("tokens").schema, *(StructField(name, DoubleType()) for name in names)])
 
 

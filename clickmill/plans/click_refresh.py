@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.features import SPLITS, FeatureSpec
+from clickmill.operators.blocks import Samples, rows_of, separate_into_blocks, where_in
 from clickmill.operators.embeddings import covering_vocabulary, unkeyed
 from clickmill.operators.encoding import encode
-from clickmill.operators.parsing import separate_lines
 from clickmill.operators.scoring import ClickModel, Scorer
 from clickmill.operators.vocabulary import new_entries
 from clickmill.runtime import concurrently
@@ -48,13 +48,13 @@ def refresh(
     features = FeatureSpec({feature.slot: feature for feature in (*(spec or ()), *old.spec)}.values())
     log = RunLog.start(spark, store.root, name, settings.as_dict() | {"continues": saved.version})
     with scratch_scope(spark, "refresh"):
-        samples, malformed = separate_lines(lines)
+        samples, malformed = separate_into_blocks(lines)
         added, _ = concurrently(
             spark,
-            lambda: materialize(new_entries(samples, old.vocabulary, features)),
+            lambda: materialize(new_entries(samples.rows, old.vocabulary, features)),
             partial(replace_table, malformed, f"{log.folder}/quarantine"),
         )
-        labelled = samples.select("line_id", "split", "label", "tokens").where("label IN (0, 1)")
+        labelled = where_in(samples.select("line_id", "split", "label", "tokens"), "label", [0, 1])
         extended = replace(old, vocabulary=old.vocabulary.unionByName(added))
         new = _fit_next_version(extended, labelled, store, settings, log, checkpoint_folder)
         return replace_table(_old_and_new_scores(labelled, old, new), f"{log.folder}/scores")
@@ -62,7 +62,7 @@ def refresh(
 
 def _fit_next_version(
     model: ClickModel,
-    samples: DataFrame,
+    samples: Samples,
     store: ModelStore,
     settings: ClickSettings,
     log: RunLog,
@@ -77,7 +77,7 @@ def _fit_next_version(
         return store.save_and_reload(fitted).as_click_model()
 
 
-def _old_and_new_scores(samples: DataFrame, old: ClickModel, new: ClickModel) -> DataFrame:
+def _old_and_new_scores(samples: Samples, old: ClickModel, new: ClickModel) -> DataFrame:
     """Both models score a sample in the same pass, so the two scores need no join."""
-    old_scorer, new_scorer = concurrently(samples.sparkSession, old.value_scorer, new.value_scorer)
+    old_scorer, new_scorer = concurrently(rows_of(samples).sparkSession, old.value_scorer, new.value_scorer)
     return Scorer.side_by_side(samples, {"old_probability": old_scorer, "new_probability": new_scorer})
