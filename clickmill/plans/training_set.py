@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from clickmill.features import SPLITS, TRAIN, VALID, FeatureSpec
 from clickmill.functions.tokens import value_of
+from clickmill.operators.blocks import separate_into_blocks
 from clickmill.operators.encoding import Encoder
-from clickmill.operators.parsing import explode_tokens, is_first_row, separate_lines
+from clickmill.operators.parsing import explode_tokens, is_first_row
 from clickmill.operators.vocabulary import build_vocabulary, largest_ids
 from clickmill.runtime import concurrently
 from clickmill.scratch import materialize, scratch_scope
@@ -136,15 +137,15 @@ def build_training_set(
     with scratch_scope(spark, "training-set"):
         lines = read_logs(spark, {TRAIN: logs.train, VALID: logs.valid}, logs.numbered)
         origin, (samples, malformed) = concurrently(
-            spark, partial(_describe_origin, spark, logs, spec), partial(separate_lines, lines)
+            spark, partial(_describe_origin, spark, logs, spec), partial(separate_into_blocks, lines)
         )
         if strict and (first := malformed.first()):
             raise MalformedLineError(f"{first.reason} in {first.source_file}: {first.line!r}")
         storage.write_text(output.manifest, _UNFINISHED)
         vocabulary, split_rows, _ = concurrently(
             spark,
-            lambda: materialize(build_vocabulary(samples, spec)),
-            samples.groupBy("split").count().collect,
+            lambda: materialize(build_vocabulary(samples.rows, spec)),
+            samples.rows.groupBy("split").count().collect,
             partial(malformed.write.mode("overwrite").parquet, output.quarantine),
         )
         on_progress("built the vocabularies")

@@ -19,6 +19,7 @@ from clickmill.sources import manifest, vocabulary_store
 from clickmill.sources.literal import literal_table
 from tests.support.compare import assert_rows, run_sql
 from tests.support.odd_rows import line
+from tests.support.traffic import traffic
 
 SPEC = FeatureSpec.of(single=[1, 14], multi={51: 3})
 TRAIN_LINES = [
@@ -179,3 +180,18 @@ def test_size_estimates_are_close(spark, larger_tables):
 def test_a_bad_configuration_is_refused(features):
     with pytest.raises(ValueError):
         FeatureSpec(Feature(*feature) for feature in features)
+
+
+@pytest.mark.usefixtures("low_broadcast_limit")
+def test_a_large_vocabulary_encodes_the_parsed_lines_where_they_lie(spark, tmp_path):
+    spec, output = FeatureSpec.of(single=[1]), TrainingSet.under(f"{tmp_path}/set")
+    # Made-up logs with the values 10 to 29, which get the ids 1 to 20, and a malformed line in each split.
+    rows = [("train" if no % 3 else "valid", no % 10, 1 + no % 20) for no in range(600)]
+    for split in ("train", "valid"):
+        texts = [line(label, (1, 9 + value_id)) for own, label, value_id in rows if own == split]
+        (tmp_path / split).mkdir()
+        (tmp_path / split / "day.log").write_text("\n".join([*texts, "1|x"]))
+    with traffic(spark) as moved:
+        build_training_set(spark, RawLogs(f"{tmp_path}/train", f"{tmp_path}/valid"), output, spec, 2, 2)
+    assert_rows(output.records(spark, spec.record_types).select("split", "label", "f1"), rows)
+    assert moved["written_rows"] < 1.5 * len(rows)
