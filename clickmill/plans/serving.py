@@ -12,8 +12,9 @@ from clickmill.functions.numeric import huber
 from clickmill.functions.point_model import probability_sql
 from clickmill.models.click import Architecture
 from clickmill.models.tensors import Tensors
+from clickmill.operators.blocks import separate_into_blocks
 from clickmill.operators.metrics import binary_metrics
-from clickmill.operators.parsing import parse_lines, separate_lines
+from clickmill.operators.parsing import parse_lines
 from clickmill.operators.requests import answer
 from clickmill.operators.scoring import ClickModel
 from clickmill.runtime import concurrently
@@ -43,7 +44,7 @@ def score_with_saved_model(
     Storage.of(spark).require_separate([target, quarantine], kept=[f"{model_folder}/{name}"])
     model = ModelStore(spark, model_folder).load(name).as_click_model()
     with scratch_scope(spark, "scoring"):
-        scorer, (samples, malformed) = concurrently(spark, model.value_scorer, partial(separate_lines, lines))
+        scorer, (samples, malformed) = concurrently(spark, model.value_scorer, partial(separate_into_blocks, lines))
         scores, _ = concurrently(
             spark, lambda: replace_table(scorer.score(samples), target), partial(replace_table, malformed, quarantine)
         )

@@ -9,10 +9,12 @@ from clickmill.models.click import Architecture
 from clickmill.operators import blocks
 from clickmill.operators.encoding import Encoder
 from clickmill.operators.scoring import ClickModel, Scorer
+from clickmill.plans.serving import score_with_saved_model
 from clickmill.runtime import BROADCAST_CELLS_SETTING
 from clickmill.sources.literal import literal_table
+from clickmill.sources.model_store import ModelStore, SavedModel
 from tests.support.compare import as_tuples, assert_rows
-from tests.support.odd_rows import token
+from tests.support.odd_rows import line, token
 from tests.support.traffic import traffic
 
 SPEC = FeatureSpec.of(single=[1], multi={51: 2})
@@ -86,3 +88,21 @@ def test_scoring_raw_samples_writes_no_copy_of_the_weights(spark, samples):
     with broadcast_limit(spark, 20), traffic(spark) as moved:
         assert_rows(model.value_scorer().score(samples), expected)
     assert moved["written_rows"] == N_SAMPLES
+
+
+def test_a_saved_model_scores_the_parsed_lines_where_they_lie(spark, tmp_path, monkeypatch):
+    def scores_and_reasons():
+        scores = score_with_saved_model(lines, *(f"{tmp_path}/{name}" for name in ("models", "scores", "quarantine")))
+        return as_tuples(scores), dict(spark.read.parquet(f"{tmp_path}/quarantine").groupBy("reason").count().collect())
+
+    monkeypatch.setattr(blocks, "_BLOCK_BITS", 5)
+    ModelStore(spark, f"{tmp_path}/models").save(SavedModel.of_click_model(made_up_model(spark, 150)))
+    # Made-up lines with every label and repeated ids, and enough malformed ones to fill a block.
+    good = [(no // 2, line(no % 10, (1, no), (51, no % 7))) for no in range(180)]
+    rows = [*good, (None, line(1, (1, 1))), (-1, None), *[(-2, "1|x")] * 70]
+    lines = literal_table(spark, rows, "line_id bigint, line string")
+    expected, _ = scores_and_reasons()
+    with broadcast_limit(spark, 20), traffic(spark) as moved:
+        scores, reasons = scores_and_reasons()
+    assert sorted(scores) == [pytest.approx(row) for row in sorted(expected)] and len(scores) == len(good)
+    assert reasons == {"bad_id": 1, "blank": 1, "bad_token": 70} and moved["written_rows"] == 2 * len(rows)
