@@ -221,16 +221,23 @@ class KeyedTable:
                 rows = WeightRows.from_arrow(some.filter(some["token"].is_valid()).sort_by("token"), dtype)
                 yield parcels("bucket", bucket_of(rows.tokens, n_buckets), rows.tokens, rows.cells[:-1])
 
-        def answer(lists: pa.Table, received: pa.Table) -> pa.Table:
-            rows, lengths = receive(received), pc.list_value_length(lists["tokens"]).to_numpy()
-            at = rows.find(pc.list_flatten(lists["tokens"]).to_numpy())
-            askers, at = lists["block"].to_numpy().repeat(lengths)[at != NO_ROW], at[at != NO_ROW]
-            return pa.table(parcels("block", askers, rows.tokens[at], rows.cells[at]))
+        def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bucket in (bucket for batch in batches for bucket in zip(batch["lists"], batch["parcels"])):
+                lists, received = (pa.Table.from_struct_array(side.values) for side in bucket)
+                rows, lengths = receive(received), pc.list_value_length(lists["tokens"]).to_numpy()
+                at = rows.find(pc.list_flatten(lists["tokens"]).to_numpy())
+                askers, at = lists["block"].to_numpy().repeat(lengths)[at != NO_ROW], at[at != NO_ROW]
+                yield parcels("block", askers, rows.tokens[at], rows.cells[at])
+
+        def by_bucket(rows: DataFrame, name: str) -> DataFrame:
+            buckets = rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
+            return buckets.agg(F.collect_list(F.struct(*rows.columns)).alias(name))
 
         tickets = tickets.repartitionById(n_blocks, "block")
-        lists = map_batches(tickets, ask, "block int, bucket int, tokens array<bigint>")
-        dealt = map_batches(self._table, deal, "bucket int, parcel binary")
-        return apply_to_blocks(lists, dealt, answer, "block int, parcel binary", n_buckets, key="bucket")
+        lists = by_bucket(map_batches(tickets, ask, "block int, bucket int, tokens array<bigint>"), "lists")
+        dealt = by_bucket(map_batches(self._table, deal, "bucket int, parcel binary"), "parcels")
+        # Spark would take the lists to be as small as their tickets, and broadcast them.
+        return map_batches(lists.hint("merge").join(dealt, "bucket"), answer, "block int, parcel binary")
 
     def map(
         self, samples: Samples, function: Callable[[Block, WeightRows], Block], schema: StructType | str
