@@ -34,12 +34,15 @@ class UnknownValueError(ValueError):
 
 
 class Encoder:
-    """A vocabulary, ready to encode any number of sample tables. No sample is taken apart for that."""
+    """A vocabulary, ready to encode any number of sample tables. No sample is taken apart for that.
 
-    def __init__(self, vocabulary: DataFrame, spec: FeatureSpec) -> None:
+    ``most_rows`` is a bound on the vocabulary's size that saves counting it.
+    """
+
+    def __init__(self, vocabulary: DataFrame, spec: FeatureSpec, most_rows: int | None = None) -> None:
         id_token = T.pack_id(T.slot_of(F.col("token")), F.col("value_id"))
         self._entries, self._spec = with_tokens(vocabulary, spec).select("token", id_token.alias("id")), spec
-        self._table = KeyedTable(self._entries, spec, np.int64, most_rows=vocabulary.count())
+        self._table = KeyedTable(self._entries, spec, np.int64, vocabulary.count() if most_rows is None else most_rows)
 
     def require_known(self, samples: DataFrame) -> None:
         """Raise ``UnknownValueError`` if a feature takes a value without an entry."""

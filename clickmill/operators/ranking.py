@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickmill.scratch import materialize
 
 
-def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], few_groups: bool = False) -> DataFrame:
     """Add each row's 0-based ``position`` in its group, and the ``group_size``.
 
     A window over ``by`` would sort a whole group in one task. Here the rows are range-partitioned,
@@ -18,6 +18,9 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
     the slices' counts (one row per slice and group) moves those numbers to their place. The slices
     are written first, because their bounds come from a sample and must be the same for both uses.
     That sample reads ``rows`` once more, so cache them if they are costly.
+
+    ``few_groups`` promises that their number does not grow with the rows. The running totals are
+    then broadcast, which spares the slices another shuffle.
     """
     keys = [*by, *order]
     sliced = materialize(
@@ -34,7 +37,8 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
     )
     same_part = [F.col(name).eqNullSafe(F.col("_part")[name]) for name in ("_slice", *by)]
     position = (F.col("_row") + F.col("_shift")).alias("position")
-    return sliced.join(shifts, same_part, "left").select(*rows.columns, position, "group_size")
+    shifted = sliced.join(F.broadcast(shifts) if few_groups else shifts, same_part, "left")
+    return shifted.select(*rows.columns, position, "group_size")
 
 
 def first_rows(rows: DataFrame, key: str, n: int) -> DataFrame:

@@ -42,7 +42,8 @@ def _per_feature(numbers: dict[str, int]) -> Column:
 def number_values(values: DataFrame, after: dict[str, int]) -> DataFrame:
     """Add a ``value_id`` to distinct values: in text order, from 1 above the feature's id in ``after``."""
     value_id = F.col("position") + 1 + _per_feature(after)
-    return with_position(values, ["feature"], ["raw_value"]).select(*values.columns, value_id.alias("value_id"))
+    numbered = with_position(values, ["feature"], ["raw_value"], few_groups=True)
+    return numbered.select(*values.columns, value_id.alias("value_id"))
 
 
 def build_vocabulary(samples: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -142,31 +142,29 @@ def build_training_set(
         if strict and (first := malformed.first()):
             raise MalformedLineError(f"{first.reason} in {first.source_file}: {first.line!r}")
         storage.write_text(output.manifest, _UNFINISHED)
-        vocabulary, split_rows, _ = concurrently(
+        vocabulary, _ = concurrently(
             spark,
             lambda: materialize(build_vocabulary(samples.rows, spec)),
-            samples.rows.groupBy("split").count().collect,
             partial(malformed.write.mode("overwrite").parquet, output.quarantine),
         )
         on_progress("built the vocabularies")
+        max_ids = largest_ids(vocabulary, spec)
 
-        def write_split(records: DataFrame, split: str, shards: int) -> None:
+        def write_split(records: DataFrame, split: str, shards: int) -> int:
             on_progress(f"writing the {split} shards")
-            tfrecord.write_samples(records, spec, output.shard_folders[split], shards, mode="overwrite")
+            return tfrecord.write_samples(records, spec, output.shard_folders[split], shards, mode="overwrite")
 
-        def write_shards() -> None:
+        def write_shards() -> dict[str, int]:
             kept = samples.select(*["line_id"] * logs.numbered, "split", "label", "tokens")
-            records, shards = Encoder(vocabulary, spec).encode_splits(kept), {TRAIN: train_shards, VALID: valid_shards}
-            concurrently(spark, *(partial(write_split, records[split], split, shards[split]) for split in SPLITS))
+            # Ids run from 0 without gaps, so the largest ones tell the vocabulary's size.
+            encoder = Encoder(vocabulary, spec, most_rows=sum(max_ids.values()) + len(spec))
+            records, shards = encoder.encode_splits(kept), {TRAIN: train_shards, VALID: valid_shards}
+            writes = (partial(write_split, records[split], split, shards[split]) for split in SPLITS)
+            return dict(zip(SPLITS, concurrently(spark, *writes)))
 
-        max_ids, *_ = concurrently(
-            spark,
-            partial(largest_ids, vocabulary, spec),
-            partial(save_vocabulary, vocabulary, spec, output.vocabulary),
-            write_shards,
-        )
+        split_rows, _ = concurrently(spark, write_shards, partial(save_vocabulary, vocabulary, spec, output.vocabulary))
     storage.write_text(output.origin, origin)
-    manifest.write_manifest(spark, output.manifest, spec, max_ids, dict(split_rows))
+    manifest.write_manifest(spark, output.manifest, spec, max_ids, split_rows)
     on_progress("wrote the manifest")
 
 

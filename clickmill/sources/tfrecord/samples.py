@@ -62,8 +62,11 @@ def _tokens(records: pa.RecordBatch, spec: FeatureSpec) -> pa.Array:
 
 def write_samples(
     encoded: DataFrame, spec: FeatureSpec, folder: str, shards: int, mode: str = "error", name: str | None = None
-) -> None:
-    """Write each sample's features, with lists padded to ``maxlen`` and never cut, and its other columns."""
+) -> int:
+    """Write each sample's features, with lists padded to ``maxlen`` and never cut, and its other columns.
+
+    Returns the number of records.
+    """
     feature_types = {name: spec.record_types[name] for name in spec.names}
     types = declared_types(type_names(encoded.drop("tokens").schema) | feature_types)
 
@@ -72,7 +75,7 @@ def write_samples(
             columns = dict(zip(batch.schema.names, batch.columns)) | dict(_feature_columns(batch["tokens"], spec))
             yield pa.record_batch({"payload": encode_examples(pa.record_batch(columns), types).cast(pa.binary())})
 
-    write_payloads(map_batches(encoded, encode, "payload binary"), folder, shards, mode, name)
+    return write_payloads(map_batches(encoded, encode, "payload binary"), folder, shards, mode, name)
 
 
 def read_samples(files: DataFrame, spec: FeatureSpec, on_fault: str = "skip", keep: Sequence[str] = ()) -> DataFrame:

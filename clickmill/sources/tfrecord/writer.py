@@ -40,8 +40,8 @@ def is_storable(table: DataFrame) -> Column:
 
 def write_payloads(
     payloads: DataFrame, folder: str, shards: int | None = None, mode: str = "error", name: str | None = None
-) -> None:
-    """Write a ``payload`` column to files called ``NAME-00000.tfrecords`` and so on.
+) -> int:
+    """Write a ``payload`` column to files called ``NAME-00000.tfrecords`` and so on, and return the number of records.
 
     There are exactly ``shards`` even files or, by default and without a shuffle, one per partition.
     ``mode`` is Spark's save mode for the folder. Appending under a ``name`` that was used before
@@ -55,11 +55,12 @@ def write_payloads(
     name = name or (f"part-{private.key}" if mode == "append" else "part")
 
     def write_draft(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draft = uuid.uuid4().hex
+        draft, n_records = uuid.uuid4().hex, 0
         with storage.create(f"{drafts}/{draft}") as file:
             for batch in batches:
                 file.write(frames(batch["payload"].to_pylist()))
-        yield pa.record_batch({"shard": [TaskContext.get().partitionId()], "draft": [draft]})
+                n_records += len(batch)
+        yield pa.record_batch({"shard": [TaskContext.get().partitionId()], "draft": [draft], "n_records": [n_records]})
 
     def publish(shard: int, draft: str | None) -> None:
         target = f"{folder}/{name}-{shard:05d}{SUFFIX}"
@@ -69,7 +70,7 @@ def write_payloads(
             storage.rename(f"{drafts}/{draft}", target)
 
     parts = payloads.select("payload").repartition(shards) if shards else payloads.select("payload")
-    receipts = map_batches(parts, write_draft, "shard bigint, draft string")
+    receipts = map_batches(parts, write_draft, "shard bigint, draft string, n_records bigint")
     writer = receipts.withColumn("_write", F.lit(private.key)).write.partitionBy("_write").mode(mode)
     try:
         writer.options(**_RECEIPT_OPTIONS).parquet(folder)
@@ -79,6 +80,7 @@ def write_payloads(
             list(pool.map(publish, draft_of.keys(), draft_of.values()))
     finally:
         private.delete()
+    return sum(receipt["n_records"] for receipt in kept)
 
 
 def write_tfrecords(

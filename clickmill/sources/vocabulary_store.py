@@ -19,7 +19,10 @@ def save_vocabulary(vocabulary: DataFrame, spec: FeatureSpec, folder: str) -> No
     """Write both stores, replacing earlier ones. If either write fails, so does the call."""
 
     def save(kind: str) -> None:
-        entries = configured(vocabulary, spec.of_kind(kind)).select("feature", "raw_value", "value_id")
+        # Unlike a test of the slot or a NOT IN, these let a Parquet scan skip the pages of the other store's features.
+        not_others = " AND ".join(f"feature != '{feature.name}'" for feature in spec if feature.kind != kind)
+        candidates = vocabulary.where(not_others) if not_others else vocabulary
+        entries = configured(candidates, spec.of_kind(kind)).select("feature", "raw_value", "value_id")
         entries.write.mode("overwrite").json(f"{folder}/{kind}")
 
     concurrently(vocabulary.sparkSession, *(partial(save, kind) for kind in KINDS))

@@ -12,11 +12,16 @@ def _stages(spark):
 
 
 @contextmanager
-def traffic(spark):
-    """Counts that hold the ``shuffled_rows`` and ``written_rows`` of the ``with`` block once it has ended."""
+def traffic(spark, reads=False):
+    """Counts that hold the ``shuffled_rows`` and ``written_rows`` of the ``with`` block once it has ended.
+
+    With ``reads`` they hold its ``read_rows`` too.
+    """
     spark.range(1).collect()
     counts, last_before = Counter(), _stages(spark).head().stageId()
     yield counts
     newest_first = _stages(spark).iterator()
     while (stage := newest_first.next()).stageId() > last_before:
         counts.update(shuffled_rows=stage.shuffleWriteRecords(), written_rows=stage.outputRecords())
+        if reads:
+            counts.update(read_rows=stage.inputRecords())

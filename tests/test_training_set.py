@@ -11,13 +11,14 @@ from pyspark.errors import SparkRuntimeException
 from clickmill.features import Feature, FeatureSpec
 from clickmill.operators import parsing
 from clickmill.operators.encoding import UnknownValueError, encode
+from clickmill.operators.vocabulary import number_values
 from clickmill.operators.wide import select_with_sql, widen_raw
 from clickmill.plans.merges import VocabularyTable
 from clickmill.plans.training_set import MalformedLineError, RawLogs, TrainingSet, audit, build_training_set
 from clickmill.queries import vocabularies, vocabularies_sql
 from clickmill.sources import manifest, vocabulary_store
 from clickmill.sources.literal import literal_table
-from tests.support.compare import assert_rows, run_sql
+from tests.support.compare import assert_rows, plan_of, run_sql
 from tests.support.odd_rows import line
 from tests.support.traffic import traffic
 
@@ -195,3 +196,51 @@ def test_a_large_vocabulary_encodes_the_parsed_lines_where_they_lie(spark, tmp_p
         build_training_set(spark, RawLogs(f"{tmp_path}/train", f"{tmp_path}/valid"), output, spec, 2, 2)
     assert_rows(output.records(spark, spec.record_types).select("split", "label", "f1"), rows)
     assert moved["written_rows"] < 1.5 * len(rows)
+
+
+def logs_of(folder, train, valid) -> RawLogs:
+    for split, lines in {"train": train, "valid": valid}.items():
+        (folder / split).mkdir()
+        (folder / split / "day.log").write_text("\n".join(lines))
+    return RawLogs(f"{folder}/train", f"{folder}/valid")
+
+
+@pytest.mark.parametrize("n_values", [1, 1000])
+def test_the_job_reads_no_table_just_to_count_it(spark, tmp_path, n_values):
+    # Made-up logs.
+    lines, output = [line(1, (1, 1 + no % n_values)) for no in range(1000)], TrainingSet.under(f"{tmp_path}/set")
+    with traffic(spark, reads=True) as moved:
+        build_training_set(spark, logs_of(tmp_path, lines[:900], lines[900:]), output, SPEC, 3, 2)
+    written = json.loads(Path(output.manifest).read_text())
+    assert written == [{"f1": n_values, "f14": 0}, {"f51": 0}, {"f51": 3}, 900, 100]
+    assert moved["read_rows"] < 4 * len(lines) + 5 * n_values + 50
+
+
+@pytest.mark.parametrize("n_samples", [0, 3])
+def test_the_manifest_counts_equal_lines_but_no_malformed_one_and_may_be_empty(spark, tmp_path, n_samples):
+    # Made-up logs with two malformed lines and an empty split.
+    logs = logs_of(tmp_path, ["", "1|x", *[line(1, (1, 5))] * n_samples], [])
+    output = TrainingSet.under(f"{tmp_path}/set")
+    build_training_set(spark, logs, output, SPEC, 5, 2)
+    assert json.loads(Path(output.manifest).read_text())[3:] == [n_samples, 0]
+
+
+@pytest.mark.usefixtures("low_broadcast_limit")
+def test_sorted_values_get_their_ids_without_another_shuffle(spark):
+    values = spark.range(100, 1000).selectExpr("if(id < 900, 'f1', NULL) AS feature", "string(id) AS raw_value")
+    numbered = number_values(values, after={"f1": 7})
+    assert "SortMergeJoin" not in plan_of(numbered)
+    assert_rows(numbered, [("f1", str(no), no - 92) if no < 900 else (None, str(no), None) for no in range(100, 1000)])
+
+
+def test_each_vocabulary_store_skips_the_entries_of_the_other(spark, tmp_path):
+    # Made-up entries with an oddly spelt feature, a null value, a null feature and one that is not configured.
+    odd = [("f01", "5", 4), ("f51", None, 4), (None, "1", 1), ("f2", "1", 1)]
+    for entries in (SINGLE_ENTRIES[:4], MULTI_ENTRIES, odd):
+        literal_table(spark, entries, vocabulary_store.SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/table", "append")
+    vocabulary = spark.read.parquet(f"{tmp_path}/table")
+    with traffic(spark, reads=True) as moved:
+        vocabulary_store.save_vocabulary(vocabulary, SPEC, f"{tmp_path}/stores")
+    assert moved["read_rows"] == vocabulary.count() + len(odd)
+    for kind, entries in {"single": [*SINGLE_ENTRIES[:4], odd[0]], "multi": [*MULTI_ENTRIES, odd[1]]}.items():
+        assert_rows(vocabulary_store.load_vocabulary(spark, f"{tmp_path}/stores", [kind]).drop("kind"), entries)
