Score the interaction layers of score_xdeepfm in small bands

Symptom: Scoring with xDeepFM spent nine tenths of its CPU in Python, nearly all of it in the five interaction layers.
Evidence: 1275 of 1430 CPU seconds a GB were Python. Each layer built and kept the whole kernel product, which only a gradient needs, and the first layer formed every pair of features twice.
Fix: A scorer applies each kernel in bands that stay in the processor's cache, and adds the first layer's mirrored weights together beforehand. It still works in double precision, and fitting computes what it did before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1617 -> 1127 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 8840 -> 5803 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.70 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1611 -> 1061 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import count, pairwise, takewhile
 from typing import NamedTuple
 
@@ -23,6 +24,9 @@ Backward = Callable[[np.ndarray, Tensors], np.ndarray]
 _ATTENTION_PARTS = ("query", "key", "value", "residual")
 # Up to this size, scores can be exponentiated in single precision as they are.
 _SAFE_EXPONENT = 30
+# Scoring applies so many input maps of an interaction kernel to so many rows at once, to stay in the processor's cache.
+_MAPS_PER_BAND = 16
+_ROWS_PER_TILE = 96
 
 
 @dataclass(frozen=True)
@@ -92,14 +96,26 @@ class Dropout(NamedTuple):
         return signal * (self.random.random(signal.shape) >= self.share) / (1 - self.share) if self.share else signal
 
 
+class Band(NamedTuple):
+    """The part of an interaction ``kernel`` that pairs some ``features`` with some of the layer's input ``maps``."""
+
+    features: slice
+    maps: slice
+    kernel: np.ndarray
+
+
 @dataclass(frozen=True)
 class ClickNetwork:
-    """The dense part of a click model. Its tensors tell how many layers it has."""
+    """The dense part of a click model. Its tensors tell how many layers it has.
+
+    A network that ``scores_only`` must keep its tensors as they are, and is not asked for gradients.
+    """
 
     name: str
     tensors: Tensors
     attention_heads: int = Architecture.attention_heads
     dropout: Dropout = Dropout()
+    scores_only: bool = False
 
     def with_tensors(self, tensors: Tensors) -> ClickNetwork:
         return replace(self, tensors=tensors)
@@ -115,6 +131,11 @@ class ClickNetwork:
     def layers(self, tensor: str) -> list[int]:
         return list(takewhile(lambda k: tensor.format(k) in self.tensors, count(1)))
 
+    @cached_property
+    def cin_bands(self) -> dict[int, list[Band]]:
+        """Each interaction layer's kernel, laid out for scoring."""
+        return {k: _bands(self.tensors[f"cin{k}_kernel"], is_first=k == 1) for k in self.layers("cin{}_kernel")}
+
     def architecture(self, embedding_size: int) -> Architecture:
         """The architecture that has tensors of these shapes."""
 
@@ -202,11 +223,42 @@ def _deep(network: ClickNetwork, vectors: np.ndarray, moments: Tensors | None =
     return signals[-1] @ tensors["dnn_out"], backward
 
 
+def _interact(base: np.ndarray, hidden: np.ndarray, kernel: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's weighted sums over all pairs of a feature and an input map, and the kernel applied to the features."""
+    mixed = (base @ kernel.reshape(len(kernel), -1)).reshape(len(base), *kernel.shape[1:])
+    return (hidden[:, None, :] @ mixed)[:, 0], mixed
+
+
+def _bands(kernel: np.ndarray, is_first: bool) -> list[Band]:
+    """Cut a kernel by its input maps.
+
+    The first layer's input maps are the features themselves, so the pairs (i, j) and (j, i) are one
+    product. The earlier band takes both weights, and the later one leaves that feature out.
+    """
+    bands = []
+    for maps in slices(kernel.shape[1], _MAPS_PER_BAND):
+        features = slice(maps.start if is_first else 0, None)
+        part = kernel[features, maps].copy()
+        if is_first:
+            part[maps.stop - maps.start :] += kernel[maps, maps.stop :].transpose(1, 0, 2)
+        bands.append(Band(features, maps, part))
+    return bands
+
+
+def _interact_in_bands(base: np.ndarray, hidden: np.ndarray, bands: list[Band], n_maps: int) -> np.ndarray:
+    sums = np.zeros((len(base), n_maps), base.dtype)
+    for band in bands:
+        for rows in slices(len(base), _ROWS_PER_TILE):
+            sums[rows] += _interact(base[rows, band.features], hidden[rows, band.maps], band.kernel)[0]
+    return sums
+
+
 def _cin(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray, Backward]:
     """The compressed interaction network. Half of a layer's maps go on to the next and half are output.
 
     Every (sample, dimension) is a row. Applying the kernel to the features first turns a layer
-    into one large matrix product and spares the outer product of its two inputs.
+    into one large matrix product and spares the outer product of its two inputs. Only the gradient
+    needs all of that product at once, so scoring forms and adds it up in small parts.
     """
     tensors, layers = network.tensors, network.layers("cin{}_kernel")
     n_samples, n_features, n_dimensions = vectors.shape
@@ -214,8 +266,11 @@ def _cin(network: ClickNetwork, vectors: np.ndarray) -> tuple[np.ndarray, Backwa
     steps, outputs = [], []
     for k in layers:
         kernel = tensors[f"cin{k}_kernel"]
-        mixed = (base @ kernel.reshape(n_features, -1)).reshape(len(base), *kernel.shape[1:])
-        maps = relu((hidden[:, None, :] @ mixed)[:, 0] + tensors[f"cin{k}_bias"])
+        if network.scores_only:
+            sums, mixed = _interact_in_bands(base, hidden, network.cin_bands[k], kernel.shape[2]), None
+        else:
+            sums, mixed = _interact(base, hidden, kernel)
+        maps = relu(sums + tensors[f"cin{k}_bias"])
         steps.append((k, hidden, mixed, maps))
         hidden, output = np.split(maps, [0 if k == layers[-1] else maps.shape[1] // 2], axis=1)
         outputs.append(output)

@@ -27,7 +27,8 @@ class Scorer:
         self, network: ClickNetwork, weights: KeyedTable, spec: FeatureSpec, unknown_is_missing: bool = False
     ) -> None:
         self._weights, self._spec, self._unknown_is_missing = weights, spec, unknown_is_missing
-        self._network = weights.context.broadcast(network.with_tensors(cast(network.tensors, np.float64)))
+        precise = network.with_tensors(cast(network.tensors, np.float64))
+        self._network = weights.context.broadcast(replace(precise, scores_only=True))
 
     def _evaluator(self) -> Callable[[Block, WeightRows], dict[str, np.ndarray]]:
         """The function with which a task finds the network's terms for each sample of a block."""
