Hold sums only for the lists a sample has in pool_embeddings

Symptom: A pooling task held a group for all 34 lists of every sample in its input split, so a full split outgrew its memory and spilled.
Evidence: 297,656 samples became 10,120,304 aggregated and shuffled groups, most of them for absent lists, and a 6 MB file already took 196 MB in one task.
Fix: Shuffle the samples by id while they are compact, sum only the lists they have, and add the absent ones on the way out. A task's memory now follows the shuffle partition instead of the input split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 779 -> 624 s, shuffle 2.46 -> 1.20 GB, spill 1.69 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 1155 -> 127 MB; at 6 GB of input CPU 3704 -> 2575 s, shuffle 15.17 -> 7.72 GB, spill 10.51 -> 0.00 GB, read 10.27 -> 10.27 GB, longest task 85 -> 19 s, peak JVM execution memory of a task 3069 -> 352 MB; with hot keys, at 1 GB of input CPU 800 -> 620 s, shuffle 2.46 -> 1.20 GB, spill 1.69 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 1155 -> 127 MB.

@@ -97,23 +97,34 @@ def lookup_singles(samples: DataFrame, vocabulary: DataFrame, weights: DataFrame
 def pool_lists(samples: DataFrame, vocabulary: DataFrame, weights: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One row per raw sample and multi feature: the mean cells of its ``n_ids`` known values other than 0.
 
-    The columns beside ``tokens`` must tell the samples apart.
+    The columns beside ``tokens`` must tell the samples apart. A task holds sums only for the samples
+    of one shuffle partition, and only for the lists that they have. The absent ones are added last.
     """
     lists, cells, carried = spec.multis, other_columns(weights, "token"), other_columns(samples, "tokens")
 
     def elements(rows: DataFrame) -> DataFrame:
-        # One 0 per feature gives the absent lists their row.
-        complete = rows.withColumn("tokens", F.concat("tokens", longs(lists.missing_tokens)))
-        return explode_tokens(complete).where(T.slot_in(lists.slots))
+        # One 0 keeps a sample that has no list at all.
+        marked = rows.withColumn("tokens", F.concat("tokens", longs(lists.missing_tokens[:1])))
+        return explode_tokens(marked).where(T.slot_in(lists.slots))
 
     known = keyed_by_value(weights, vocabulary, lists).where(F.col("value_id") != 0)
     sums = (
-        lookup(samples, known, ["token"], expand=elements)
+        lookup(samples, known, ["token"], expand=elements, partition_by=carried)
         .groupBy(*carried, "slot")
         .agg(F.count("value_id").cast("int").alias("n_ids"), *(F.sum(name).alias(name) for name in cells))
     )
-    means = [F.coalesce(F.try_divide(name, "n_ids"), F.lit(0.0)).alias(name) for name in cells]
-    return sums.select(*carried, T.feature_of_slot(F.col("slot")).alias("feature"), "n_ids", *means)
+    means = F.struct("n_ids", *(F.try_divide(name, "n_ids").alias(name) for name in cells))
+    every_list = (
+        sums.groupBy(*carried)
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", means))).alias("_by_slot"))
+        .withColumn("slot", F.explode(longs(lists.slots).cast("array<int>")))
+        .withColumn("_means", F.try_element_at("_by_slot", "slot"))
+    )
+    return every_list.select(
+        *carried,
+        T.feature_of_slot(F.col("slot")).alias("feature"),
+        *(F.coalesce(f"_means.{name}", F.lit(0)).alias(name) for name in ("n_ids", *cells)),
+    )
 
 
 def full_tables(weights: DataFrame, spec: FeatureSpec, max_ids: dict[str, int]) -> DataFrame:

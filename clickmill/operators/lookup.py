@@ -21,6 +21,7 @@ def lookup(
     keys: Sequence[str],
     width: int | None = None,
     expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add to ``rows`` the columns of ``table``, which has at most one row per key; null where it has none.
 
@@ -31,18 +32,25 @@ def lookup(
 
     ``expand`` makes the rows to look up from more compact ones, such as one per token from samples.
     Only the compact ones are written. ``width`` is the table's number of cells per row, if it holds arrays.
+
+    ``partition_by`` names columns of ``rows`` by which the caller will group the result. Rows that meet
+    a broadcast are shuffled for that while they are still compact and lack the table's columns.
     """
+
+    def partitioned(some: DataFrame) -> DataFrame:
+        return some.repartition(*partition_by) if partition_by else some
+
     keys = list(keys)
     limit = broadcast_rows(table, width)
     if table.count() <= limit:
-        return expand(rows).join(F.broadcast(table), keys, "left")
+        return expand(partitioned(rows)).join(F.broadcast(table), keys, "left")
 
-    rows = expand(materialize(rows))
-    frequencies = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+    rows = materialize(rows)
+    frequencies = expand(rows).select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count()
     hot_keys = materialize(frequencies.orderBy(F.desc("count")).limit(min(limit, _MAX_HOT_KEYS)).drop("count"))
     hot_entries = table.join(F.broadcast(hot_keys), keys, "left_semi")
     hot = F.broadcast(hot_keys.select(F.struct(*keys).alias("_hot")))
     is_hot = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
-    in_place = rows.join(hot, is_hot, "left_semi").join(F.broadcast(hot_entries), keys, "left")
-    shuffled = rows.join(hot, is_hot, "left_anti").join(table, keys, "left")
-    return in_place.unionByName(shuffled)
+    frequent = expand(partitioned(rows)).join(hot, is_hot, "left_semi").join(F.broadcast(hot_entries), keys, "left")
+    rare = expand(rows).join(hot, is_hot, "left_anti").join(table, keys, "left")
+    return frequent.unionByName(partitioned(rare))
